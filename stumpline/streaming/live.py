@@ -1,0 +1,185 @@
+"""Live figures from the ball feed."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from stumpline.functions import scoring
+from stumpline.functions.numbers import total
+from stumpline.functions.times import SECONDS_PER_DAY, seconds_between, utc_day
+from stumpline.operators.merge import merge_into, range_buckets
+from stumpline.operators.ranking import all_present, latest_per_key, top_rows
+from stumpline.plans.records import by_match, with_known_text
+from stumpline.sources.schemas import BALL_KEY, INNINGS_KEY
+from stumpline.sources.warehouse import Warehouse
+from stumpline.streaming.runner import StreamRunner
+
+SCORE_UPDATES = "score_updates"
+SCORER_BOARD = "scorer_board"
+SCORING_WINDOWS = "scoring_windows"
+LATE_RECORDS = "late_deliveries"
+PLAY_SESSIONS = "play_sessions"
+
+
+def live_scores(deliveries: DataFrame, runner: StreamRunner) -> list[StreamingQuery]:
+    """After each batch, append the innings scores that it changed to ``score_updates``.
+
+    A correction replaces its ball however late it comes, so every ball's standing record is kept.
+    That state is a table rather than a state store: old matches then cost nothing until touched.
+    """
+    warehouse = runner.warehouse
+    balls = warehouse.table("live_balls", by_match())
+
+    def update(rows: DataFrame, number: int) -> None:
+        merged = merge_into(balls, rows, _standing_records, str(number))
+        changed = _scores(merged.after).subtract(_scores(merged.before))
+        stamped = changed.withColumn("batch", F.lit(number).cast("bigint"))
+        warehouse.journal(SCORE_UPDATES).append(stamped, str(number))
+
+    records = deliveries.where(all_present(BALL_KEY)).select(
+        *BALL_KEY, "total_runs", "is_wicket", "record_id", F.col("record_id").alias("first_record")
+    )
+    return [runner.for_each_batch(records, SCORE_UPDATES, update)]
+
+
+def current_scores(warehouse: Warehouse) -> DataFrame:
+    """The last score that :func:`live_scores` published for each innings."""
+    updates = warehouse.journal(SCORE_UPDATES).read()
+    return latest_per_key(updates, INNINGS_KEY, "batch").drop("batch")
+
+
+def top_scorers(deliveries: DataFrame, runner: StreamRunner, k: int = 10) -> list[StreamingQuery]:
+    """After each batch, replace ``scorer_board`` by the ``k`` leading batters of each UTC year."""
+    totals = (
+        with_known_text(deliveries)
+        .where(all_present(["batter", "bowled_at"]))
+        .groupBy(F.year(utc_day("bowled_at")).alias("year"), "batter")
+        .agg(total("batter_runs").alias("runs"))
+    )
+
+    def publish(rows: DataFrame, _: int) -> None:
+        board = top_rows(rows, ["year"], [F.desc("runs"), "batter"], k)
+        runner.warehouse.publish(SCORER_BOARD, board.select("year", "position", "batter", "runs"))
+
+    # A negative correction can take a batter off the board, so all totals are ranked each time.
+    return [runner.for_each_batch(totals, SCORER_BOARD, publish, mode="complete")]
+
+
+def scoring_windows(
+    deliveries: DataFrame,
+    runner: StreamRunner,
+    late_after_seconds: int = 600,
+    forget_after: str | None = None,
+    days_per_bucket: int = 180,
+) -> list[StreamingQuery]:
+    """Keep each team's scoring in half-hour windows, one every ten minutes, in ``scoring_windows``.
+
+    A record that is sent again counts once. One that was sent too long after its ball, by its own
+    two timestamps, goes to the folder ``late_deliveries`` instead. Nothing else is dropped unless
+    ``forget_after``, such as ``"90 days"``, sets a watermark to bound the state.
+    """
+    on_time = F.coalesce(seconds_between("bowled_at", "sent_at") <= late_after_seconds, F.lit(False))
+    records = with_known_text(deliveries.where(on_time)).select(
+        "record_id", "bowled_at", "batting_team", "total_runs", "is_wicket"
+    )
+    if forget_after:
+        records = records.withWatermark("bowled_at", forget_after)
+    windows = (
+        records.dropDuplicates(["record_id", "bowled_at"])
+        .groupBy(F.window("bowled_at", "30 minutes", "10 minutes"), "batting_team")
+        .agg(
+            F.count("*").alias("balls"),
+            total("total_runs").alias("runs"),
+            F.count_if(scoring.is_wicket()).alias("wickets"),
+        )
+        .select(
+            F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "*"
+        )
+        .drop("window")
+    )
+    layout = range_buckets(F.unix_seconds("window_start"), days_per_bucket * SECONDS_PER_DAY)
+    table = runner.warehouse.table(SCORING_WINDOWS, layout)
+
+    def fullest(candidates: DataFrame) -> DataFrame:
+        key = ["window_start", "batting_team"]
+        return top_rows(candidates, key, [F.desc("balls")], 1).drop("position")
+
+    def store(changed: DataFrame, number: int) -> None:
+        merge_into(table, changed, fullest, str(number))
+
+    return [
+        runner.for_each_batch(windows, SCORING_WINDOWS, store, mode="update"),
+        runner.to_folder(deliveries.where(~on_time), LATE_RECORDS),
+    ]
+
+
+def play_sessions(
+    deliveries: DataFrame, runner: StreamRunner, gap_seconds: int = 600
+) -> list[StreamingQuery]:
+    """Keep each match's periods of play in ``play_sessions``. A longer gap starts a new one.
+
+    Spark's session windows must either close for good at a watermark or emit every session in
+    every batch. Here a late ball can still join two sessions, and only its bucket is rewritten.
+    """
+    table = runner.warehouse.table(PLAY_SESSIONS, by_match())
+
+    def extend(rows: DataFrame, number: int) -> None:
+        merge_into(table, rows, lambda periods: join_periods(periods, gap_seconds), str(number))
+
+    moments = deliveries.where(all_present(["match_id", "bowled_at"])).select(
+        "match_id",
+        F.col("bowled_at").alias("first_ball_at"),
+        F.col("bowled_at").alias("last_ball_at"),
+        F.lit(1).alias("ball_rows"),
+        scoring.total_runs().alias("runs"),
+    )
+    return [runner.for_each_batch(moments, PLAY_SESSIONS, extend)]
+
+
+def join_periods(periods: DataFrame, gap_seconds: int) -> DataFrame:
+    """Merge a match's periods of play that overlap or lie at most ``gap_seconds`` apart.
+
+    Periods that begin in the same slot of that length always belong together. Merging those first
+    leaves the window a few rows per hour of play, however many records the match has.
+    """
+    span = [
+        F.min("first_ball_at").alias("first_ball_at"),
+        F.max("last_ball_at").alias("last_ball_at"),
+        F.sum("ball_rows").alias("ball_rows"),
+        F.sum("runs").alias("runs"),
+    ]
+    in_order = Window.partitionBy("match_id").orderBy("slot")
+    played_until = F.max("last_ball_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        periods.groupBy("match_id", F.floor(F.unix_seconds("first_ball_at") / gap_seconds).alias("slot"))
+        .agg(*span)
+        .withColumn("after_break", seconds_between(played_until, "first_ball_at") > gap_seconds)
+        .withColumn("session", F.count_if("after_break").over(in_order))
+        .groupBy("match_id", "session")
+        .agg(*span)
+        .drop("session")
+    )
+
+
+def _standing_records(records: DataFrame) -> DataFrame:
+    return records.groupBy(*BALL_KEY).agg(
+        F.max_by("total_runs", "record_id").alias("total_runs"),
+        F.max_by("is_wicket", "record_id").alias("is_wicket"),
+        F.max("record_id").alias("record_id"),
+        F.min("first_record").alias("first_record"),
+    )
+
+
+def _scores(balls: DataFrame) -> DataFrame:
+    return (
+        balls.groupBy(*INNINGS_KEY)
+        .agg(
+            total("total_runs").alias("runs"),
+            F.count_if(scoring.is_wicket()).alias("wickets"),
+            F.count("*").alias("balls"),
+            F.count_if(F.col("record_id") != F.col("first_record")).alias("corrected_balls"),
+            F.max(F.struct("over", "ball")).alias("last"),
+        )
+        .withColumns({"last_over": F.col("last.over"), "last_ball": F.col("last.ball")})
+        .drop("last")
+    )
