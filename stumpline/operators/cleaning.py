@@ -9,7 +9,6 @@ from pyspark.sql.types import StringType
 from stumpline.functions.numbers import lenient_int
 from stumpline.functions.text import column_named
 from stumpline.functions.times import YEAR_LENGTH, YEAR_POSITION, sliced_year
-from stumpline.operators.joins import lookup
 
 
 def text_columns(rows: DataFrame) -> list[str]:
@@ -58,19 +57,3 @@ def cast_int_lenient(rows: DataFrame, cols: Sequence[str]) -> DataFrame:
         return lenient_int(column) if name in texts else column.try_cast("int")
 
     return rows.withColumns({name: as_int(name) for name in cols})
-
-
-def partition_total(rows: DataFrame, keys: Sequence[str], value: str, out: str) -> DataFrame:
-    """Put each group's sum of ``value`` on all of its rows, as the last column ``out``.
-
-    Null keys form groups, null values are ignored, and a group of only nulls gives null. Text is
-    summed as doubles, skipping what isn't a number.
-
-    A window would send a whole group to one task, and rows that lost their keys can make one group
-    huge. The sums are therefore aggregated from just these columns and joined back.
-    """
-    amount = column_named(value)
-    if value in text_columns(rows):
-        amount = amount.try_cast("double")
-    totals = rows.groupBy(*map(column_named, keys)).agg(F.sum(amount).alias(out))
-    return lookup(rows.drop(out), totals, keys)

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stumpline.operators.joins import lookup
 from stumpline.sources.tables import Partitioning, Table
 
 
@@ -34,25 +35,48 @@ def merge_into(
     changes: DataFrame,
     resolve: Callable[[DataFrame], DataFrame],
     batch: str | None = None,
+    rebalance: bool = True,
 ) -> Merged:
     """Replace each partition that ``changes`` touch by ``resolve`` of its old and new rows.
 
     Columns that only one side has are null on the other. All partitions switch at once. If
     ``batch`` was the last to be merged, nothing is written and its outcome is returned again, so
     a job that stopped after the merge can redo its remaining steps.
+
+    ``rebalance`` shuffles the result into few files per partition, still splitting large ones.
+    Turn it off if ``resolve`` leaves the rows clustered by partition.
     """
     partition = table.partitioning.value.alias("_partition")
-    rows_per_partition = dict(changes.groupBy(partition).count().collect())
+    rows_per_partition = _rows_per_partition(table, changes)
     touched = sorted(rows_per_partition)
 
     candidates, current = changes, table.latest()
     if current.number:
         candidates = table.read(touched, current).unionByName(changes, allowMissingColumns=True)
-    # Rebalancing gives few files per partition, and still splits a large partition between tasks.
-    resolved = resolve(candidates).select("*", partition).hint("rebalance", "_partition")
-    version = table.replace(resolved.drop("_partition"), touched, batch)
+    resolved = resolve(candidates)
+    if rebalance:
+        resolved = resolved.select("*", partition).hint("rebalance", "_partition").drop("_partition")
+    version = table.replace(resolved, touched, batch)
 
     after = table.read(touched, version)
     previous = table.version(version.number - 1)
     before = table.read(touched, previous) if previous.number else after.limit(0)
     return Merged(touched, sum(rows_per_partition.values()), before, after)
+
+
+def append_unseen(table: Table, rows: DataFrame, key: str, batch: str) -> DataFrame:
+    """Append one copy of each row whose ``key`` the table lacks, and return those as stored.
+
+    Rows with equal keys must be copies. Repeating the latest ``batch`` returns the same rows again.
+    """
+    unseen, current = rows.distinct(), table.latest()
+    if current.number:
+        seen = table.read(_rows_per_partition(table, rows), current)
+        unseen = lookup(unseen, seen.select(key), [key], "left_anti")
+    table.append(unseen, batch)
+    return table.last_written()
+
+
+def _rows_per_partition(table: Table, rows: DataFrame) -> dict[str, int]:
+    """A count for each of the table's partitions that the rows touch; their number is fixed."""
+    return dict(rows.groupBy(table.partitioning.value).count().collect())

@@ -1,8 +1,6 @@
 """Pick and rank rows within groups."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,22 +27,6 @@ def top_rows(
     return ranked.where(F.col(out) <= count)
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], version: str = "record_id") -> DataFrame:
-    """For each key without nulls, one row with the highest ``version``."""
-    keyed = rows.where(all_present(keys))
-    return top_rows(keyed, keys, [F.desc(version)], 1, out="_recency").drop("_recency")
-
-
-def distinct_records(rows: DataFrame) -> DataFrame:
-    """One row per ``record_id``. Rows that share it are copies, so any of them will do."""
-    return latest_per_key(rows, ["record_id"])
-
-
-def all_present(columns: Sequence[str]) -> Column:
-    """Whether none of the columns is null."""
-    return reduce(and_, (F.col(name).isNotNull() for name in columns))
-
-
 def with_rank(
     rows: DataFrame, keys: Sequence[str], score: str, descending: bool, out: str = "position"
 ) -> DataFrame:

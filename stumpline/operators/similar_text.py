@@ -32,11 +32,15 @@ def near_pairs(texts: DataFrame, keys: Sequence[str], text: str, pieces: int = 5
     ``texts`` should hold each combination of keys and text once. The result has the keys,
     ``text_a < text_b`` and ``edits``. More ``pieces`` mean more hashes but fewer comparisons.
     """
+    # Spark sizes partitions and picks joins by the texts, not knowing that each becomes many rows.
+    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    texts = texts.select(*keys, text).repartition(partitions, text, *keys)
     choices = [_Gaps(*choice) for choice in combinations(range(pieces), 2)]
     index = _hashed(texts, keys, text, pieces, choices, "_indexed")
     probes = _hashed(texts, keys, text, pieces, _with_growths(choices), "_probing")
     return (
-        index.join(probes, [*keys, "_hash"])
+        index.hint("merge")
+        .join(probes, ["_hash", *keys])
         .where(F.col("_indexed") != F.col("_probing"))
         .select(
             *keys,

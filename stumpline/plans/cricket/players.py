@@ -6,15 +6,11 @@ from pyspark.sql import functions as F
 from stumpline.functions import scoring
 from stumpline.functions.numbers import lenient_int, ratio, total
 from stumpline.functions.times import is_year
-from stumpline.operators.ordered import (
-    max_before,
-    row_position,
-    with_previous_values,
-    with_running,
-)
-from stumpline.operators.ranking import all_present, top_rows, with_rank
+from stumpline.operators.latest import all_present
+from stumpline.operators.ordered import max_before, row_position, with_previous_values, with_running
+from stumpline.operators.ranking import top_rows, with_rank
 from stumpline.plans.cricket.scorecards import ball_by_ball
-from stumpline.plans.records import balls_by_match, current_matches, current_players
+from stumpline.plans.records import current_balls, current_matches, current_players
 from stumpline.sources.schemas import INNINGS_KEY
 
 FIFTY = 50
@@ -38,7 +34,7 @@ def season_leaders(deliveries: DataFrame, matches: DataFrame, places: int = 5) -
     )
     seasons = current_matches(matches).where(is_year("season")).select("match_id", "season")
     totals = (
-        balls_by_match(deliveries)
+        current_balls(deliveries)
         .where(scoring.in_regular_innings())
         .select("match_id", F.inline(F.array(*credits)))
         .where(F.col("player").isNotNull() & (F.col("total") != 0))
@@ -57,7 +53,7 @@ def batting_careers(deliveries: DataFrame) -> DataFrame:
     out = F.when(~F.col("dismissal_kind").eqNullSafe("retired hurt"), F.col("player_dismissed"))
     on_strike, score = F.col("role") == 0, F.col("score")
     return (
-        balls_by_match(deliveries)
+        current_balls(deliveries)
         .where(scoring.in_regular_innings())
         .select("*", F.posexplode(F.array("batter", out)).alias("role", "player"))
         .where(F.col("player").isNotNull())
@@ -87,7 +83,7 @@ def batter_form(deliveries: DataFrame, matches: DataFrame, span: int = 5) -> Dat
     """Each batter's runs match by match, with their mean over the last ``span`` matches."""
     order = ["match_day", "match_id"]
     scores = (
-        balls_by_match(deliveries)
+        current_balls(deliveries)
         .where(scoring.in_regular_innings() & F.col("batter").isNotNull())
         .groupBy("match_id", "batter")
         .agg(total("batter_runs").alias("runs"))
@@ -124,7 +120,7 @@ def batter_bowler_matchups(deliveries: DataFrame) -> DataFrame:
         ),
     }
     return (
-        balls_by_match(deliveries)
+        current_balls(deliveries)
         .where(all_present(["batter", "bowler"]))
         .groupBy("match_id", "batter", "bowler")
         .agg(*(figure.alias(name) for name, figure in figures.items()))
@@ -157,7 +153,7 @@ def fastest_fifties(deliveries: DataFrame) -> DataFrame:
     """Every fifty and hundred with the ball that brought it up, ranked by the balls it took."""
     own_balls = ball_by_ball("batter")
     milestones = (
-        balls_by_match(deliveries)
+        current_balls(deliveries)
         .where(F.col("batter").isNotNull())
         .withColumn("score", F.sum(scoring.batter_runs()).over(own_balls))
         .withColumn("balls_faced", F.count_if(scoring.is_faced()).over(own_balls))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stumpline.functions import scoring
 from stumpline.functions.numbers import total
-from stumpline.plans.records import balls_by_match, current_matches
+from stumpline.plans.records import current_balls, current_matches
 from stumpline.sources.schemas import INNINGS_KEY, OVER_KEY
 
 
@@ -24,7 +24,7 @@ def innings_totals(deliveries: DataFrame) -> DataFrame:
     }
     most_named = F.min_by("batting_team", F.struct(-F.col("votes"), "batting_team"))
     return (
-        balls_by_match(deliveries)
+        current_balls(deliveries)
         .groupBy(*INNINGS_KEY, "batting_team")
         .agg(F.count("batting_team").alias("votes"), *(c.alias(n) for n, c in figures.items()))
         .groupBy(*INNINGS_KEY)
@@ -41,7 +41,7 @@ def batting_scorecards(deliveries: DataFrame) -> DataFrame:
     dismissal = F.when(dismissed, F.struct("over", "ball", "dismissal_kind", "bowler"))
     order = Window.partitionBy(*INNINGS_KEY).orderBy("arrival")
     return (
-        balls_by_match(deliveries)
+        current_balls(deliveries)
         .select("*", F.posexplode(F.array(*roles)).alias("role", "player"))
         .where(F.col("player").isNotNull())
         .groupBy(*INNINGS_KEY, "player")
@@ -73,7 +73,7 @@ def bowling_figures(deliveries: DataFrame) -> DataFrame:
     """Each bowler's balls, maidens, runs conceded, wickets and economy in an innings."""
     is_maiden = (F.col("legal_balls") >= scoring.BALLS_PER_OVER) & (F.col("runs_conceded") == 0)
     return (
-        balls_by_match(deliveries)
+        current_balls(deliveries)
         .where(F.col("bowler").isNotNull())
         .groupBy(*OVER_KEY, "bowler")
         .agg(
@@ -101,7 +101,7 @@ def over_progression(deliveries: DataFrame) -> DataFrame:
     lead = F.sum("runs").over(so_far) - to_match.over(whole_match.orderBy("over"))
     is_chase = (F.col("inning") == 2) & F.max(batted_first).over(whole_match)
     return (
-        balls_by_match(deliveries)
+        current_balls(deliveries)
         .groupBy(*OVER_KEY)
         .agg(total("total_runs").alias("runs"), F.count_if(scoring.is_wicket()).alias("wickets"))
         .withColumns(
@@ -124,7 +124,7 @@ def partnerships(deliveries: DataFrame) -> DataFrame:
     )
     so_far = Window.partitionBy(*INNINGS_KEY).orderBy("wicket_no")
     return (
-        balls_by_match(deliveries)
+        current_balls(deliveries)
         .withColumn("wicket_no", wicket_no.cast("int"))
         .groupBy(*INNINGS_KEY, "wicket_no")
         .agg(
@@ -158,7 +158,7 @@ def chase_progress(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
         .dropna()
     )
     chases = (
-        balls_by_match(deliveries)
+        current_balls(deliveries)
         .where(F.col("inning") == 2)
         .withColumns(
             {

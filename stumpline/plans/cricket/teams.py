@@ -7,7 +7,7 @@ from stumpline.functions import scoring
 from stumpline.functions.numbers import lenient_int, ratio, total
 from stumpline.operators.ordered import sum_so_far, with_running
 from stumpline.operators.ranking import with_rank
-from stumpline.plans.records import balls_by_match, current_matches, team_matches
+from stumpline.plans.records import current_balls, current_matches, team_matches
 
 POINTS_FOR_WIN = 2
 POINTS_FOR_NO_DECISION = 1
@@ -24,7 +24,7 @@ def phase_scoring(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
     }
     level = len(levels) - F.bit_count(F.grouping_id())
     return (
-        balls_by_match(deliveries)
+        current_balls(deliveries)
         .where(scoring.in_regular_innings() & scoring.in_regular_over())
         .groupBy("match_id", "batting_team", scoring.phase().alias("phase"))
         .agg(*(figure.alias(name) for name, figure in figures.items()))
@@ -71,7 +71,7 @@ def venue_toss_record(matches: DataFrame) -> DataFrame:
 def points_table(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Each season's league standings. Teams with equal points share a position."""
     scored = (
-        balls_by_match(deliveries)
+        current_balls(deliveries)
         .where(scoring.in_regular_innings())
         .groupBy("match_id", "batting_team", "bowling_team")
         .agg(total("total_runs").alias("runs"), F.count_if(scoring.is_legal()).alias("balls"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stumpline.operators.joins import lookup
-from stumpline.operators.ranking import all_present, latest_per_key
+from stumpline.operators.latest import all_present, latest_per_key
 from stumpline.plans.records import by_season, current_balls, current_matches, with_known_text
 from stumpline.sources.schemas import BALL_KEY
 from stumpline.sources.warehouse import Warehouse

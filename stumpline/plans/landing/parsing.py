@@ -1,4 +1,4 @@
-"""Turn files into lines and rows. Each line takes its header along, so none of this shuffles."""
+"""Turn files into lines and rows. Each line takes its header along, so no join is needed."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,6 +7,7 @@ from pyspark.sql.types import DataType, IntegralType, StringType, StructType
 from stumpline.functions.csv_text import first_text_line, has_text, split_cells, split_lines
 from stumpline.functions.numbers import strict_bigint
 from stumpline.functions.text import empty_as_null
+from stumpline.operators.skew import spread
 
 
 def with_header(files: DataFrame) -> DataFrame:
@@ -25,7 +26,7 @@ def data_lines(files: DataFrame) -> DataFrame:
     )
     with_text = F.filter(numbered, lambda entry: has_text(entry["line"]))
     after_header = F.filter(with_text, lambda entry, index: index > 0)
-    return files.select("*", F.inline(after_header)).drop("content")
+    return spread(files.select("*", F.inline(after_header)).drop("content"), "file_id", "line_no")
 
 
 def read_landed(files: DataFrame, schema: StructType) -> DataFrame:

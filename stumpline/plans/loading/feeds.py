@@ -14,10 +14,10 @@ from stumpline.operators.cleaning import (
     cast_int_lenient,
     flag_equals,
     map_strings,
-    partition_total,
     trim_strings,
     year_from_text,
 )
+from stumpline.operators.totals import partition_total
 from stumpline.plans.records import by_season
 from stumpline.sources import schemas
 from stumpline.sources.tables import Partitioning

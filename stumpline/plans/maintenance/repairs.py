@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stumpline.functions.times import parse_day
 from stumpline.operators.cleaning import flag_equals
-from stumpline.operators.ranking import distinct_records, latest_per_key
+from stumpline.operators.latest import distinct_records, latest_per_key
 from stumpline.plans.loading.feeds import MATCHES, as_if_from_csv, clean_matches, with_over_totals
 from stumpline.sources.datasets import small_table
 from stumpline.sources.warehouse import Warehouse
@@ -68,7 +68,8 @@ def reload_season(matches: DataFrame, warehouse: Warehouse, season: str) -> Data
 
 def repair_match_dates(matches: DataFrame) -> DataFrame:
     """Each record's season and rain flag from trimmed, parsed text, and where the load differs."""
-    loaded = clean_matches(as_if_from_csv(distinct_records(matches))).withColumnsRenamed(
+    records = matches.select("record_id", "id", *MATCHES.required).distinct()
+    loaded = clean_matches(as_if_from_csv(records)).withColumnsRenamed(
         {"season": "sliced_season", "rained": "loaded_flag"}
     )
     digits = F.lpad(F.col("season").cast("string"), 4, "0")

@@ -5,15 +5,15 @@ The highest ``record_id`` always wins, so batches may come in any order and more
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stumpline.operators.cleaning import trim_strings
+from stumpline.operators.latest import all_present, latest_in_groups, latest_per_key
 from stumpline.operators.merge import Merged, merge_into, range_buckets
-from stumpline.operators.ranking import all_present, latest_per_key
-from stumpline.plans.loading.feeds import as_if_from_csv, clean_matches, with_over_totals
-from stumpline.plans.records import by_match
-from stumpline.sources.schemas import BALL_KEY
+from stumpline.plans.loading.feeds import as_if_from_csv, clean_matches
+from stumpline.plans.records import MATCHES_PER_BUCKET, by_match
+from stumpline.sources.schemas import BALL_KEY, OVER_KEY
 from stumpline.sources.warehouse import Warehouse
 
 MATCH_TABLE = "current_matches"
@@ -21,6 +21,8 @@ BALL_TABLE = "current_deliveries"
 MERGE_LOG = "merge_log"
 
 IDS_PER_BUCKET = 65_536
+# Twice the balls of a full match. A block of matches with more records on average is hot.
+USUAL_RECORDS_PER_MATCH = 500
 
 
 def set_aside_keyless(
@@ -59,8 +61,9 @@ def merge_deliveries(records: DataFrame, warehouse: Warehouse, batch: str) -> Me
     return merge_into(
         warehouse.table(BALL_TABLE, by_match()),
         set_aside_keyless(cleaned, BALL_KEY, warehouse, "deliveries", batch),
-        lambda candidates: with_over_totals(latest_per_key(candidates, BALL_KEY)),
+        _standing_balls,
         batch,
+        rebalance=False,
     )
 
 
@@ -76,3 +79,12 @@ def ball_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     return after.join(old, list(BALL_KEY), "left").select(
         *BALL_KEY, "record_id", "total_runs", "runs_per_over", change.alias("change")
     )
+
+
+def _standing_balls(records: DataFrame) -> DataFrame:
+    """Resolve the records and total the overs in one shuffle, which also groups them for writing."""
+    blocks = records.withColumn("_block", F.floor(F.col("match_id") / MATCHES_PER_BUCKET))
+    hot_rows = MATCHES_PER_BUCKET * USUAL_RECORDS_PER_MATCH
+    over_total = F.sum("total_runs").over(Window.partitionBy("_block", *OVER_KEY))
+    balls = latest_in_groups(blocks, ["_block", *BALL_KEY], hot_rows)
+    return balls.withColumn("runs_per_over", over_total).drop("_block")

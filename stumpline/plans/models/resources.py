@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from stumpline.functions import scoring
 from stumpline.functions.numbers import lenient_int, ratio, total
 from stumpline.functions.scoring import BALLS_PER_OVER, OVERS_PER_INNINGS, WICKETS_PER_INNINGS
-from stumpline.plans.records import balls_by_match, current_matches
+from stumpline.plans.records import current_balls, current_matches
 from stumpline.sources.datasets import small_table
 from stumpline.sources.workspace import checkpointed
 
@@ -20,7 +20,7 @@ def first_innings_overs(deliveries: DataFrame) -> DataFrame:
     """Each first-innings over with its runs and wickets, and the ``wickets_lost`` before it."""
     so_far = Window.partitionBy("match_id").orderBy("over")
     return (
-        balls_by_match(deliveries)
+        current_balls(deliveries)
         .where((F.col("inning") == 1) & scoring.in_regular_over())
         .groupBy("match_id", "over")
         .agg(total("total_runs").alias("runs"), F.count_if(scoring.is_wicket()).alias("wickets"))

@@ -73,6 +73,8 @@ def busiest_batters(deliveries: DataFrame, share: float = 0.002) -> DataFrame:
             F.count("*").alias("rows"),
             F.expr(f"approx_top_k_accumulate(batter, {counters})").alias("sketch"),
         )
+        # One group rather than none, so that an input without rows leaves nothing to combine.
+        .groupBy(F.lit("all"))
         .agg(
             F.sum("rows").alias("rows"),
             F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),

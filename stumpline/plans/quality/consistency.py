@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from stumpline.functions.numbers import lenient_int, total
 from stumpline.functions.scoring import in_regular_over
-from stumpline.operators.ranking import all_present
 from stumpline.plans.records import current_balls, current_matches, with_known_text
-from stumpline.sources.schemas import BALL_KEY, INNINGS_KEY, OVER_KEY
+from stumpline.sources.schemas import INNINGS_KEY, OVER_KEY
 
 
 def orphan_references(matches: DataFrame, deliveries: DataFrame, players: DataFrame) -> DataFrame:
@@ -50,15 +49,11 @@ def reconcile_targets(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 def find_missing_balls(deliveries: DataFrame) -> DataFrame:
     """Overs that lack a ball below their highest, and overs that an innings skips altogether."""
-    numbers = (
-        deliveries.where(all_present(INNINGS_KEY) & in_regular_over() & (F.col("ball") >= 1))
-        .select(*BALL_KEY)
-        .distinct()
-        .repartition(*INNINGS_KEY)
-    )
     place, over = F.col("place"), F.col("over")
     overs = (
-        numbers.withColumn("place", F.row_number().over(Window.partitionBy(*OVER_KEY).orderBy("ball")))
+        current_balls(deliveries)
+        .where(in_regular_over() & (F.col("ball") >= 1))
+        .withColumn("place", F.row_number().over(Window.partitionBy(*OVER_KEY).orderBy("ball")))
         .groupBy(*OVER_KEY)
         .agg(
             F.max(place).alias("balls_seen"),

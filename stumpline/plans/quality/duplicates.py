@@ -5,7 +5,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stumpline.operators.ranking import all_present
+from stumpline.operators.latest import all_present
 from stumpline.operators.similar_text import near_pairs
 from stumpline.plans.records import current_players
 from stumpline.sources.workspace import checkpointed

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stumpline.functions.scoring import in_regular_over, is_wicket
 from stumpline.functions.text import known_text
 from stumpline.functions.times import is_year, sliced_year
-from stumpline.operators.ranking import distinct_records, all_present
+from stumpline.operators.latest import all_present, distinct_records
 from stumpline.session import concurrently
 from stumpline.sources.schemas import BALL_KEY
 from stumpline.sources.warehouse import Warehouse

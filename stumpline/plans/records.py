@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from stumpline.functions.text import known_text
 from stumpline.functions.times import is_year, parse_day
 from stumpline.operators.cleaning import flag_equals, map_strings, year_from_text
+from stumpline.operators.latest import latest_in_groups, latest_per_key
 from stumpline.operators.merge import range_buckets
-from stumpline.operators.ranking import latest_per_key
 from stumpline.sources.schemas import BALL_KEY
 from stumpline.sources.tables import Partitioning
 
@@ -42,17 +42,12 @@ def current_players(players: DataFrame) -> DataFrame:
 
 
 def current_balls(deliveries: DataFrame) -> DataFrame:
-    """One row per ball. Records that lack part of the ball's key are left out."""
-    return with_known_text(latest_per_key(deliveries, BALL_KEY))
+    """One row per ball. Records that lack part of the ball's key are left out.
 
-
-def balls_by_match(deliveries: DataFrame) -> DataFrame:
-    """The current balls, partitioned so that work within a match needs no further shuffle.
-
-    A match can have any number of records but only a few hundred balls. Resolving the records
-    first is what makes it safe to bring a match, or an innings, together in one task.
+    A match can have any number of records but only a few hundred balls. The result is partitioned
+    by match, so windows and groupings within a match are small and need no further shuffle.
     """
-    return current_balls(deliveries).repartition("match_id")
+    return with_known_text(latest_in_groups(deliveries, BALL_KEY))
 
 
 def has_two_teams() -> Column:

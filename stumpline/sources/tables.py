@@ -90,6 +90,13 @@ class Table:
             return small_table(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
 
+    def last_written(self) -> DataFrame:
+        """Only the rows that the current version wrote."""
+        version = self.latest()
+        reader = self.spark.read.schema(StructType.fromJson(version.schema))
+        folder = f"{self.path}/{_VERSION_PREFIX}{version.number}/rows"
+        return reader.parquet(folder, recursiveFileLookup=True)
+
     def append(self, rows: DataFrame, batch: str) -> int:
         """Add the rows unless this batch was ever added, and return the batch's row count.
 

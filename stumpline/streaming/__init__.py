@@ -1,6 +1,6 @@
 """Structured Streaming jobs.
 
 Each takes a streaming DataFrame and a :class:`~stumpline.streaming.runner.StreamRunner`, and
-returns the queries that it started. The feeds deliver records months late, so no result depends on
+returns the query that it started. The feeds deliver records months late, so no result depends on
 arrival order, batch boundaries or restarts.
 """

@@ -42,7 +42,7 @@ def watch_bundles(spark: SparkSession, landing: str, files_per_batch: int = 1000
 
 def ingest_new_files(
     files: DataFrame, runner: StreamRunner, archive: str | None = None
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Append each file's lines, cleaned, to the serving table of its entity, and audit them.
 
     Every row keeps its ``file_id`` and ``line_no``. Files of other entities are noted but not
@@ -63,12 +63,16 @@ def ingest_new_files(
     def ingest(landed: DataFrame, number: int) -> None:
         batch = str(number)
         if not ledger.has(batch):
-            concurrently(spark, *(partial(load, feed, landed, number) for feed in FEEDS.values()))
-            ledger.append(landed.drop("content"), batch)
+            landed.persist()
+            try:
+                concurrently(spark, *(partial(load, f, landed, number) for f in FEEDS.values()))
+                ledger.append(landed.drop("content"), batch)
+            finally:
+                landed.unpersist()
         if archive:
             _archive(ledger.read(batch), f"{archive}/{number}")
 
-    return [runner.for_each_batch(files, "ingest", ingest)]
+    return runner.for_each_batch(files, "ingest", ingest)
 
 
 def loaded_rows_per_file(warehouse: Warehouse) -> DataFrame:

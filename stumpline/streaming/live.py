@@ -7,8 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from stumpline.functions import scoring
 from stumpline.functions.numbers import total
 from stumpline.functions.times import SECONDS_PER_DAY, seconds_between, utc_day
-from stumpline.operators.merge import merge_into, range_buckets
-from stumpline.operators.ranking import all_present, latest_per_key, top_rows
+from stumpline.operators.latest import all_present, latest_per_key
+from stumpline.operators.merge import append_unseen, merge_into, range_buckets
+from stumpline.operators.ranking import top_rows
 from stumpline.plans.records import by_match, with_known_text
 from stumpline.sources.schemas import BALL_KEY, INNINGS_KEY
 from stumpline.sources.warehouse import Warehouse
@@ -20,8 +21,10 @@ SCORING_WINDOWS = "scoring_windows"
 LATE_RECORDS = "late_deliveries"
 PLAY_SESSIONS = "play_sessions"
 
+RECORDS_PER_BUCKET = 1_000_000
 
-def live_scores(deliveries: DataFrame, runner: StreamRunner) -> list[StreamingQuery]:
+
+def live_scores(deliveries: DataFrame, runner: StreamRunner) -> StreamingQuery:
     """After each batch, append the innings scores that it changed to ``score_updates``.
 
     A correction replaces its ball however late it comes, so every ball's standing record is kept.
@@ -39,7 +42,7 @@ def live_scores(deliveries: DataFrame, runner: StreamRunner) -> list[StreamingQu
     records = deliveries.where(all_present(BALL_KEY)).select(
         *BALL_KEY, "total_runs", "is_wicket", "record_id", F.col("record_id").alias("first_record")
     )
-    return [runner.for_each_batch(records, SCORE_UPDATES, update)]
+    return runner.for_each_batch(records, SCORE_UPDATES, update)
 
 
 def current_scores(warehouse: Warehouse) -> DataFrame:
@@ -48,7 +51,7 @@ def current_scores(warehouse: Warehouse) -> DataFrame:
     return latest_per_key(updates, INNINGS_KEY, "batch").drop("batch")
 
 
-def top_scorers(deliveries: DataFrame, runner: StreamRunner, k: int = 10) -> list[StreamingQuery]:
+def top_scorers(deliveries: DataFrame, runner: StreamRunner, k: int = 10) -> StreamingQuery:
     """After each batch, replace ``scorer_board`` by the ``k`` leading batters of each UTC year."""
     totals = (
         with_known_text(deliveries)
@@ -62,60 +65,45 @@ def top_scorers(deliveries: DataFrame, runner: StreamRunner, k: int = 10) -> lis
         runner.warehouse.publish(SCORER_BOARD, board.select("year", "position", "batter", "runs"))
 
     # A negative correction can take a batter off the board, so all totals are ranked each time.
-    return [runner.for_each_batch(totals, SCORER_BOARD, publish, mode="complete")]
+    return runner.for_each_batch(totals, SCORER_BOARD, publish, mode="complete")
 
 
 def scoring_windows(
     deliveries: DataFrame,
     runner: StreamRunner,
     late_after_seconds: int = 600,
-    forget_after: str | None = None,
     days_per_bucket: int = 180,
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Keep each team's scoring in half-hour windows, one every ten minutes, in ``scoring_windows``.
 
-    A record that is sent again counts once. One that was sent too long after its ball, by its own
-    two timestamps, goes to the folder ``late_deliveries`` instead. Nothing else is dropped unless
-    ``forget_after``, such as ``"90 days"``, sets a watermark to bound the state.
+    A record that was sent too long after its ball, by its own two timestamps, goes to the journal
+    ``late_deliveries`` instead. Any other counts once, however much later it arrives or is sent
+    again. That rules out a watermark, so the records counted so far are kept in a table, of which a
+    batch reads only the buckets of its own record numbers.
     """
-    on_time = F.coalesce(seconds_between("bowled_at", "sent_at") <= late_after_seconds, F.lit(False))
-    records = with_known_text(deliveries.where(on_time)).select(
-        "record_id", "bowled_at", "batting_team", "total_runs", "is_wicket"
-    )
-    if forget_after:
-        records = records.withWatermark("bowled_at", forget_after)
-    windows = (
-        records.dropDuplicates(["record_id", "bowled_at"])
-        .groupBy(F.window("bowled_at", "30 minutes", "10 minutes"), "batting_team")
-        .agg(
-            F.count("*").alias("balls"),
-            total("total_runs").alias("runs"),
-            F.count_if(scoring.is_wicket()).alias("wickets"),
-        )
-        .select(
-            F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "*"
-        )
-        .drop("window")
-    )
-    layout = range_buckets(F.unix_seconds("window_start"), days_per_bucket * SECONDS_PER_DAY)
-    table = runner.warehouse.table(SCORING_WINDOWS, layout)
-
-    def fullest(candidates: DataFrame) -> DataFrame:
-        key = ["window_start", "batting_team"]
-        return top_rows(candidates, key, [F.desc("balls")], 1).drop("position")
+    warehouse = runner.warehouse
+    by_record = range_buckets(F.col("record_id"), RECORDS_PER_BUCKET)
+    by_time = range_buckets(F.unix_seconds("window_start"), days_per_bucket * SECONDS_PER_DAY)
+    counted = warehouse.table("counted_records", by_record)
+    windows = warehouse.table(SCORING_WINDOWS, by_time)
+    delay = seconds_between("bowled_at", "sent_at")
+    is_late = delay.isNull() | (delay > late_after_seconds)
 
-    def store(changed: DataFrame, number: int) -> None:
-        merge_into(table, changed, fullest, str(number))
+    def update(rows: DataFrame, number: int) -> None:
+        batch = str(number)
+        warehouse.journal(LATE_RECORDS).append(rows.where(is_late), batch)
+        records = rows.where(~is_late).select(
+            "record_id", "bowled_at", "batting_team", "total_runs", "is_wicket"
+        )
+        fresh = append_unseen(counted, with_known_text(records), "record_id", batch)
+        merge_into(windows, _window_figures(fresh), _added_up, batch)
 
-    return [
-        runner.for_each_batch(windows, SCORING_WINDOWS, store, mode="update"),
-        runner.to_folder(deliveries.where(~on_time), LATE_RECORDS),
-    ]
+    return runner.for_each_batch(deliveries, SCORING_WINDOWS, update)
 
 
 def play_sessions(
     deliveries: DataFrame, runner: StreamRunner, gap_seconds: int = 600
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Keep each match's periods of play in ``play_sessions``. A longer gap starts a new one.
 
     Spark's session windows must either close for good at a watermark or emit every session in
@@ -133,7 +121,7 @@ def play_sessions(
         F.lit(1).alias("ball_rows"),
         scoring.total_runs().alias("runs"),
     )
-    return [runner.for_each_batch(moments, PLAY_SESSIONS, extend)]
+    return runner.for_each_batch(moments, PLAY_SESSIONS, extend)
 
 
 def join_periods(periods: DataFrame, gap_seconds: int) -> DataFrame:
@@ -183,3 +171,19 @@ def _scores(balls: DataFrame) -> DataFrame:
         .withColumns({"last_over": F.col("last.over"), "last_ball": F.col("last.ball")})
         .drop("last")
     )
+
+
+def _window_figures(records: DataFrame) -> DataFrame:
+    return records.withColumn("window", F.window("bowled_at", "30 minutes", "10 minutes")).select(
+        F.col("window.start").alias("window_start"),
+        F.col("window.end").alias("window_end"),
+        "batting_team",
+        F.lit(1).alias("balls"),
+        scoring.total_runs().alias("runs"),
+        scoring.is_wicket().cast("int").alias("wickets"),
+    )
+
+
+def _added_up(figures: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("balls", "runs", "wickets"))
+    return figures.groupBy("window_start", "window_end", "batting_team").agg(*sums)

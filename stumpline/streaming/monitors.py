@@ -17,7 +17,7 @@ RUNS_PER_BUCKET = 65_536
 
 def run_alerts(
     task_runs: DataFrame, task_tables: DataFrame, runner: StreamRunner
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Append an alert to ``alert_outbox`` for a run's first successful and first failed load."""
     succeeded = in_state(SUCCESS)
     alerts = (
@@ -30,7 +30,7 @@ def run_alerts(
         )
         .dropDuplicates([*RUN_KEY, "kind"])
     )
-    return [runner.to_folder(alerts, ALERT_OUTBOX)]
+    return runner.to_folder(alerts, ALERT_OUTBOX)
 
 
 def confirm_loads(
@@ -39,7 +39,7 @@ def confirm_loads(
     task_tables: DataFrame,
     runner: StreamRunner,
     grace_seconds: int = 300,
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Keep in ``load_confirmations`` which successful loads an audit entry confirms.
 
     Either side may arrive first, by any margin. An outer join of two streams could only report an
@@ -57,7 +57,7 @@ def confirm_loads(
         *RUN_KEY, "task_id", "table_name", "start_date", "end_date"
     )
     both = loads.unionByName(load_audit, allowMissingColumns=True)
-    return [runner.for_each_batch(both, LOAD_CONFIRMATIONS, confirm)]
+    return runner.for_each_batch(both, LOAD_CONFIRMATIONS, confirm)
 
 
 def _confirmations(events: DataFrame, grace_seconds: int) -> DataFrame:

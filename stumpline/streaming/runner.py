@@ -1,6 +1,6 @@
 """Start streams that keep their checkpoints beside the tables they write."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -34,17 +34,6 @@ def watch_folder(
     )
 
 
-def await_all(queries: Iterable[StreamingQuery]) -> None:
-    """Wait until the queries have ended. If one fails, stop the others and raise its error."""
-    running = list(queries)
-    try:
-        while running:
-            running = [query for query in running if not query.awaitTermination(1)]
-    finally:
-        for query in running:
-            query.stop()
-
-
 @dataclass(frozen=True)
 class StreamRunner:
     """Where and how often streams run.
@@ -63,16 +52,8 @@ class StreamRunner:
         handle: Callable[[DataFrame, int], None],
         mode: str = "append",
     ) -> StreamingQuery:
-        """Call ``handle(rows, batch number)`` per batch. After a crash the last call is repeated."""
-
-        def handle_cached(rows: DataFrame, number: int) -> None:
-            rows.persist()
-            try:
-                handle(rows, number)
-            finally:
-                rows.unpersist()
-
-        return self._start(stream.writeStream.outputMode(mode).foreachBatch(handle_cached), name)
+        """Call ``handle(rows, number)`` per batch. After a crash the last call is repeated."""
+        return self._start(stream.writeStream.outputMode(mode).foreachBatch(handle), name)
 
     def to_folder(self, stream: DataFrame, name: str) -> StreamingQuery:
         """Append the stream's rows, exactly once, to the Parquet folder ``name``."""
