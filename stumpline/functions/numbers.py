@@ -19,7 +19,8 @@ def lenient_int(column: ColumnOrName) -> Column:
     alone would lose every value that has a fraction.
     """
     sign_and_whole = F.regexp_replace(column, _PLAIN_DECIMAL, r"$1\0$2")
-    return sign_and_whole.try_cast("int")
+    # A failing try_cast costs an exception, so text that is no number never reaches it.
+    return F.when(F.regexp_like(column, F.lit(_PLAIN_DECIMAL)), sign_and_whole.try_cast("int"))
 
 
 def strict_bigint(column: Column) -> Column:

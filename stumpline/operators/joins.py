@@ -1,11 +1,18 @@
-"""A join for facts whose keys may be very unevenly spread."""
+"""Joins for facts whose keys may be very unevenly spread."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from stumpline.functions.text import column_named
 
+# The most rows that the library itself ever broadcasts; about 100 MB for a few numeric columns.
+MAX_BROADCAST_ROWS = 1_000_000
+
+# Slots of about an hour, three days, half a year and all time.
+SLOT_SECONDS = (2**12, 2**18, 2**24, 2**45)
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Add the other columns of ``table`` to the rows that have equal keys. Null equals null.
@@ -18,3 +25,29 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     aliases = {key: f"_lookup_key_{position}" for position, key in enumerate(keys)}
     matching = [column_named(key).eqNullSafe(column_named(aliases[key])) for key in keys]
     return rows.join(table.withColumnsRenamed(aliases), matching, how).drop(*aliases.values())
+
+
+def join_during(
+    periods: DataFrame, events: DataFrame, keys: Sequence[str], start: str, end: str, time: str
+) -> DataFrame:
+    """Pair each period with the events of its key from ``start`` to ``end``, both included.
+
+    A plain join would compare every period of a key with every event of it. Here a period picks
+    the shortest slots that it fits in, which makes it overlap at most two, and meets only the
+    events in those. Each event is offered once per length of slot.
+    """
+    seconds = F.unix_seconds(end) - F.unix_seconds(start)
+    fitting = F.coalesce(*(F.when(seconds <= length, length) for length in SLOT_SECONDS))
+    lengths = F.array(*(F.lit(length).cast("bigint") for length in SLOT_SECONDS))
+
+    def slot(moment: str) -> Column:
+        return F.floor(F.unix_seconds(moment) / F.col("_length"))
+
+    overlapped = F.explode(F.array_distinct(F.array(slot(start), slot(end))))
+    periods = periods.withColumn("_length", fitting).withColumn("_slot", overlapped)
+    events = events.withColumn("_length", F.explode(lengths)).withColumn("_slot", slot(time))
+    return (
+        periods.join(events, [*keys, "_length", "_slot"])
+        .where(F.col(time).between(F.col(start), F.col(end)))
+        .drop("_length", "_slot")
+    )

@@ -8,41 +8,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stumpline.operators.ranking import top_rows
-from stumpline.operators.skew import HOT_KEY_ROWS, hot_key_filter
+from stumpline.operators.skew import key_by_key
 
 RECORDS_PER_BLOCK = 1024
 
 
 def all_present(columns: Sequence[str]) -> Column:
     """Whether none of the columns is null."""
-    return reduce(and_, (F.col(name).isNotNull() for name in columns))
+    return reduce(and_, map(F.isnotnull, columns))
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], version: str = "record_id") -> DataFrame:
     """For each key without nulls, one row with the highest ``version``."""
-    keyed = rows.where(all_present(keys))
+    keyed = rows.dropna(subset=list(keys))
     return top_rows(keyed, keys, [F.desc(version)], 1, out="_recency").drop("_recency")
 
 
-def latest_in_groups(
-    rows: DataFrame, keys: Sequence[str], hot_rows: int = HOT_KEY_ROWS
-) -> DataFrame:
-    """Like :func:`latest_per_key`, but leaves the result partitioned by the first key alone.
-
-    Later work within such a group then needs no shuffle of its own. Rows go straight to their
-    group's task, except those of hot groups, which are first thinned out key by key.
-    """
-    group = keys[0]
-    hot = hot_key_filter(rows.where(F.col(group).isNotNull()), group, hot_rows)
-    if hot is not None:
-        rows = rows.where(~hot).unionByName(latest_per_key(rows.where(hot), keys))
-    return latest_per_key(rows.repartition(group), keys)
-
-
 def distinct_records(rows: DataFrame) -> DataFrame:
     """One row per ``record_id``. Rows that share it are copies, so any of them will do.
 
     Records travel in blocks of consecutive ids, which keeps related rows together for storage.
     """
     blocks = rows.withColumn("_block", F.floor(F.col("record_id") / RECORDS_PER_BLOCK))
-    return latest_in_groups(blocks, ["_block", "record_id"]).drop("_block")
+    records = key_by_key(
+        blocks, "_block", lambda copies, _: latest_per_key(copies, ["_block", "record_id"])
+    )
+    return records.drop("_block")

@@ -1,33 +1,48 @@
 """Merge batches of changes into a stored table, rewriting only the parts that they touch."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stumpline.operators.joins import lookup
-from stumpline.sources.tables import Partitioning, Table
+from stumpline.operators.joins import MAX_BROADCAST_ROWS, lookup
+from stumpline.sources.tables import Partitioning, Table, Version
+from stumpline.sources.workspace import checkpointed
+
+# Up to this many partitions, every task may write a file to each. Beyond it, rows are regrouped.
+MAX_FILES_PER_TASK = 16
 
 
 @dataclass(frozen=True)
 class Merged:
-    """The partitions that a merge touched, with their rows before and after it."""
+    """The outcome of a merge: the version it made and the partitions it touched."""
 
+    table: Table
+    version: Version
     partitions: list[str]
-    changed_rows: int
-    before: DataFrame
-    after: DataFrame
+    batch_rows: int
+
+    def after(self) -> DataFrame:
+        """The rows of the touched partitions as the merge left them."""
+        return self.table.read(self.partitions, self.version)
+
+    def before(self) -> DataFrame:
+        """The rows of the touched partitions as the merge found them."""
+        if self.version.number == 1:
+            return self.table.read([], self.version)
+        return self.table.read(self.partitions, self.table.version(self.version.number - 1))
 
 
-def range_buckets(key: Column, width: int, buckets: int = 4096) -> Partitioning:
+def range_buckets(key: Column, width: int, buckets: int = 16_384) -> Partitioning:
     """Keep runs of ``width`` consecutive keys together, dealt out over a fixed number of folders.
 
     New rows tend to have neighbouring keys, so a batch touches few buckets, while the number of
-    buckets stays bounded however the keys are spread. A table must keep its layout for life.
+    buckets stays bounded however the keys are spread. Choose ``width`` so that ``width * buckets``
+    exceeds the keys to come; otherwise old rows share their buckets with new ones.
     """
     bucket = F.pmod(F.floor(key / width), F.lit(buckets)).cast("string")
-    return Partitioning("bucket", F.coalesce(bucket, F.lit("none")))
+    return Partitioning(f"bucket_{width}x{buckets}", F.coalesce(bucket, F.lit("none")))
 
 
 def merge_into(
@@ -35,7 +50,8 @@ def merge_into(
     changes: DataFrame,
     resolve: Callable[[DataFrame], DataFrame],
     batch: str | None = None,
-    rebalance: bool = True,
+    within: Sequence[str] = (),
+    clustered: bool = False,
 ) -> Merged:
     """Replace each partition that ``changes`` touch by ``resolve`` of its old and new rows.
 
@@ -43,38 +59,40 @@ def merge_into(
     ``batch`` was the last to be merged, nothing is written and its outcome is returned again, so
     a job that stopped after the merge can redo its remaining steps.
 
-    ``rebalance`` shuffles the result into few files per partition, still splitting large ones.
-    Turn it off if ``resolve`` leaves the rows clustered by partition.
+    If ``resolve`` only relates rows that agree in the columns ``within``, and the batch is small
+    enough to broadcast them, all other stored rows are copied without a shuffle. ``clustered``
+    says that ``resolve`` leaves each task with the rows of only a few partitions.
     """
-    partition = table.partitioning.value.alias("_partition")
     rows_per_partition = _rows_per_partition(table, changes)
-    touched = sorted(rows_per_partition)
-
-    candidates, current = changes, table.latest()
-    if current.number:
-        candidates = table.read(touched, current).unionByName(changes, allowMissingColumns=True)
-    resolved = resolve(candidates)
-    if rebalance:
-        resolved = resolved.select("*", partition).hint("rebalance", "_partition").drop("_partition")
-    version = table.replace(resolved, touched, batch)
-
-    after = table.read(touched, version)
-    previous = table.version(version.number - 1)
-    before = table.read(touched, previous) if previous.number else after.limit(0)
-    return Merged(touched, sum(rows_per_partition.values()), before, after)
-
-
-def append_unseen(table: Table, rows: DataFrame, key: str, batch: str) -> DataFrame:
-    """Append one copy of each row whose ``key`` the table lacks, and return those as stored.
-
-    Rows with equal keys must be copies. Repeating the latest ``batch`` returns the same rows again.
-    """
-    unseen, current = rows.distinct(), table.latest()
-    if current.number:
-        seen = table.read(_rows_per_partition(table, rows), current)
-        unseen = lookup(unseen, seen.select(key), [key], "left_anti")
-    table.append(unseen, batch)
-    return table.last_written()
+    touched, batch_rows = sorted(rows_per_partition), sum(rows_per_partition.values())
+    current = table.latest()
+    if batch is not None and batch == current.batch:
+        return Merged(table, current, touched, batch_rows)
+
+    candidates, unaffected = changes, None
+    if not current.folders.keys().isdisjoint(touched):
+        stored = table.read(touched, current)
+        if within and batch_rows <= MAX_BROADCAST_ROWS:
+            changes = checkpointed(changes)
+            affected = F.broadcast(changes.select(*within).distinct())
+            unaffected = lookup(stored, affected, within, "left_anti")
+            stored = lookup(stored, affected, within, "left_semi")
+        candidates = stored.unionByName(changes, allowMissingColumns=True)
+
+    rows = resolve(candidates)
+    if not clustered:
+        rows = regrouped(rows, table.partitioning, len(touched))
+    if unaffected is not None:
+        rows = unaffected.unionByName(rows, allowMissingColumns=True)
+    return Merged(table, table.replace(rows, touched, batch), touched, batch_rows)
+
+
+def regrouped(rows: DataFrame, partitioning: Partitioning, partitions: int) -> DataFrame:
+    """Shuffle rows bound for many partitions so that each gets few files; a large one is split."""
+    if partitions <= MAX_FILES_PER_TASK:
+        return rows
+    labelled = rows.withColumn("_partition", partitioning.value)
+    return labelled.hint("rebalance", "_partition").drop("_partition")
 
 
 def _rows_per_partition(table: Table, rows: DataFrame) -> dict[str, int]:

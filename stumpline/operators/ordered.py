@@ -5,7 +5,7 @@ or a team that plays in every third match. Here a key's rows are cut into consec
 similar size, each span is worked on by itself, and small summaries carry values across the cuts.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -31,6 +31,11 @@ class Running:
     includes_row: bool = False
     looks_ahead: bool = False
 
+    def within(self, keys: Sequence[str], order: Sequence[str]) -> Column:
+        """The aggregate as a window over the rows with equal keys."""
+        frame = _one_side(keys, order, self.looks_ahead, self.includes_row)
+        return self.aggregate(self.value).over(frame)
+
 
 def sum_so_far(value: ColumnOrName) -> Running:
     """The sum up to and including the row. Nulls add 0."""
@@ -63,35 +68,25 @@ def min_after(value: ColumnOrName) -> Running:
 
 
 def with_running(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Running
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    split: bool = True,
+    **measures: Running,
 ) -> DataFrame:
     """Add one column per measure, taken along ``order`` within each group of ``keys``.
 
-    ``order`` must tell the rows of a group apart. Null keys form groups.
+    ``order`` must tell the rows of a group apart. Null keys form groups. Turn ``split`` off for
+    groups that are known to be small; they then go through a plain window.
     """
-    # The checkpoint fixes the cuts, which come from a sample, for both uses below.
-    spans = rows.repartitionByRange(*keys, *order).withColumn(_SPAN, F.spark_partition_id())
-    spans = checkpointed(spans)
-
-    summaries = spans.groupBy(*keys, _SPAN).agg(
-        *(measure.aggregate(measure.value).alias(name) for name, measure in measures.items())
-    )
-    within, carried, merged = {}, {}, {}
-    for name, measure in measures.items():
-        own_span = _one_side([*keys, _SPAN], order, measure.looks_ahead, measure.includes_row)
-        other_spans = _one_side(keys, [_SPAN], measure.looks_ahead, includes_row=False)
-        within[name] = measure.aggregate(measure.value).over(own_span)
-        carried[f"_carried_{name}"] = measure.aggregate(name).over(other_spans)
-        merged[name] = measure.merge(F.col(f"_carried_{name}"), F.col(name))
-
-    # Only a span's first and last key can cross a cut, so this has at most two rows per partition.
-    crossing = (
-        summaries.withColumns({**carried, "_spans": F.count("*").over(Window.partitionBy(*keys))})
-        .where(F.col("_spans") > 1)
-        .select(*keys, _SPAN, *carried)
+    if split:
+        return _running_in_spans(rows, keys, order, measures)
+    return rows.withColumns(
+        {
+            name: measure.merge(F.lit(None), measure.within(keys, order))
+            for name, measure in measures.items()
+        }
     )
-    joined = lookup(spans.withColumns(within), F.broadcast(crossing), [*keys, _SPAN])
-    return joined.withColumns(merged).drop(_SPAN, *carried)
 
 
 def with_previous_values(
@@ -141,6 +136,33 @@ def join_next(
     return lookup(rows, following.select(*keys, time, "_next.*"), [*keys, time])
 
 
+def _running_in_spans(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Mapping[str, Running]
+) -> DataFrame:
+    # The checkpoint fixes the cuts, which come from a sample, for both uses below.
+    spans = rows.repartitionByRange(*keys, *order).withColumn(_SPAN, F.spark_partition_id())
+    spans = checkpointed(spans)
+
+    summaries = spans.groupBy(*keys, _SPAN).agg(
+        *(measure.aggregate(measure.value).alias(name) for name, measure in measures.items())
+    )
+    within, carried, merged = {}, {}, {}
+    for name, measure in measures.items():
+        other_spans = _one_side(keys, [_SPAN], measure.looks_ahead, includes_row=False)
+        within[name] = measure.within([*keys, _SPAN], order)
+        carried[f"_carried_{name}"] = measure.aggregate(name).over(other_spans)
+        merged[name] = measure.merge(F.col(f"_carried_{name}"), F.col(name))
+
+    # Only a span's first and last key can cross a cut, so this has at most two rows per partition.
+    crossing = (
+        summaries.withColumns({**carried, "_spans": F.count("*").over(Window.partitionBy(*keys))})
+        .where(F.col("_spans") > 1)
+        .select(*keys, _SPAN, *carried)
+    )
+    joined = lookup(spans.withColumns(within), F.broadcast(crossing), [*keys, _SPAN])
+    return joined.withColumns(merged).drop(_SPAN, *carried)
+
+
 def _add(one: Column, other: Column) -> Column:
     return F.zeroifnull(one) + F.zeroifnull(other)
 

@@ -1,12 +1,33 @@
 """Find the keys that are too large for one task, and share out work that would sit in too few."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stumpline.functions import ColumnOrName
+
 # A key with more rows than this is treated as hot.
 HOT_KEY_ROWS = 20_000
 MAX_LISTED_KEYS = 1000
 
+# Takes the rows of some keys, and whether those keys are hot.
+KeyedJob = Callable[[DataFrame, bool], DataFrame]
+
+
+def key_by_key(rows: DataFrame, key: str, job: KeyedJob, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Run a job that never relates rows of different keys. Rows with a null key are left out.
+
+    Ordinary keys reach ``job(rows, False)`` partitioned by the key, so all its windows and
+    groupings share that one shuffle. Hot keys, if there are any, reach ``job(rows, True)`` as they
+    lie, and the job must then keep to steps that don't gather a key in one task.
+    """
+    rows = rows.where(F.col(key).isNotNull())
+    hot = hot_key_filter(rows, key, hot_rows)
+    if hot is None:
+        return job(rows.repartition(key), False)
+    return job(rows.where(~hot).repartition(key), False).unionByName(job(rows.where(hot), True))
+
 
 def hot_key_filter(rows: DataFrame, key: str, max_rows: int = HOT_KEY_ROWS) -> Column | None:
     """A condition that holds for the rows of every hot value of ``key``, or None if none is hot.
@@ -21,10 +42,10 @@ def hot_key_filter(rows: DataFrame, key: str, max_rows: int = HOT_KEY_ROWS) -> C
     return F.col(key).isin(listed) if len(listed) <= MAX_LISTED_KEYS else F.lit(True)
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal scanned rows out over all cores before costly work on each, if they are on too few.
+def spread(rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
+    """Deal scanned rows out over all cores before costly work on each, if most would be idle.
 
     A large input has enough partitions already and isn't shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, *keys)
+    return rows if 2 * rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, *keys)

@@ -7,20 +7,17 @@ from pyspark.sql import functions as F
 
 from stumpline.functions.text import column_named
 from stumpline.operators.cleaning import text_columns
-from stumpline.operators.joins import lookup
+from stumpline.operators.joins import MAX_BROADCAST_ROWS, lookup
 from stumpline.operators.skew import HOT_KEY_ROWS
 from stumpline.sources.workspace import checkpointed
 
-# The most totals that are ever broadcast; about 100 MB for a few numeric keys.
-MAX_BROADCAST_GROUPS = 1_000_000
-
 
 def partition_total(
     rows: DataFrame,
     keys: Sequence[str],
     value: str,
     out: str,
-    max_broadcast: int = MAX_BROADCAST_GROUPS,
+    max_broadcast: int = MAX_BROADCAST_ROWS,
     hot_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Put each group's sum of ``value`` on all of its rows, as the last column ``out``.

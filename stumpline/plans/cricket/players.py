@@ -7,11 +7,16 @@ from stumpline.functions import scoring
 from stumpline.functions.numbers import lenient_int, ratio, total
 from stumpline.functions.times import is_year
 from stumpline.operators.latest import all_present
-from stumpline.operators.ordered import max_before, row_position, with_previous_values, with_running
+from stumpline.operators.ordered import (
+    max_before,
+    row_position,
+    sum_so_far,
+    with_previous_values,
+    with_running,
+)
 from stumpline.operators.ranking import top_rows, with_rank
-from stumpline.plans.cricket.scorecards import ball_by_ball
-from stumpline.plans.records import current_balls, current_matches, current_players
-from stumpline.sources.schemas import INNINGS_KEY
+from stumpline.plans.records import current_balls, current_matches, current_players, match_by_match
+from stumpline.sources.schemas import BALL_ORDER, INNINGS_KEY
 
 FIFTY = 50
 HUNDRED = 100
@@ -151,16 +156,25 @@ def player_of_match_awards(matches: DataFrame, players: DataFrame) -> DataFrame:
 
 def fastest_fifties(deliveries: DataFrame) -> DataFrame:
     """Every fifty and hundred with the ball that brought it up, ranked by the balls it took."""
-    own_balls = ball_by_ball("batter")
-    milestones = (
-        current_balls(deliveries)
-        .where(F.col("batter").isNotNull())
-        .withColumn("score", F.sum(scoring.batter_runs()).over(own_balls))
-        .withColumn("balls_faced", F.count_if(scoring.is_faced()).over(own_balls))
-        .withColumn("milestone", F.explode(F.lit([FIFTY, HUNDRED])))
-        .where(F.col("score") >= F.col("milestone"))
-        .groupBy(*INNINGS_KEY, "batter", "milestone")
-        .agg(F.min(F.struct("over", "ball", "balls_faced")).alias("reached"))
-        .select(*INNINGS_KEY, "batter", "milestone", "reached.*")
-    )
-    return with_rank(milestones, ["milestone"], "balls_faced", descending=False)
+    knock = [*INNINGS_KEY, "batter"]
+
+    def milestones(balls: DataFrame, hot: bool) -> DataFrame:
+        faced = scoring.is_faced().cast("int").alias("faced")
+        scores = with_running(
+            balls.dropna(subset="batter").select(*knock, *BALL_ORDER, "batter_runs", faced),
+            knock,
+            BALL_ORDER,
+            hot,
+            score=sum_so_far("batter_runs"),
+            balls_faced=sum_so_far("faced"),
+        )
+        return (
+            scores.withColumn("milestone", F.explode(F.lit([FIFTY, HUNDRED])))
+            .where(F.col("score") >= F.col("milestone"))
+            .groupBy(*knock, "milestone")
+            .agg(F.min(F.struct(*BALL_ORDER, "balls_faced")).alias("reached"))
+            .select(*knock, "milestone", "reached.*")
+        )
+
+    reached = match_by_match(deliveries, milestones)
+    return with_rank(reached, ["milestone"], "balls_faced", descending=False)

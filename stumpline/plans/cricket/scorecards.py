@@ -1,15 +1,18 @@
 """What a scorebook shows for an innings.
 
 All of these work within a match, so one partitioning by match serves every window and grouping.
+Only a match that is too large for a task is split.
 """
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stumpline.functions import scoring
 from stumpline.functions.numbers import total
-from stumpline.plans.records import current_balls, current_matches
-from stumpline.sources.schemas import INNINGS_KEY, OVER_KEY
+from stumpline.operators.latest import all_present
+from stumpline.operators.ordered import row_position, sum_after, sum_so_far, with_running
+from stumpline.plans.records import current_balls, current_matches, match_by_match
+from stumpline.sources.schemas import BALL_KEY, BALL_ORDER, INNINGS_KEY, OVER_KEY
 
 
 def innings_totals(deliveries: DataFrame) -> DataFrame:
@@ -37,35 +40,37 @@ def batting_scorecards(deliveries: DataFrame) -> DataFrame:
     """Everyone who came to the crease, in batting order, with their runs and how they were out."""
     roles = ("batter", "non_striker", "player_dismissed")
     on_strike, dismissed = (F.col("role") == roles.index(r) for r in ("batter", "player_dismissed"))
-    arrival = F.when(~dismissed, F.struct("over", "ball", "role"))
-    dismissal = F.when(dismissed, F.struct("over", "ball", "dismissal_kind", "bowler"))
-    order = Window.partitionBy(*INNINGS_KEY).orderBy("arrival")
-    return (
-        current_balls(deliveries)
-        .select("*", F.posexplode(F.array(*roles)).alias("role", "player"))
-        .where(F.col("player").isNotNull())
-        .groupBy(*INNINGS_KEY, "player")
-        .agg(
-            F.min(arrival).alias("arrival"),
-            F.min(dismissal).alias("dismissal"),
-            total(F.when(on_strike, F.col("batter_runs"))).alias("runs"),
-            F.count_if(on_strike & scoring.is_faced()).alias("balls_faced"),
-            F.count_if(on_strike & (scoring.batter_runs() == 4)).alias("fours"),
-            F.count_if(on_strike & (scoring.batter_runs() == 6)).alias("sixes"),
-        )
-        .where(F.col("arrival").isNotNull())
-        .select(
-            *INNINGS_KEY,
-            "player",
-            F.row_number().over(order).alias("position"),
-            "runs",
-            "balls_faced",
-            "fours",
-            "sixes",
-            F.col("dismissal").isNotNull().alias("is_out"),
-            "dismissal.dismissal_kind",
-            "dismissal.bowler",
+    arrival = F.when(~dismissed, F.struct(*BALL_ORDER, "role"))
+    dismissal = F.when(dismissed, F.struct(*BALL_ORDER, "dismissal_kind", "bowler"))
+    figures = {
+        "runs": total(F.when(on_strike, F.col("batter_runs"))),
+        "balls_faced": F.count_if(on_strike & scoring.is_faced()),
+        "fours": F.count_if(on_strike & (scoring.batter_runs() == 4)),
+        "sixes": F.count_if(on_strike & (scoring.batter_runs() == 6)),
+    }
+
+    def cards(balls: DataFrame, hot: bool) -> DataFrame:
+        players = (
+            balls.select("*", F.posexplode(F.array(*roles)).alias("role", "player"))
+            .where(F.col("player").isNotNull())
+            .groupBy(*INNINGS_KEY, "player")
+            .agg(
+                F.min(arrival).alias("arrival"),
+                F.min(dismissal).alias("dismissal"),
+                *(figure.alias(name) for name, figure in figures.items()),
+            )
+            .where(F.col("arrival").isNotNull())
         )
+        return with_running(players, INNINGS_KEY, ["arrival"], hot, position=row_position())
+
+    return match_by_match(deliveries, cards).select(
+        *INNINGS_KEY,
+        "player",
+        F.col("position").cast("int"),
+        *figures,
+        F.col("dismissal").isNotNull().alias("is_out"),
+        "dismissal.dismissal_kind",
+        "dismissal.bowler",
     )
 
 
@@ -94,55 +99,66 @@ def bowling_figures(deliveries: DataFrame) -> DataFrame:
 
 def over_progression(deliveries: DataFrame) -> DataFrame:
     """The score after each over, and in a chase the lead over the first innings at that stage."""
-    so_far = Window.partitionBy(*INNINGS_KEY).orderBy("over")
-    whole_match = Window.partitionBy("match_id")
-    batted_first = F.col("inning") == 1
-    to_match = F.sum(F.when(batted_first, F.col("runs")).otherwise(0))
-    lead = F.sum("runs").over(so_far) - to_match.over(whole_match.orderBy("over"))
-    is_chase = (F.col("inning") == 2) & F.max(batted_first).over(whole_match)
-    return (
-        current_balls(deliveries)
-        .groupBy(*OVER_KEY)
-        .agg(total("total_runs").alias("runs"), F.count_if(scoring.is_wicket()).alias("wickets"))
-        .withColumns(
-            {
-                "runs_so_far": F.sum("runs").over(so_far),
-                "wickets_so_far": F.sum("wickets").over(so_far),
-                "runs_ahead": F.when(is_chase, lead),
-            }
+    batted_first = (F.col("inning") == 1).cast("int")
+
+    def progress(balls: DataFrame, hot: bool) -> DataFrame:
+        overs = with_running(
+            over_scores(balls),
+            INNINGS_KEY,
+            ["over"],
+            hot,
+            runs_so_far=sum_so_far("runs"),
+            wickets_so_far=sum_so_far("wickets"),
+        )
+        return with_running(
+            overs,
+            ["match_id"],
+            ["over", "inning"],
+            hot,
+            first_score=sum_so_far(batted_first * F.col("runs")),
+            first_overs=sum_so_far(batted_first),
+            first_overs_left=sum_after(batted_first),
         )
+
+    is_chase = (F.col("inning") == 2) & (F.col("first_overs") + F.col("first_overs_left") > 0)
+    return (
+        match_by_match(deliveries, progress)
+        .withColumn("runs_ahead", F.when(is_chase, F.col("runs_so_far") - F.col("first_score")))
+        .drop("first_score", "first_overs", "first_overs_left")
     )
 
 
 def partnerships(deliveries: DataFrame) -> DataFrame:
     """Each innings split at its wickets, with the pair at the crease and the score at the fall."""
-    fell = scoring.is_wicket().cast("int")
-    wicket_no = F.sum(fell).over(ball_by_ball()) - fell + 1
-    pair = F.when(
-        F.col("batter").isNotNull() & F.col("non_striker").isNotNull(),
-        F.struct("over", "ball", "batter", "non_striker"),
-    )
-    so_far = Window.partitionBy(*INNINGS_KEY).orderBy("wicket_no")
-    return (
-        current_balls(deliveries)
-        .withColumn("wicket_no", wicket_no.cast("int"))
-        .groupBy(*INNINGS_KEY, "wicket_no")
-        .agg(
-            F.min(pair).alias("pair"),
-            total("total_runs").alias("runs"),
-            F.count("*").alias("balls"),
-            F.bool_and(~scoring.is_wicket()).alias("unbroken"),
-        )
-        .select(
-            *INNINGS_KEY,
-            "wicket_no",
-            F.least("pair.batter", "pair.non_striker").alias("player_a"),
-            F.greatest("pair.batter", "pair.non_striker").alias("player_b"),
-            "runs",
-            "balls",
-            F.sum("runs").over(so_far).alias("score_at_end"),
-            "unbroken",
+    pair = ("batter", "non_striker")
+    opening = F.when(all_present(pair), F.struct(*BALL_ORDER, *pair))
+    wicket_no = (F.col("fallen") - F.col("fell") + 1).cast("int").alias("wicket_no")
+
+    def stands(balls: DataFrame, hot: bool) -> DataFrame:
+        fell = scoring.is_wicket().cast("int").alias("fell")
+        balls = balls.select(*BALL_KEY, *pair, "total_runs", fell)
+        by_wicket = (
+            with_running(balls, INNINGS_KEY, BALL_ORDER, hot, fallen=sum_so_far("fell"))
+            .groupBy(*INNINGS_KEY, wicket_no)
+            .agg(
+                F.min(opening).alias("pair"),
+                total("total_runs").alias("runs"),
+                F.count("*").alias("balls"),
+                (F.max("fell") == 0).alias("unbroken"),
+            )
         )
+        score = sum_so_far("runs")
+        return with_running(by_wicket, INNINGS_KEY, ["wicket_no"], hot, score_at_end=score)
+
+    return match_by_match(deliveries, stands).select(
+        *INNINGS_KEY,
+        "wicket_no",
+        F.least("pair.batter", "pair.non_striker").alias("player_a"),
+        F.greatest("pair.batter", "pair.non_striker").alias("player_b"),
+        "runs",
+        "balls",
+        "score_at_end",
+        "unbroken",
     )
 
 
@@ -157,38 +173,34 @@ def chase_progress(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
         )
         .dropna()
     )
-    chases = (
-        current_balls(deliveries)
-        .where(F.col("inning") == 2)
-        .withColumns(
-            {
-                "scored": F.sum(scoring.total_runs()).over(ball_by_ball()),
-                "bowled": F.count_if(scoring.is_legal()).over(ball_by_ball()),
-                "lost": F.count_if(scoring.is_wicket()).over(ball_by_ball()),
-            }
-        )
-    )
-    still_open = (F.col("runs_needed") > 0) & (F.col("balls_left") > 0)
-    return (
-        chases.join(targets, "match_id")
-        .select(
-            "match_id",
-            "over",
-            "ball",
-            (F.col("target") - F.col("scored")).alias("runs_needed"),
-            (F.col("allowed") - F.col("bowled")).alias("balls_left"),
-            (scoring.WICKETS_PER_INNINGS - F.col("lost")).alias("wickets_left"),
+
+    def chases(balls: DataFrame, hot: bool) -> DataFrame:
+        chasing = balls.where(F.col("inning") == 2).select(
+            *BALL_KEY, "total_runs", "extras_type", "is_wicket"
         )
-        .withColumn(
-            "required_rate", F.when(still_open, scoring.run_rate("runs_needed", "balls_left"))
+        return with_running(
+            chasing.join(targets, "match_id"),
+            INNINGS_KEY,
+            BALL_ORDER,
+            hot,
+            scored=sum_so_far("total_runs"),
+            bowled=sum_so_far(scoring.is_legal().cast("int")),
+            lost=sum_so_far(scoring.is_wicket().cast("int")),
         )
+
+    needed, left = F.col("target") - F.col("scored"), F.col("allowed") - F.col("bowled")
+    return match_by_match(deliveries, chases).select(
+        "match_id",
+        *BALL_ORDER,
+        needed.alias("runs_needed"),
+        left.alias("balls_left"),
+        (scoring.WICKETS_PER_INNINGS - F.col("lost")).alias("wickets_left"),
+        F.when((needed > 0) & (left > 0), scoring.run_rate(needed, left)).alias("required_rate"),
     )
 
 
-def ball_by_ball(*within: str) -> WindowSpec:
-    """An innings' balls up to and including the current one, optionally split further."""
-    return (
-        Window.partitionBy(*INNINGS_KEY, *within)
-        .orderBy("over", "ball")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def over_scores(balls: DataFrame) -> DataFrame:
+    """The ``runs`` and ``wickets`` of each over that has a ball."""
+    return balls.groupBy(*OVER_KEY).agg(
+        total("total_runs").alias("runs"), F.count_if(scoring.is_wicket()).alias("wickets")
     )

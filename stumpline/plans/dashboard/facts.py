@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stumpline.functions import bitsets
 from stumpline.operators.joins import lookup
 from stumpline.operators.latest import all_present, latest_per_key
 from stumpline.plans.records import by_season, current_balls, current_matches, with_known_text
@@ -32,16 +33,19 @@ def ball_facts(deliveries: DataFrame, matches: DataFrame, players: DataFrame) ->
 
 def check_one_row_per_ball(facts: DataFrame, deliveries: DataFrame) -> None:
     """Raise unless the facts have every ball of the feed once, and nothing else."""
-    sent = deliveries.where(all_present(BALL_KEY)).select(*BALL_KEY, F.lit(False).alias("is_fact"))
+    sent = deliveries.where(all_present(BALL_KEY)).select(*BALL_KEY, F.col("ball").alias("sent"))
+    stored = facts.select(*BALL_KEY, F.zeroifnull("ball").alias("stored"))
+    same_balls = bitsets.bits_of("sent").eqNullSafe(bitsets.bits_of("stored"))
+    once_each = F.count("stored") == F.bit_count(bitsets.bits_of("stored"))
     wrong = (
-        sent.unionByName(facts.select(*BALL_KEY, F.lit(True).alias("is_fact")))
-        .groupBy(*BALL_KEY)
-        .agg(F.count_if("is_fact").alias("facts"), F.count_if(~F.col("is_fact")).alias("records"))
-        .where((F.col("facts") != 1) | (F.col("records") == 0))
+        sent.unionByName(stored, allowMissingColumns=True)
+        .groupBy(*OVER_KEY, bitsets.word_of("ball"))
+        .agg((same_balls & once_each).alias("sound"))
+        .where(~F.col("sound"))
         .count()
     )
     if wrong:
-        raise ValueError(f"{wrong} balls are missing from the facts, doubled or unknown")
+        raise ValueError(f"In {wrong} overs, balls are missing from the facts, doubled or unknown")
 
 
 def publish_ball_facts(

@@ -10,10 +10,12 @@ from stumpline.functions.times import iso_day
 from stumpline.operators.joins import lookup
 from stumpline.operators.ordered import min_before, row_position, with_running
 from stumpline.operators.ranking import top_rows
+from stumpline.operators.skew import key_by_key
 from stumpline.plans.landing.parsing import data_lines, with_header
 from stumpline.plans.loading.feeds import FEEDS
 from stumpline.session import concurrently
 from stumpline.sources.warehouse import Warehouse
+from stumpline.sources.workspace import checkpointed
 
 # The numeric types come first, from narrow to wide: a column takes the widest that it needs.
 CELL_TYPES = ("int", "bigint", "double", "boolean", "date", "string")
@@ -94,23 +96,27 @@ def detect_header_drift(files: DataFrame) -> DataFrame:
 
 def find_repeated_files(files: DataFrame) -> DataFrame:
     """Files with the same entity and content as an earlier one. Only digests are shuffled."""
-    order = ["landed_at", "file_id"]
-    digests = files.where(F.col("content") != "").select(
-        *order, "entity", "path", F.sha2("content", 256).alias("digest")
-    )
-    copies = with_running(
-        digests,
-        ["digest", "entity"],
-        order,
-        first=min_before(F.struct(*order)),
-        copy_no=row_position(),
+    same, order = ["digest", "entity"], ["landed_at", "file_id"]
+    digests = checkpointed(
+        files.where(F.col("content") != "").select(
+            *order, "entity", "path", F.sha2("content", 256).alias("digest")
+        )
     )
-    return copies.where(F.col("copy_no") > 1).select(
-        "file_id",
-        "entity",
-        "path",
-        F.col("first.file_id").alias("first_file_id"),
-        F.col("copy_no").cast("int"),
+
+    def numbered(copies: DataFrame, hot: bool) -> DataFrame:
+        first = min_before(F.struct(*order))
+        return with_running(copies, same, order, hot, first=first, copy_no=row_position())
+
+    return (
+        key_by_key(digests, "digest", numbered)
+        .where(F.col("copy_no") > 1)
+        .select(
+            "file_id",
+            "entity",
+            "path",
+            F.col("first.file_id").alias("first_file_id"),
+            F.col("copy_no").cast("int"),
+        )
     )
 
 

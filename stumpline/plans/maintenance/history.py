@@ -6,32 +6,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stumpline.operators.ordered import max_before, min_after, row_position, with_running
+from stumpline.operators.skew import key_by_key
 from stumpline.plans.records import with_known_text
 
 
 def player_history(
     players: DataFrame, tracked: Sequence[str] = ("team", "role", "average")
 ) -> DataFrame:
-    """One row per period in which a player's ``tracked`` columns stayed the same.
-
-    A faulty sender can put any number of records under one id, so no player is left to one task.
-    """
+    """One row per period in which a player's ``tracked`` columns stayed the same."""
     player, order = ["player_id"], ["record_id"]
-    records = (
-        with_known_text(players)
-        .where(F.col("player_id").isNotNull())
-        .select(*player, *order, "sent_at", F.struct(*tracked).alias("traits"))
-        .distinct()
-    )
-    changes = (
-        with_running(records, player, order, previous=max_before(F.struct(*order, "traits")))
-        .where(~F.col("traits").eqNullSafe(F.col("previous.traits")))
-        .drop("previous")
-    )
-    versions = with_running(
-        changes, player, order, version=row_position(), next=min_after(F.struct(*order, "sent_at"))
-    )
-    return versions.select(
+    previous = max_before(F.struct(*order, "traits"))
+    following = min_after(F.struct(*order, "sent_at"))
+
+    def versions(records: DataFrame, hot: bool) -> DataFrame:
+        changes = (
+            with_running(records.distinct(), player, order, hot, previous=previous)
+            .where(~F.col("traits").eqNullSafe(F.col("previous.traits")))
+            .drop("previous")
+        )
+        return with_running(changes, player, order, hot, version=row_position(), next=following)
+
+    traits = F.struct(*tracked).alias("traits")
+    records = with_known_text(players).select(*player, *order, "sent_at", traits)
+    return key_by_key(records, "player_id", versions).select(
         *player,
         F.col("version").cast("int"),
         "traits.*",

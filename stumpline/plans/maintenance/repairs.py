@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from stumpline.functions.times import parse_day
 from stumpline.operators.cleaning import flag_equals
-from stumpline.operators.latest import distinct_records, latest_per_key
-from stumpline.plans.loading.feeds import MATCHES, as_if_from_csv, clean_matches, with_over_totals
+from stumpline.operators.latest import latest_per_key
+from stumpline.plans.loading.feeds import MATCHES, as_if_from_csv, clean_matches
+from stumpline.plans.maintenance.overs import retotalled, within_over
 from stumpline.sources.datasets import small_table
+from stumpline.sources.tables import Partitioning
 from stumpline.sources.warehouse import Warehouse
 
 REPAIR_LOG = "repair_log"
@@ -17,38 +19,25 @@ REPAIR_LOG = "repair_log"
 _REPAIR_ENTRY = "table_name string, rows_before bigint, rows_after bigint, repaired_at timestamp"
 
 
-def repair_doubled_table(warehouse: Warehouse, table: str = "deliveries") -> DataFrame:
+def repair_doubled_table(
+    warehouse: Warehouse, table: str = "deliveries", partitioning: Partitioning | None = None
+) -> DataFrame:
     """Keep one row per record in a ball table, and correct the over totals that copies inflated.
 
     The table switches to the repaired rows at once or not at all, and ``repair_log`` gets its row
-    counts. Returns what happened to each record.
+    counts. Each row notes its ``copies_removed`` and ``old_runs_per_over``. Returns the new table.
     """
-    stored = warehouse.table(table)
+    stored = warehouse.table(table, partitioning)
     before = stored.read()
-    repaired = stored.replace(with_over_totals(distinct_records(before)))
+    rows_before, numbered = before.agg(F.count("*"), F.count("record_id")).first()
+    if numbered < rows_before:
+        raise ValueError(f"{table} has rows without a record_id, whose copies can't be recognised")
+    repaired = stored.replace(retotalled(before, _one_copy_each))
 
-    entry = (table, before.count(), repaired.rows_written, datetime.now(timezone.utc))
+    entry = (table, rows_before, repaired.rows_written, datetime.now(timezone.utc))
     log = small_table(warehouse.spark, [entry], _REPAIR_ENTRY)
     warehouse.journal(REPAIR_LOG).append(log, f"{table}-{repaired.number}")
-
-    removed = before.groupBy("record_id").agg(
-        (F.count("*") - 1).alias("copies_removed"),
-        F.max("runs_per_over").alias("old_runs_per_over"),
-    )
-    return (
-        stored.read(version=repaired)
-        .join(removed, "record_id")
-        .select(
-            "record_id",
-            "match_id",
-            "inning",
-            "over",
-            "total_runs",
-            "copies_removed",
-            "old_runs_per_over",
-            "runs_per_over",
-        )
-    )
+    return stored.read(version=repaired)
 
 
 def reload_season(matches: DataFrame, warehouse: Warehouse, season: str) -> DataFrame:
@@ -88,3 +77,15 @@ def repair_match_dates(matches: DataFrame) -> DataFrame:
             (F.col("rained").isNotNull() & F.col("loaded_flag").isNull()).alias("rain_differs"),
         )
     )
+
+
+def _one_copy_each(rows: DataFrame, hot: bool) -> DataFrame:
+    if hot:
+        removed = rows.groupBy("record_id").agg((F.count("*") - 1).alias("copies_removed"))
+        return latest_per_key(rows.drop("copies_removed"), ["record_id"]).join(removed, "record_id")
+    copies = within_over("record_id").orderBy("record_id")
+    marks = {
+        "copies_removed": F.row_number().over(copies).cast("bigint") - 1,
+        "_is_last": F.lead("record_id").over(copies).isNull(),
+    }
+    return rows.withColumns(marks).where("_is_last").drop("_is_last")

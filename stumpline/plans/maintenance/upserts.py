@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stumpline.operators.cleaning import trim_strings
-from stumpline.operators.latest import all_present, latest_in_groups, latest_per_key
+from stumpline.operators.latest import all_present, latest_per_key
 from stumpline.operators.merge import Merged, merge_into, range_buckets
+from stumpline.operators.ranking import top_rows
 from stumpline.plans.loading.feeds import as_if_from_csv, clean_matches
+from stumpline.plans.maintenance.overs import retotalled, within_over
 from stumpline.plans.records import MATCHES_PER_BUCKET, by_match
 from stumpline.sources.schemas import BALL_KEY, OVER_KEY
 from stumpline.sources.warehouse import Warehouse
@@ -20,9 +22,7 @@ MATCH_TABLE = "current_matches"
 BALL_TABLE = "current_deliveries"
 MERGE_LOG = "merge_log"
 
-IDS_PER_BUCKET = 65_536
-# Twice the balls of a full match. A block of matches with more records on average is hot.
-USUAL_RECORDS_PER_MATCH = 500
+IDS_PER_BUCKET = 1_048_576
 
 
 def set_aside_keyless(
@@ -43,8 +43,9 @@ def upsert_matches(records: DataFrame, warehouse: Warehouse, batch: str) -> Merg
         lambda candidates: latest_per_key(candidates, ["id"]),
         batch,
     )
-    old = merged.before.select("id", F.col("record_id").alias("old_record_id"))
-    counts = merged.after.join(old, "id", "left").agg(
+    old = merged.before().select("id", F.col("record_id").alias("old_record_id"))
+    compared = merged.after().join(old, "id", "left")
+    counts = compared.agg(
         F.lit(MATCH_TABLE).alias("table_name"),
         F.lit(batch).alias("batch"),
         F.count_if(F.col("old_record_id").isNull()).alias("inserted"),
@@ -55,36 +56,63 @@ def upsert_matches(records: DataFrame, warehouse: Warehouse, batch: str) -> Merg
     return merged
 
 
-def merge_deliveries(records: DataFrame, warehouse: Warehouse, batch: str) -> Merged:
-    """Merge raw ball records into ``current_deliveries``, and total the touched overs afresh."""
+def merge_deliveries(
+    records: DataFrame,
+    warehouse: Warehouse,
+    batch: str,
+    matches_per_bucket: int = MATCHES_PER_BUCKET,
+) -> Merged:
+    """Merge raw ball records into ``current_deliveries``, and total the touched overs afresh.
+
+    Each stored ball notes the batch that it was last ``changed_by``, and the kind of ``change``:
+    ``inserted``, ``updated`` by a correction, or ``retotalled`` because its over changed.
+    """
     cleaned = trim_strings(as_if_from_csv(records))
+    keyed = set_aside_keyless(cleaned, BALL_KEY, warehouse, "deliveries", batch)
+    derived = {"runs_per_over": "bigint", "change": "string", "changed_by": "string"}
     return merge_into(
-        warehouse.table(BALL_TABLE, by_match()),
-        set_aside_keyless(cleaned, BALL_KEY, warehouse, "deliveries", batch),
-        _standing_balls,
+        warehouse.table(BALL_TABLE, by_match(matches_per_bucket)),
+        keyed.withColumns({name: F.lit(None).cast(kind) for name, kind in derived.items()}),
+        lambda candidates: _with_change(retotalled(candidates, _standing_records), batch),
         batch,
-        rebalance=False,
+        within=OVER_KEY,
+        clustered=True,
     )
 
 
-def ball_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Every ball of ``after``, marked ``inserted``, ``updated``, ``retotalled`` or ``unchanged``."""
-    old = before.select(*BALL_KEY, F.struct("record_id", "runs_per_over").alias("old"))
-    change = (
-        F.when(F.col("old").isNull(), "inserted")
-        .when(F.col("old.record_id") != F.col("record_id"), "updated")
-        .when(~F.col("old.runs_per_over").eqNullSafe(F.col("runs_per_over")), "retotalled")
-        .otherwise("unchanged")
-    )
-    return after.join(old, list(BALL_KEY), "left").select(
+def ball_changes(warehouse: Warehouse) -> DataFrame:
+    """Every stored ball with the ``change`` that the latest merge made to it, or ``unchanged``."""
+    table = warehouse.table(BALL_TABLE)
+    version = table.latest()
+    change = F.when(F.col("changed_by") == version.batch, F.col("change")).otherwise("unchanged")
+    return table.read(version=version).select(
         *BALL_KEY, "record_id", "total_runs", "runs_per_over", change.alias("change")
     )
 
 
-def _standing_balls(records: DataFrame) -> DataFrame:
-    """Resolve the records and total the overs in one shuffle, which also groups them for writing."""
-    blocks = records.withColumn("_block", F.floor(F.col("match_id") / MATCHES_PER_BUCKET))
-    hot_rows = MATCHES_PER_BUCKET * USUAL_RECORDS_PER_MATCH
-    over_total = F.sum("total_runs").over(Window.partitionBy("_block", *OVER_KEY))
-    balls = latest_in_groups(blocks, ["_block", *BALL_KEY], hot_rows)
-    return balls.withColumn("runs_per_over", over_total).drop("_block")
+def _standing_records(records: DataFrame, hot: bool) -> DataFrame:
+    """Each ball's latest record, the stored one if tied, and whether the ball ``_was_stored``."""
+    newest = F.desc("record_id")
+    if hot:
+        # Leaves the window below one stored and one new record per ball.
+        records = top_rows(records, [*BALL_KEY, "changed_by"], [newest], 1, out="_place")
+    ball = within_over("ball").orderBy(newest, F.desc_nulls_last("changed_by"))
+    whole_ball = ball.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    marks = {
+        "_place": F.row_number().over(ball),
+        "_was_stored": F.count("changed_by").over(whole_ball) > 0,
+    }
+    return records.withColumns(marks).where(F.col("_place") == 1).drop("_place")
+
+
+def _with_change(balls: DataFrame, batch: str) -> DataFrame:
+    change = (
+        F.when(~F.col("_was_stored"), "inserted")
+        .when(F.col("changed_by").isNull(), "updated")
+        .when(~F.col("old_runs_per_over").eqNullSafe(F.col("runs_per_over")), "retotalled")
+    )
+    notes = {
+        "change": F.coalesce(change, "change"),
+        "changed_by": F.when(change.isNull(), F.col("changed_by")).otherwise(batch),
+    }
+    return balls.withColumns(notes).drop("_was_stored", "old_runs_per_over")

@@ -6,6 +6,7 @@ Teams and players grow in number with the data, so every step is a join between
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stumpline.functions.numbers import total
 from stumpline.functions.scoring import is_bowlers_wicket
 from stumpline.operators.components import connected_components, distinct_edges, neighbours
 from stumpline.operators.fixed_point import solve_fixed_point
@@ -21,6 +22,9 @@ STEP_SIZE = 0.8
 
 # The share of a player's score that is passed on to the bowlers who dismissed them.
 DAMPING = 0.85
+BASE_SCORE = 1 - DAMPING
+# Credit is passed on this many times between two writes of the scores.
+HOPS_PER_STEP = 3
 
 
 def team_strength(matches: DataFrame, tolerance: float = 0.005) -> DataFrame:
@@ -69,39 +73,35 @@ def team_strength(matches: DataFrame, tolerance: float = 0.005) -> DataFrame:
 def player_duel_rank(deliveries: DataFrame, tolerance: float = 0.004) -> DataFrame:
     """PageRank along the links from each dismissed batter to the bowler, scaled to average 1.
 
+    Most players never take a wicket, so their scores and what they pass on are known at once. Only
+    the links between wicket takers are iterated over.
+
     Sharing out the scores of players who were never dismissed only multiplies all scores by one
     factor. That step is therefore left to the final scaling, which can double the relative error.
     """
     links = materialised(
         current_balls(deliveries)
         .where(is_bowlers_wicket() & (F.col("player_dismissed") != F.col("bowler")))
-        .groupBy(F.col("player_dismissed").alias("victim"), "bowler")
+        .groupBy(F.col("player_dismissed").alias("player"), "bowler")
         .count()
     )
-    incoming = F.col("end") == 1
-    start = (
-        links.select("count", F.posexplode(F.array("victim", "bowler")).alias("end", "player"))
-        .groupBy("player")
-        .agg(
-            F.sum(F.when(incoming, F.col("count")).otherwise(0)).alias("wickets"),
-            F.sum(F.when(~incoming, F.col("count"))).alias("outs"),
+    outs = links.groupBy("player").agg(F.sum("count").alias("outs"))
+    share = DAMPING * F.col("count") / F.col("outs")
+    links = lookup(links, outs, ["player"]).withColumn("share", share)
+    takers = materialised(
+        links.groupBy(F.col("bowler").alias("player")).agg(
+            F.sum("count").alias("wickets"), (BASE_SCORE * F.sum("share")).alias("sure_credit")
         )
-        .withColumns({"value": F.lit(1 - DAMPING), "weight": F.lit(1.0)})
     )
+    duels = lookup(links, takers.select("player"), ["player"], "left_semi")
+    credits = _earned_credit(takers, materialised(duels), tolerance / 2)
 
-    received = F.sum(F.col("count") * F.col("per_link")).alias("received")
-    proposal = 1 - DAMPING + DAMPING * F.zeroifnull("received")
-    outcome = {"proposal": proposal, "error": F.abs(proposal - F.col("value")) / (1 - DAMPING)}
-
-    def step(players: DataFrame) -> DataFrame:
-        shares = players.select("player", F.col("value") / F.col("outs")).toDF("victim", "per_link")
-        credit = lookup(links, shares, ["victim"]).groupBy(F.col("bowler").alias("player"))
-        scored = players.join(credit.agg(received), "player", "left")
-        return scored.withColumns(outcome).drop("received")
-
-    solved = solve_fixed_point(start, step, tolerance / 2)
-    score = F.col("value") / solved.select(F.avg("value")).scalar()
-    return solved.select("player", "wickets", score.alias("score"))
+    scores = (
+        credits.unionByName(outs, allowMissingColumns=True)
+        .groupBy("player")
+        .agg(total("wickets").alias("wickets"), (BASE_SCORE + total("value")).alias("score"))
+    )
+    return scores.withColumn("score", F.col("score") / scores.select(F.avg("score")).scalar())
 
 
 def partner_groups(deliveries: DataFrame) -> DataFrame:
@@ -117,5 +117,23 @@ def partner_groups(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def _earned_credit(takers: DataFrame, duels: DataFrame, tolerance: float) -> DataFrame:
+    """Give each wicket taker as ``value`` what they receive on top of the base score."""
+    sure = takers.select("player", F.col("sure_credit").alias("proposal"))
+    passed_on = F.col("proposal") * F.col("share")
+    # A change that is small beside the part of each score that is certain bounds all errors.
+    error = F.abs(F.col("proposal") - F.col("value")) / (BASE_SCORE + F.col("sure_credit"))
+
+    def step(state: DataFrame) -> DataFrame:
+        credit = state.select("player", F.col("value").alias("proposal"))
+        for _ in range(HOPS_PER_STEP):
+            received = lookup(duels, credit, ["player"], "inner").select("bowler", passed_on)
+            credit = sure.union(received).groupBy("player").agg(F.sum("proposal").alias("proposal"))
+        return state.join(credit, "player").withColumn("error", error)
+
+    start = takers.withColumns({"value": F.col("sure_credit"), "weight": 1 / F.col("wickets")})
+    return solve_fixed_point(start, step, tolerance)
+
+
 def _win_chance(rating_lead: Column) -> Column:
     return 1 / (1 + F.exp(-rating_lead))

@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stumpline.functions import bitsets
 from stumpline.functions.numbers import lenient_int, total
 from stumpline.functions.scoring import in_regular_over
 from stumpline.plans.records import current_balls, current_matches, with_known_text
@@ -49,23 +50,14 @@ def reconcile_targets(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 def find_missing_balls(deliveries: DataFrame) -> DataFrame:
     """Overs that lack a ball below their highest, and overs that an innings skips altogether."""
-    place, over = F.col("place"), F.col("over")
-    overs = (
-        current_balls(deliveries)
-        .where(in_regular_over() & (F.col("ball") >= 1))
-        .withColumn("place", F.row_number().over(Window.partitionBy(*OVER_KEY).orderBy("ball")))
-        .groupBy(*OVER_KEY)
-        .agg(
-            F.max(place).alias("balls_seen"),
-            (F.max("ball") - F.max(place)).alias("balls_missing"),
-            F.min(F.when(F.col("ball") > place, place)).alias("first_missing"),
-        )
-    )
+    over = F.col("over")
     previous = F.lag(over, default=-1).over(Window.partitionBy(*INNINGS_KEY).orderBy(over))
     seen = F.col("expected") == over
     return (
-        overs.withColumn("previous", previous)
+        _ball_gaps(deliveries)
+        .withColumn("previous", previous)
         .withColumn("expected", F.explode(F.sequence(F.col("previous") + 1, over)))
+        .where(~seen | (F.col("balls_missing") > 0))
         .select(
             *INNINGS_KEY,
             F.col("expected").alias("over"),
@@ -73,7 +65,31 @@ def find_missing_balls(deliveries: DataFrame) -> DataFrame:
             F.when(seen, F.col("balls_missing")).alias("balls_missing"),
             F.when(seen, F.col("first_missing")).otherwise(1).alias("first_missing"),
         )
-        .where(F.col("first_missing").isNotNull())
+    )
+
+
+def _ball_gaps(deliveries: DataFrame) -> DataFrame:
+    """Per over, the balls seen and missing. They travel as bits, so an over is usually one row."""
+    index = F.col("ball") - 1
+    words = (
+        deliveries.dropna(subset=list(INNINGS_KEY))
+        .where(in_regular_over() & (F.col("ball") >= 1))
+        .groupBy(*OVER_KEY, bitsets.word_of(index).alias("word"))
+        .agg(bitsets.bits_of(index).alias("bits"), F.max("ball").alias("highest"))
+    )
+    place = F.row_number().over(Window.partitionBy(*OVER_KEY).orderBy("word")) - 1
+    # A word beyond its place follows one that is absent altogether.
+    gap = F.when(F.col("word") > F.col("place"), 0).otherwise(bitsets.first_absent("bits"))
+    missing = F.when(gap < bitsets.WORD_SIZE, F.col("place") * bitsets.WORD_SIZE + gap + 1)
+    seen = F.sum(F.bit_count("bits")).cast("int")
+    return (
+        words.withColumn("place", place)
+        .groupBy(*OVER_KEY)
+        .agg(
+            seen.alias("balls_seen"),
+            (F.max("highest") - seen).alias("balls_missing"),
+            F.min(missing).alias("first_missing"),
+        )
     )
 
 

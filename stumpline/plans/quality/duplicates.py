@@ -7,9 +7,15 @@ from pyspark.sql import functions as F
 
 from stumpline.operators.latest import all_present
 from stumpline.operators.similar_text import near_pairs
+from stumpline.operators.skew import key_by_key
 from stumpline.plans.records import current_players
 from stumpline.sources.workspace import checkpointed
 
+# Names are indexed in this many pieces; finely where a birthday has more than so many spellings.
+COARSE_INDEX = 3
+FINE_INDEX = 5
+COMMON_BIRTHDAY = 1000
+
 
 def duplicate_player_candidates(players: DataFrame) -> DataFrame:
     """Every pair of players with the same ``born`` whose names are at most two edits apart.
@@ -25,11 +31,15 @@ def duplicate_player_candidates(players: DataFrame) -> DataFrame:
     )
     spellings = people.groupBy("born", "name").count()
     shared = spellings.where(F.col("count") > 1).select(
-        "born", F.col("name").alias("text_a"), F.col("name").alias("text_b"), F.lit(0).alias("edits")
+        "born", *(F.col("name").alias(end) for end in ("text_a", "text_b")), F.lit(0).alias("edits")
     )
+
+    def misspelt(names: DataFrame, hot: bool) -> DataFrame:
+        return near_pairs(names, ["born"], "name", FINE_INDEX if hot else COARSE_INDEX)
+
     one, other = F.col("one"), F.col("other")
     return (
-        near_pairs(spellings, ["born"], "name")
+        key_by_key(spellings, "born", misspelt, COMMON_BIRTHDAY)
         .unionByName(shared)
         .join(people.toDF("born", "text_a", "one"), ["born", "text_a"])
         .join(people.toDF("born", "text_b", "other"), ["born", "text_b"])

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stumpline.plans.loading.feeds import MATCH_NUMBERS, PLAYER_NUMBERS
 from stumpline.plans.quality import consistency, duplicates, profiling
 from stumpline.plans.quality.validation import delivery_rules, match_rules, validate
-from stumpline.sources.datasets import read_table, read_tables
+from stumpline.sources.datasets import read_as_stored, read_table, read_tables
 from stumpline.sources.warehouse import Warehouse
 
 _RAW_FEEDS = ("matches_raw", "deliveries_raw", "players_raw")
@@ -15,13 +15,13 @@ _RAW_FEEDS = ("matches_raw", "deliveries_raw", "players_raw")
 
 def validate_matches(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Quarantine match records that would distort seasons or team figures."""
-    matches = read_table(spark, data_dir, "matches_raw")
+    matches = read_as_stored(spark, data_dir, "matches_raw")
     return validate(matches, match_rules(), Warehouse(spark, output), "matches", "id")
 
 
 def validate_deliveries(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Quarantine ball records that would distort over totals."""
-    balls = read_table(spark, data_dir, "deliveries_raw")
+    balls = read_as_stored(spark, data_dir, "deliveries_raw")
     return validate(balls, delivery_rules(), Warehouse(spark, output), "deliveries", "match_id")
 
 
@@ -38,7 +38,7 @@ def cast_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_text_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every text column of the three feeds."""
     parts = (
-        profiling.profile_text_columns(read_table(spark, data_dir, table), table)
+        profiling.profile_text_columns(read_as_stored(spark, data_dir, table), table)
         for table in _RAW_FEEDS
     )
     return reduce(DataFrame.unionByName, parts)

@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from stumpline.functions.text import known_text
 from stumpline.functions.times import is_year, parse_day
 from stumpline.operators.cleaning import flag_equals, map_strings, year_from_text
-from stumpline.operators.latest import latest_in_groups, latest_per_key
+from stumpline.operators.latest import latest_per_key
 from stumpline.operators.merge import range_buckets
+from stumpline.operators.skew import KeyedJob, key_by_key
 from stumpline.sources.schemas import BALL_KEY
 from stumpline.sources.tables import Partitioning
 
-MATCHES_PER_BUCKET = 512
+# Suits tables of up to a hundred million matches.
+MATCHES_PER_BUCKET = 8192
 
 
 def with_known_text(rows: DataFrame) -> DataFrame:
@@ -44,10 +46,22 @@ def current_players(players: DataFrame) -> DataFrame:
 def current_balls(deliveries: DataFrame) -> DataFrame:
     """One row per ball. Records that lack part of the ball's key are left out.
 
-    A match can have any number of records but only a few hundred balls. The result is partitioned
-    by match, so windows and groupings within a match are small and need no further shuffle.
+    Unless a match is hot, the result is partitioned by match, so groupings within a match need no
+    further shuffle.
     """
-    return with_known_text(latest_in_groups(deliveries, BALL_KEY))
+    return match_by_match(deliveries, lambda balls, _: balls)
+
+
+def match_by_match(deliveries: DataFrame, job: KeyedJob) -> DataFrame:
+    """Run ``job(balls, hot)`` on the current balls, separately for matches too large for a task.
+
+    A real match has a few hundred balls, but a faulty sender can put any number under one id.
+    """
+
+    def resolved(records: DataFrame, hot: bool) -> DataFrame:
+        return job(with_known_text(latest_per_key(records, BALL_KEY)), hot)
+
+    return key_by_key(deliveries, "match_id", resolved)
 
 
 def has_two_teams() -> Column:
@@ -76,6 +90,6 @@ def by_season() -> Partitioning:
     return Partitioning("season_year", F.when(is_year("season"), F.col("season")).otherwise("other"))
 
 
-def by_match() -> Partitioning:
+def by_match(matches_per_bucket: int = MATCHES_PER_BUCKET) -> Partitioning:
     """Buckets of consecutive matches, for tables of balls that are merged into."""
-    return range_buckets(F.col("match_id"), MATCHES_PER_BUCKET)
+    return range_buckets(F.col("match_id"), matches_per_bucket)

@@ -7,9 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from stumpline.sources.schemas import TABLES
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table stored as the file or folder ``<data_dir>/<name>.parquet``."""
+    """The declared columns of the table stored as the file or folder ``<name>.parquet``."""
+    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like :func:`read_table`, with any further columns. Finding them out costs a Spark job."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

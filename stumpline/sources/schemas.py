@@ -14,6 +14,7 @@ from pyspark.sql.types import (
 INNINGS_KEY = ("match_id", "inning")
 OVER_KEY = (*INNINGS_KEY, "over")
 BALL_KEY = (*OVER_KEY, "ball")
+BALL_ORDER = ("over", "ball")
 RUN_KEY = ("dag_id", "run_id")
 
 _TEXT, _INT, _LONG = StringType(), IntegerType(), LongType()

@@ -7,8 +7,10 @@ overwritten or deleted.
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field, replace
+from itertools import chain
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -65,9 +67,15 @@ class Table:
         self.partitioning = partitioning
 
     def latest(self) -> Version:
-        """The current version."""
-        names = filesystem.children(self.spark, self.path, _VERSION_PREFIX)
-        return self.version(max((int(n.removeprefix(_VERSION_PREFIX)) for n in names), default=0))
+        """The current version. Numbers have no gaps, so it is found without listing them all."""
+
+        def is_unused(number: int) -> bool:
+            return not filesystem.exists(self.spark, f"{self.path}/{_VERSION_PREFIX}{number}")
+
+        beyond = 1
+        while not is_unused(beyond):
+            beyond *= 2
+        return self.version(bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_unused))
 
     def version(self, number: int) -> Version:
         """An earlier or the current version."""
@@ -90,12 +98,16 @@ class Table:
             return small_table(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
 
-    def last_written(self) -> DataFrame:
-        """Only the rows that the current version wrote."""
-        version = self.latest()
-        reader = self.spark.read.schema(StructType.fromJson(version.schema))
-        folder = f"{self.path}/{_VERSION_PREFIX}{version.number}/rows"
-        return reader.parquet(folder, recursiveFileLookup=True)
+    def superseded_folders(self, keep: int = 2) -> list[str]:
+        """The folders of rows that none of the last ``keep`` versions uses.
+
+        They can be removed once no reader of an older version is left. A merge that is repeated
+        after a crash reads the version before the current one, so keep at least two.
+        """
+        versions = [self.version(number) for number in range(self.latest().number, 0, -1)]
+        used = [set(chain.from_iterable(version.folders.values())) for version in versions]
+        unused = set().union(*used[keep:]).difference(*used[:keep])
+        return sorted(f"{self.path}/{folder}" for folder in unused)
 
     def append(self, rows: DataFrame, batch: str) -> int:
         """Add the rows unless this batch was ever added, and return the batch's row count.

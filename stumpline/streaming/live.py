@@ -4,15 +4,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stumpline.functions import scoring
+from stumpline.functions import bitsets, scoring
 from stumpline.functions.numbers import total
 from stumpline.functions.times import SECONDS_PER_DAY, seconds_between, utc_day
+from stumpline.operators.joins import lookup
 from stumpline.operators.latest import all_present, latest_per_key
-from stumpline.operators.merge import append_unseen, merge_into, range_buckets
+from stumpline.operators.merge import merge_into, range_buckets
 from stumpline.operators.ranking import top_rows
-from stumpline.plans.records import by_match, with_known_text
+from stumpline.plans.records import MATCHES_PER_BUCKET, by_match, with_known_text
 from stumpline.sources.schemas import BALL_KEY, INNINGS_KEY
 from stumpline.sources.warehouse import Warehouse
+from stumpline.sources.workspace import checkpointed
 from stumpline.streaming.runner import StreamRunner
 
 SCORE_UPDATES = "score_updates"
@@ -21,21 +23,25 @@ SCORING_WINDOWS = "scoring_windows"
 LATE_RECORDS = "late_deliveries"
 PLAY_SESSIONS = "play_sessions"
 
-RECORDS_PER_BUCKET = 1_000_000
+WINDOW_LENGTH = "30 minutes"
+WINDOW_STEP = "10 minutes"
+WORDS_PER_BUCKET = 1_048_576
 
 
-def live_scores(deliveries: DataFrame, runner: StreamRunner) -> StreamingQuery:
+def live_scores(
+    deliveries: DataFrame, runner: StreamRunner, matches_per_bucket: int = MATCHES_PER_BUCKET
+) -> StreamingQuery:
     """After each batch, append the innings scores that it changed to ``score_updates``.
 
     A correction replaces its ball however late it comes, so every ball's standing record is kept.
     That state is a table rather than a state store: old matches then cost nothing until touched.
     """
     warehouse = runner.warehouse
-    balls = warehouse.table("live_balls", by_match())
+    balls = warehouse.table("live_balls", by_match(matches_per_bucket))
 
     def update(rows: DataFrame, number: int) -> None:
         merged = merge_into(balls, rows, _standing_records, str(number))
-        changed = _scores(merged.after).subtract(_scores(merged.before))
+        changed = _scores(merged.after()).subtract(_scores(merged.before()))
         stamped = changed.withColumn("batch", F.lit(number).cast("bigint"))
         warehouse.journal(SCORE_UPDATES).append(stamped, str(number))
 
@@ -78,38 +84,39 @@ def scoring_windows(
 
     A record that was sent too long after its ball, by its own two timestamps, goes to the journal
     ``late_deliveries`` instead. Any other counts once, however much later it arrives or is sent
-    again. That rules out a watermark, so the records counted so far are kept in a table, of which a
-    batch reads only the buckets of its own record numbers.
+    again. That rules out a watermark, so the ids counted so far are kept, at one bit each.
     """
     warehouse = runner.warehouse
-    by_record = range_buckets(F.col("record_id"), RECORDS_PER_BUCKET)
     by_time = range_buckets(F.unix_seconds("window_start"), days_per_bucket * SECONDS_PER_DAY)
-    counted = warehouse.table("counted_records", by_record)
     windows = warehouse.table(SCORING_WINDOWS, by_time)
+    counted = warehouse.table("counted_records", range_buckets(F.col("word"), WORDS_PER_BUCKET))
     delay = seconds_between("bowled_at", "sent_at")
     is_late = delay.isNull() | (delay > late_after_seconds)
 
     def update(rows: DataFrame, number: int) -> None:
         batch = str(number)
         warehouse.journal(LATE_RECORDS).append(rows.where(is_late), batch)
-        records = rows.where(~is_late).select(
-            "record_id", "bowled_at", "batting_team", "total_runs", "is_wicket"
-        )
-        fresh = append_unseen(counted, with_known_text(records), "record_id", batch)
+        records = rows.where(~is_late).withColumn("word", bitsets.word_of("record_id"))
+        ids = records.groupBy("word").agg(bitsets.bits_of("record_id").alias("bits"))
+        known = merge_into(counted, ids, _united, batch).before()
+        fresh = lookup(records, known, ["word"]).where(~bitsets.holds("bits", "record_id"))
         merge_into(windows, _window_figures(fresh), _added_up, batch)
 
     return runner.for_each_batch(deliveries, SCORING_WINDOWS, update)
 
 
 def play_sessions(
-    deliveries: DataFrame, runner: StreamRunner, gap_seconds: int = 600
+    deliveries: DataFrame,
+    runner: StreamRunner,
+    gap_seconds: int = 600,
+    matches_per_bucket: int = MATCHES_PER_BUCKET,
 ) -> StreamingQuery:
     """Keep each match's periods of play in ``play_sessions``. A longer gap starts a new one.
 
     Spark's session windows must either close for good at a watermark or emit every session in
     every batch. Here a late ball can still join two sessions, and only its bucket is rewritten.
     """
-    table = runner.warehouse.table(PLAY_SESSIONS, by_match())
+    table = runner.warehouse.table(PLAY_SESSIONS, by_match(matches_per_bucket))
 
     def extend(rows: DataFrame, number: int) -> None:
         merge_into(table, rows, lambda periods: join_periods(periods, gap_seconds), str(number))
@@ -138,8 +145,9 @@ def join_periods(periods: DataFrame, gap_seconds: int) -> DataFrame:
     ]
     in_order = Window.partitionBy("match_id").orderBy("slot")
     played_until = F.max("last_ball_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    slot = F.floor(F.unix_seconds("first_ball_at") / gap_seconds).alias("slot")
     return (
-        periods.groupBy("match_id", F.floor(F.unix_seconds("first_ball_at") / gap_seconds).alias("slot"))
+        periods.groupBy("match_id", slot)
         .agg(*span)
         .withColumn("after_break", seconds_between(played_until, "first_ball_at") > gap_seconds)
         .withColumn("session", F.count_if("after_break").over(in_order))
@@ -173,15 +181,26 @@ def _scores(balls: DataFrame) -> DataFrame:
     )
 
 
+def _united(ids: DataFrame) -> DataFrame:
+    return ids.groupBy("word").agg(F.bit_or("bits").alias("bits"))
+
+
 def _window_figures(records: DataFrame) -> DataFrame:
-    return records.withColumn("window", F.window("bowled_at", "30 minutes", "10 minutes")).select(
-        F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"),
-        "batting_team",
-        F.lit(1).alias("balls"),
-        scoring.total_runs().alias("runs"),
-        scoring.is_wicket().cast("int").alias("wickets"),
+    """The distinct records are summed per step before they are spread over their windows."""
+    needed = records.select("record_id", "bowled_at", "batting_team", "total_runs", "is_wicket")
+    steps = checkpointed(
+        with_known_text(needed)
+        .distinct()
+        .groupBy(F.window("bowled_at", WINDOW_STEP)["start"].alias("step"), "batting_team")
+        .agg(
+            F.count("*").alias("balls"),
+            total("total_runs").alias("runs"),
+            F.count_if(scoring.is_wicket()).alias("wickets"),
+        )
     )
+    bounds = {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
+    windows = steps.withColumn("window", F.window("step", WINDOW_LENGTH, WINDOW_STEP))
+    return windows.withColumns(bounds).drop("step", "window")
 
 
 def _added_up(figures: DataFrame) -> DataFrame:

@@ -4,21 +4,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stumpline.functions.times import seconds_between
-from stumpline.operators.merge import merge_into, range_buckets
+from stumpline.operators.joins import join_during
+from stumpline.operators.merge import merge_into, range_buckets, regrouped
 from stumpline.plans.monitoring.runs import FAILED, SUCCESS, in_state, load_tasks, subject
 from stumpline.sources.schemas import RUN_KEY
+from stumpline.sources.warehouse import Warehouse
 from stumpline.streaming.runner import StreamRunner
 
 ALERT_OUTBOX = "alert_outbox"
 LOAD_CONFIRMATIONS = "load_confirmations"
-RUNS_PER_BUCKET = 65_536
+RUNS_PER_BUCKET = 262_144
+
+_ALERT = "dag_id string, run_id bigint, kind string, subject string, task_id string"
 
 
 def run_alerts(
     task_runs: DataFrame, task_tables: DataFrame, runner: StreamRunner
 ) -> StreamingQuery:
-    """Append an alert to ``alert_outbox`` for a run's first successful and first failed load."""
+    """Append an alert to ``alert_outbox`` for a run's first successful and first failed load.
+
+    A run's tasks can be any time apart, so there is no watermark: the state store remembers every
+    alert, which is at most two small keys per run.
+    """
     succeeded = in_state(SUCCESS)
     alerts = (
         load_tasks(task_runs.where(F.col("state").isin(SUCCESS, FAILED)), task_tables)
@@ -33,25 +40,32 @@ def run_alerts(
     return runner.to_folder(alerts, ALERT_OUTBOX)
 
 
+def raised_alerts(warehouse: Warehouse) -> DataFrame:
+    """Every alert that :func:`run_alerts` has committed to the outbox."""
+    return warehouse.spark.read.schema(_ALERT).parquet(warehouse.path(ALERT_OUTBOX))
+
+
 def confirm_loads(
     task_runs: DataFrame,
     load_audit: DataFrame,
     task_tables: DataFrame,
     runner: StreamRunner,
     grace_seconds: int = 300,
+    runs_per_bucket: int = RUNS_PER_BUCKET,
 ) -> StreamingQuery:
     """Keep in ``load_confirmations`` which successful loads an audit entry confirms.
 
     Either side may arrive first, by any margin. An outer join of two streams could only report an
     unconfirmed load by giving up on it, so both are kept in one table and joined bucket by bucket.
     """
-    layout = range_buckets(F.col("run_id"), RUNS_PER_BUCKET)
+    layout = range_buckets(F.col("run_id"), runs_per_bucket)
     seen = runner.warehouse.table("load_events", layout)
     outcome = runner.warehouse.table(LOAD_CONFIRMATIONS, layout)
 
     def confirm(events: DataFrame, number: int) -> None:
         merged = merge_into(seen, events, lambda rows: rows.distinct(), str(number))
-        outcome.replace(_confirmations(merged.after, grace_seconds), merged.partitions, str(number))
+        rows, touched = _confirmations(merged.after(), grace_seconds), merged.partitions
+        outcome.replace(regrouped(rows, layout, len(touched)), touched, str(number))
 
     loads = load_tasks(task_runs.where(in_state(SUCCESS)), task_tables).select(
         *RUN_KEY, "task_id", "table_name", "start_date", "end_date"
@@ -61,19 +75,16 @@ def confirm_loads(
 
 
 def _confirmations(events: DataFrame, grace_seconds: int) -> DataFrame:
-    is_task = F.col("task_id").isNotNull()
-    tasks, entries = events.where(is_task).alias("task"), events.where(~is_task).alias("entry")
-    confirms = [
-        F.col("entry.run_id") == F.col("task.run_id"),
-        F.col("entry.table_name") == F.col("task.table_name"),
-        F.col("entry.loaded_at") >= F.col("task.start_date"),
-        seconds_between("task.end_date", "entry.loaded_at") <= grace_seconds,
-    ]
-    return tasks.join(entries, confirms, "left").select(
-        "task.dag_id",
-        "task.run_id",
-        "task.table_name",
-        "entry.loaded_at",
-        "entry.inserted_rows",
-        F.col("entry.loaded_at").isNotNull().alias("confirmed"),
+    task, load = [*RUN_KEY, "task_id"], ["run_id", "table_name"]
+    deadline = F.timestamp_add("SECOND", F.lit(grace_seconds), "end_date").alias("deadline")
+    tasks = events.dropna(subset="task_id").select(*task, "table_name", "start_date", deadline)
+    entries = events.dropna(subset="loaded_at").select(*load, "loaded_at", "inserted_rows")
+    confirmed = join_during(tasks, entries, load, "start_date", "deadline", "loaded_at")
+    unconfirmed = tasks.join(confirmed.select(task).distinct(), task, "left_anti")
+    return confirmed.unionByName(unconfirmed, allowMissingColumns=True).select(
+        *RUN_KEY,
+        "table_name",
+        "loaded_at",
+        "inserted_rows",
+        F.col("loaded_at").isNotNull().alias("confirmed"),
     )
