@@ -84,13 +84,19 @@ def merge_into(
         rows = regrouped(rows, table.partitioning, len(touched))
     if unaffected is not None:
         rows = unaffected.unionByName(rows, allowMissingColumns=True)
-    return Merged(table, table.replace(rows, touched, batch), touched, batch_rows)
+    version = table.replace(rows, touched, batch, based_on=current)
+    return Merged(table, version, touched, batch_rows)
 
 
 def regrouped(rows: DataFrame, partitioning: Partitioning, partitions: int) -> DataFrame:
-    """Shuffle rows bound for many partitions so that each gets few files; a large one is split."""
-    if partitions <= MAX_FILES_PER_TASK:
-        return rows
+    """Rebalance rows that are bound for so many partitions that they would make many files."""
+    return rows if partitions <= MAX_FILES_PER_TASK else rebalanced(rows, partitioning)
+
+
+def rebalanced(rows: DataFrame, partitioning: Partitioning | None) -> DataFrame:
+    """Shuffle rows so that each partition gets few files of even size; a large one is split."""
+    if partitioning is None:
+        return rows.hint("rebalance")
     labelled = rows.withColumn("_partition", partitioning.value)
     return labelled.hint("rebalance", "_partition").drop("_partition")
 

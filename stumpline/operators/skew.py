@@ -1,11 +1,12 @@
 """Find the keys that are too large for one task, and share out work that would sit in too few."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stumpline.functions import ColumnOrName
+from stumpline.operators.joins import lookup
 
 # A key with more rows than this is treated as hot.
 HOT_KEY_ROWS = 20_000
@@ -22,24 +23,38 @@ def key_by_key(rows: DataFrame, key: str, job: KeyedJob, hot_rows: int = HOT_KEY
     groupings share that one shuffle. Hot keys, if there are any, reach ``job(rows, True)`` as they
     lie, and the job must then keep to steps that don't gather a key in one task.
     """
-    rows = rows.where(F.col(key).isNotNull())
-    hot = hot_key_filter(rows, key, hot_rows)
-    if hot is None:
-        return job(rows.repartition(key), False)
-    return job(rows.where(~hot).repartition(key), False).unionByName(job(rows.where(hot), True))
+    ordinary, hot = split_hot_keys(rows, key, hot_rows)
+    result = job(ordinary.repartition(key), False)
+    return result if hot is None else result.unionByName(job(hot, True))
 
 
-def hot_key_filter(rows: DataFrame, key: str, max_rows: int = HOT_KEY_ROWS) -> Column | None:
-    """A condition that holds for the rows of every hot value of ``key``, or None if none is hot.
+def split_hot_keys(
+    rows: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of keys with at most ``hot_rows`` rows, and the others, or None if there are none.
 
-    This costs a pass over that one column, which must have no nulls. If there are too many hot
-    values to list, the condition holds for all rows.
+    This costs a pass over that one column. Rows with a null key are left out. If there are too
+    many hot keys to list, all rows count as hot.
     """
-    hot = rows.groupBy(key).count().where(F.col("count") > max_rows)
+    rows = rows.where(F.col(key).isNotNull())
+    hot = rows.groupBy(key).count().where(F.col("count") > hot_rows)
     listed = [row[key] for row in hot.orderBy(key).limit(MAX_LISTED_KEYS + 1).collect()]
     if not listed:
-        return None
-    return F.col(key).isin(listed) if len(listed) <= MAX_LISTED_KEYS else F.lit(True)
+        return rows, None
+    is_hot = F.col(key).isin(listed) if len(listed) <= MAX_LISTED_KEYS else F.lit(True)
+    return rows.where(~is_hot), rows.where(is_hot)
+
+
+def with_part(rows: DataFrame, keys: Sequence[str], member: str, part_rows: int) -> DataFrame:
+    """Add ``part``, from 1, which deals a group's distinct ``member`` values out to bounded parts.
+
+    A group of at most ``part_rows`` rows stays whole, and a larger one gets parts of about that
+    size. A part can then be collected into an array, however large its group is.
+    """
+    sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / part_rows).alias("_parts"))
+    part = F.zeroifnull(F.pmod(F.xxhash64(member), "_parts")) + 1
+    large = sizes.where(F.col("_parts") > 1)
+    return lookup(rows, large, keys).withColumn("part", part.cast("int")).drop("_parts")
 
 
 def spread(rows: DataFrame, *keys: ColumnOrName) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Records of players. Balls are summed up within their match before players are brought together."""
+"""Records of players. Balls are summed within their match before players are brought together."""
+
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,11 +18,13 @@ from stumpline.operators.ordered import (
     with_running,
 )
 from stumpline.operators.ranking import top_rows, with_rank
+from stumpline.plans.cricket.scorecards import bowling_figures
 from stumpline.plans.records import current_balls, current_matches, current_players, match_by_match
 from stumpline.sources.schemas import BALL_ORDER, INNINGS_KEY
 
 FIFTY = 50
 HUNDRED = 100
+FIVE_WICKETS = 5
 
 
 def season_leaders(deliveries: DataFrame, matches: DataFrame, places: int = 5) -> DataFrame:
@@ -39,13 +44,10 @@ def season_leaders(deliveries: DataFrame, matches: DataFrame, places: int = 5) -
     )
     seasons = current_matches(matches).where(is_year("season")).select("match_id", "season")
     totals = (
-        current_balls(deliveries)
+        current_balls(deliveries, seasons)
         .where(scoring.in_regular_innings())
-        .select("match_id", F.inline(F.array(*credits)))
+        .select("season", F.inline(F.array(*credits)))
         .where(F.col("player").isNotNull() & (F.col("total") != 0))
-        .groupBy("match_id", "category", "player")
-        .agg(F.sum("total").alias("total"))
-        .join(seasons, "match_id")
         .groupBy("season", "category", "player")
         .agg(F.sum("total").alias("total"))
         .where(F.col("total") >= 1)
@@ -84,15 +86,53 @@ def batting_careers(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def bowling_careers(deliveries: DataFrame) -> DataFrame:
+    """Each bowler's career record. Their best innings has most wickets, then fewest runs."""
+    best = F.min(F.struct(-F.col("wickets"), "runs_conceded"))
+    sums = ("legal_balls", "maidens", "runs_conceded", "wickets")
+    return (
+        bowling_figures(deliveries.where(scoring.in_regular_innings()))
+        .groupBy("bowler")
+        .agg(
+            F.count("*").alias("innings"),
+            *(F.sum(name).alias(name) for name in sums),
+            F.count_if(F.col("wickets") >= FIVE_WICKETS).alias("five_wicket_innings"),
+            F.max("wickets").alias("best_wickets"),
+            best["runs_conceded"].alias("best_runs"),
+        )
+        .withColumn("average", ratio("runs_conceded", "wickets"))
+        .withColumn("economy", scoring.run_rate("runs_conceded", "legal_balls"))
+    )
+
+
+def fielding_records(deliveries: DataFrame) -> DataFrame:
+    """Each player's catches, stumpings and run-outs. A return catch is the bowler's."""
+    kind = F.col("dismissal_kind")
+    credits = {
+        "catches": kind.isin("caught", "caught and bowled"),
+        "stumpings": kind == "stumped",
+        "run_outs": kind == "run out",
+    }
+    fielder = F.when(kind == "caught and bowled", F.col("bowler")).otherwise(F.col("fielder"))
+    return (
+        current_balls(deliveries)
+        .where(scoring.in_regular_innings() & fielder.isNotNull() & reduce(or_, credits.values()))
+        .groupBy(fielder.alias("fielder"))
+        .agg(
+            *(F.count_if(credit).alias(name) for name, credit in credits.items()),
+            F.count("*").alias("dismissals"),
+        )
+    )
+
+
 def batter_form(deliveries: DataFrame, matches: DataFrame, span: int = 5) -> DataFrame:
     """Each batter's runs match by match, with their mean over the last ``span`` matches."""
     order = ["match_day", "match_id"]
     scores = (
-        current_balls(deliveries)
+        current_balls(deliveries, current_matches(matches).select(*order).dropna())
         .where(scoring.in_regular_innings() & F.col("batter").isNotNull())
-        .groupBy("match_id", "batter")
+        .groupBy("batter", *order)
         .agg(total("batter_runs").alias("runs"))
-        .join(current_matches(matches).select(*order).dropna(), "match_id")
     )
     careers = with_running(
         scores,
@@ -136,7 +176,7 @@ def batter_bowler_matchups(deliveries: DataFrame) -> DataFrame:
 
 
 def player_of_match_awards(matches: DataFrame, players: DataFrame) -> DataFrame:
-    """Player-of-the-match awards per player, ranked. An unknown id keeps its row, without a name."""
+    """Player-of-the-match awards per player, ranked. An unknown id keeps its row, unnamed."""
     awards = (
         current_matches(matches)
         .withColumn("player_id", lenient_int("player_id").cast("bigint"))

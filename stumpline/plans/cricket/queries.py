@@ -76,6 +76,16 @@ def batting_careers(spark: SparkSession, data_dir: str) -> DataFrame:
     return players.batting_careers(read_table(spark, data_dir, "deliveries_raw"))
 
 
+def bowling_careers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work out every bowler's career record from the balls."""
+    return players.bowling_careers(read_table(spark, data_dir, "deliveries_raw"))
+
+
+def fielding_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count every player's catches, stumpings and run-outs."""
+    return players.fielding_records(read_table(spark, data_dir, "deliveries_raw"))
+
+
 def batter_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each batter's form over their last five matches."""
     return players.batter_form(*read_tables(spark, data_dir, "deliveries_raw", "matches_raw"))

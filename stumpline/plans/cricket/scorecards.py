@@ -176,10 +176,10 @@ def chase_progress(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
 
     def chases(balls: DataFrame, hot: bool) -> DataFrame:
         chasing = balls.where(F.col("inning") == 2).select(
-            *BALL_KEY, "total_runs", "extras_type", "is_wicket"
+            *BALL_KEY, "total_runs", "extras_type", "is_wicket", "target", "allowed"
         )
         return with_running(
-            chasing.join(targets, "match_id"),
+            chasing,
             INNINGS_KEY,
             BALL_ORDER,
             hot,
@@ -189,7 +189,7 @@ def chase_progress(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
         )
 
     needed, left = F.col("target") - F.col("scored"), F.col("allowed") - F.col("bowled")
-    return match_by_match(deliveries, chases).select(
+    return match_by_match(deliveries, chases, targets).select(
         "match_id",
         *BALL_ORDER,
         needed.alias("runs_needed"),

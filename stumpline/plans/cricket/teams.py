@@ -24,11 +24,11 @@ def phase_scoring(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
     }
     level = len(levels) - F.bit_count(F.grouping_id())
     return (
-        current_balls(deliveries)
+        current_balls(deliveries, current_matches(matches).select("match_id", "season"), "left")
         .where(scoring.in_regular_innings() & scoring.in_regular_over())
-        .groupBy("match_id", "batting_team", scoring.phase().alias("phase"))
+        # A rollup copies its input once per level, so it is given sums rather than balls.
+        .groupBy("match_id", "season", "batting_team", scoring.phase().alias("phase"))
         .agg(*(figure.alias(name) for name, figure in figures.items()))
-        .join(current_matches(matches).select("match_id", "season"), "match_id", "left")
         .rollup(*levels)
         .agg(level.alias("level"), *(F.sum(name).alias(name) for name in figures))
         .select("level", *levels, *figures)
@@ -81,8 +81,9 @@ def points_table(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
         for place, side in enumerate(("for", "against"))
         for figure in ("runs", "balls")
     }
+    sides = F.posexplode(F.array("batting_team", "bowling_team")).alias("side", "team")
     per_team = (
-        scored.select("*", F.posexplode(F.array("batting_team", "bowling_team")).alias("side", "team"))
+        scored.select("*", sides)
         .groupBy("match_id", "team")
         .agg(*(F.sum(tally).alias(name) for name, tally in tallies.items()))
     )

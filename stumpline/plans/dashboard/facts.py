@@ -6,28 +6,36 @@ from pyspark.sql import functions as F
 from stumpline.functions import bitsets
 from stumpline.operators.joins import lookup
 from stumpline.operators.latest import all_present, latest_per_key
-from stumpline.plans.records import by_season, current_balls, current_matches, with_known_text
+from stumpline.operators.skew import split_hot_keys
+from stumpline.plans.records import by_season, current_matches, latest_balls, with_known_text
 from stumpline.sources.schemas import BALL_KEY, OVER_KEY
 from stumpline.sources.warehouse import Warehouse
 
+_BALL_COLUMNS = (*BALL_KEY, "batting_team", "batter", "bowler", "total_runs")
+_MATCH_COLUMNS = ("season", "venue", "winner")
+_ROLES = ("batter", "bowler")
+
 
 def ball_facts(deliveries: DataFrame, matches: DataFrame, players: DataFrame) -> DataFrame:
     """Each current ball with its match, batter and bowler, as far as these are known.
 
     Balls name their players, and names aren't unique; the latest record with a name stands for it.
     """
-    named = latest_per_key(with_known_text(players), ["name"])
-
-    def role(column: str, trait: str) -> DataFrame:
-        return named.select("name", "player_id", trait).toDF(column, f"{column}_id", trait)
+    record = F.struct("player_id", "batting_hand", "bowling_style").alias("record")
+    named = latest_per_key(with_known_text(players), ["name"]).select("name", record)
+    fixtures = current_matches(matches).select("match_id", *_MATCH_COLUMNS)
 
-    fixtures = current_matches(matches).select("match_id", "season", "venue", "winner")
-    return (
-        current_balls(deliveries)
-        .select(*BALL_KEY, "batting_team", "batter", "bowler", "total_runs")
-        .transform(lookup, fixtures, ["match_id"])
-        .transform(lookup, role("batter", "batting_hand"), ["batter"])
-        .transform(lookup, role("bowler", "bowling_style"), ["bowler"])
+    ordinary, hot = split_hot_keys(deliveries, "match_id")
+    facts = _joined_by_line_up(ordinary, fixtures, named)
+    if hot is not None:
+        facts = facts.unionByName(_joined_by_name(hot, fixtures, named))
+    return facts.select(
+        *_BALL_COLUMNS,
+        *_MATCH_COLUMNS,
+        F.col("batter_record.player_id").alias("batter_id"),
+        "batter_record.batting_hand",
+        F.col("bowler_record.player_id").alias("bowler_id"),
+        "bowler_record.bowling_style",
     )
 
 
@@ -58,3 +66,30 @@ def publish_ball_facts(
         check=lambda written: check_one_row_per_ball(written, deliveries),
     )
     return table.read(version=version)
+
+
+def _joined_by_line_up(deliveries: DataFrame, fixtures: DataFrame, named: DataFrame) -> DataFrame:
+    """Look up the few names of each match rather than every ball's, so balls are shuffled once."""
+    line_ups = (
+        with_known_text(deliveries)
+        .select("match_id", F.explode(F.array(*_ROLES)).alias("name"))
+        .distinct()
+        .transform(lookup, named, ["name"], "inner")
+        .groupBy("match_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("name", "record"))).alias("line_up"))
+    )
+    return (
+        latest_balls(deliveries.repartition("match_id"))
+        .join(fixtures, "match_id", "left")
+        .join(line_ups, "match_id", "left")
+        .withColumns({f"{role}_record": F.try_element_at("line_up", role) for role in _ROLES})
+        .drop("line_up")
+    )
+
+
+def _joined_by_name(deliveries: DataFrame, fixtures: DataFrame, named: DataFrame) -> DataFrame:
+    """The same for hot matches, which may name any number of players."""
+    balls = lookup(latest_balls(deliveries), fixtures, ["match_id"])
+    for role in _ROLES:
+        balls = lookup(balls, named.toDF(role, f"{role}_record"), [role])
+    return balls

@@ -4,7 +4,7 @@ Cleaning keeps every row, repeats included, and passes on columns that it doesn'
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -67,17 +67,21 @@ def as_if_from_csv(records: DataFrame) -> DataFrame:
 class Feed:
     """What a load needs to know about a feed.
 
-    ``required`` are the columns that ``clean`` uses, and ``layout`` gives the serving table's
-    partitioning.
+    Without a ``schema``, a load infers the types. ``required`` are the columns that ``clean`` uses,
+    and ``layout`` gives the serving table's partitioning.
     """
 
     table: str
     task_id: str
-    schema: StructType
+    schema: StructType | None
     required: tuple[str, ...]
     clean: Callable[[DataFrame], DataFrame]
     layout: Callable[[], Partitioning | None] = lambda: None
 
+    def inferred(self) -> "Feed":
+        """The same feed with its types taken from the data, for files from another source."""
+        return replace(self, schema=None)
+
 
 MATCHES = Feed(
     "matches",

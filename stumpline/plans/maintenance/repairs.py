@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from stumpline.functions.times import parse_day
 from stumpline.operators.cleaning import flag_equals
 from stumpline.operators.latest import latest_per_key
+from stumpline.operators.merge import rebalanced
 from stumpline.plans.loading.feeds import MATCHES, as_if_from_csv, clean_matches
 from stumpline.plans.maintenance.overs import retotalled, within_over
 from stumpline.sources.datasets import small_table
-from stumpline.sources.tables import Partitioning
+from stumpline.sources.tables import Partitioning, Table, Version
 from stumpline.sources.warehouse import Warehouse
 
 REPAIR_LOG = "repair_log"
@@ -28,11 +29,12 @@ def repair_doubled_table(
     counts. Each row notes its ``copies_removed`` and ``old_runs_per_over``. Returns the new table.
     """
     stored = warehouse.table(table, partitioning)
-    before = stored.read()
+    doubled = stored.latest()
+    before = stored.read(version=doubled)
     rows_before, numbered = before.agg(F.count("*"), F.count("record_id")).first()
     if numbered < rows_before:
         raise ValueError(f"{table} has rows without a record_id, whose copies can't be recognised")
-    repaired = stored.replace(retotalled(before, _one_copy_each))
+    repaired = stored.replace(retotalled(before, _one_copy_each), based_on=doubled)
 
     entry = (table, rows_before, repaired.rows_written, datetime.now(timezone.utc))
     log = small_table(warehouse.spark, [entry], _REPAIR_ENTRY)
@@ -51,8 +53,19 @@ def reload_season(matches: DataFrame, warehouse: Warehouse, season: str) -> Data
 
     in_season = F.col("season").eqNullSafe(season)
     corrected = clean_matches(as_if_from_csv(latest_per_key(matches, ["id"]))).where(in_season)
-    sharing_the_folder = table.read(folder).where(~in_season)
-    return table.read(version=table.replace(sharing_the_folder.unionByName(corrected), folder))
+    current = table.latest()
+    rows = table.read(folder, current).where(~in_season).unionByName(corrected)
+    return table.read(version=table.replace(rows, folder, based_on=current))
+
+
+def compact_table(table: Table) -> Version:
+    """Rewrite, as few large files, the partitions that several appends have added to."""
+    current = table.latest()
+    scattered = [name for name, folders in current.folders.items() if len(folders) > 1]
+    if not scattered:
+        return current
+    rows = rebalanced(table.read(scattered, current), table.partitioning)
+    return table.replace(rows, scattered, based_on=current)
 
 
 def repair_match_dates(matches: DataFrame) -> DataFrame:

@@ -63,7 +63,9 @@ def chase_win_model(
     features = [spread, spread * required_rate, spread * lost, spread * lost * lost]
 
     scored = train_and_score(states, features, "binomial", warehouse, "chase_win", F.lit(0.5))
-    return scored.select("match_id", "over", "chaser_won", F.col("forecast").alias("win_probability"))
+    return scored.select(
+        "match_id", "over", "chaser_won", F.col("forecast").alias("win_probability")
+    )
 
 
 def innings_score_model(

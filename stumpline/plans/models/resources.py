@@ -53,7 +53,7 @@ def expected_runs_table(overs: DataFrame) -> DataFrame:
 
 
 def fit_decay(expected_runs: DataFrame) -> float:
-    """The b for which ``1 - exp(-b * overs left)`` best follows the runs of a side with all wickets.
+    """The b for which ``1 - exp(-b * overs left)`` best fits the runs of a side with all wickets.
 
     This is the curve of Duckworth and Lewis (1998). Few sides reach the late overs without loss,
     so the curve, weighted by observations, stands in for the table's thin and missing entries.
@@ -91,7 +91,8 @@ def rain_revised_targets(
             F.sum("wickets").alias("wickets_lost"),
         )
         .join(table, ["over", "wickets_lost"], "left")
-        .select("match_id", "first_innings_runs", F.when(unused < 1, 1 - unused).alias("first_share"))
+        .withColumn("first_share", F.when(unused < 1, 1 - unused))
+        .select("match_id", "first_innings_runs", "first_share")
     )
 
     overs_allowed = F.col("balls_allowed") / BALLS_PER_OVER

@@ -1,4 +1,4 @@
-"""Estimates from fixed-size summaries, for questions that don't deserve a shuffle of all players."""
+"""Estimates from fixed-size summaries, for questions that aren't worth a shuffle of all players."""
 
 import math
 

@@ -52,7 +52,7 @@ def success_report(
     log_root: str = runs.LOG_ROOT,
     exclude: str = runs.ROW_COUNT_TASK,
 ) -> DataFrame:
-    """List the successful tasks' logs of runs with a successful load, and write a notice per run."""
+    """List the successful tasks' logs of runs with a successful load; write a notice per run."""
     task_runs, task_tables, log_files = read_tables(
         spark, data_dir, "task_runs", "task_tables", "log_files"
     )
@@ -123,6 +123,11 @@ def task_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     return reliability.task_reliability(read_table(spark, data_dir, "task_runs"))
 
 
+def load_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show by month how often loads of the same table ran at the same time."""
+    return reliability.load_concurrency(*read_tables(spark, data_dir, "task_runs", "task_tables"))
+
+
 def failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count failures by task and by the cause in their logs."""
     return logs.failure_causes(*read_tables(spark, data_dir, "task_runs", "log_files"))

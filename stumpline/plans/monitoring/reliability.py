@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stumpline.functions.numbers import ratio
+from stumpline.functions.numbers import ratio, total
 from stumpline.functions.times import seconds_between, utc_day
-from stumpline.operators.ordered import min_after, with_running
+from stumpline.operators.ordered import min_after, sum_so_far, with_running
 from stumpline.operators.quantiles import exact_percentiles
 from stumpline.plans.monitoring.runs import FAILED, SUCCESS, in_state, load_tasks
 
@@ -53,3 +53,32 @@ def task_reliability(task_runs: DataFrame) -> DataFrame:
     durations = exact_percentiles(timed, group, "seconds", p50_seconds=50, p95_seconds=95)
     success_rate = ratio("succeeded", F.col("succeeded") + F.col("failed"))
     return counts.withColumn("success_rate", success_rate).join(durations, group, "left")
+
+
+def load_concurrency(task_runs: DataFrame, task_tables: DataFrame) -> DataFrame:
+    """Per table and UTC month, how many loads began while another was writing the same table.
+
+    Starts and ends are counted along one timeline per table, so no loads are paired up. A load
+    runs from its start until just before its end; one that lacks either is left out.
+    """
+    start, end = F.col("start_date"), F.col("end_date")
+    edges = (
+        F.struct(moment.alias("moment"), F.lit(step).alias("step"))
+        for moment, step in ((start, 1), (end, -1))
+    )
+    timeline = (
+        load_tasks(task_runs.where(start < end), task_tables)
+        .select("table_name", F.inline(F.array(*edges)))
+        .groupBy("table_name", "moment")
+        .agg(F.sum("step").alias("step"), F.count_if(F.col("step") == 1).alias("starts"))
+    )
+    return (
+        with_running(timeline, ["table_name"], ["moment"], running=sum_so_far("step"))
+        .where(F.col("starts") > 0)
+        .groupBy("table_name", F.trunc(utc_day("moment"), "month").alias("month"))
+        .agg(
+            F.sum("starts").alias("loads"),
+            total(F.when(F.col("running") > 1, F.col("starts"))).alias("overlapping_loads"),
+            F.max("running").alias("peak_loads"),
+        )
+    )

@@ -31,9 +31,12 @@ def subject(state: str) -> Column:
     return F.concat(F.lit(SUBJECT_PREFIXES[state]), "dag_id")
 
 
-def load_tasks(task_runs: DataFrame, task_tables: DataFrame) -> DataFrame:
-    """The tasks that load a table, with its ``table_name`` and ``report_order``."""
-    return task_runs.join(task_tables, "task_id")
+def load_tasks(task_runs: DataFrame, task_tables: DataFrame, how: str = "inner") -> DataFrame:
+    """The tasks that load a table, with its ``table_name`` and ``report_order``.
+
+    ``task_tables`` is configuration, one row per load task, and doesn't grow with the history.
+    """
+    return task_runs.join(F.broadcast(task_tables), "task_id", how)
 
 
 def with_log_path(task_runs: DataFrame, root: str = LOG_ROOT) -> DataFrame:
@@ -80,7 +83,7 @@ def notification_audit(task_runs: DataFrame, task_tables: DataFrame) -> DataFram
         .when(sent & (F.col("start_date") < F.col("loads_ended")), "early")
     )
     return (
-        task_runs.join(task_tables, "task_id", "left")
+        load_tasks(task_runs, task_tables, "left")
         .groupBy(*RUN_KEY)
         .agg(
             F.bool_or(is_load).alias("has_load"),

@@ -1,5 +1,6 @@
 """Where the feeds contradict each other or themselves. Nothing enforces this when they load."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -7,7 +8,9 @@ from pyspark.sql import functions as F
 
 from stumpline.functions import bitsets
 from stumpline.functions.numbers import lenient_int, total
-from stumpline.functions.scoring import in_regular_over
+from stumpline.functions.scoring import WICKETS_PER_INNINGS, in_regular_over, is_wicket, total_runs
+from stumpline.functions.text import column_named
+from stumpline.functions.times import seconds_between
 from stumpline.plans.records import current_balls, current_matches, with_known_text
 from stumpline.sources.schemas import INNINGS_KEY, OVER_KEY
 
@@ -48,6 +51,64 @@ def reconcile_targets(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
     )
 
 
+def reconcile_results(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Each match's stated result and margin beside those that the balls of its innings give.
+
+    A match that rain gave a new target can't be judged by its two totals.
+    """
+    first, second = (F.sum(F.when(F.col("inning") == n, total_runs())) for n in (1, 2))
+    in_hand = WICKETS_PER_INNINGS - F.count_if((F.col("inning") == 2) & is_wicket())
+    kind = F.when(first > second, "runs").when(first < second, "wickets")
+    counted = (
+        current_balls(deliveries)
+        .groupBy("match_id")
+        .agg(
+            kind.when(first == second, "tie").alias("counted_result"),
+            F.when(first > second, first - second)
+            .when(first < second, in_hand)
+            .alias("counted_margin"),
+        )
+    )
+    stated = current_matches(matches).select(
+        "match_id",
+        "rained",
+        F.col("result").alias("stated_result"),
+        lenient_int("result_margin").alias("stated_margin"),
+    )
+    result = F.col("counted_result")
+    status = (
+        F.when(result.isNull(), "no_balls")
+        .when(F.col("stated_result") == "no result", "abandoned")
+        .when(F.col("rained"), "rain")
+        .when(~result.eqNullSafe(F.col("stated_result")), "result_differs")
+        .when((result == "tie") | (F.col("stated_margin") == F.col("counted_margin")), "agrees")
+        .otherwise("margin_differs")
+    )
+    return stated.join(counted, "match_id", "left").withColumn("status", status).drop("rained")
+
+
+def correction_report(records: DataFrame, table_name: str, keys: Sequence[str]) -> DataFrame:
+    """Per column, the number of keys whose records disagree in it, and how far apart they came.
+
+    This shows which values are unsafe to publish early. Only digests of values are shuffled.
+    """
+    names = [name for name in records.columns if name not in (*keys, "record_id", "sent_at")]
+    digests = {name: F.xxhash64(column_named(name)) for name in names}
+    changed = (F.when(F.min(digest) != F.max(digest), name) for name, digest in digests.items())
+    return (
+        with_known_text(records)
+        .dropna(subset=list(keys))
+        .groupBy(*keys)
+        .agg(
+            F.array_compact(F.array(*changed)).alias("changed"),
+            seconds_between(F.min("sent_at"), F.max("sent_at")).alias("seconds"),
+        )
+        .select(F.explode("changed").alias("column_name"), "seconds")
+        .groupBy(F.lit(table_name).alias("table_name"), "column_name")
+        .agg(F.count("*").alias("corrections"), F.max("seconds").alias("longest_seconds"))
+    )
+
+
 def find_missing_balls(deliveries: DataFrame) -> DataFrame:
     """Overs that lack a ball below their highest, and overs that an innings skips altogether."""
     over = F.col("over")

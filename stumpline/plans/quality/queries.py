@@ -8,9 +8,11 @@ from stumpline.plans.loading.feeds import MATCH_NUMBERS, PLAYER_NUMBERS
 from stumpline.plans.quality import consistency, duplicates, profiling
 from stumpline.plans.quality.validation import delivery_rules, match_rules, validate
 from stumpline.sources.datasets import read_as_stored, read_table, read_tables
+from stumpline.sources.schemas import BALL_KEY
 from stumpline.sources.warehouse import Warehouse
 
-_RAW_FEEDS = ("matches_raw", "deliveries_raw", "players_raw")
+# Each feed with the columns that say what a record is about.
+_RAW_FEEDS = {"matches_raw": ("id",), "deliveries_raw": BALL_KEY, "players_raw": ("player_id",)}
 
 
 def validate_matches(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -55,6 +57,21 @@ def reconcile_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     return consistency.reconcile_targets(*feeds)
 
 
+def reconcile_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check each match's stated result and margin against the balls of both innings."""
+    feeds = read_tables(spark, data_dir, "matches_raw", "deliveries_raw")
+    return consistency.reconcile_results(*feeds)
+
+
+def correction_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which columns of the feeds get corrected, how often and how late."""
+    parts = (
+        consistency.correction_report(read_table(spark, data_dir, table), table, keys)
+        for table, keys in _RAW_FEEDS.items()
+    )
+    return reduce(DataFrame.unionByName, parts)
+
+
 def find_missing_balls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find overs with gaps, whose totals are too low until the rest is sent."""
     return consistency.find_missing_balls(read_table(spark, data_dir, "deliveries_raw"))

@@ -1,6 +1,8 @@
 """Rules that a record must meet before it is loaded, and the quarantine for those that don't."""
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 from stumpline.functions.scoring import in_regular_over, is_wicket
 from stumpline.functions.text import known_text
 from stumpline.functions.times import is_year, sliced_year
-from stumpline.operators.latest import all_present, distinct_records
+from stumpline.operators.latest import all_present, distinct_records, latest_per_key
 from stumpline.session import concurrently
 from stumpline.sources.schemas import BALL_KEY
 from stumpline.sources.warehouse import Warehouse
@@ -58,13 +60,14 @@ def validate(
 
     Returns one row per quarantined record and broken ``rule``, with the column ``subject``.
     """
-    checked = with_broken_rules(records, rules)
-    sound = F.size("broken_rules") == 0
-    failing = distinct_records(checked.where(~sound))
-    passing = distinct_records(checked.where(sound).drop("broken_rules"))
-    quarantined, _ = concurrently(
-        warehouse.spark,
-        lambda: warehouse.publish(f"quarantined_{name}", failing),
-        lambda: warehouse.publish(f"accepted_{name}", passing),
-    )
+    fails = reduce(or_, rules.values()).eqNullSafe(True)
+
+    def quarantine() -> DataFrame:
+        failing = latest_per_key(records.where(fails), ["record_id"])
+        return warehouse.publish(f"quarantined_{name}", with_broken_rules(failing, rules))
+
+    def accept() -> DataFrame:
+        return warehouse.publish(f"accepted_{name}", distinct_records(records).where(~fails))
+
+    quarantined, _ = concurrently(warehouse.spark, quarantine, accept)
     return quarantined.select("record_id", F.explode("broken_rules").alias("rule"), subject)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from stumpline.functions.text import known_text
 from stumpline.functions.times import is_year, parse_day
 from stumpline.operators.cleaning import flag_equals, map_strings, year_from_text
+from stumpline.operators.joins import lookup
 from stumpline.operators.latest import latest_per_key
 from stumpline.operators.merge import range_buckets
 from stumpline.operators.skew import KeyedJob, key_by_key
@@ -27,7 +28,7 @@ def with_known_text(rows: DataFrame) -> DataFrame:
 
 
 def current_matches(matches: DataFrame) -> DataFrame:
-    """One row per ``match_id``, with the load's ``season``, a boolean ``rained`` and ``match_day``."""
+    """One row per ``match_id``, with ``season`` as loaded, ``match_day`` and boolean ``rained``."""
     return (
         latest_per_key(matches, ["id"])
         .transform(year_from_text)
@@ -43,27 +44,40 @@ def current_players(players: DataFrame) -> DataFrame:
     return with_known_text(latest_per_key(players, ["player_id"]))
 
 
-def current_balls(deliveries: DataFrame) -> DataFrame:
-    """One row per ball. Records that lack part of the ball's key are left out.
+def current_balls(
+    deliveries: DataFrame, matches: DataFrame | None = None, how: str = "inner"
+) -> DataFrame:
+    """One row per ball, joined to ``matches`` if given, which must have one row per ``match_id``.
 
-    Unless a match is hot, the result is partitioned by match, so groupings within a match need no
-    further shuffle.
+    Unless a match is hot, the result is partitioned by match, so neither that join nor a grouping
+    within a match shuffles the balls again.
     """
-    return match_by_match(deliveries, lambda balls, _: balls)
+    return match_by_match(deliveries, lambda balls, _: balls, matches, how)
 
 
-def match_by_match(deliveries: DataFrame, job: KeyedJob) -> DataFrame:
+def match_by_match(
+    deliveries: DataFrame, job: KeyedJob, matches: DataFrame | None = None, how: str = "inner"
+) -> DataFrame:
     """Run ``job(balls, hot)`` on the current balls, separately for matches too large for a task.
 
     A real match has a few hundred balls, but a faulty sender can put any number under one id.
     """
 
     def resolved(records: DataFrame, hot: bool) -> DataFrame:
-        return job(with_known_text(latest_per_key(records, BALL_KEY)), hot)
+        balls = latest_balls(records)
+        if matches is not None:
+            join = lookup if hot else DataFrame.join
+            balls = join(balls, matches, ["match_id"], how)
+        return job(balls, hot)
 
     return key_by_key(deliveries, "match_id", resolved)
 
 
+def latest_balls(records: DataFrame) -> DataFrame:
+    """Each ball's latest record. Records that lack part of the ball's key are left out."""
+    return with_known_text(latest_per_key(records, BALL_KEY))
+
+
 def has_two_teams() -> Column:
     """Whether a match names two different teams."""
     return F.col("team1") != F.col("team2")
@@ -87,7 +101,8 @@ def team_matches(matches: DataFrame) -> DataFrame:
 
 def by_season() -> Partitioning:
     """One folder per year. Seasons cut from malformed dates share the folder ``other``."""
-    return Partitioning("season_year", F.when(is_year("season"), F.col("season")).otherwise("other"))
+    folder = F.when(is_year("season"), F.col("season")).otherwise("other")
+    return Partitioning("season_year", folder)
 
 
 def by_match(matches_per_bucket: int = MATCHES_PER_BUCKET) -> Partitioning:

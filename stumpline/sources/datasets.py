@@ -1,4 +1,4 @@
-"""Read the Parquet tables of a data folder, and turn a handful of Python rows into a table."""
+"""The Parquet tables of a data folder, and tables made from a handful of Python rows."""
 
 from collections.abc import Iterable, Sequence
 
@@ -25,6 +25,11 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def write_table(rows: DataFrame, data_dir: str, name: str) -> None:
+    """Add a table to a data folder, which must not have one of that name yet."""
+    rows.write.parquet(f"{data_dir}/{name}.parquet")
+
+
 def small_table(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
 ) -> DataFrame:

@@ -130,13 +130,15 @@ class Table:
         partitions: Collection[str] | None = None,
         batch: str | None = None,
         check: Callable[[DataFrame], None] | None = None,
+        based_on: Version | None = None,
     ) -> Version:
         """Make the rows the new content of the given partitions, or of the whole table.
 
         Repeating the latest ``batch`` changes nothing. ``check`` sees the rows as written and
-        can raise to keep them from being published.
+        can raise to keep them from being published. Rows that were computed from the table must
+        be ``based_on`` the version that was read; the change then fails if another came between.
         """
-        previous = self.latest()
+        previous = based_on or self.latest()
         if batch is not None and batch == previous.batch:
             return previous
         whole = partitions is None
@@ -182,18 +184,20 @@ class Journal:
         self.spark = spark
         self.path = path
 
-    def exists(self) -> bool:
-        """Whether any batch has been stored."""
-        return filesystem.exists(self.spark, self.path)
-
     def has(self, batch: str) -> bool:
         """Whether this batch has been stored."""
         return filesystem.exists(self.spark, self._folder(batch))
 
-    def read(self, batch: str | None = None) -> DataFrame:
-        """The rows of one batch, or of all."""
-        folder = self.path if batch is None else self._folder(batch)
-        return self.spark.read.parquet(folder, recursiveFileLookup=True)
+    def read(self, *batches: str, schema: StructType | None = None) -> DataFrame:
+        """The rows of these batches, or of all.
+
+        Giving the ``schema`` saves a job, and lets a journal without batches be read as empty.
+        """
+        if schema and not filesystem.exists(self.spark, self.path):
+            return small_table(self.spark, [], schema)
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        folders = [self._folder(batch) for batch in batches] or [self.path]
+        return reader.parquet(*folders, recursiveFileLookup=True)
 
     def append(self, rows: DataFrame, batch: str) -> None:
         """Store the rows unless the batch is there already."""

@@ -1,4 +1,9 @@
-"""Load every file of the landing folder once, then move it to the archive."""
+"""Load every file of a landing folder once, then move it to the archive.
+
+A feed's exports share one header and can be of any size, so :func:`ingest_new_files` leaves them to
+Spark's CSV source. Hand-made files are small, but each has a header of its own;
+:func:`ingest_hand_made_files` takes them apart one by one.
+"""
 
 from functools import partial
 from urllib.parse import unquote
@@ -9,15 +14,40 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stumpline.plans.landing.parsing import read_landed
 from stumpline.plans.loading.feeds import DELIVERIES, FEEDS, Feed, clean_deliveries
-from stumpline.plans.loading.loads import record_load
+from stumpline.plans.loading.history import record_load
 from stumpline.session import concurrently
 from stumpline.sources import filesystem, schemas
-from stumpline.sources.warehouse import Warehouse
+from stumpline.sources.warehouse import ServingStore, Warehouse
 from stumpline.streaming.runner import StreamRunner, watch_folder
 
 INGESTED_FILES = "ingested_files"
 
 
+def ingest_new_files(
+    feed: Feed,
+    landing: str,
+    runner: StreamRunner,
+    archive: str | None = None,
+    store: ServingStore | None = None,
+    **csv_options: str,
+) -> StreamingQuery:
+    """Append each CSV file that appears in ``landing``, cleaned, to the feed's serving table.
+
+    Spark moves a batch's files to ``archive`` once the next batch begins. The table remembers
+    batches by their number, so keep the runner's checkpoints for as long as the table.
+    """
+    warehouse = runner.warehouse
+    archiving = {"cleanSource": "archive", "sourceArchiveDir": archive} if archive else {}
+    lines = watch_folder(warehouse.spark, landing, feed.schema, "csv", **archiving, **csv_options)
+
+    def ingest(rows: DataFrame, number: int) -> None:
+        cleaned = _cleaned_file_by_file(feed, rows).drop("file_id")
+        _append(feed, cleaned, warehouse, store or warehouse, "exports", number)
+
+    numbered = lines.withColumn("file_id", F.xxhash64("_metadata.file_path"))
+    return runner.for_each_batch(numbered, f"{feed.table}_exports", ingest)
+
+
 def watch_csv_files(spark: SparkSession, landing: str, files_per_batch: int = 1000) -> DataFrame:
     """A stream of the files ``<landing>/<entity>/*.csv``, one row each."""
     files = spark.readStream.options(maxFilesPerTrigger=files_per_batch).text(
@@ -40,7 +70,7 @@ def watch_bundles(spark: SparkSession, landing: str, files_per_batch: int = 1000
     return bundles.withColumn("source", F.col("_metadata.file_path"))
 
 
-def ingest_new_files(
+def ingest_hand_made_files(
     files: DataFrame, runner: StreamRunner, archive: str | None = None
 ) -> StreamingQuery:
     """Append each file's lines, cleaned, to the serving table of its entity, and audit them.
@@ -54,11 +84,8 @@ def ingest_new_files(
 
     def load(feed: Feed, landed: DataFrame, number: int) -> None:
         own = landed.where(F.col("entity") == feed.table).select("file_id", "content")
-        # A file is a load of its own. Totals across files would depend on how they were batched.
-        clean = partial(clean_deliveries, within=["file_id"]) if feed is DELIVERIES else feed.clean
-        rows = clean(read_landed(own, feed.schema))
-        inserted = warehouse.append(feed.table, rows, f"ingest-{number}", feed.layout())
-        record_load(warehouse, number, feed.table, inserted, job="ingest")
+        rows = _cleaned_file_by_file(feed, read_landed(own, feed.schema))
+        _append(feed, rows, warehouse, warehouse, "ingest", number)
 
     def ingest(landed: DataFrame, number: int) -> None:
         batch = str(number)
@@ -87,6 +114,18 @@ def loaded_rows_per_file(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def _cleaned_file_by_file(feed: Feed, rows: DataFrame) -> DataFrame:
+    """A file is a load of its own: totals across files would depend on how they were batched."""
+    return clean_deliveries(rows, within=["file_id"]) if feed is DELIVERIES else feed.clean(rows)
+
+
+def _append(
+    feed: Feed, rows: DataFrame, warehouse: Warehouse, store: ServingStore, job: str, number: int
+) -> None:
+    inserted = store.append(feed.table, rows, f"{job}-{number}", feed.layout())
+    record_load(warehouse, number, feed.table, inserted, job)
+
+
 def _archive(ingested: DataFrame, folder: str) -> None:
     """Move a batch's inputs, of which there are at most ``files_per_batch``.
 

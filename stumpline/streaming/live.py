@@ -1,6 +1,8 @@
 """Live figures from the ball feed."""
 
-from pyspark.sql import DataFrame, Window
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,7 +14,8 @@ from stumpline.operators.latest import all_present, latest_per_key
 from stumpline.operators.merge import merge_into, range_buckets
 from stumpline.operators.ranking import top_rows
 from stumpline.plans.records import MATCHES_PER_BUCKET, by_match, with_known_text
-from stumpline.sources.schemas import BALL_KEY, INNINGS_KEY
+from stumpline.session import concurrently
+from stumpline.sources.schemas import BALL_KEY, INNINGS_KEY, OVER_KEY
 from stumpline.sources.warehouse import Warehouse
 from stumpline.sources.workspace import checkpointed
 from stumpline.streaming.runner import StreamRunner
@@ -40,13 +43,19 @@ def live_scores(
     balls = warehouse.table("live_balls", by_match(matches_per_bucket))
 
     def update(rows: DataFrame, number: int) -> None:
-        merged = merge_into(balls, rows, _standing_records, str(number))
-        changed = _scores(merged.after()).subtract(_scores(merged.before()))
-        stamped = changed.withColumn("batch", F.lit(number).cast("bigint"))
-        warehouse.journal(SCORE_UPDATES).append(stamped, str(number))
+        batch = str(number)
+        resolve = partial(_standing_records, number=number)
+        merged = merge_into(balls, rows, resolve, batch, within=OVER_KEY)
+        changed = _scores(merged.after()).where(F.col("batch") == number)
+        warehouse.journal(SCORE_UPDATES).append(changed, batch)
 
     records = deliveries.where(all_present(BALL_KEY)).select(
-        *BALL_KEY, "total_runs", "is_wicket", "record_id", F.col("record_id").alias("first_record")
+        *BALL_KEY,
+        "total_runs",
+        "is_wicket",
+        "record_id",
+        F.col("record_id").alias("first_record"),
+        F.lit(None).cast("bigint").alias("changed_in"),
     )
     return runner.for_each_batch(records, SCORE_UPDATES, update)
 
@@ -93,14 +102,17 @@ def scoring_windows(
     delay = seconds_between("bowled_at", "sent_at")
     is_late = delay.isNull() | (delay > late_after_seconds)
 
+    def count(records: DataFrame, batch: str) -> None:
+        arrivals = checkpointed(_alike_records(records))
+        known = merge_into(counted, arrivals.select("word", "bits"), _united, batch).before()
+        merge_into(windows, _window_figures(arrivals, known), _added_up, batch)
+
     def update(rows: DataFrame, number: int) -> None:
-        batch = str(number)
-        warehouse.journal(LATE_RECORDS).append(rows.where(is_late), batch)
-        records = rows.where(~is_late).withColumn("word", bitsets.word_of("record_id"))
-        ids = records.groupBy("word").agg(bitsets.bits_of("record_id").alias("bits"))
-        known = merge_into(counted, ids, _united, batch).before()
-        fresh = lookup(records, known, ["word"]).where(~bitsets.holds("bits", "record_id"))
-        merge_into(windows, _window_figures(fresh), _added_up, batch)
+        concurrently(
+            warehouse.spark,
+            partial(warehouse.journal(LATE_RECORDS).append, rows.where(is_late), str(number)),
+            partial(count, rows.where(~is_late), str(number)),
+        )
 
     return runner.for_each_batch(deliveries, SCORING_WINDOWS, update)
 
@@ -157,15 +169,26 @@ def join_periods(periods: DataFrame, gap_seconds: int) -> DataFrame:
     )
 
 
-def _standing_records(records: DataFrame) -> DataFrame:
+def _standing_records(records: DataFrame, number: int) -> DataFrame:
+    """Each ball's latest record. Only stored balls come with the batch they last ``changed_in``."""
+    stored = F.col("changed_in").isNotNull()
+    same_last = F.max(F.when(stored, F.col("record_id"))) == F.max("record_id")
+    was_corrected = F.bool_or(stored & _is_corrected())
+    is_corrected = F.max("record_id") != F.min("first_record")
+    unchanged = same_last & (was_corrected == is_corrected)
     return records.groupBy(*BALL_KEY).agg(
         F.max_by("total_runs", "record_id").alias("total_runs"),
         F.max_by("is_wicket", "record_id").alias("is_wicket"),
         F.max("record_id").alias("record_id"),
         F.min("first_record").alias("first_record"),
+        F.when(unchanged, F.max("changed_in")).otherwise(number).alias("changed_in"),
     )
 
 
+def _is_corrected() -> Column:
+    return F.col("record_id") != F.col("first_record")
+
+
 def _scores(balls: DataFrame) -> DataFrame:
     return (
         balls.groupBy(*INNINGS_KEY)
@@ -173,8 +196,9 @@ def _scores(balls: DataFrame) -> DataFrame:
             total("total_runs").alias("runs"),
             F.count_if(scoring.is_wicket()).alias("wickets"),
             F.count("*").alias("balls"),
-            F.count_if(F.col("record_id") != F.col("first_record")).alias("corrected_balls"),
+            F.count_if(_is_corrected()).alias("corrected_balls"),
             F.max(F.struct("over", "ball")).alias("last"),
+            F.max("changed_in").alias("batch"),
         )
         .withColumns({"last_over": F.col("last.over"), "last_ball": F.col("last.ball")})
         .drop("last")
@@ -185,22 +209,36 @@ def _united(ids: DataFrame) -> DataFrame:
     return ids.groupBy("word").agg(F.bit_or("bits").alias("bits"))
 
 
-def _window_figures(records: DataFrame) -> DataFrame:
-    """The distinct records are summed per step before they are spread over their windows."""
-    needed = records.select("record_id", "bowled_at", "batting_team", "total_runs", "is_wicket")
-    steps = checkpointed(
-        with_known_text(needed)
-        .distinct()
-        .groupBy(F.window("bowled_at", WINDOW_STEP)["start"].alias("step"), "batting_team")
-        .agg(
-            F.count("*").alias("balls"),
-            total("total_runs").alias("runs"),
-            F.count_if(scoring.is_wicket()).alias("wickets"),
+def _alike_records(records: DataFrame) -> DataFrame:
+    """The ids of records that add the same to the same windows, as bits. Repeats fall together."""
+    return (
+        with_known_text(records)
+        .groupBy(
+            bitsets.word_of("record_id").alias("word"),
+            F.window("bowled_at", WINDOW_STEP)["start"].alias("step"),
+            "batting_team",
+            scoring.total_runs().alias("runs_each"),
+            scoring.is_wicket().cast("int").alias("wickets_each"),
+        )
+        .agg(bitsets.bits_of("record_id").alias("bits"))
+    )
+
+
+def _window_figures(arrivals: DataFrame, known: DataFrame) -> DataFrame:
+    """What the records whose ids aren't ``known`` yet add to each of their windows."""
+    balls = bitsets.count_without("bits", "known_bits").cast("bigint")
+    return (
+        lookup(arrivals, known.withColumnRenamed("bits", "known_bits"), ["word"])
+        .withColumn("window", F.window("step", WINDOW_LENGTH, WINDOW_STEP))
+        .select(
+            F.col("window.start").alias("window_start"),
+            F.col("window.end").alias("window_end"),
+            "batting_team",
+            balls.alias("balls"),
+            (balls * F.col("runs_each")).alias("runs"),
+            (balls * F.col("wickets_each")).alias("wickets"),
         )
     )
-    bounds = {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
-    windows = steps.withColumn("window", F.window("step", WINDOW_LENGTH, WINDOW_STEP))
-    return windows.withColumns(bounds).drop("step", "window")
 
 
 def _added_up(figures: DataFrame) -> DataFrame:

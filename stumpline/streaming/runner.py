@@ -26,9 +26,11 @@ def watch_folder(
     schema: StructType,
     file_format: str = "parquet",
     files_per_batch: int = 1000,
+    **options: str,
 ) -> DataFrame:
     """The rows of the files that appear in a folder, as a stream with a declared schema."""
-    options = {**CSV_DIALECT, "enforceSchema": "false"} if file_format == "csv" else {}
+    if file_format == "csv":
+        options = {**CSV_DIALECT, "enforceSchema": "false", **options}
     return spark.readStream.load(
         folder, file_format, schema, maxFilesPerTrigger=files_per_batch, **options
     )

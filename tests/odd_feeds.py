@@ -17,7 +17,8 @@ NUMBERS = [
 ]
 DATES = [
     *("12-03-2021", "13-03-2022", "14/03/2022", "15-03-2022", "29-02-2024", "2022-04-18"),
-    *("29-02-2023", "31/04/2022", "1-3-2022", "12-03/2022", "12-03-2022 x", "12-03-NA", "13-03-20é/"),
+    *("29-02-2023", "31/04/2022", "1-3-2022", "12-03/2022", "12-03-2022 x"),
+    *("12-03-NA", "13-03-20é/"),
 ]
 KINDS = ["caught", "bowled", "lbw", "stumped", "run out", "retired hurt", "caught and bowled", "x"]
 LOADS = {"run_matches": "matches", "run_deliveries": "deliveries", "run_players": "players"}
