@@ -34,7 +34,8 @@ def batter_style_clusters(
         )
         .where(F.col("balls_faced") >= min_balls)
     )
-    if batters.isEmpty():
+    # Spark's k-means fails unless there are two different points.
+    if len(batters.select(*SHARES).distinct().take(2)) < 2:
         clustered = batters.withColumn("cluster", F.lit(0))
     else:
         points = batters.withColumn("features", array_to_vector(F.array(*SHARES)))
