@@ -24,7 +24,11 @@ SHARED_VIEWS = (
 
 def sql_spec(package: str, name: str) -> str:
     """The file ``sql/<name>.sql`` of a package, as one statement over a data folder's tables."""
-    statement = _read(package, name)
+    return with_shared_views(_read(package, name))
+
+
+def with_shared_views(statement: str) -> str:
+    """The statement, preceded by the definitions of the shared views that it needs."""
     views = []
     for view in reversed(SHARED_VIEWS):
         if any(re.search(rf"\b{view}\b", text) for text in (statement, *views)):

@@ -1,13 +1,24 @@
 """Fixtures that all tests share."""
 
 import os
+import uuid
 
 import pytest
 
 from stumpline.session import build_session
+from stumpline.sources.jdbc import SqlDatabase
 from stumpline.sources.warehouse import Warehouse
 from tests.odd_feeds import write_odd_tables
-from tests.support import write_tables
+from tests.support import write_tables, write_text
+
+SMALL_FILES = {
+    "matches": (
+        "id,date,method,player_id,result_margin,target_runs,target_overs,umpire\n"
+        "1,21-04-2009,D/L,11,6,54,9.9, Kim \n"
+    ),
+    "deliveries": "match_id,inning,over,batter,total_runs\n1,1,0, Bo,1\n1,1,0,Al ,4\n1,1,1,Bo,\n",
+    "players": "player_id,name,average\n1, Bo ,36.9\n2,Al,0.5\n",
+}
 
 
 @pytest.fixture(scope="session")
@@ -31,6 +42,21 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def database(spark):
+    """A SQL database in the memory of Spark's own process, so that no server is needed."""
+    spark._jvm.java.lang.System.setProperty("derby.stream.error.file", os.devnull)
+    return SqlDatabase(spark, f"jdbc:derby:memory:db{uuid.uuid4().hex};create=true")
+
+
+@pytest.fixture
+def sources(tmp_path):
+    """By serving table, a folder with a small CSV file of that feed."""
+    for table, text in SMALL_FILES.items():
+        write_text(tmp_path / "input" / table / "a.csv", text)
+    return {table: str(tmp_path / "input" / table) for table in SMALL_FILES}
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """Realistic tables, large enough to learn from."""

@@ -71,6 +71,28 @@ def write_odd_tables(folder, seed):
     )
 
 
+def write_hot_tables(folder, seed, hot_rows):
+    """Write a data folder in which one match, one player and one file have ``hot_rows`` rows."""
+    maker = _Maker(seed)
+    balls = maker.feed(maker.ball, 3000)
+    players = maker.feed(maker.player, 300)
+    files = maker.landing_files()
+    for number in range(10_000, 10_000 + hot_rows):
+        record = {"record_id": number, "sent_at": maker.moment()}
+        balls.append(record | maker.ball() | {"match_id": 1, "over": maker.randint(0, 150)})
+        players.append(record | maker.player() | {"player_id": 7})
+        arrival = {"file_id": number, "landed_at": maker.moment(), "content": "name\nBo"}
+        files.append(files[0] | arrival)
+    hot_match = {"id": 1, "date": "01-02-2022", "target_runs": "150", "target_overs": "20"}
+    return write_tables(
+        folder,
+        matches_raw=[*maker.feed(maker.match, 400), record | maker.match() | hot_match],
+        deliveries_raw=balls,
+        players_raw=players,
+        landing_files=files,
+    )
+
+
 class _Maker(random.Random):
     def maybe(self, value, null_share=0.06):
         return None if self.random() < null_share else value

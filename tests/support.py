@@ -1,20 +1,32 @@
 """Helpers for building small inputs and comparing results."""
 
+import inspect
 from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from stumpline.sources import schemas
 from stumpline.sources.datasets import small_table
+from stumpline.sql_specs import sql_spec, with_shared_views
 
 START = datetime(2022, 3, 1, 12, tzinfo=timezone.utc)
 
+# Settings under which Spark treats small tables as it would large ones.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+}
+
 
 def at(seconds):
     """The moment so many seconds after a fixed start."""
@@ -32,6 +44,13 @@ def feed_of(spark, schema, rows):
     return table_of(spark, schema, numbered)
 
 
+def write_text(path, text):
+    """Write a text file, creating its folder, and return its path."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text(text, encoding="utf-8")
+    return str(path)
+
+
 def write_rows(path, schema, rows):
     """Write dicts as one Parquet file."""
     Path(path).parent.mkdir(parents=True, exist_ok=True)
@@ -64,13 +83,27 @@ def run_sql(data_dir, statement):
         return pa.table(database.sql(statement))
 
 
+def sql_rows(data_dir, statement):
+    """The rows of a DuckDB statement that may use the shared views, as tuples."""
+    table = run_sql(data_dir, with_shared_views(statement))
+    return list(zip(*(column.to_pylist() for column in table.columns), strict=True))
+
+
+def spec_of(query):
+    """The SQL that lies beside a query under the same name, or None."""
+    try:
+        return sql_spec(inspect.getmodule(query).__package__, query.__name__)
+    except FileNotFoundError:
+        return None
+
+
 def assert_matches_sql(rows, data_dir, statement):
     """The DataFrame has the statement's columns and rows, in any order."""
     actual, expected = rows.toArrow(), run_sql(data_dir, statement)
     assert actual.column_names == expected.column_names
     actual, expected = _multiset(actual), _multiset(expected)
     surplus, lacking = list(actual - expected), list(expected - actual)
-    assert (surplus[:3], lacking[:3]) == ([], [])
+    assert not surplus and not lacking, f"surplus rows {surplus[:3]}, lacking rows {lacking[:3]}"
 
 
 def files_under(folder):
@@ -101,6 +134,20 @@ def configured(spark, settings):
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def crashing(owner, name, when=lambda *arguments: True):
+    """Make a function or method fail for the length of a block, which must then fail too."""
+    original = getattr(owner, name)
+
+    def unreliable(*arguments, **keywords):
+        if when(*arguments):
+            raise OSError("simulated crash")
+        return original(*arguments, **keywords)
+
+    with mock.patch.object(owner, name, unreliable), pytest.raises(Exception, match="simulated"):
+        yield
+
+
 def _multiset(table):
     columns = (map(_comparable, column.to_pylist()) for column in table.columns)
     return Counter(zip(*columns, strict=True))

@@ -1,27 +1,18 @@
 """Every query against the SQL that states its result."""
 
-import inspect
-from importlib.resources import files
-
 import pytest
 
 from stumpline.catalogue import QUERIES
-from stumpline.sql_specs import sql_spec
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, spec_of
 
-PACKAGES = {name: inspect.getmodule(query).__package__ for name, query in QUERIES.items()}
-SPECIFIED = [
-    name
-    for name, package in PACKAGES.items()
-    if files(package).joinpath("sql", f"{name}.sql").is_file()
-]
+SPECIFIED = [name for name, query in QUERIES.items() if spec_of(query)]
 # These describe columns rather than rows, so they have entries even for empty tables.
 ROWS_WITHOUT_INPUT = {"cast_loss_report": 5, "profile_text_columns": 36}
 
 
 @pytest.mark.parametrize("name", SPECIFIED)
 def test_query_returns_what_its_sql_states(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, sql_spec(PACKAGES[name], name))
+    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, spec_of(QUERIES[name]))
 
 
 @pytest.mark.parametrize("name", QUERIES)
