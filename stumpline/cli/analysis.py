@@ -6,9 +6,12 @@ from argparse import Namespace
 from pyspark.sql import DataFrame, SparkSession
 
 from stumpline.catalogue import QUERIES
-from stumpline.cli.options import add_command
+from stumpline.cli.options import add_command, add_csv_options
 from stumpline.plans.dashboard.figures import refresh_dashboard
-from stumpline.plans.loading.feeds import DELIVERIES, MATCHES
+from stumpline.plans.loading.feeds import DELIVERIES, FEEDS, MATCHES
+from stumpline.sources.csv_files import read_csv
+from stumpline.sources.datasets import write_table
+from stumpline.sources.text_files import landing_files, log_files
 from stumpline.sources.warehouse import Warehouse
 
 
@@ -21,6 +24,12 @@ def register(commands) -> None:
         f"  {name:<28}{inspect.getdoc(job).splitlines()[0]}" for name, job in QUERIES.items()
     )
 
+    gathering = add_command(commands, gather, needs_warehouse=False)
+    gathering.add_argument("kind", choices=[*FEEDS, "landing_files", "log_files"])
+    gathering.add_argument("--input", required=True, help="folder of the files")
+    gathering.add_argument("--data", required=True, help="data folder to add the table to")
+    add_csv_options(gathering)
+
     reading = add_command(commands, read)
     reading.add_argument("table")
 
@@ -37,6 +46,19 @@ def query(spark: SparkSession, options: Namespace) -> None:
     _deliver(job(spark, options.data, **target), options)
 
 
+def gather(spark: SparkSession, options: Namespace) -> None:
+    """Turn a feed's CSV files, a landing folder or a log folder into a table of a data folder."""
+    name = options.kind
+    if name == "log_files":
+        rows = log_files(spark, options.input)
+    elif name == "landing_files":
+        rows = landing_files(spark.read, options.input)
+    else:
+        rows = read_csv(spark, options.input, schema=FEEDS[name].schema, **dict(options.csv))
+        name = f"{name}_raw"
+    write_table(rows, options.data, name)
+
+
 def read(spark: SparkSession, options: Namespace) -> None:
     """Show or export a stored table as it is now."""
     _deliver(Warehouse(spark, options.warehouse).read(options.table), options)

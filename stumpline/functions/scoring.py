@@ -66,6 +66,11 @@ def in_regular_over() -> Column:
     return F.col("over").between(0, LAST_OVER)
 
 
+def ball_order() -> Column:
+    """One number that sorts as over, then ball. Spark aggregates it without sorting the rows."""
+    return F.col("over").cast("bigint") * 2**32 + (F.col("ball").cast("bigint") + 2**31)
+
+
 def phase() -> Column:
     """The phase of the innings that the ball's over belongs to."""
     over = F.col("over")

@@ -5,24 +5,25 @@ from pyspark.sql import functions as F
 
 from stumpline.functions import ColumnOrName
 
-# What the feeds write in place of a missing value.
-MISSING_MARKERS = ("", "NA")
+# Clean-ups for whole tables, as SQL over a column {0}. A wide table is then planned in one call.
+TRIMMED = "trim({0})"
+EMPTY_AS_NULL = "CASE WHEN {0} != '' THEN {0} END"
+KNOWN_TEXT = "CASE WHEN trim({0}) NOT IN ('', 'NA') THEN trim({0}) END"
 
 
-def column_named(name: str) -> Column:
-    """The column with exactly this name, even if the name holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+def quoted(name: str) -> str:
+    """A column name as an identifier, even if it holds dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
 
 
-def known_text(column: ColumnOrName) -> Column:
-    """The trimmed text, or null if it only marks a missing value."""
-    trimmed = F.trim(column)
-    return F.when(~trimmed.isin(*MISSING_MARKERS), trimmed)
+def column_named(name: str) -> Column:
+    """The column with exactly this name."""
+    return F.col(quoted(name))
 
 
-def empty_as_null(column: ColumnOrName) -> Column:
-    """Null for empty text, which is how a CSV reader sees it."""
-    return F.nullif(column, F.lit(""))
+def known_text(name: str) -> Column:
+    """A column's trimmed text, or null if that is empty or ``NA``, which mark a missing value."""
+    return F.expr(KNOWN_TEXT.format(quoted(name)))
 
 
 def capitalised(column: ColumnOrName) -> Column:

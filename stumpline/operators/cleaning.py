@@ -1,13 +1,13 @@
 """Cleaning steps for ``DataFrame.transform``. None of them adds or drops a row."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from stumpline.functions.numbers import lenient_int
-from stumpline.functions.text import column_named
+from stumpline.functions.text import TRIMMED, column_named, quoted
 from stumpline.functions.times import YEAR_LENGTH, YEAR_POSITION, sliced_year
 
 
@@ -16,14 +16,15 @@ def text_columns(rows: DataFrame) -> list[str]:
     return [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
 
 
-def map_strings(rows: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
-    """Apply an expression to every string column, in place."""
-    return rows.withColumns({name: change(column_named(name)) for name in text_columns(rows)})
+def map_strings(rows: DataFrame, sql: str) -> DataFrame:
+    """Replace every string column by a SQL expression in which ``{0}`` stands for it."""
+    changed = {name: f"{sql} AS {{0}}".format(quoted(name)) for name in text_columns(rows)}
+    return rows.selectExpr(*(changed.get(name, quoted(name)) for name in rows.columns))
 
 
 def trim_strings(rows: DataFrame) -> DataFrame:
     """Remove outer spaces from every string column. All-space text becomes empty, not null."""
-    return map_strings(rows, F.trim)
+    return map_strings(rows, TRIMMED)
 
 
 def year_from_text(

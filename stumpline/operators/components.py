@@ -1,6 +1,6 @@
 """Connected components of a graph that is held as a table of edges."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from stumpline.operators.joins import lookup
@@ -29,16 +29,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` of the edges ``(a, b)`` a ``component``: one of the nodes it can reach.
 
     This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
-    analysis", 2020). Every node joins whichever of itself and its neighbours hashes lowest, which
-    shrinks any graph by a constant factor on average. Even a long chain therefore takes a
-    logarithmic number of steps, and no step gathers a hub's neighbours in one place.
+    analysis", 2020). Every node joins the node within two links that hashes lowest, which shrinks
+    any graph by a constant factor on average. Even a long chain therefore takes a logarithmic
+    number of steps, and no step gathers a hub's neighbours in one place.
     """
     levels = []
     while True:
         leaders = materialised(_leaders(edges, seed=len(levels)))
         levels.append(leaders)
-        edges = materialised(_contracted(edges, leaders))
-        if edges.isEmpty():
+        left = Observation()
+        edges = materialised(_contracted(edges, leaders).observe(left, F.count("*").alias("edges")))
+        if left.get["edges"] == 0:
             break
 
     labels = levels.pop()
@@ -49,10 +50,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    own, other = (F.xxhash64(F.lit(seed), name) for name in ("node", "neighbour"))
-    choice = F.when(other < own, F.col("neighbour")).otherwise(F.col("node"))
-    lowest = F.min_by(choice, F.least(own, other))
-    return neighbours(edges).groupBy("node").agg(lowest.alias("leader"))
+    own, other, offered = (F.xxhash64(F.lit(seed), end) for end in ("node", "neighbour", "leader"))
+    lowest = F.min_by("leader", offered).alias("leader")
+    links = neighbours(edges)
+    lower_end = F.when(other < own, F.col("neighbour")).otherwise(F.col("node"))
+    nearest = links.withColumn("leader", lower_end).groupBy("neighbour").agg(lowest)
+    return lookup(links, nearest, ["neighbour"]).groupBy("node").agg(lowest)
 
 
 def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:

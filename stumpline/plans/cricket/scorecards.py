@@ -40,24 +40,32 @@ def batting_scorecards(deliveries: DataFrame) -> DataFrame:
     """Everyone who came to the crease, in batting order, with their runs and how they were out."""
     roles = ("batter", "non_striker", "player_dismissed")
     on_strike, dismissed = (F.col("role") == roles.index(r) for r in ("batter", "player_dismissed"))
-    arrival = F.when(~dismissed, F.struct(*BALL_ORDER, "role"))
-    dismissal = F.when(dismissed, F.struct(*BALL_ORDER, "dismissal_kind", "bowler"))
+    how_out = [F.when(dismissed, F.col(name)).alias(name) for name in ("dismissal_kind", "bowler")]
+    arrival = F.when(~dismissed, F.struct("first_ball", "role"))
+    dismissal = F.when(dismissed, F.struct("first_ball", "dismissal_kind", "bowler"))
     figures = {
-        "runs": total(F.when(on_strike, F.col("batter_runs"))),
-        "balls_faced": F.count_if(on_strike & scoring.is_faced()),
-        "fours": F.count_if(on_strike & (scoring.batter_runs() == 4)),
-        "sixes": F.count_if(on_strike & (scoring.batter_runs() == 6)),
+        "runs": F.sum("batter_runs"),
+        "balls_faced": F.count_if(scoring.is_faced()),
+        "fours": F.count_if(scoring.batter_runs() == 4),
+        "sixes": F.count_if(scoring.batter_runs() == 6),
     }
 
     def cards(balls: DataFrame, hot: bool) -> DataFrame:
-        players = (
+        appearances = (
             balls.select("*", F.posexplode(F.array(*roles)).alias("role", "player"))
             .where(F.col("player").isNotNull())
-            .groupBy(*INNINGS_KEY, "player")
+            .groupBy(*INNINGS_KEY, "player", "role", *how_out)
+            .agg(
+                F.min(scoring.ball_order()).alias("first_ball"),
+                *(figure.alias(name) for name, figure in figures.items()),
+            )
+        )
+        players = (
+            appearances.groupBy(*INNINGS_KEY, "player")
             .agg(
                 F.min(arrival).alias("arrival"),
                 F.min(dismissal).alias("dismissal"),
-                *(figure.alias(name) for name, figure in figures.items()),
+                *(total(F.when(on_strike, F.col(name))).alias(name) for name in figures),
             )
             .where(F.col("arrival").isNotNull())
         )

@@ -6,7 +6,6 @@ from pyspark.sql.types import DataType, IntegralType, StringType, StructType
 
 from stumpline.functions.csv_text import first_text_line, has_text, split_cells, split_lines
 from stumpline.functions.numbers import strict_bigint
-from stumpline.functions.text import empty_as_null
 from stumpline.operators.skew import spread
 
 
@@ -52,7 +51,7 @@ def read_landed(files: DataFrame, schema: StructType) -> DataFrame:
 
 def _typed(cell: Column, kind: DataType) -> Column:
     if isinstance(kind, StringType):
-        return empty_as_null(cell)
+        return F.nullif(cell, F.lit(""))
     if isinstance(kind, IntegralType):
         return strict_bigint(F.trim(cell)).try_cast(kind)
     return cell.try_cast(kind)

@@ -9,7 +9,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from stumpline.functions.text import empty_as_null
+from stumpline.functions.text import EMPTY_AS_NULL
 from stumpline.operators.cleaning import (
     cast_int_lenient,
     flag_equals,
@@ -60,7 +60,7 @@ def with_over_totals(deliveries: DataFrame, within: Sequence[str] = ()) -> DataF
 
 def as_if_from_csv(records: DataFrame) -> DataFrame:
     """Turn empty text into null, so that records clean alike whatever format they came in."""
-    return map_strings(records, empty_as_null)
+    return map_strings(records, EMPTY_AS_NULL)
 
 
 @dataclass(frozen=True)

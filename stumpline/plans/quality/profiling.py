@@ -12,13 +12,13 @@ from stumpline.sources.datasets import small_table
 
 CAST_OUTCOMES = ("missing", "lost", "truncated", "kept")
 
-# White space that looks like padding but survives trimming: tab and no-break space.
-STRAY_SPACES = ("\t", " ")
+# White space that looks like padding but survives trimming.
+STRAY_SPACES = ("\t", "\N{NO-BREAK SPACE}")
 
 
 def cast_loss_report(rows: DataFrame, table_name: str, columns: Sequence[str]) -> DataFrame:
     """Per text column, how many values the lenient int cast finds missing, loses, cuts or keeps."""
-    outcomes = rows.select(*(_cast_outcome(column_named(name)).alias(name) for name in columns))
+    outcomes = rows.select(*(_cast_outcome(name).alias(name) for name in columns))
     tallies = (
         F.struct(
             F.lit(table_name).alias("table_name"),
@@ -37,16 +37,14 @@ def profile_text_columns(rows: DataFrame, table_name: str) -> DataFrame:
     """
     names = text_columns(rows)
     value, trimmed = F.col("value"), F.trim("value")
-    stray = F.left(trimmed, F.lit(1)).isin(*STRAY_SPACES) | F.right(trimmed, F.lit(1)).isin(
-        *STRAY_SPACES
-    )
+    first, last = F.left(trimmed, F.lit(1)), F.right(trimmed, F.lit(1))
     counted = {
         "total_rows": F.lit(True),
         "null_rows": value.isNull(),
         "blank_rows": trimmed == "",
         "na_rows": trimmed == "NA",
         "padded_rows": trimmed != value,
-        "stray_rows": stray,
+        "stray_rows": first.isin(*STRAY_SPACES) | last.isin(*STRAY_SPACES),
     }
     tally = rows.unpivot([], [*map(column_named, names)], "column_name", "value")
     tally = tally.groupBy("column_name", "value").count()
@@ -63,9 +61,10 @@ def profile_text_columns(rows: DataFrame, table_name: str) -> DataFrame:
     )
 
 
-def _cast_outcome(text: Column) -> Column:
+def _cast_outcome(name: str) -> Column:
+    text = column_named(name)
     return (
-        F.when(known_text(text).isNull(), "missing")
+        F.when(known_text(name).isNull(), "missing")
         .when(lenient_int(text).isNull(), "lost")
         .when(text.rlike(r"\.0*+[1-9]"), "truncated")
         .otherwise("kept")

@@ -8,7 +8,7 @@ missing values turned into null. Spark reads only the columns that a job goes on
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stumpline.functions.text import known_text
+from stumpline.functions.text import KNOWN_TEXT
 from stumpline.functions.times import is_year, parse_day
 from stumpline.operators.cleaning import flag_equals, map_strings, year_from_text
 from stumpline.operators.joins import lookup
@@ -24,7 +24,7 @@ MATCHES_PER_BUCKET = 8192
 
 def with_known_text(rows: DataFrame) -> DataFrame:
     """Trim every string column, and turn empty text and ``NA`` into null."""
-    return map_strings(rows, known_text)
+    return map_strings(rows, KNOWN_TEXT)
 
 
 def current_matches(matches: DataFrame) -> DataFrame:

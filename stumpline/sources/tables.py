@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stumpline.functions.text import column_named
 from stumpline.sources import filesystem
 from stumpline.sources.counting import inserted_count
 from stumpline.sources.datasets import small_table
@@ -58,7 +57,7 @@ class Table:
     """A table that is appended to or replaced by adding a numbered version.
 
     A version holds only the rows that it wrote and points to the folders that it keeps. Of two
-    writers at the same time, the second fails.
+    writers that want the same number, the second fails.
     """
 
     def __init__(self, spark: SparkSession, path: str, partitioning: Partitioning | None = None):
@@ -112,14 +111,21 @@ class Table:
     def append(self, rows: DataFrame, batch: str) -> int:
         """Add the rows unless this batch was ever added, and return the batch's row count.
 
-        As in a SQL table, columns match by name, absent ones are null and unknown ones are refused.
+        As in a SQL table, columns match by name and numbers are converted; absent columns are null
+        and unknown ones are refused.
         """
         previous = self.latest()
         if batch in previous.appended:
             return previous.appended[batch]
-        if previous.number:
-            rows = _conformed(rows, StructType.fromJson(previous.schema))
+        rows = _conformed(rows, previous.schema) if previous.number else rows
         staging, count = self._stage(rows, previous)
+
+        # An append may follow others that came in between, if they left the table's form alone.
+        current = self.latest()
+        if batch in current.appended:
+            return current.appended[batch]
+        if (current.schema, current.partitioned_by) == (previous.schema, previous.partitioned_by):
+            previous = current
         appended = {**previous.appended, batch: count}
         change = Version(previous.number + 1, batch, count, appended=appended)
         return self._publish(staging, rows.schema, change, previous.folders).rows_written
@@ -171,7 +177,8 @@ class Table:
             names = filesystem.children(self.spark, f"{staging}/rows", f"{layout}=")
             written = {name.partition("=")[2]: f"{home}/rows/{name}" for name in names}
         folders = kept | {name: [*kept.get(name, []), folder] for name, folder in written.items()}
-        version = replace(change, partitioned_by=layout, schema=schema.jsonValue(), folders=folders)
+        columns = schema.toNullable().jsonValue()
+        version = replace(change, partitioned_by=layout, schema=columns, folders=folders)
         filesystem.write_text(self.spark, f"{staging}/{_VERSION_FILE}", json.dumps(asdict(version)))
         filesystem.move(self.spark, staging, f"{self.path}/{home}")
         return version
@@ -216,9 +223,9 @@ def _staging_folder(table_path: str) -> str:
     return f"{parent}/_staging/{name}-{uuid.uuid4().hex}"
 
 
-def _conformed(rows: DataFrame, schema: StructType) -> DataFrame:
-    stored = {column.name: column.dataType.simpleString() for column in schema}
-    if misfits := [f"{name} {kind}" for name, kind in rows.dtypes if stored.get(name) != kind]:
-        raise ValueError(f"The table has no column {', '.join(misfits)}")
-    absent = {name: F.lit(None).cast(stored[name]) for name in stored.keys() - set(rows.columns)}
-    return rows.withColumns(absent).select(*map(column_named, stored))
+def _conformed(rows: DataFrame, stored: dict) -> DataFrame:
+    schema = StructType.fromJson(stored)
+    if unknown := [name for name in rows.columns if name not in schema.names]:
+        raise ValueError(f"The table has no column {', '.join(unknown)}")
+    absent = [name for name in schema.names if name not in rows.columns]
+    return rows.withColumns(dict.fromkeys(absent, F.lit(None))).to(schema)

@@ -17,6 +17,7 @@ from stumpline.plans.loading.feeds import DELIVERIES, FEEDS, Feed, clean_deliver
 from stumpline.plans.loading.history import record_load
 from stumpline.session import concurrently
 from stumpline.sources import filesystem, schemas
+from stumpline.sources.text_files import landing_files
 from stumpline.sources.warehouse import ServingStore, Warehouse
 from stumpline.streaming.runner import StreamRunner, watch_folder
 
@@ -50,18 +51,7 @@ def ingest_new_files(
 
 def watch_csv_files(spark: SparkSession, landing: str, files_per_batch: int = 1000) -> DataFrame:
     """A stream of the files ``<landing>/<entity>/*.csv``, one row each."""
-    files = spark.readStream.options(maxFilesPerTrigger=files_per_batch).text(
-        f"{landing}/*/*.csv", wholetext=True
-    )
-    path = F.col("_metadata.file_path")
-    return files.select(
-        F.xxhash64(path).alias("file_id"),
-        F.element_at(F.split(path, "/"), -2).alias("entity"),
-        path.alias("path"),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
-        F.col("value").alias("content"),
-        path.alias("source"),
-    )
+    return landing_files(spark.readStream.options(maxFilesPerTrigger=files_per_batch), landing)
 
 
 def watch_bundles(spark: SparkSession, landing: str, files_per_batch: int = 1000) -> DataFrame:

@@ -190,18 +190,14 @@ def _is_corrected() -> Column:
 
 
 def _scores(balls: DataFrame) -> DataFrame:
-    return (
-        balls.groupBy(*INNINGS_KEY)
-        .agg(
-            total("total_runs").alias("runs"),
-            F.count_if(scoring.is_wicket()).alias("wickets"),
-            F.count("*").alias("balls"),
-            F.count_if(_is_corrected()).alias("corrected_balls"),
-            F.max(F.struct("over", "ball")).alias("last"),
-            F.max("changed_in").alias("batch"),
-        )
-        .withColumns({"last_over": F.col("last.over"), "last_ball": F.col("last.ball")})
-        .drop("last")
+    return balls.groupBy(*INNINGS_KEY).agg(
+        total("total_runs").alias("runs"),
+        F.count_if(scoring.is_wicket()).alias("wickets"),
+        F.count("*").alias("balls"),
+        F.count_if(_is_corrected()).alias("corrected_balls"),
+        F.max("over").alias("last_over"),
+        F.max_by("ball", scoring.ball_order()).alias("last_ball"),
+        F.max("changed_in").alias("batch"),
     )
 
 

@@ -32,7 +32,8 @@ def spark(tmp_path_factory):
         # Results must not depend on the session's zone, so it is one with an odd offset and DST.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = build_session("stumpline-tests", "local[*]", settings)
+    # As on a cluster, a task that fails is tried again.
+    session = build_session("stumpline-tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

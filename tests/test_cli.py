@@ -9,9 +9,9 @@ from stumpline.catalogue import QUERIES
 from stumpline.cli import main, options
 from stumpline.plans.loading.feeds import FEEDS
 from stumpline.sources.csv_files import write_csv
-from stumpline.sources.datasets import read_table
+from stumpline.sources.datasets import read_table, read_tables
 from stumpline.streaming import live, monitors
-from tests.support import bag, values
+from tests.support import bag, values, write_text
 
 
 @pytest.fixture
@@ -88,6 +88,23 @@ def test_streams_follow_folders_of_csv_files(stumpline, warehouse, exports, sour
     assert [warehouse.count(table) for table in sources] == [1, 3, 2]
 
 
+def test_files_are_gathered_into_a_data_folder(stumpline, spark, sources, tmp_path):
+    data = tmp_path / "data"
+    write_text(tmp_path / "logs" / "run 05%3A06+00.log", "t INFO starting\n")
+    stumpline(f"gather players --input {sources['players']} --data {data}")
+    stumpline(f"gather landing_files --input {tmp_path}/input --data {data}")
+    stumpline(f"gather log_files --input {tmp_path}/logs --data {data}")
+
+    players, files, logs = read_tables(spark, data, "players_raw", "landing_files", "log_files")
+    assert values(players, "name", "average") == bag((" Bo ", "36.9"), ("Al", "0.5"))
+    assert dict(files.select("entity", "path").collect()) == {
+        table: f"{folder}/a.csv" for table, folder in sources.items()
+    }
+    assert values(logs, "path", "content") == bag(
+        (f"{tmp_path}/logs/run 05:06+00.log", "t INFO starting\n")
+    )
+
+
 def test_the_password_comes_from_the_environment(spark, monkeypatch):
     # The address and credentials are made up for the test.
     monkeypatch.setenv(options.PASSWORD_VARIABLE, "made-up")

@@ -53,7 +53,7 @@ def test_lenient_int_equals_the_non_ansi_cast(spark, texts):
 
 def test_known_text_trims_only_spaces(spark):
     expected = {" a  b ": "a  b", "\ta": "\ta", " NA ": None, "na": "na", "  ": None, None: None}
-    assert applied(spark, text.known_text, expected) == list(expected.values())
+    assert applied(spark, lambda _: text.known_text("value"), expected) == list(expected.values())
 
 
 def test_capitalised_lowers_all_but_the_first_letter(spark):

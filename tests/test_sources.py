@@ -4,11 +4,12 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from stumpline.operators.merge import merge_into, range_buckets
 from stumpline.plans.loading.feeds import FEEDS, as_if_from_csv
-from stumpline.sources import filesystem, jdbc, schemas, workspace
+from stumpline.sources import filesystem, jdbc, schemas, tables, workspace
 from stumpline.sources.csv_files import read_csv, write_csv
 from stumpline.sources.datasets import read_table, small_table
 from stumpline.sources.warehouse import Warehouse
@@ -66,7 +67,7 @@ def test_files_with_different_headers_are_refused(spark, tmp_path):
 def test_appends_match_columns_by_name(store, people):
     assert store.append("people", people, "first") == 3
     assert store.append("people", people.select("name", "id"), "second") == 3
-    assert store.append("people", people.select("id").where("id = 1"), "third") == 1
+    assert store.append("people", people.select(F.col("id").cast("int")).limit(1), "third") == 1
     assert store.append("people", people.limit(0), "empty") == 0
     assert values(store.read("people")) == values(people) + values(people) + bag((1, None))
     assert store.count("people") == 7
@@ -94,6 +95,24 @@ def test_a_failed_append_adds_nothing(spark, store, people):
     assert store.batch_rows("people", "second") is None
 
 
+def test_a_task_that_is_run_again_is_stored_and_counted_once(spark, store):
+    @F.udf("bigint")
+    def lost_at_first(number):
+        if number == 99 and TaskContext.get().attemptNumber() == 0:
+            raise OSError("simulated loss of an executor")
+        return number
+
+    numbers = spark.range(0, 100, numPartitions=2)
+    assert store.append("numbers", numbers.select(lost_at_first("id").alias("id")), "first") == 100
+    assert values(store.read("numbers")) == values(numbers)
+
+
+@pytest.mark.parametrize("kept", ["true", "id IS NULL"])
+def test_a_parallel_read_of_the_database_loses_no_row(database, people, kept):
+    database.append("people", people.where(kept), "first")
+    assert values(database.read("people", split_by="id")) == values(people.where(kept))
+
+
 def test_rows_that_a_retried_task_doubled_do_not_reach_the_database(database, people):
     append, strays = jdbc.append_jdbc, [people.limit(1)]
 
@@ -132,6 +151,20 @@ def test_a_change_computed_from_an_outdated_version_is_refused(spark, by_tens):
     assert values(by_tens.read()) == values(spark.range(5))
 
 
+def test_overlapping_appends_both_succeed(spark, warehouse):
+    table, stage = warehouse.table("numbers"), tables.inserted_count
+    table.append(spark.range(1), "first")
+
+    def overtaken(rows, write):
+        with mock.patch.object(tables, "inserted_count", stage):
+            table.append(spark.range(1, 3), "fast")
+        return stage(rows, write)
+
+    with mock.patch.object(tables, "inserted_count", overtaken):
+        table.append(spark.range(3, 6), "slow")
+    assert values(table.read()) == values(spark.range(6))
+
+
 def test_a_writer_with_another_layout_is_refused(spark, warehouse, by_tens):
     by_tens.append(spark.range(3), "first")
     with pytest.raises(ValueError, match="partitioned by"):
