@@ -1,6 +1,7 @@
 """The ``stumpline`` command. Each module beside this one adds a group of subcommands."""
 
 import argparse
+import logging
 from collections.abc import Sequence
 
 import stumpline
@@ -15,4 +16,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
     for group in (loading, streams, maintenance, analysis):
         group.register(commands)
     options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger(stumpline.__name__).setLevel(logging.INFO)
     return options.handler(build_session(f"stumpline {options.command}"), options) or 0

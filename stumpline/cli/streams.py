@@ -10,17 +10,17 @@ from stumpline.plans.loading.feeds import FEEDS
 from stumpline.plans.loading.history import task_tables
 from stumpline.sources import schemas
 from stumpline.sources.warehouse import Warehouse
-from stumpline.streaming import landing, live, monitors, tables
+from stumpline.streaming import landing, leaders, monitors, scores, sessions, tables, windows
 from stumpline.streaming.runner import StreamRunner, watch_folder
 
 # Each job with the schema of the feed that it follows.
 FEED_JOBS = {
     "load-deliveries": (tables.load_deliveries, schemas.DELIVERIES),
     "upsert-players": (tables.upsert_players, schemas.PLAYERS),
-    "live-scores": (live.live_scores, schemas.DELIVERIES),
-    "top-scorers": (live.top_scorers, schemas.DELIVERIES),
-    "scoring-windows": (live.scoring_windows, schemas.DELIVERIES),
-    "play-sessions": (live.play_sessions, schemas.DELIVERIES),
+    "live-scores": (scores.live_scores, schemas.DELIVERIES),
+    "top-scorers": (leaders.top_scorers, schemas.DELIVERIES),
+    "scoring-windows": (windows.scoring_windows, schemas.DELIVERIES),
+    "play-sessions": (sessions.play_sessions, schemas.DELIVERIES),
 }
 
 

@@ -1,5 +1,6 @@
 """Solve ``value = step(value)`` for one value per row, in few passes over the data."""
 
+import logging
 from collections.abc import Callable
 
 import numpy as np
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 
 from stumpline.sources.workspace import materialised
 
+logger = logging.getLogger(__name__)
+
 
 def solve_fixed_point(
     start: DataFrame,
@@ -42,6 +45,7 @@ def solve_fixed_point(
         observed = Observation()
         state = materialised(step(state).withColumns(history).observe(observed, *measures))
         summary = observed.get
+        logger.info("Step %s leaves an error of at most %s", steps, summary["error"])
         if (summary["error"] or 0.0) <= tolerance:
             return state.select(*start.columns)
 

@@ -5,16 +5,27 @@ also occur in the longer text, moved by at most two places. Each text is therefo
 hash of what remains without each choice of two pieces, and probes for what it would leave if those
 pieces had changed in length. Only texts that share a hash are compared. The number of hashes per
 text is fixed, however long the text and however large its group.
+
+Few pieces mean few hashes, but texts that are much alike then crowd into one. A crowd is not
+compared; its texts are indexed again in finer pieces.
 """
 
+import json
 from collections.abc import Iterable, Sequence
+from functools import reduce
 from itertools import combinations
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stumpline.operators.joins import lookup
+from stumpline.sources.workspace import materialised
+
 MAX_EDITS = 2
+# The numbers of pieces to try in turn. The last cuts a usual name into single letters.
+PIECES = (3, 6, 16)
+CROWD_SIZE = 200
 
 
 class _Gaps(NamedTuple):
@@ -26,18 +37,48 @@ class _Gaps(NamedTuple):
     second_growth: int = 0
 
 
-def near_pairs(texts: DataFrame, keys: Sequence[str], text: str, pieces: int = 5) -> DataFrame:
+def near_pairs(
+    texts: DataFrame, keys: Sequence[str], text: str, crowd_size: int = CROWD_SIZE
+) -> DataFrame:
     """Pairs of different texts with equal keys that are one or two edits apart.
 
     ``texts`` should hold each combination of keys and text once. The result has the keys,
-    ``text_a < text_b`` and ``edits``. More ``pieces`` mean more hashes but fewer comparisons.
+    ``text_a < text_b`` and ``edits``.
     """
+    found = []
+    for pieces in PIECES:
+        index, probes = _index_and_probes(texts, keys, text, pieces)
+        crowds = None if pieces == PIECES[-1] else _crowds(index, crowd_size)
+        if crowds is None:
+            found.append(_compared(index, probes, keys))
+            break
+        found.append(_compared(lookup(index, crowds, ["_hash"], "left_anti"), probes, keys))
+        # A text also probes for its own hashes, so this has both texts of every pair left out.
+        crowded = lookup(probes, crowds, ["_hash"], "left_semi")
+        texts = materialised(crowded.select(*keys, F.col("_probing").alias(text)).distinct())
+    return reduce(DataFrame.union, found).distinct()
+
+
+def _index_and_probes(
+    texts: DataFrame, keys: Sequence[str], text: str, pieces: int
+) -> tuple[DataFrame, DataFrame]:
     # Spark sizes partitions and picks joins by the texts, not knowing that each becomes many rows.
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = texts.select(*keys, text).repartition(partitions, text, *keys)
     choices = [_Gaps(*choice) for choice in combinations(range(pieces), 2)]
-    index = _hashed(texts, keys, text, pieces, choices, "_indexed")
-    probes = _hashed(texts, keys, text, pieces, _with_growths(choices), "_probing")
+    return (
+        _hashed(texts, keys, text, pieces, choices, "_indexed"),
+        _hashed(texts, keys, text, pieces, _with_growths(choices), "_probing"),
+    )
+
+
+def _crowds(index: DataFrame, size: int) -> DataFrame | None:
+    """The hashes that more than ``size`` texts are indexed under, or None if there are none."""
+    crowds = materialised(index.groupBy("_hash").count().where(F.col("count") > size))
+    return None if crowds.isEmpty() else crowds
+
+
+def _compared(index: DataFrame, probes: DataFrame, keys: Sequence[str]) -> DataFrame:
     return (
         index.hint("merge")
         .join(probes, ["_hash", *keys])
@@ -49,7 +90,6 @@ def near_pairs(texts: DataFrame, keys: Sequence[str], text: str, pieces: int = 5
             F.levenshtein("_indexed", "_probing").alias("edits"),
         )
         .where(F.col("edits") <= MAX_EDITS)
-        .distinct()
     )
 
 
@@ -81,6 +121,8 @@ def _hashed(
     head = F.substr(text, F.lit(1), start(first))
     middle = F.substr(text, start(first + 1) + first_growth + 1, start(second) - start(first + 1))
     tail = F.substr(text, start(second + 1) + growth + 1)
-    remains = F.xxhash64(indexed_length, first, second, head, middle, tail)
-    exploded = texts.withColumn("_gaps", F.explode(F.lit([list(gap) for gap in gaps])))
+    remains = F.xxhash64(*keys, indexed_length, first, second, head, middle, tail)
+    # As a literal array, the list would cost a call to the JVM for each of its numbers.
+    every_gap = F.from_json(F.lit(json.dumps(gaps)), "array<array<int>>")
+    exploded = texts.withColumn("_gaps", F.explode(every_gap))
     return exploded.select(*keys, F.col(text).alias(out), remains.alias("_hash"))

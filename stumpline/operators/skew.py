@@ -1,5 +1,6 @@
 """Find the keys that are too large for one task, and share out work that would sit in too few."""
 
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 from stumpline.functions import ColumnOrName
 from stumpline.operators.joins import lookup
 
+logger = logging.getLogger(__name__)
+
 # A key with more rows than this is treated as hot.
 HOT_KEY_ROWS = 20_000
 MAX_LISTED_KEYS = 1000
@@ -41,6 +44,7 @@ def split_hot_keys(
     listed = [row[key] for row in hot.orderBy(key).limit(MAX_LISTED_KEYS + 1).collect()]
     if not listed:
         return rows, None
+    logger.info("Hot values of %s, such as %s, take a slower way", key, listed[0])
     is_hot = F.col(key).isin(listed) if len(listed) <= MAX_LISTED_KEYS else F.lit(True)
     return rows.where(~is_hot), rows.where(is_hot)
 

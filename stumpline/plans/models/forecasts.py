@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from stumpline.functions import scoring
 from stumpline.functions.numbers import total
 from stumpline.functions.scoring import LAST_OVER, OVERS_PER_INNINGS, WICKETS_PER_INNINGS
+from stumpline.plans.cricket.scorecards import over_scores
 from stumpline.plans.records import current_balls, current_matches
 from stumpline.sources.warehouse import Warehouse
 from stumpline.sources.workspace import checkpointed
@@ -47,8 +48,7 @@ def chase_win_model(
     states = (
         current_balls(deliveries)
         .where((F.col("inning") == 2) & F.col("over").between(0, LAST_OVER - 1))
-        .groupBy("match_id", "over")
-        .agg(total("total_runs").alias("runs"), F.count_if(scoring.is_wicket()).alias("wickets"))
+        .transform(over_scores)
         .withColumns({name: F.sum(name).over(so_far) for name in ("runs", "wickets")})
         .join(chases, "match_id")
         .withColumn("label", F.col("chaser_won").cast("double"))

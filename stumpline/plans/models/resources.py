@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stumpline.functions import scoring
-from stumpline.functions.numbers import lenient_int, ratio, total
+from stumpline.functions.numbers import lenient_int, ratio
 from stumpline.functions.scoring import BALLS_PER_OVER, OVERS_PER_INNINGS, WICKETS_PER_INNINGS
+from stumpline.plans.cricket.scorecards import over_scores
 from stumpline.plans.records import current_balls, current_matches
 from stumpline.sources.datasets import small_table
 from stumpline.sources.workspace import checkpointed
@@ -22,8 +23,7 @@ def first_innings_overs(deliveries: DataFrame) -> DataFrame:
     return (
         current_balls(deliveries)
         .where((F.col("inning") == 1) & scoring.in_regular_over())
-        .groupBy("match_id", "over")
-        .agg(total("total_runs").alias("runs"), F.count_if(scoring.is_wicket()).alias("wickets"))
+        .transform(over_scores)
         .withColumn("wickets_lost", F.sum("wickets").over(so_far) - F.col("wickets"))
     )
 

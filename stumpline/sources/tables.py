@@ -6,6 +6,7 @@ overwritten or deleted.
 """
 
 import json
+import logging
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Collection
@@ -21,6 +22,8 @@ from stumpline.sources import filesystem
 from stumpline.sources.counting import inserted_count
 from stumpline.sources.datasets import small_table
 
+logger = logging.getLogger(__name__)
+
 _VERSION_PREFIX = "version="
 _VERSION_FILE = "_version.json"
 
@@ -181,6 +184,7 @@ class Table:
         version = replace(change, partitioned_by=layout, schema=columns, folders=folders)
         filesystem.write_text(self.spark, f"{staging}/{_VERSION_FILE}", json.dumps(asdict(version)))
         filesystem.move(self.spark, staging, f"{self.path}/{home}")
+        logger.info("Wrote %s rows to %s/%s", version.rows_written, self.path, home)
         return version
 
 

@@ -10,7 +10,7 @@ from stumpline.cli import main, options
 from stumpline.plans.loading.feeds import FEEDS
 from stumpline.sources.csv_files import write_csv
 from stumpline.sources.datasets import read_table, read_tables
-from stumpline.streaming import live, monitors
+from stumpline.streaming import leaders, monitors
 from tests.support import bag, values, write_text
 
 
@@ -83,7 +83,7 @@ def test_corrections_to_matches(stumpline, warehouse, exports):
 
 def test_streams_follow_folders_of_csv_files(stumpline, warehouse, exports, sources, tmp_path):
     stumpline(f"stream top-scorers --input {exports}/deliveries --format csv")
-    assert warehouse.count(live.SCORER_BOARD) > 10
+    assert warehouse.count(leaders.SCORER_BOARD) > 10
     stumpline(f"ingest-hand-made --input {tmp_path}/input")
     assert [warehouse.count(table) for table in sources] == [1, 3, 2]
 

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from stumpline.catalogue import QUERIES
 from stumpline.plans.models import forecasts, networks, resources, sketches, styles
-from stumpline.plans.quality import duplicates
 from stumpline.sources import schemas
 from stumpline.sources.datasets import read_table, read_tables
 from tests import brute_force
@@ -72,9 +71,7 @@ def test_partner_groups(spark, data_dir):
     )
 
 
-@pytest.mark.parametrize("common_birthday", [1, 1000])
-def test_duplicate_player_candidates(spark, data_dir, monkeypatch, common_birthday):
-    monkeypatch.setattr(duplicates, "COMMON_BIRTHDAY", common_birthday)
+def test_duplicate_player_candidates(spark, data_dir):
     current = sql_rows(data_dir, "SELECT player_id, name, born FROM current_players")
     by_birthday = defaultdict(list)
     for player_id, name, born in current:

@@ -195,15 +195,15 @@ def test_lookup_lets_spark_split_a_hot_key(spark):
     assert "skew=true" in final_plan(lookup(facts, sizes, ["key"]))
 
 
-@pytest.mark.parametrize("pieces", [3, 5])
-def test_near_pairs_finds_every_pair_within_two_edits(spark, pieces):
+@pytest.mark.parametrize("crowd_size", [0, 6, 1000], ids=["all crowded", "some", "none"])
+def test_near_pairs_finds_every_pair_within_two_edits(spark, crowd_size):
     draw = random.Random(4)
     texts = sorted({"".join(draw.choices("ab🏏", k=draw.randint(0, 11))) for _ in range(400)})
     found = near_pairs(
         small_table(spark, [(1, text) for text in texts], "key int, text string"),
         ["key"],
         "text",
-        pieces,
+        crowd_size,
     )
     assert values(found, "text_a", "text_b", "edits") == Counter(
         (a, b, edits) for a, b in combinations(texts, 2) if (edits := edit_distance(a, b)) <= 2

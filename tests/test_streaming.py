@@ -9,7 +9,7 @@ from stumpline.plans.loading.feeds import DELIVERIES
 from stumpline.plans.loading.history import LOAD_AUDIT, task_tables
 from stumpline.sources import filesystem, schemas
 from stumpline.sources.tables import Journal, Table
-from stumpline.streaming import landing, live, monitors, tables
+from stumpline.streaming import landing, leaders, monitors, scores, sessions, tables, windows
 from stumpline.streaming.runner import StreamRunner, watch_folder
 from tests.support import at, bag, crashing, files_under, values, write_rows, write_text
 
@@ -95,50 +95,57 @@ def test_an_older_player_record_only_moves_the_first_sighting(batches, warehouse
 
 
 def test_live_scores_publish_only_what_changed(batches, warehouse):
-    deliver = batches(live.live_scores)
+    deliver = batches(scores.live_scores)
     deliver(ball(5, 1, runs=4), ball(2, 2, runs=None, is_wicket=1), ball(3, inning=2))
-    with crashing(Journal, "append", writes_to(live.SCORE_UPDATES)):
+    with crashing(Journal, "append", writes_to(scores.SCORE_UPDATES)):
         deliver(ball(1, 1, runs=6), ball(6, 2, runs=2), ball(3, inning=2), ball(7, None))
     deliver(ball(4, 1, runs=3))
 
-    updates = warehouse.journal(live.SCORE_UPDATES).read()
+    updates = warehouse.journal(scores.SCORE_UPDATES).read()
     assert values(updates, "batch", "inning", "runs", "wickets", "corrected_balls") == bag(
         (0, 1, 4, 1, 0), (0, 2, 1, 0, 0), (1, 1, 6, 0, 2)
     )
-    current = values(live.current_scores(warehouse), "inning", "runs", "balls", "last_ball")
+    current = values(scores.current_scores(warehouse), "inning", "runs", "balls", "last_ball")
     assert current == bag((1, 6, 2, 2), (2, 1, 1, 1))
 
 
-def test_the_board_lets_a_batter_drop_out_again(batches, warehouse):
-    deliver = batches(lambda balls, runner: live.top_scorers(balls, runner, k=1))
-    deliver(ball(1, batter="Bo", batter_runs=6), ball(2, batter=" Al", batter_runs=4))
-    assert values(warehouse.read(live.SCORER_BOARD)) == bag((2022, 1, "Bo", 6))
-    deliver(ball(3, batter="Bo", batter_runs=-3), ball(4, bowled=YEAR, batter="Cy"))
-    assert values(warehouse.read(live.SCORER_BOARD)) == bag((2022, 1, "Al", 4), (2023, 1, "Cy", 0))
+def test_the_board_follows_totals_up_and_down_and_through_a_crash(batches, warehouse):
+    deliver = batches(lambda balls, runner: leaders.top_scorers(balls, runner, k=1))
+
+    def board_after(**runs):
+        deliver(*(ball(1, batter=name, batter_runs=scored) for name, scored in runs.items()))
+        return values(warehouse.read(leaders.SCORER_BOARD))
+
+    assert board_after(Bo=6, Al=1) == bag((2022, 1, "Bo", 6))
+    with crashing(Table, "replace"):
+        board_after(Al=2)
+    assert board_after(Al=1) == bag((2022, 1, "Bo", 6))
+    assert board_after(Bo=-3) == bag((2022, 1, "Al", 4))
+    assert board_after(Bo=2) == bag((2022, 1, "Bo", 5))
 
 
 def test_windows_count_a_record_once_however_late_it_is_resent(batches, warehouse):
-    deliver = batches(live.scoring_windows)
+    deliver = batches(windows.scoring_windows)
     deliver(ball(1, runs=4), ball(1, runs=4), ball(2, bowled=YEAR), ball(3, bowled_at=None))
     just_in_time = ball(4, is_wicket=1, sent_at=at(10 * MINUTE))
-    with crashing(Table, "replace", writes_to(live.SCORING_WINDOWS)):
+    with crashing(Table, "replace", writes_to(windows.SCORING_WINDOWS)):
         deliver(ball(1, runs=4), just_in_time, ball(5, sent_at=at(10 * MINUTE + 1)))
     deliver()
 
-    windows = warehouse.read(live.SCORING_WINDOWS)
-    assert values(windows, "window_start", "balls", "runs", "wickets") == bag(
+    stored = warehouse.read(windows.SCORING_WINDOWS)
+    assert values(stored, "window_start", "balls", "runs", "wickets") == bag(
         *((at(-minutes * MINUTE), 2, 5, 1) for minutes in (0, 10, 20)),
         *((at(YEAR - minutes * MINUTE), 1, 1, 0) for minutes in (0, 10, 20)),
     )
-    assert values(warehouse.journal(live.LATE_RECORDS).read(), "record_id") == bag((3,), (5,))
+    assert values(warehouse.journal(windows.LATE_RECORDS).read(), "record_id") == bag((3,), (5,))
 
 
 def test_a_late_ball_joins_two_sessions(batches, warehouse):
-    deliver, after_break = batches(live.play_sessions), 30 * MINUTE + 0.000001
+    deliver, after_break = batches(sessions.play_sessions), 30 * MINUTE + 0.000001
     deliver(ball(1), ball(2, bowled=20 * MINUTE), ball(3, bowled=after_break))
-    assert warehouse.count(live.PLAY_SESSIONS) == 3
+    assert warehouse.count(sessions.PLAY_SESSIONS) == 3
     deliver(ball(4, runs=None, bowled=10 * MINUTE))
-    assert values(warehouse.read(live.PLAY_SESSIONS)) == bag(
+    assert values(warehouse.read(sessions.PLAY_SESSIONS)) == bag(
         (1, at(0), at(20 * MINUTE), 3, 2), (1, at(after_break), at(after_break), 1, 1)
     )
 
