@@ -60,8 +60,10 @@ def gather(spark: SparkSession, options: Namespace) -> None:
 
 
 def read(spark: SparkSession, options: Namespace) -> None:
-    """Show or export a stored table as it is now."""
-    _deliver(Warehouse(spark, options.warehouse).read(options.table), options)
+    """Show or export a stored table or journal as it is now."""
+    warehouse = Warehouse(spark, options.warehouse)
+    table, journal = warehouse.table(options.table), warehouse.journal(options.table)
+    _deliver(table.read() if table.latest().number else journal.read(), options)
 
 
 def dashboard(spark: SparkSession, options: Namespace) -> None:

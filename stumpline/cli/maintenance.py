@@ -1,15 +1,17 @@
-"""Subcommands that correct and tidy stored tables."""
+"""Subcommands that check, correct and tidy stored tables."""
 
 from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stumpline.cli.options import add_command, add_csv_options
+from stumpline.cli.options import add_bucket_option, add_command, add_csv_options, bucketing
 from stumpline.plans.loading.feeds import DELIVERIES, FEEDS, MATCHES, Feed
 from stumpline.plans.maintenance import repairs, upserts
+from stumpline.plans.quality.verification import verify_load
 from stumpline.plans.records import by_match
 from stumpline.sources.csv_files import read_csv
 from stumpline.sources.warehouse import Warehouse
+from stumpline.sources.workspace import checkpointed
 
 MERGES = {MATCHES.table: upserts.upsert_matches, DELIVERIES.table: upserts.merge_deliveries}
 
@@ -20,11 +22,15 @@ def register(commands) -> None:
     merging.add_argument("feed", choices=MERGES)
     merging.add_argument("--batch", required=True, help="a name that no other batch has")
     reloading.add_argument("season")
-    for parser in (merging, reloading):
+    verifying = add_command(commands, verify)
+    verifying.add_argument("feed", choices=FEEDS)
+    verifying.add_argument("--labels", nargs="+", default=["record_id"], help="columns to show")
+    for parser in (merging, reloading, verifying):
         parser.add_argument("--input", required=True, help="CSV file, or folder of them")
         add_csv_options(parser)
 
-    add_command(commands, repair)
+    for parser in (merging, add_command(commands, repair)):
+        add_bucket_option(parser)
     add_command(commands, compact).add_argument("feed", choices=FEEDS)
     listing = add_command(commands, superseded)
     listing.add_argument("table")
@@ -34,7 +40,8 @@ def register(commands) -> None:
 def merge(spark: SparkSession, options: Namespace) -> None:
     """Merge new and corrected records into the table of current matches or balls."""
     records = _records(spark, options, FEEDS[options.feed])
-    merged = MERGES[options.feed](records, Warehouse(spark, options.warehouse), options.batch)
+    warehouse = Warehouse(spark, options.warehouse)
+    merged = MERGES[options.feed](records, warehouse, options.batch, **bucketing(options))
     print(f"Merged {merged.batch_rows} records into {merged.table.path}")
 
 
@@ -44,11 +51,22 @@ def reload_season(spark: SparkSession, options: Namespace) -> None:
     repairs.reload_season(matches, Warehouse(spark, options.warehouse), options.season)
 
 
+def verify(spark: SparkSession, options: Namespace) -> int:
+    """Check that a serving table holds exactly the rows of one load of the input."""
+    feed = FEEDS[options.feed]
+    stored = Warehouse(spark, options.warehouse).read(feed.table)
+    cleaned = feed.clean(_records(spark, options, feed))
+    findings = checkpointed(verify_load(cleaned, stored, options.labels))
+    findings.show()
+    return 0 if findings.isEmpty() else 1
+
+
 def repair(spark: SparkSession, options: Namespace) -> None:
     """Drop the repeated records that a rerun left in the ball table."""
     warehouse = Warehouse(spark, options.warehouse)
     streamed = warehouse.table(DELIVERIES.table).latest().partitioned_by is not None
-    repairs.repair_doubled_table(warehouse, DELIVERIES.table, by_match() if streamed else None)
+    layout = by_match(**bucketing(options)) if streamed else None
+    repairs.repair_doubled_table(warehouse, DELIVERIES.table, layout)
 
 
 def compact(spark: SparkSession, options: Namespace) -> None:

@@ -38,6 +38,18 @@ def add_csv_options(parser: argparse.ArgumentParser) -> None:
     _add_settings(parser, "--csv", "reader option, such as sep=; or multiLine=true")
 
 
+def add_bucket_option(parser: argparse.ArgumentParser) -> None:
+    """Add the option that :func:`bucketing` reads."""
+    parser.add_argument(
+        "--bucket-width", type=int, help="consecutive keys per bucket; fixed by the first write"
+    )
+
+
+def bucketing(options: argparse.Namespace) -> dict[str, int]:
+    """The keyword argument that sets a job's bucket width, or none to keep its default."""
+    return {"bucket_width": options.bucket_width} if options.bucket_width else {}
+
+
 def add_database_options(parser: argparse.ArgumentParser) -> None:
     """Add the options that :func:`serving_store` reads."""
     parser.add_argument(

@@ -1,11 +1,19 @@
 """Subcommands that follow a folder as files arrive in it."""
 
-from argparse import Namespace
+from argparse import ArgumentParser, Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from stumpline.cli.options import add_command, add_csv_options, add_database_options, serving_store
+from stumpline.cli.options import (
+    Handler,
+    add_bucket_option,
+    add_command,
+    add_csv_options,
+    add_database_options,
+    bucketing,
+    serving_store,
+)
 from stumpline.plans.loading.feeds import FEEDS
 from stumpline.plans.loading.history import task_tables
 from stumpline.sources import schemas
@@ -18,7 +26,6 @@ FEED_JOBS = {
     "load-deliveries": (tables.load_deliveries, schemas.DELIVERIES),
     "upsert-players": (tables.upsert_players, schemas.PLAYERS),
     "live-scores": (scores.live_scores, schemas.DELIVERIES),
-    "top-scorers": (leaders.top_scorers, schemas.DELIVERIES),
     "scoring-windows": (windows.scoring_windows, schemas.DELIVERIES),
     "play-sessions": (sessions.play_sessions, schemas.DELIVERIES),
 }
@@ -26,23 +33,23 @@ FEED_JOBS = {
 
 def register(commands) -> None:
     """Add this module's subcommands."""
-    handlers = (ingest, ingest_hand_made, stream, alert, confirm_loads)
-    parsers = exports, hand_made, feed_job, alerts, confirming = [
-        add_command(commands, handler) for handler in handlers
-    ]
-    for parser in parsers:
-        parser.add_argument("--input", required=True, help="folder to watch")
-        parser.add_argument("--interval", help="such as '30 seconds'; else catch up and stop")
+    exports, hand_made = _add_watcher(commands, ingest), _add_watcher(commands, ingest_hand_made)
     for parser in (exports, hand_made):
         parser.add_argument("--archive", help="folder to move loaded files to")
-    for parser in (feed_job, alerts, confirming):
-        parser.add_argument("--format", choices=("csv", "json", "parquet"), default="parquet")
-
     exports.add_argument("feed", choices=FEEDS)
     add_csv_options(exports)
     add_database_options(exports)
+
+    feed_job, confirming = _add_watcher(commands, stream), _add_watcher(commands, confirm_loads)
     feed_job.add_argument("job", choices=FEED_JOBS)
     confirming.add_argument("--audit", required=True, help="folder of audit entries to watch")
+    for parser in (feed_job, confirming):
+        add_bucket_option(parser)
+
+    board = _add_watcher(commands, scorer_board)
+    board.add_argument("--places", type=int, default=10, help="number of batters per year")
+    for parser in (feed_job, confirming, board, _add_watcher(commands, alert)):
+        parser.add_argument("--format", choices=("csv", "json", "parquet"), default="parquet")
 
 
 def ingest(spark: SparkSession, options: Namespace) -> None:
@@ -62,7 +69,14 @@ def ingest_hand_made(spark: SparkSession, options: Namespace) -> None:
 def stream(spark: SparkSession, options: Namespace) -> None:
     """Keep a table or live figure up to date from a feed."""
     job, schema = FEED_JOBS[options.job]
-    job(_input(spark, options, schema), _runner(spark, options)).awaitTermination()
+    records, runner = _input(spark, options, schema), _runner(spark, options)
+    job(records, runner, **bucketing(options)).awaitTermination()
+
+
+def scorer_board(spark: SparkSession, options: Namespace) -> None:
+    """Keep each year's leading run scorers up to date."""
+    balls = _input(spark, options, schemas.DELIVERIES)
+    leaders.top_scorers(balls, _runner(spark, options), options.places).awaitTermination()
 
 
 def alert(spark: SparkSession, options: Namespace) -> None:
@@ -75,7 +89,15 @@ def confirm_loads(spark: SparkSession, options: Namespace) -> None:
     """Match successful load tasks with the row counts that confirm them."""
     tasks, runner = _input(spark, options, schemas.TASK_RUNS), _runner(spark, options)
     audit = watch_folder(spark, options.audit, schemas.LOAD_AUDIT, options.format)
-    monitors.confirm_loads(tasks, audit, task_tables(spark), runner).awaitTermination()
+    job = monitors.confirm_loads(tasks, audit, task_tables(spark), runner, **bucketing(options))
+    job.awaitTermination()
+
+
+def _add_watcher(commands, handler: Handler) -> ArgumentParser:
+    parser = add_command(commands, handler)
+    parser.add_argument("--input", required=True, help="folder to watch")
+    parser.add_argument("--interval", help="such as '30 seconds'; else catch up and stop")
+    return parser
 
 
 def _input(spark: SparkSession, options: Namespace, schema: StructType) -> DataFrame:

@@ -7,9 +7,11 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stumpline.functions.text import EMPTY_AS_NULL
+from stumpline.functions.times import parse_day
 from stumpline.operators.cleaning import (
     cast_int_lenient,
     flag_equals,
@@ -27,20 +29,25 @@ MATCH_NUMBERS = ("player_id", "result_margin", "target_runs", "target_overs")
 PLAYER_NUMBERS = ("average",)
 
 
-def clean_matches(matches: DataFrame, trim_first: bool = False) -> DataFrame:
+def clean_matches(
+    matches: DataFrame, trim_first: bool = False, parse_dates: bool = False
+) -> DataFrame:
     """Derive ``season`` and ``rained``, trim text and make the numbers ints.
 
     Season and rain flag are taken from the text as it was sent, so padding spoils them. That keeps
-    new loads comparable with stored ones; ``trim_first`` opts out.
+    new loads comparable with stored ones; ``trim_first`` opts out. With ``parse_dates`` the season
+    is the year of a real date in any known layout, or null.
     """
-    if trim_first:
-        matches = trim_strings(matches)
-    return (
-        matches.transform(year_from_text)
+    cleaned = (
+        (trim_strings(matches) if trim_first else matches)
+        .transform(year_from_text)
         .transform(flag_equals)
         .transform(trim_strings)
         .transform(cast_int_lenient, MATCH_NUMBERS)
     )
+    if parse_dates:
+        return cleaned.withColumn("season", F.year(parse_day("date")).cast("string"))
+    return cleaned
 
 
 def clean_deliveries(deliveries: DataFrame, within: Sequence[str] = ()) -> DataFrame:

@@ -54,7 +54,8 @@ def reload_season(matches: DataFrame, warehouse: Warehouse, season: str) -> Data
     in_season = F.col("season").eqNullSafe(season)
     corrected = clean_matches(as_if_from_csv(latest_per_key(matches, ["id"]))).where(in_season)
     current = table.latest()
-    rows = table.read(folder, current).where(~in_season).unionByName(corrected)
+    sharing_the_folder = table.read(folder, current).where(~in_season)
+    rows = sharing_the_folder.unionByName(corrected, allowMissingColumns=True)
     return table.read(version=table.replace(rows, folder, based_on=current))
 
 

@@ -33,10 +33,12 @@ def set_aside_keyless(
     return rows.where(all_present(keys))
 
 
-def upsert_matches(records: DataFrame, warehouse: Warehouse, batch: str) -> Merged:
+def upsert_matches(
+    records: DataFrame, warehouse: Warehouse, batch: str, bucket_width: int = IDS_PER_BUCKET
+) -> Merged:
     """Merge raw match records into ``current_matches``, and log how many were new or changed."""
     cleaned = clean_matches(as_if_from_csv(records))
-    table = warehouse.table(MATCH_TABLE, range_buckets(F.col("id"), IDS_PER_BUCKET))
+    table = warehouse.table(MATCH_TABLE, range_buckets(F.col("id"), bucket_width))
     merged = merge_into(
         table,
         set_aside_keyless(cleaned, ["id"], warehouse, "matches", batch),
@@ -57,10 +59,7 @@ def upsert_matches(records: DataFrame, warehouse: Warehouse, batch: str) -> Merg
 
 
 def merge_deliveries(
-    records: DataFrame,
-    warehouse: Warehouse,
-    batch: str,
-    matches_per_bucket: int = MATCHES_PER_BUCKET,
+    records: DataFrame, warehouse: Warehouse, batch: str, bucket_width: int = MATCHES_PER_BUCKET
 ) -> Merged:
     """Merge raw ball records into ``current_deliveries``, and total the touched overs afresh.
 
@@ -71,7 +70,7 @@ def merge_deliveries(
     keyed = set_aside_keyless(cleaned, BALL_KEY, warehouse, "deliveries", batch)
     derived = {"runs_per_over": "bigint", "change": "string", "changed_by": "string"}
     return merge_into(
-        warehouse.table(BALL_TABLE, by_match(matches_per_bucket)),
+        warehouse.table(BALL_TABLE, by_match(bucket_width)),
         keyed.withColumns({name: F.lit(None).cast(kind) for name, kind in derived.items()}),
         lambda candidates: _with_change(retotalled(candidates, _standing_records), batch),
         batch,

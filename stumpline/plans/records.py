@@ -105,6 +105,6 @@ def by_season() -> Partitioning:
     return Partitioning("season_year", folder)
 
 
-def by_match(matches_per_bucket: int = MATCHES_PER_BUCKET) -> Partitioning:
+def by_match(bucket_width: int = MATCHES_PER_BUCKET) -> Partitioning:
     """Buckets of consecutive matches, for tables of balls that are merged into."""
-    return range_buckets(F.col("match_id"), matches_per_bucket)
+    return range_buckets(F.col("match_id"), bucket_width)

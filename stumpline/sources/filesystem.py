@@ -3,6 +3,7 @@
 There is deliberately no way to delete: the library only ever adds or moves files.
 """
 
+import uuid
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -23,6 +24,12 @@ def children(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
     return sorted(name for name in names if name.startswith(prefix))
 
 
+def staging_folder(path: str) -> str:
+    """A new folder beside ``path``, in which to prepare what is then moved there."""
+    parent, _, name = path.rstrip("/").rpartition("/")
+    return f"{parent}/_staging/{name}-{uuid.uuid4().hex}"
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder, creating the target's parents. Nothing is ever overwritten."""
     system, origin = _locate(spark, source)

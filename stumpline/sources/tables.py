@@ -7,12 +7,10 @@ overwritten or deleted.
 
 import json
 import logging
-import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field, replace
 from itertools import chain
-from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -111,16 +109,16 @@ class Table:
         unused = set().union(*used[keep:]).difference(*used[:keep])
         return sorted(f"{self.path}/{folder}" for folder in unused)
 
-    def append(self, rows: DataFrame, batch: str) -> int:
+    def append(self, rows: DataFrame, batch: str, may_add: Collection[str] = ()) -> int:
         """Add the rows unless this batch was ever added, and return the batch's row count.
 
         As in a SQL table, columns match by name and numbers are converted; absent columns are null
-        and unknown ones are refused.
+        and unknown ones are refused, except those that the append ``may_add`` to the table.
         """
         previous = self.latest()
         if batch in previous.appended:
             return previous.appended[batch]
-        rows = _conformed(rows, previous.schema) if previous.number else rows
+        rows = _conformed(rows, previous.schema, may_add) if previous.number else rows
         staging, count = self._stage(rows, previous)
 
         # An append may follow others that came in between, if they left the table's form alone.
@@ -154,7 +152,8 @@ class Table:
         staging, count = self._stage(rows, Version() if whole else previous)
         if check:
             check(self.spark.read.schema(rows.schema).parquet(staging, recursiveFileLookup=True))
-        kept = {} if whole else {p: f for p, f in previous.folders.items() if p not in partitions}
+        replaced = set(previous.folders if whole else partitions)
+        kept = {name: paths for name, paths in previous.folders.items() if name not in replaced}
         change = Version(previous.number + 1, batch, count, appended=previous.appended)
         return self._publish(staging, rows.schema, change, kept)
 
@@ -165,7 +164,7 @@ class Table:
             raise ValueError(f"{self.path} is partitioned by {beside.partitioned_by}, not {layout}")
         if self.partitioning:
             rows = rows.withColumn(layout, self.partitioning.value)
-        staging = _staging_folder(self.path)
+        staging = filesystem.staging_folder(self.path)
         return staging, inserted_count(
             rows, lambda counted: counted.write.parquet(f"{staging}/rows", partitionBy=layout)
         )
@@ -188,48 +187,10 @@ class Table:
         return version
 
 
-class Journal:
-    """An append-only table with one folder per batch, for records that many jobs add at once."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-
-    def has(self, batch: str) -> bool:
-        """Whether this batch has been stored."""
-        return filesystem.exists(self.spark, self._folder(batch))
-
-    def read(self, *batches: str, schema: StructType | None = None) -> DataFrame:
-        """The rows of these batches, or of all.
-
-        Giving the ``schema`` saves a job, and lets a journal without batches be read as empty.
-        """
-        if schema and not filesystem.exists(self.spark, self.path):
-            return small_table(self.spark, [], schema)
-        reader = self.spark.read.schema(schema) if schema else self.spark.read
-        folders = [self._folder(batch) for batch in batches] or [self.path]
-        return reader.parquet(*folders, recursiveFileLookup=True)
-
-    def append(self, rows: DataFrame, batch: str) -> None:
-        """Store the rows unless the batch is there already."""
-        if not self.has(batch):
-            staging = _staging_folder(self.path)
-            rows.write.parquet(staging)
-            filesystem.move(self.spark, staging, self._folder(batch))
-
-    def _folder(self, batch: str) -> str:
-        return f"{self.path}/entry={quote(batch, safe='')}"
-
-
-def _staging_folder(table_path: str) -> str:
-    """A new folder beside the table, so that a table exists only once it has been written."""
-    parent, _, name = table_path.rstrip("/").rpartition("/")
-    return f"{parent}/_staging/{name}-{uuid.uuid4().hex}"
-
-
-def _conformed(rows: DataFrame, stored: dict) -> DataFrame:
+def _conformed(rows: DataFrame, stored: dict, may_add: Collection[str]) -> DataFrame:
     schema = StructType.fromJson(stored)
-    if unknown := [name for name in rows.columns if name not in schema.names]:
+    new = [column for column in rows.schema if column.name not in schema.names]
+    if unknown := [column.name for column in new if column.name not in may_add]:
         raise ValueError(f"The table has no column {', '.join(unknown)}")
     absent = [name for name in schema.names if name not in rows.columns]
-    return rows.withColumns(dict.fromkeys(absent, F.lit(None))).to(schema)
+    return rows.withColumns(dict.fromkeys(absent, F.lit(None))).to(StructType([*schema, *new]))

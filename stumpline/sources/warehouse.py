@@ -4,7 +4,8 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stumpline.sources.tables import Journal, Partitioning, Table
+from stumpline.sources.journals import Journal
+from stumpline.sources.tables import Partitioning, Table
 from stumpline.sources.workspace import new_folder
 
 

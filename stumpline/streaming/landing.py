@@ -34,16 +34,18 @@ def ingest_new_files(
 ) -> StreamingQuery:
     """Append each CSV file that appears in ``landing``, cleaned, to the feed's serving table.
 
-    Spark moves a batch's files to ``archive`` once the next batch begins. The table remembers
-    batches by their number, so keep the runner's checkpoints for as long as the table.
+    The files must have the feed's declared columns, in order. Spark moves a batch's files to
+    ``archive`` once the next batch begins. The table remembers batches by their number, so keep
+    the runner's checkpoints for as long as the table.
     """
-    warehouse = runner.warehouse
+    warehouse, store = runner.warehouse, store or runner.warehouse
     archiving = {"cleanSource": "archive", "sourceArchiveDir": archive} if archive else {}
     lines = watch_folder(warehouse.spark, landing, feed.schema, "csv", **archiving, **csv_options)
 
     def ingest(rows: DataFrame, number: int) -> None:
         cleaned = _cleaned_file_by_file(feed, rows).drop("file_id")
-        _append(feed, cleaned, warehouse, store or warehouse, "exports", number)
+        inserted = store.append(feed.table, cleaned, f"exports-{number}", feed.layout())
+        record_load(warehouse, number, feed.table, inserted, job="exports")
 
     numbered = lines.withColumn("file_id", F.xxhash64("_metadata.file_path"))
     return runner.for_each_batch(numbered, f"{feed.table}_exports", ingest)
@@ -75,7 +77,9 @@ def ingest_hand_made_files(
     def load(feed: Feed, landed: DataFrame, number: int) -> None:
         own = landed.where(F.col("entity") == feed.table).select("file_id", "content")
         rows = _cleaned_file_by_file(feed, read_landed(own, feed.schema))
-        _append(feed, rows, warehouse, warehouse, "ingest", number)
+        table = warehouse.table(feed.table, feed.layout())
+        inserted = table.append(rows, f"ingest-{number}", may_add=("file_id", "line_no"))
+        record_load(warehouse, number, feed.table, inserted, job="ingest")
 
     def ingest(landed: DataFrame, number: int) -> None:
         batch = str(number)
@@ -109,13 +113,6 @@ def _cleaned_file_by_file(feed: Feed, rows: DataFrame) -> DataFrame:
     return clean_deliveries(rows, within=["file_id"]) if feed is DELIVERIES else feed.clean(rows)
 
 
-def _append(
-    feed: Feed, rows: DataFrame, warehouse: Warehouse, store: ServingStore, job: str, number: int
-) -> None:
-    inserted = store.append(feed.table, rows, f"{job}-{number}", feed.layout())
-    record_load(warehouse, number, feed.table, inserted, job)
-
-
 def _archive(ingested: DataFrame, folder: str) -> None:
     """Move a batch's inputs, of which there are at most ``files_per_batch``.
 

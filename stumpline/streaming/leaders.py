@@ -9,7 +9,7 @@ from stumpline.functions.times import utc_day
 from stumpline.operators.latest import all_present, latest_per_key
 from stumpline.operators.ranking import top_rows
 from stumpline.plans.records import with_known_text
-from stumpline.sources.tables import Journal
+from stumpline.sources.journals import Journal
 from stumpline.streaming.runner import StreamRunner
 
 SCORER_BOARD = "scorer_board"

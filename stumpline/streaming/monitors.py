@@ -51,14 +51,14 @@ def confirm_loads(
     task_tables: DataFrame,
     runner: StreamRunner,
     grace_seconds: int = 300,
-    runs_per_bucket: int = RUNS_PER_BUCKET,
+    bucket_width: int = RUNS_PER_BUCKET,
 ) -> StreamingQuery:
     """Keep in ``load_confirmations`` which successful loads an audit entry confirms.
 
     Either side may arrive first, by any margin. An outer join of two streams could only report an
     unconfirmed load by giving up on it, so both are kept in one table and joined bucket by bucket.
     """
-    layout = range_buckets(F.col("run_id"), runs_per_bucket)
+    layout = range_buckets(F.col("run_id"), bucket_width)
     seen = runner.warehouse.table("load_events", layout)
     outcome = runner.warehouse.table(LOAD_CONFIRMATIONS, layout)
 

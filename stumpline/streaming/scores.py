@@ -19,7 +19,7 @@ SCORE_UPDATES = "score_updates"
 
 
 def live_scores(
-    deliveries: DataFrame, runner: StreamRunner, matches_per_bucket: int = MATCHES_PER_BUCKET
+    deliveries: DataFrame, runner: StreamRunner, bucket_width: int = MATCHES_PER_BUCKET
 ) -> StreamingQuery:
     """After each batch, append the innings scores that it changed to ``score_updates``.
 
@@ -27,7 +27,7 @@ def live_scores(
     That state is a table rather than a state store: old matches then cost nothing until touched.
     """
     warehouse = runner.warehouse
-    balls = warehouse.table("live_balls", by_match(matches_per_bucket))
+    balls = warehouse.table("live_balls", by_match(bucket_width))
 
     def update(rows: DataFrame, number: int) -> None:
         batch = str(number)

@@ -18,14 +18,14 @@ def play_sessions(
     deliveries: DataFrame,
     runner: StreamRunner,
     gap_seconds: int = 600,
-    matches_per_bucket: int = MATCHES_PER_BUCKET,
+    bucket_width: int = MATCHES_PER_BUCKET,
 ) -> StreamingQuery:
     """Keep each match's periods of play in ``play_sessions``. A longer gap starts a new one.
 
     Spark's session windows must either close for good at a watermark or emit every session in
     every batch. Here a late ball can still join two sessions, and only its bucket is rewritten.
     """
-    table = runner.warehouse.table(PLAY_SESSIONS, by_match(matches_per_bucket))
+    table = runner.warehouse.table(PLAY_SESSIONS, by_match(bucket_width))
 
     def extend(rows: DataFrame, number: int) -> None:
         merge_into(table, rows, lambda periods: join_periods(periods, gap_seconds), str(number))

@@ -20,6 +20,7 @@ LATE_RECORDS = "late_deliveries"
 
 WINDOW_LENGTH = "30 minutes"
 WINDOW_STEP = "10 minutes"
+DAYS_PER_BUCKET = 180
 WORDS_PER_BUCKET = 1_048_576
 
 
@@ -27,7 +28,7 @@ def scoring_windows(
     deliveries: DataFrame,
     runner: StreamRunner,
     late_after_seconds: int = 600,
-    days_per_bucket: int = 180,
+    bucket_width: int = DAYS_PER_BUCKET,
 ) -> StreamingQuery:
     """Keep each team's scoring in half-hour windows, one every ten minutes, in ``scoring_windows``.
 
@@ -36,7 +37,7 @@ def scoring_windows(
     again. That rules out a watermark, so the ids counted so far are kept, at one bit each.
     """
     warehouse = runner.warehouse
-    by_time = range_buckets(F.unix_seconds("window_start"), days_per_bucket * SECONDS_PER_DAY)
+    by_time = range_buckets(F.unix_seconds("window_start"), bucket_width * SECONDS_PER_DAY)
     windows = warehouse.table(SCORING_WINDOWS, by_time)
     counted = warehouse.table("counted_records", range_buckets(F.col("word"), WORDS_PER_BUCKET))
     delay = seconds_between("bowled_at", "sent_at")

@@ -52,6 +52,8 @@ def test_season_and_rain_flag_see_the_text_before_it_is_trimmed(spark):
     )
     padded = clean_matches(matches, trim_first=True).where("id = 2")
     assert values(padded, "season", "rained") == bag(("2012", "rain"))
+    parsed = clean_matches(matches, parse_dates=True).orderBy("id").collect()
+    assert [match.season for match in parsed] == ["2009", "2012", "2008", None, None]
 
 
 @pytest.mark.parametrize("strategy", TOTAL_STRATEGIES)

@@ -2,6 +2,7 @@
 
 import shlex
 from argparse import Namespace
+from pathlib import Path
 
 import pytest
 
@@ -10,7 +11,7 @@ from stumpline.cli import main, options
 from stumpline.plans.loading.feeds import FEEDS
 from stumpline.sources.csv_files import write_csv
 from stumpline.sources.datasets import read_table, read_tables
-from stumpline.streaming import leaders, monitors
+from stumpline.streaming import leaders, monitors, tables
 from tests.support import bag, values, write_text
 
 
@@ -58,6 +59,8 @@ def test_from_files_to_the_dashboard(stumpline, spark, sample_dir, warehouse, ex
     capsys.readouterr()
     stumpline("read top_scorers")
     assert warehouse.read("top_scorers").first().batter in capsys.readouterr().out
+    stumpline("read load_audit")
+    assert str(warehouse.count("deliveries")) in capsys.readouterr().out
 
 
 def test_upkeep_of_the_ball_table(stumpline, spark, sample_dir, warehouse, exports, capsys):
@@ -75,17 +78,28 @@ def test_upkeep_of_the_ball_table(stumpline, spark, sample_dir, warehouse, expor
 
 def test_corrections_to_matches(stumpline, warehouse, exports):
     stumpline(f"load matches --input {exports}/matches --run-id 1")
+    assert stumpline(f"verify matches --input {exports}/matches") == 0
     stumpline(f"reload-season 2022 --input {exports}/matches")
+    assert stumpline(f"verify matches --input {exports}/matches") == 1
     stumpline(f"merge matches --input {exports}/matches --batch a")
     reloaded, merged = (warehouse.read(table) for table in ("matches", "current_matches"))
     assert values(reloaded.where("season = '2022'")) == values(merged.where("season = '2022'"))
 
 
-def test_streams_follow_folders_of_csv_files(stumpline, warehouse, exports, sources, tmp_path):
-    stumpline(f"stream top-scorers --input {exports}/deliveries --format csv")
-    assert warehouse.count(leaders.SCORER_BOARD) > 10
-    stumpline(f"ingest-hand-made --input {tmp_path}/input")
-    assert [warehouse.count(table) for table in sources] == [1, 3, 2]
+def test_streams_follow_folders_of_csv_files(stumpline, warehouse, exports):
+    stumpline(f"scorer-board --input {exports}/deliveries --format csv --places 1")
+    assert values(warehouse.read(leaders.SCORER_BOARD), "position").keys() == {(1,)}
+    stumpline(f"stream upsert-players --input {exports}/players --format csv --bucket-width 1000")
+    assert warehouse.table(tables.PLAYER_TABLE).latest().folders.keys() == {"0", "1"}
+
+
+def test_loads_and_hand_made_files_share_the_serving_tables(stumpline, warehouse, sources, exports):
+    stumpline(f"load matches --input {exports}/matches --run-id 1")
+    stumpline(f"ingest-hand-made --input {Path(sources['matches']).parent}")
+    stumpline(f"reload-season 2022 --input {exports}/matches")
+    stumpline(f"load players --input {sources['players']} --run-id 1")
+    assert values(warehouse.read("matches").where("file_id IS NOT NULL"), "line_no") == bag((2,))
+    assert values(warehouse.read("players"), "line_no") == bag((2,), (3,), (None,), (None,))
 
 
 def test_files_are_gathered_into_a_data_folder(stumpline, spark, sources, tmp_path):

@@ -8,7 +8,7 @@ from stumpline.plans.loading.feeds import DELIVERIES, MATCHES
 from stumpline.plans.maintenance import overs, repairs, upserts
 from stumpline.sources import filesystem, schemas
 from stumpline.sources.datasets import read_table
-from stumpline.sources.tables import Journal
+from stumpline.sources.journals import Journal
 from tests.support import bag, crashing, feed_of, sql_rows, values
 
 

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from stumpline.catalogue import QUERIES
 from stumpline.plans.dashboard import facts
 from stumpline.plans.landing.parsing import data_lines
+from stumpline.plans.quality.verification import verify_load
 from stumpline.sources import schemas
-from stumpline.sources.datasets import read_table
-from tests.support import feed_of, values
+from stumpline.sources.datasets import read_table, small_table
+from tests.support import bag, feed_of, values
 
 SPOILERS = {
     "doubled": lambda rows: rows.union(rows.limit(1)),
@@ -60,3 +61,13 @@ def test_ball_facts_are_stored_by_season_and_only_if_sound(spark, warehouse):
             with pytest.raises(ValueError, match="doubled or unknown"):
                 facts.publish_ball_facts(*feeds, warehouse)
     assert values(warehouse.read("ball_facts")) == values(published)
+
+
+def test_verification_finds_lost_doubled_and_altered_rows(spark):
+    schema = "record_id bigint, batter string, bowler string"
+    sound = [(1, "Bo", "Al"), (1, "Bo", "Al"), (None, None, None)]
+    cleaned = small_table(spark, [*sound, (2, "", "Al"), (3, "Cy", "Al"), (4, "Bo", None)], schema)
+    stored = small_table(spark, [*sound, *[(3, "Cy", "Al")] * 2, (4, None, "Bo")], schema)
+    assert values(verify_load(cleaned, stored.withColumn("note", F.lit("ignored")))) == bag(
+        (2, 1, 0, "missing"), (3, 1, 2, "surplus"), (4, 1, 0, "missing"), (4, 0, 1, "surplus")
+    )

@@ -8,7 +8,8 @@ import pytest
 from stumpline.plans.loading.feeds import DELIVERIES
 from stumpline.plans.loading.history import LOAD_AUDIT, task_tables
 from stumpline.sources import filesystem, schemas
-from stumpline.sources.tables import Journal, Table
+from stumpline.sources.journals import Journal
+from stumpline.sources.tables import Table
 from stumpline.streaming import landing, leaders, monitors, scores, sessions, tables, windows
 from stumpline.streaming.runner import StreamRunner, watch_folder
 from tests.support import at, bag, crashing, files_under, values, write_rows, write_text
