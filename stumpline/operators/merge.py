@@ -51,7 +51,6 @@ def merge_into(
     resolve: Callable[[DataFrame], DataFrame],
     batch: str | None = None,
     within: Sequence[str] = (),
-    clustered: bool = False,
 ) -> Merged:
     """Replace each partition that ``changes`` touch by ``resolve`` of its old and new rows.
 
@@ -60,8 +59,7 @@ def merge_into(
     a job that stopped after the merge can redo its remaining steps.
 
     If ``resolve`` only relates rows that agree in the columns ``within``, and the batch is small
-    enough to broadcast them, all other stored rows are copied without a shuffle. ``clustered``
-    says that ``resolve`` leaves each task with the rows of only a few partitions.
+    enough to broadcast them, all other stored rows are copied without a shuffle.
     """
     rows_per_partition = _rows_per_partition(table, changes)
     touched, batch_rows = sorted(rows_per_partition), sum(rows_per_partition.values())
@@ -79,16 +77,14 @@ def merge_into(
             stored = lookup(stored, affected, within, "left_semi")
         candidates = stored.unionByName(changes, allowMissingColumns=True)
 
-    rows = resolve(candidates)
-    if not clustered:
-        rows = regrouped(rows, table.partitioning, len(touched))
+    rows = regrouped(resolve(candidates), table.partitioning, len(touched))
     if unaffected is not None:
         rows = unaffected.unionByName(rows, allowMissingColumns=True)
     version = table.replace(rows, touched, batch, based_on=current)
     return Merged(table, version, touched, batch_rows)
 
 
-def regrouped(rows: DataFrame, partitioning: Partitioning, partitions: int) -> DataFrame:
+def regrouped(rows: DataFrame, partitioning: Partitioning | None, partitions: int) -> DataFrame:
     """Rebalance rows that are bound for so many partitions that they would make many files."""
     return rows if partitions <= MAX_FILES_PER_TASK else rebalanced(rows, partitioning)
 

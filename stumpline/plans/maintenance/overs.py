@@ -3,22 +3,19 @@
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from stumpline.operators.skew import KeyedJob, key_by_key
+from stumpline.operators.skew import HOT_KEY_ROWS, KeyedJob, key_by_key
 from stumpline.plans.loading.feeds import with_over_totals
 from stumpline.sources.schemas import OVER_KEY
 
-MATCHES_PER_BLOCK = 128
-# Four times the balls of a full match. A block with more records per match is hot.
-USUAL_RECORDS_PER_MATCH = 1000
-
-_BLOCK = "_block"
+# The match id with 0 for null, since records without a match are kept too.
+_MATCH = "_match"
 
 
 def retotalled(records: DataFrame, choose: KeyedJob) -> DataFrame:
     """The records that ``choose`` keeps, with ``runs_per_over`` summed over those alone.
 
-    The earlier total becomes ``old_runs_per_over``. Records travel in blocks of consecutive
-    matches, so one shuffle serves ``choose``, the totals and a write that is ordered by match.
+    The earlier total becomes ``old_runs_per_over``. One shuffle by match serves both ``choose``
+    and the totals.
     """
 
     def totalled(rows: DataFrame, hot: bool) -> DataFrame:
@@ -27,12 +24,10 @@ def retotalled(records: DataFrame, choose: KeyedJob) -> DataFrame:
             return with_over_totals(kept)
         return kept.withColumn("runs_per_over", F.sum("total_runs").over(within_over()))
 
-    block = F.zeroifnull(F.floor(F.col("match_id") / MATCHES_PER_BLOCK))
-    blocks = records.withColumns({_BLOCK: block, "old_runs_per_over": F.col("runs_per_over")})
-    hot_rows = MATCHES_PER_BLOCK * USUAL_RECORDS_PER_MATCH
-    return key_by_key(blocks, _BLOCK, totalled, hot_rows).drop(_BLOCK)
+    added = {_MATCH: F.zeroifnull("match_id"), "old_runs_per_over": F.col("runs_per_over")}
+    return key_by_key(records.withColumns(added), _MATCH, totalled, HOT_KEY_ROWS).drop(_MATCH)
 
 
 def within_over(*columns: str) -> WindowSpec:
     """For ``choose``: the records of an over that agree in these columns, without a shuffle."""
-    return Window.partitionBy(_BLOCK, *OVER_KEY, *columns)
+    return Window.partitionBy(_MATCH, *OVER_KEY, *columns)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stumpline.functions.times import parse_day
 from stumpline.operators.cleaning import flag_equals
 from stumpline.operators.latest import latest_per_key
-from stumpline.operators.merge import rebalanced
+from stumpline.operators.merge import rebalanced, regrouped
 from stumpline.plans.loading.feeds import MATCHES, as_if_from_csv, clean_matches
 from stumpline.plans.maintenance.overs import retotalled, within_over
 from stumpline.sources.datasets import small_table
@@ -34,7 +34,8 @@ def repair_doubled_table(
     rows_before, numbered = before.agg(F.count("*"), F.count("record_id")).first()
     if numbered < rows_before:
         raise ValueError(f"{table} has rows without a record_id, whose copies can't be recognised")
-    repaired = stored.replace(retotalled(before, _one_copy_each), based_on=doubled)
+    rows = regrouped(retotalled(before, _one_copy_each), partitioning, len(doubled.folders))
+    repaired = stored.replace(rows, based_on=doubled)
 
     entry = (table, rows_before, repaired.rows_written, datetime.now(timezone.utc))
     log = small_table(warehouse.spark, [entry], _REPAIR_ENTRY)

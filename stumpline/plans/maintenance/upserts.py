@@ -75,7 +75,6 @@ def merge_deliveries(
         lambda candidates: _with_change(retotalled(candidates, _standing_records), batch),
         batch,
         within=OVER_KEY,
-        clustered=True,
     )
 
 

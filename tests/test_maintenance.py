@@ -15,7 +15,7 @@ from tests.support import bag, crashing, feed_of, sql_rows, values
 @pytest.fixture(params=["ordinary matches", "hot matches"])
 def any_match_size(request, monkeypatch):
     if request.param == "hot matches":
-        monkeypatch.setattr(overs, "USUAL_RECORDS_PER_MATCH", 0)
+        monkeypatch.setattr(overs, "HOT_KEY_ROWS", 0)
 
 
 def match_records(spark, *records):

@@ -3,9 +3,11 @@
 import pytest
 
 from stumpline.catalogue import QUERIES
+from stumpline.operators.merge import MAX_FILES_PER_TASK
 from stumpline.operators.skew import HOT_KEY_ROWS
 from stumpline.plans.dashboard.facts import ball_facts
-from stumpline.sources.datasets import read_tables
+from stumpline.plans.maintenance.upserts import merge_deliveries
+from stumpline.sources.datasets import read_table, read_tables
 from tests.odd_feeds import write_hot_tables
 from tests.support import AS_IF_LARGE, assert_matches_sql, configured, final_plan, spec_of
 
@@ -61,3 +63,10 @@ def test_ball_facts_shuffle_the_balls_once(spark, sample_dir):
 def test_filters_reach_the_scan(spark, sample_dir):
     with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         assert "EqualTo(inning,2)" in final_plan(QUERIES["chase_progress"](spark, sample_dir))
+
+
+def test_a_merge_into_many_buckets_writes_few_files_to_each(spark, sample_dir, warehouse):
+    deliveries = read_table(spark, sample_dir, "deliveries_raw").where("over = 0")
+    merged = merge_deliveries(deliveries, warehouse, "first", bucket_width=8)
+    assert len(merged.partitions) > MAX_FILES_PER_TASK
+    assert len(merged.after().inputFiles()) < 1.5 * len(merged.partitions)
