@@ -65,8 +65,8 @@ def test_filters_reach_the_scan(spark, sample_dir):
         assert "EqualTo(inning,2)" in final_plan(QUERIES["chase_progress"](spark, sample_dir))
 
 
-def test_a_merge_into_many_buckets_writes_few_files_to_each(spark, sample_dir, warehouse):
+def test_a_merge_writes_one_file_to_each_small_bucket(spark, sample_dir, warehouse):
     deliveries = read_table(spark, sample_dir, "deliveries_raw").where("over = 0")
-    merged = merge_deliveries(deliveries, warehouse, "first", bucket_width=8)
-    assert len(merged.partitions) > MAX_FILES_PER_TASK
-    assert len(merged.after().inputFiles()) < 1.5 * len(merged.partitions)
+    with configured(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64m"}):
+        merged = merge_deliveries(deliveries, warehouse, "first", bucket_width=8)
+    assert len(merged.after().inputFiles()) == len(merged.partitions) > MAX_FILES_PER_TASK
