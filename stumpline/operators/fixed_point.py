@@ -16,8 +16,8 @@ def solve_fixed_point(
     start: DataFrame,
     step: Callable[[DataFrame], DataFrame],
     tolerance: float,
-    memory: int = 8,
-    max_steps: int = 300,
+    memory: int = 16,
+    max_steps: int = 2000,
 ) -> DataFrame:
     """Iterate ``step`` until no row's error exceeds ``tolerance``, and return the rows.
 
@@ -62,7 +62,7 @@ def solve_fixed_point(
 
 def _overlap(age: int) -> Column:
     """The weighted inner product of the newest change with the one ``age`` steps before it."""
-    return F.zeroifnull(F.sum(F.col("weight") * F.get("_changes", 0) * F.get("_changes", age)))
+    return F.expr(f"coalesce(sum(weight * get(_changes, 0) * get(_changes, {age})), 0)")
 
 
 def _cancelling_shares(overlaps: np.ndarray) -> np.ndarray:

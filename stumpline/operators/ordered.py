@@ -114,26 +114,33 @@ def with_previous_values(
     )
 
 
-def join_next(
-    rows: DataFrame, events: DataFrame, keys: Sequence[str], time: str, event_order: Sequence[str]
+def join_as_of(
+    rows: DataFrame,
+    events: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    event_order: Sequence[str],
+    looks_ahead: bool = False,
 ) -> DataFrame:
-    """Give each row the first event of its key at or after its ``time``, or nulls if none follows.
+    """Give each row the last event of its key at or before its ``time``, or nulls if there is none.
 
-    ``event_order`` names the event's time and then the columns that break ties; these are the
-    columns added. Rows and events are merged into one timeline, so no pairs are formed.
+    With ``looks_ahead`` it is the first event at or after that time. ``event_order`` names the
+    event's time and then the columns that break ties; these are the columns added. Rows and events
+    are merged into one timeline, so no pairs are formed.
     """
+    nearest, beyond = (F.min, min_after) if looks_ahead else (F.max, max_before)
     event = F.struct(*event_order).alias("_event")
     timeline = (
         events.select(*keys, F.col(event_order[0]).alias(time), event)
         .unionByName(rows.select(*keys, time), allowMissingColumns=True)
         .where(F.col(time).isNotNull())
         .groupBy(*keys, time)
-        .agg(F.min("_event").alias("_event"))
+        .agg(nearest("_event").alias("_event"))
     )
-    following = with_running(timeline, keys, [time], _later=min_after("_event")).select(
-        *keys, time, F.coalesce("_event", "_later").alias("_next")
+    matched = with_running(timeline, keys, [time], _other=beyond("_event")).select(
+        *keys, time, F.coalesce("_event", "_other").alias("_nearest")
     )
-    return lookup(rows, following.select(*keys, time, "_next.*"), [*keys, time])
+    return lookup(rows, matched.select(*keys, time, "_nearest.*"), [*keys, time])
 
 
 def _running_in_spans(

@@ -41,6 +41,11 @@ def phase_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return teams.phase_scoring(*read_tables(spark, data_dir, "deliveries_raw", "matches_raw"))
 
 
+def scoring_by_over(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each season's usual and highest runs per over, from the first over to the last."""
+    return teams.scoring_by_over(*read_tables(spark, data_dir, "deliveries_raw", "matches_raw"))
+
+
 def rain_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each season's rain-affected matches with its others."""
     return teams.rain_impact(read_table(spark, data_dir, "matches_raw"))

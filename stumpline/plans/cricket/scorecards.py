@@ -207,8 +207,8 @@ def chase_progress(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
     )
 
 
-def over_scores(balls: DataFrame) -> DataFrame:
-    """The ``runs`` and ``wickets`` of each over that has a ball."""
-    return balls.groupBy(*OVER_KEY).agg(
+def over_scores(balls: DataFrame, *match_columns: str) -> DataFrame:
+    """The ``runs`` and ``wickets`` of each over that has a ball, keeping columns of its match."""
+    return balls.groupBy(*OVER_KEY, *match_columns).agg(
         total("total_runs").alias("runs"), F.count_if(scoring.is_wicket()).alias("wickets")
     )

@@ -7,6 +7,7 @@ from stumpline.functions import scoring
 from stumpline.functions.numbers import lenient_int, ratio, total
 from stumpline.operators.ordered import sum_so_far, with_running
 from stumpline.operators.ranking import with_rank
+from stumpline.plans.cricket.scorecards import over_scores
 from stumpline.plans.records import current_balls, current_matches, team_matches
 
 POINTS_FOR_WIN = 2
@@ -35,6 +36,22 @@ def phase_scoring(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
     )
 
 
+def scoring_by_over(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
+    """How each over of the first and second innings tends to go, season by season."""
+    return (
+        current_balls(deliveries, current_matches(matches).select("match_id", "season"), "left")
+        .where(scoring.in_regular_innings() & scoring.in_regular_over())
+        .transform(over_scores, "season")
+        .groupBy("season", "inning", "over")
+        .agg(
+            F.count("*").alias("overs"),
+            F.avg("runs").alias("mean_runs"),
+            F.max("runs").alias("most_runs"),
+            F.avg("wickets").alias("mean_wickets"),
+        )
+    )
+
+
 def rain_impact(matches: DataFrame) -> DataFrame:
     """Per season, how rain-affected matches compare with the others."""
     return (

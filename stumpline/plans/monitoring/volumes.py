@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stumpline.functions.times import seconds_between
 from stumpline.operators.ordered import (
-    join_next,
+    join_as_of,
     row_position,
     sum_so_far,
     with_previous_values,
@@ -89,9 +89,8 @@ def file_load_latency(landing_files: DataFrame, load_audit: DataFrame) -> DataFr
     files = landing_files.select("file_id", "entity", "landed_at")
     loads = load_audit.withColumnRenamed("table_name", "entity")
     wait = F.floor(seconds_between("landed_at", "loaded_at"))
-    return join_next(files, loads, ["entity"], "landed_at", _LOAD_ORDER).select(
-        "file_id", "entity", "run_id", "loaded_at", wait.alias("wait_seconds")
-    )
+    served = join_as_of(files, loads, ["entity"], "landed_at", _LOAD_ORDER, looks_ahead=True)
+    return served.select("file_id", "entity", "run_id", "loaded_at", wait.alias("wait_seconds"))
 
 
 def _entries(load_audit: DataFrame) -> DataFrame:

@@ -1,18 +1,15 @@
-"""Where the feeds contradict each other or themselves. Nothing enforces this when they load."""
+"""Where the feeds contradict each other. Nothing prevents this, as they load independently."""
 
-from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stumpline.functions import bitsets
 from stumpline.functions.numbers import lenient_int, total
-from stumpline.functions.scoring import WICKETS_PER_INNINGS, in_regular_over, is_wicket, total_runs
-from stumpline.functions.text import column_named
-from stumpline.functions.times import seconds_between
+from stumpline.functions.scoring import WICKETS_PER_INNINGS, is_wicket, total_runs
+from stumpline.operators.ordered import join_as_of
 from stumpline.plans.records import current_balls, current_matches, with_known_text
-from stumpline.sources.schemas import INNINGS_KEY, OVER_KEY
+from stumpline.sources.workspace import checkpointed
 
 
 def orphan_references(matches: DataFrame, deliveries: DataFrame, players: DataFrame) -> DataFrame:
@@ -87,71 +84,28 @@ def reconcile_results(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
     return stated.join(counted, "match_id", "left").withColumn("status", status).drop("rained")
 
 
-def correction_report(records: DataFrame, table_name: str, keys: Sequence[str]) -> DataFrame:
-    """Per column, the number of keys whose records disagree in it, and how far apart they came.
+def check_registrations(deliveries: DataFrame, players: DataFrame) -> DataFrame:
+    """Batters who played for a team that the player feed didn't list them with at the time.
 
-    This shows which values are unsafe to publish early. Only digests of values are shuffled.
+    The last record of that name sent by the batter's first ball decides. ``finding`` is
+    ``unregistered`` if there was none, and ``other_team`` if it names another team or none.
     """
-    names = [name for name in records.columns if name not in (*keys, "record_id", "sent_at")]
-    digests = {name: F.xxhash64(column_named(name)) for name in names}
-    changed = (F.when(F.min(digest) != F.max(digest), name) for name, digest in digests.items())
-    return (
-        with_known_text(records)
-        .dropna(subset=list(keys))
-        .groupBy(*keys)
-        .agg(
-            F.array_compact(F.array(*changed)).alias("changed"),
-            seconds_between(F.min("sent_at"), F.max("sent_at")).alias("seconds"),
-        )
-        .select(F.explode("changed").alias("column_name"), "seconds")
-        .groupBy(F.lit(table_name).alias("table_name"), "column_name")
-        .agg(F.count("*").alias("corrections"), F.max("seconds").alias("longest_seconds"))
-    )
-
-
-def find_missing_balls(deliveries: DataFrame) -> DataFrame:
-    """Overs that lack a ball below their highest, and overs that an innings skips altogether."""
-    over = F.col("over")
-    previous = F.lag(over, default=-1).over(Window.partitionBy(*INNINGS_KEY).orderBy(over))
-    seen = F.col("expected") == over
-    return (
-        _ball_gaps(deliveries)
-        .withColumn("previous", previous)
-        .withColumn("expected", F.explode(F.sequence(F.col("previous") + 1, over)))
-        .where(~seen | (F.col("balls_missing") > 0))
-        .select(
-            *INNINGS_KEY,
-            F.col("expected").alias("over"),
-            F.when(seen, F.col("balls_seen")).otherwise(0).alias("balls_seen"),
-            F.when(seen, F.col("balls_missing")).alias("balls_missing"),
-            F.when(seen, F.col("first_missing")).otherwise(1).alias("first_missing"),
-        )
+    appearances = checkpointed(
+        current_balls(deliveries)
+        .dropna(subset=["batter", "batting_team", "bowled_at"])
+        .groupBy("match_id", "batter", "batting_team")
+        .agg(F.min("bowled_at").alias("batted_at"))
     )
-
-
-def _ball_gaps(deliveries: DataFrame) -> DataFrame:
-    """Per over, the balls seen and missing. They travel as bits, so an over is usually one row."""
-    index = F.col("ball") - 1
-    words = (
-        deliveries.dropna(subset=list(INNINGS_KEY))
-        .where(in_regular_over() & (F.col("ball") >= 1))
-        .groupBy(*OVER_KEY, bitsets.word_of(index).alias("word"))
-        .agg(bitsets.bits_of(index).alias("bits"), F.max("ball").alias("highest"))
-        .repartition(*INNINGS_KEY)
+    records = with_known_text(players).withColumnsRenamed(
+        {"name": "batter", "team": "registered_team", "sent_at": "registered_at"}
     )
-    place = F.row_number().over(Window.partitionBy(*OVER_KEY).orderBy("word")) - 1
-    # A word beyond its place follows one that is absent altogether.
-    gap = F.when(F.col("word") > F.col("place"), 0).otherwise(bitsets.first_absent("bits"))
-    missing = F.when(gap < bitsets.WORD_SIZE, F.col("place") * bitsets.WORD_SIZE + gap + 1)
-    seen = F.sum(F.bit_count("bits")).cast("int")
+    registration = ["registered_at", "record_id", "registered_team"]
+    finding = F.when(F.col("registered_at").isNull(), "unregistered").otherwise("other_team")
     return (
-        words.withColumn("place", place)
-        .groupBy(*OVER_KEY)
-        .agg(
-            seen.alias("balls_seen"),
-            (F.max("highest") - seen).alias("balls_missing"),
-            F.min(missing).alias("first_missing"),
-        )
+        join_as_of(appearances, records, ["batter"], "batted_at", registration)
+        .where(~F.col("batting_team").eqNullSafe(F.col("registered_team")))
+        .withColumn("finding", finding)
+        .drop("record_id")
     )
 
 

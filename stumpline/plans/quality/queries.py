@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from stumpline.plans.loading.feeds import MATCH_NUMBERS, PLAYER_NUMBERS
-from stumpline.plans.quality import consistency, duplicates, profiling
+from stumpline.plans.quality import completeness, consistency, duplicates, profiling
 from stumpline.plans.quality.validation import delivery_rules, match_rules, validate
 from stumpline.sources.datasets import read_as_stored, read_table, read_tables
 from stumpline.sources.schemas import BALL_KEY
@@ -63,10 +63,16 @@ def reconcile_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return consistency.reconcile_results(*feeds)
 
 
+def check_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find batters who played for a team that they weren't registered with at the time."""
+    feeds = read_tables(spark, data_dir, "deliveries_raw", "players_raw")
+    return consistency.check_registrations(*feeds)
+
+
 def correction_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which columns of the feeds get corrected, how often and how late."""
     parts = (
-        consistency.correction_report(read_table(spark, data_dir, table), table, keys)
+        completeness.correction_report(read_table(spark, data_dir, table), table, keys)
         for table, keys in _RAW_FEEDS.items()
     )
     return reduce(DataFrame.unionByName, parts)
@@ -74,7 +80,7 @@ def correction_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_missing_balls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find overs with gaps, whose totals are too low until the rest is sent."""
-    return consistency.find_missing_balls(read_table(spark, data_dir, "deliveries_raw"))
+    return completeness.find_missing_balls(read_table(spark, data_dir, "deliveries_raw"))
 
 
 def duplicate_player_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

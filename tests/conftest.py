@@ -29,6 +29,8 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(scratch / "shared"),
         "spark.sql.warehouse.dir": str(scratch / "catalog"),
         "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "3g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         # Results must not depend on the session's zone, so it is one with an odd offset and DST.
         "spark.sql.session.timeZone": "America/St_Johns",
     }

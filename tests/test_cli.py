@@ -130,3 +130,8 @@ def test_help_lists_every_query(capsys):
     with pytest.raises(SystemExit):
         main(["query", "--help"])
     assert QUERIES.keys() <= set(capsys.readouterr().out.split())
+
+
+def test_the_manual_describes_every_query():
+    manual = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in QUERIES if f"**`{name}`**" not in manual] == []

@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter, defaultdict
 from itertools import combinations
+from operator import ge, le
 
 import pytest
 from pyspark.sql import functions as F
@@ -104,21 +105,26 @@ def test_previous_values_cross_block_borders(rows, series, block_rows):
     )
 
 
-def test_join_next_finds_the_first_event_at_or_after_each_row(spark):
+@pytest.mark.parametrize(("looks_ahead", "pick", "usable"), [(True, min, ge), (False, max, le)])
+def test_as_of_join_finds_the_nearest_event_on_one_side(spark, looks_ahead, pick, usable):
     draw = random.Random(2)
     waiting = [(n, draw.choice([*KEYS, "lonely"]), draw.randrange(60)) for n in range(200)]
     events = [(draw.choice(KEYS), draw.randrange(50), draw.randrange(4)) for _ in range(100)]
-    joined = ordered.join_next(
+    joined = ordered.join_as_of(
         small_table(spark, waiting, "id int, key string, since int"),
         small_table(spark, events, "key string, time int, run int"),
         ["key"],
         "since",
         ["time", "run"],
+        looks_ahead,
     )
-    assert values(joined, "id", "time", "run") == Counter(
-        (n, *min((e[1:] for e in events if e[0] == key and e[1] >= since), default=(None, None)))
-        for n, key, since in waiting
-    )
+
+    def nearest(key, since):
+        candidates = (event[1:] for event in events if event[0] == key and usable(event[1], since))
+        return pick(candidates, default=(None, None))
+
+    expected = Counter((n, *nearest(key, since)) for n, key, since in waiting)
+    assert values(joined, "id", "time", "run") == expected
 
 
 def test_join_during_handles_periods_of_any_length(spark):
