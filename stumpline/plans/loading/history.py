@@ -6,6 +6,7 @@ from itertools import count, takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from stumpline.operators.latest import latest_per_key
@@ -44,7 +45,8 @@ def record_load(
     """Note a load in the audit, unless it is noted. ``job`` tells apart jobs that number runs."""
     entry = (run_id, table, inserted_rows, datetime.now(timezone.utc))
     rows = small_table(warehouse.spark, [entry], schemas.LOAD_AUDIT)
-    warehouse.journal(LOAD_AUDIT).append(rows, f"{job}-{run_id}-{table}")
+    journal = warehouse.journal(LOAD_AUDIT)
+    journal.append(rows.withColumn("job", F.lit(job)), f"{job}-{run_id}-{table}")
 
 
 def recorded_loads(warehouse: Warehouse, run_id: int, tables: Iterable[str]) -> DataFrame:

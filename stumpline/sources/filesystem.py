@@ -40,7 +40,7 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     if not system.rename(origin, destination):
         raise OSError(f"Could not move {source} to {target}")
     # If another job made the target in the meantime, Hadoop has moved the source into it.
-    if exists(spark, f"{target}/{origin.getName()}"):
+    if system.isDirectory(destination) and exists(spark, f"{target}/{origin.getName()}"):
         raise FileExistsError(target)
 
 

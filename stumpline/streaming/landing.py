@@ -19,7 +19,7 @@ from stumpline.session import concurrently
 from stumpline.sources import filesystem, schemas
 from stumpline.sources.text_files import landing_files
 from stumpline.sources.warehouse import ServingStore, Warehouse
-from stumpline.streaming.runner import StreamRunner, watch_folder
+from stumpline.streaming.runner import FILES_PER_BATCH, StreamRunner, file_reader, watch_folder
 
 INGESTED_FILES = "ingested_files"
 
@@ -51,12 +51,16 @@ def ingest_new_files(
     return runner.for_each_batch(numbered, f"{feed.table}_exports", ingest)
 
 
-def watch_csv_files(spark: SparkSession, landing: str, files_per_batch: int = 1000) -> DataFrame:
+def watch_csv_files(
+    spark: SparkSession, landing: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """A stream of the files ``<landing>/<entity>/*.csv``, one row each."""
-    return landing_files(spark.readStream.options(maxFilesPerTrigger=files_per_batch), landing)
+    return landing_files(file_reader(spark, files_per_batch), landing)
 
 
-def watch_bundles(spark: SparkSession, landing: str, files_per_batch: int = 1000) -> DataFrame:
+def watch_bundles(
+    spark: SparkSession, landing: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """A stream of files that arrive packed as the rows of Parquet files, many to a bundle."""
     bundles = watch_folder(spark, landing, schemas.LANDING_FILES, files_per_batch=files_per_batch)
     return bundles.withColumn("source", F.col("_metadata.file_path"))

@@ -5,12 +5,14 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from stumpline.sources.csv_files import CSV_DIALECT
 from stumpline.sources.warehouse import Warehouse
 
+FILES_PER_BATCH = 1000
+
 # State grows with the keys seen, so it is kept on disk and checkpointed as changes.
 STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -20,20 +22,23 @@ STATE_DEFAULTS = {
 }
 
 
+def file_reader(spark: SparkSession, files_per_batch: int = FILES_PER_BATCH) -> DataStreamReader:
+    """A reader of new files. By default Spark would skip those a week older than the newest."""
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
 def watch_folder(
     spark: SparkSession,
     folder: str,
     schema: StructType,
     file_format: str = "parquet",
-    files_per_batch: int = 1000,
+    files_per_batch: int = FILES_PER_BATCH,
     **options: str,
 ) -> DataFrame:
     """The rows of the files that appear in a folder, as a stream with a declared schema."""
     if file_format == "csv":
         options = {**CSV_DIALECT, "enforceSchema": "false", **options}
-    return spark.readStream.load(
-        folder, file_format, schema, maxFilesPerTrigger=files_per_batch, **options
-    )
+    return file_reader(spark, files_per_batch).load(folder, file_format, schema, **options)
 
 
 @dataclass(frozen=True)

@@ -1,5 +1,6 @@
 """The streaming jobs, restarted for every batch and fed in awkward orders."""
 
+import os
 from itertools import count
 from pathlib import Path
 
@@ -229,3 +230,12 @@ def test_each_export_is_a_load_of_its_own(runner, warehouse, database, tmp_path)
     assert values(database.read("deliveries"), "runs_per_over") == bag(*[(6,)] * 6)
     assert audit(warehouse) == bag((0, "deliveries", 4), (1, "deliveries", 2))
     assert {Path(file).name for file in files_under(archive)} >= {"a.csv", "b.csv"}
+
+
+def test_a_file_counts_however_long_ago_it_was_written(spark, runner, warehouse, tmp_path):
+    inbox = Inbox(spark, tmp_path / "inbox", schemas.DELIVERIES)
+    for number, written in enumerate((at(YEAR), at(0))):
+        inbox.receive([ball(number)])
+        os.utime(inbox.folder / f"{number}.parquet", (written.timestamp(),) * 2)
+        runner.to_folder(inbox.stream, "copy").awaitTermination()
+    assert spark.read.parquet(warehouse.path("copy")).count() == 2
