@@ -1,7 +1,10 @@
 """Delimited files with a header line."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import IntegralType, StringType, StructField, StructType
+
+from stumpline.functions.text import column_named
 
 # RFC 4180 quoting: a quote inside a quoted cell is doubled. Spark's default is a backslash.
 CSV_DIALECT = {"header": "true", "escape": '"'}
@@ -30,7 +33,20 @@ def read_csv(
     types = {field.name: field.dataType for field in schema}
     header = reader.csv(path).columns
     fields = [StructField(name, types.get(name, StringType())) for name in header]
-    return reader.schema(StructType(fields)).csv(path)
+    return read_declared(reader, path, StructType(fields))
+
+
+def read_declared(
+    reader: DataFrameReader | DataStreamReader, path: str, schema: StructType
+) -> DataFrame:
+    """Read CSV files that have exactly these columns. A cell that doesn't fit its type is null.
+
+    Spark's parser would also reject a padded whole number, so those columns are cast from text.
+    """
+    whole = {f.name: f.dataType for f in schema if isinstance(f.dataType, IntegralType)}
+    fields = [StructField(f.name, StringType()) if f.name in whole else f for f in schema]
+    casts = {name: column_named(name).try_cast(kind) for name, kind in whole.items()}
+    return reader.schema(StructType(fields)).csv(path).withColumns(casts)
 
 
 def write_csv(rows: DataFrame, path: str, **options: str) -> None:

@@ -37,6 +37,6 @@ def _whole_files(reader: DataFrameReader | DataStreamReader, pattern: str) -> Da
     return reader.text(pattern, wholetext=True).select(
         F.url_decode(escaped).alias("path"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
-        F.col("value").alias("content"),
+        F.ltrim("value", F.lit("\N{BYTE ORDER MARK}")).alias("content"),
         address.alias("source"),
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from stumpline.sources.csv_files import CSV_DIALECT
+from stumpline.sources.csv_files import CSV_DIALECT, read_declared
 from stumpline.sources.warehouse import Warehouse
 
 FILES_PER_BATCH = 1000
@@ -36,9 +36,11 @@ def watch_folder(
     **options: str,
 ) -> DataFrame:
     """The rows of the files that appear in a folder, as a stream with a declared schema."""
-    if file_format == "csv":
-        options = {**CSV_DIALECT, "enforceSchema": "false", **options}
-    return file_reader(spark, files_per_batch).load(folder, file_format, schema, **options)
+    reader = file_reader(spark, files_per_batch)
+    if file_format != "csv":
+        return reader.load(folder, file_format, schema, **options)
+    options = {**CSV_DIALECT, "enforceSchema": "false", **options}
+    return read_declared(reader.options(**options), folder, schema)
 
 
 @dataclass(frozen=True)

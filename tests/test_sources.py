@@ -12,6 +12,7 @@ from stumpline.plans.loading.feeds import FEEDS, as_if_from_csv
 from stumpline.sources import filesystem, jdbc, schemas, tables, workspace
 from stumpline.sources.csv_files import read_csv, write_csv
 from stumpline.sources.datasets import read_table, small_table
+from stumpline.sources.text_files import landing_files
 from stumpline.sources.warehouse import Warehouse
 from tests.support import bag, crashing, files_under, values, write_text
 
@@ -51,6 +52,16 @@ def test_declared_types_apply_by_name(spark, tmp_path):
     assert values(rows) == bag((" 7", "1.5", 3))
 
 
+def test_padded_numbers_survive_a_declared_type(spark, tmp_path):
+    file = write_text(tmp_path / "a.csv", "player_id,strike_rate\n 7 , 1.5 \nNA,NA\n")
+    assert values(read_csv(spark, file, schema=schemas.PLAYERS)) == bag((7, 1.5), (None, None))
+
+
+def test_a_byte_order_mark_is_not_part_of_a_hand_made_file(spark, tmp_path):
+    write_text(tmp_path / "players" / "a.csv", "\N{BYTE ORDER MARK}name\nBo")
+    assert values(landing_files(spark.read, str(tmp_path)), "content") == bag(("name\nBo",))
+
+
 def test_types_are_inferred_and_ragged_lines_fitted(spark, tmp_path):
     rows = read_csv(spark, write_text(tmp_path / "a.csv", "a,b,c\n007,1.5,NA,extra\n\n2\n"))
     assert rows.dtypes == [("a", "int"), ("b", "double"), ("c", "string")]
