@@ -24,13 +24,15 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], version: str = "record_
     return top_rows(keyed, keys, [F.desc(version)], 1, out="_recency").drop("_recency")
 
 
-def distinct_records(rows: DataFrame) -> DataFrame:
-    """One row per ``record_id``. Rows that share it are copies, so any of them will do.
+def distinct_records(rows: DataFrame, wanted: Column | str = "true") -> DataFrame:
+    """One row per ``wanted`` record. Rows that share a ``record_id`` are copies, so any will do.
 
-    Records travel in blocks of consecutive ids, which keeps related rows together for storage.
+    Records travel in blocks of consecutive ids, which keeps related rows together for storage. The
+    unwanted ones are dropped before they travel.
     """
+
+    def one_each(copies: DataFrame, _: bool) -> DataFrame:
+        return latest_per_key(copies.where(wanted), ["_block", "record_id"])
+
     blocks = rows.withColumn("_block", F.floor(F.col("record_id") / RECORDS_PER_BLOCK))
-    records = key_by_key(
-        blocks, "_block", lambda copies, _: latest_per_key(copies, ["_block", "record_id"])
-    )
-    return records.drop("_block")
+    return key_by_key(blocks, "_block", one_each).drop("_block")

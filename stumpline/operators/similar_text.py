@@ -7,7 +7,8 @@ pieces had changed in length. Only texts that share a hash are compared. The num
 text is fixed, however long the text and however large its group.
 
 Few pieces mean few hashes, but texts that are much alike then crowd into one. A crowd is not
-compared; its texts are indexed again in finer pieces.
+compared; its texts are indexed again in finer pieces. A crowd that outlasts the finest pieces is
+dealt into parts, which are compared in different tasks.
 """
 
 import json
@@ -20,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stumpline.operators.joins import lookup
+from stumpline.operators.skew import dealt_out
 from stumpline.sources.workspace import materialised
 
 MAX_EDITS = 2
@@ -48,10 +50,13 @@ def near_pairs(
     found = []
     for pieces in PIECES:
         index, probes = _index_and_probes(texts, keys, text, pieces)
-        crowds = None if pieces == PIECES[-1] else _crowds(index, crowd_size)
+        crowds = _crowds(index, crowd_size)
         if crowds is None:
             found.append(_compared(index, probes, keys))
             break
+        if pieces == PIECES[-1]:
+            found.append(_compared_in_parts(index, probes, keys, crowds, crowd_size))
+            break
         found.append(_compared(lookup(index, crowds, ["_hash"], "left_anti"), probes, keys))
         # A text also probes for its own hashes, so this has both texts of every pair left out.
         crowded = lookup(probes, crowds, ["_hash"], "left_semi")
@@ -62,9 +67,7 @@ def near_pairs(
 def _index_and_probes(
     texts: DataFrame, keys: Sequence[str], text: str, pieces: int
 ) -> tuple[DataFrame, DataFrame]:
-    # Spark sizes partitions and picks joins by the texts, not knowing that each becomes many rows.
-    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    texts = texts.select(*keys, text).repartition(partitions, text, *keys)
+    texts = dealt_out(texts.select(*keys, text), text, *keys)
     choices = [_Gaps(*choice) for choice in combinations(range(pieces), 2)]
     return (
         _hashed(texts, keys, text, pieces, choices, "_indexed"),
@@ -78,6 +81,19 @@ def _crowds(index: DataFrame, size: int) -> DataFrame | None:
     return None if crowds.isEmpty() else crowds
 
 
+def _compared_in_parts(
+    index: DataFrame, probes: DataFrame, keys: Sequence[str], crowds: DataFrame, size: int
+) -> DataFrame:
+    """Put each indexed text of a crowd in one part, and send each probe to all of its parts."""
+    parts, split_keys = F.floor(F.zeroifnull("count") / (size + 1)) + 1, [*keys, "_part"]
+    own, every = F.pmod(F.xxhash64("_indexed"), parts), F.explode(F.sequence(F.lit(0), parts - 1))
+    sides = (
+        dealt_out(lookup(rows, crowds, ["_hash"]).withColumn("_part", part), "_hash", *split_keys)
+        for rows, part in ((index, own), (probes, every))
+    )
+    return _compared(*sides, split_keys).drop("_part")
+
+
 def _compared(index: DataFrame, probes: DataFrame, keys: Sequence[str]) -> DataFrame:
     return (
         index.hint("merge")

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from stumpline.functions import ColumnOrName
 from stumpline.operators.joins import lookup
+from stumpline.sources.workspace import materialised
 
 logger = logging.getLogger(__name__)
 
 # A key with more rows than this is treated as hot.
 HOT_KEY_ROWS = 20_000
-MAX_LISTED_KEYS = 1000
 
 # Takes the rows of some keys, and whether those keys are hot.
 KeyedJob = Callable[[DataFrame, bool], DataFrame]
@@ -36,17 +36,16 @@ def split_hot_keys(
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows of keys with at most ``hot_rows`` rows, and the others, or None if there are none.
 
-    This costs a pass over that one column. Rows with a null key are left out. If there are too
-    many hot keys to list, all rows count as hot.
+    Finding out costs a pass over that one column. Rows with a null key are left out. The hot keys
+    stay in a table that the rows are joined with, so there can be any number of them.
     """
     rows = rows.where(F.col(key).isNotNull())
-    hot = rows.groupBy(key).count().where(F.col("count") > hot_rows)
-    listed = [row[key] for row in hot.orderBy(key).limit(MAX_LISTED_KEYS + 1).collect()]
-    if not listed:
+    hot = rows.groupBy(key).count().where(F.col("count") > hot_rows).select(key)
+    if hot.isEmpty():
         return rows, None
-    logger.info("Hot values of %s, such as %s, take a slower way", key, listed[0])
-    is_hot = F.col(key).isin(listed) if len(listed) <= MAX_LISTED_KEYS else F.lit(True)
-    return rows.where(~is_hot), rows.where(is_hot)
+    logger.info("Some values of %s are hot and take a slower way", key)
+    hot = materialised(hot)
+    return lookup(rows, hot, [key], "left_anti"), lookup(rows, hot, [key], "left_semi")
 
 
 def with_part(rows: DataFrame, keys: Sequence[str], member: str, part_rows: int) -> DataFrame:
@@ -61,6 +60,11 @@ def with_part(rows: DataFrame, keys: Sequence[str], member: str, part_rows: int)
     return lookup(rows, large, keys).withColumn("part", part.cast("int")).drop("_parts")
 
 
+def dealt_out(rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
+    """Partition rows that are about to multiply; by their size alone, Spark would use one task."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def spread(rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
     """Deal scanned rows out over all cores before costly work on each, if most would be idle.
 

@@ -2,53 +2,26 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stumpline.functions.text import column_named
 from stumpline.operators.cleaning import text_columns
-from stumpline.operators.joins import MAX_BROADCAST_ROWS, lookup
-from stumpline.operators.skew import HOT_KEY_ROWS
-from stumpline.sources.workspace import checkpointed
+from stumpline.operators.joins import lookup
 
 
-def partition_total(
-    rows: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    out: str,
-    max_broadcast: int = MAX_BROADCAST_ROWS,
-    hot_rows: int = HOT_KEY_ROWS,
-) -> DataFrame:
+def partition_total(rows: DataFrame, keys: Sequence[str], value: str, out: str) -> DataFrame:
     """Put each group's sum of ``value`` on all of its rows, as the last column ``out``.
 
     Null keys form groups, null values are ignored, and a group of only nulls gives null. Text is
     summed as doubles, skipping what isn't a number.
 
-    A plain window would send a whole group to one task, and rows that lost their keys can make one
-    group huge. So a first pass over just these columns sums and counts the groups. If there are
-    few enough, all sums are broadcast and no row is shuffled. Otherwise only the sums of hot groups
-    are, and their rows are salted on the way through the window that serves all others.
+    A window would send a whole group to one task, and rows that lost their keys can make one group
+    huge. So the sums are aggregated from just these columns and joined back, which lets Spark
+    broadcast them or split a hot group.
     """
     amount, grouping = column_named(value), [column_named(key) for key in keys]
     if value in text_columns(rows):
         amount = amount.try_cast("double")
-    rows, seen = rows.drop(out), Observation()
-    groups = checkpointed(
-        rows.groupBy(*grouping)
-        .agg(F.sum(amount).alias(out), F.count("*").alias("_size"))
-        .observe(seen, F.count("*").alias("groups"))
-    )
-    if seen.get["groups"] <= max_broadcast:
-        return lookup(rows, F.broadcast(groups.drop("_size")), keys)
-
-    hot = groups.where(F.col("_size") > hot_rows).orderBy(F.desc("_size")).limit(max_broadcast)
-    is_hot = F.col("_size").isNotNull()
-    windowed = F.sum(amount).over(Window.partitionBy(*grouping, "_salt"))
-    return (
-        lookup(rows, F.broadcast(hot), keys)
-        # Unlike a hash of the row, this salt also parts exact copies.
-        .withColumn("_salt", F.when(is_hot, F.spark_partition_id()))
-        .withColumn(out, F.when(is_hot, F.col(out)).otherwise(windowed))
-        .drop("_size", "_salt")
-    )
+    rows = rows.drop(out)
+    return lookup(rows, rows.groupBy(*grouping).agg(F.sum(amount).alias(out)), keys)

@@ -5,17 +5,22 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stumpline.operators.joins import lookup
 from stumpline.operators.latest import all_present
 from stumpline.operators.similar_text import near_pairs
+from stumpline.operators.skew import dealt_out, with_part
 from stumpline.plans.records import current_players
 from stumpline.sources.workspace import checkpointed
 
+IDS_PER_BLOCK = 256
+
 
 def duplicate_player_candidates(players: DataFrame) -> DataFrame:
     """Every pair of players with the same ``born`` whose names are at most two edits apart.
 
     A placeholder date can be shared by millions, so names are matched through an index rather than
-    against each other, and each spelling only once, however many players have it.
+    against each other, and each spelling only once, however many players have it. Namesakes are
+    dealt into blocks, and every pair of blocks is a unit of work that any task can take.
     """
     lowered = F.translate("name", ascii_uppercase, ascii_lowercase)
     people = checkpointed(
@@ -27,12 +32,20 @@ def duplicate_player_candidates(players: DataFrame) -> DataFrame:
     shared = spellings.where(F.col("count") > 1).select(
         "born", *(F.col("name").alias(end) for end in ("text_a", "text_b")), F.lit(0).alias("edits")
     )
+    blocks = (
+        with_part(people, ["born", "name"], "player_id", IDS_PER_BLOCK)
+        .groupBy("born", "name", "part")
+        .agg(F.collect_list("player_id"))
+    )
     one, other = F.col("one"), F.col("other")
     return (
         near_pairs(spellings, ["born"], "name")
         .unionByName(shared)
-        .join(people.toDF("born", "text_a", "one"), ["born", "text_a"])
-        .join(people.toDF("born", "text_b", "other"), ["born", "text_b"])
+        .transform(lookup, blocks.toDF("born", "text_a", "part_a", "ids_a"), ["born", "text_a"])
+        .transform(lookup, blocks.toDF("born", "text_b", "part_b", "ids_b"), ["born", "text_b"])
+        .transform(dealt_out, "born", "text_a", "part_a", "text_b", "part_b")
+        .select(F.explode("ids_a").alias("one"), "ids_b", "edits")
+        .select("one", F.explode("ids_b").alias("other"), "edits")
         .where((F.col("edits") > 0) | (one < other))
         .select(
             F.least(one, other).alias("player_id_a"),

@@ -67,7 +67,7 @@ def validate(
         return warehouse.publish(f"quarantined_{name}", with_broken_rules(failing, rules))
 
     def accept() -> DataFrame:
-        return warehouse.publish(f"accepted_{name}", distinct_records(records).where(~fails))
+        return warehouse.publish(f"accepted_{name}", distinct_records(records, ~fails))
 
     quarantined, _ = concurrently(warehouse.spark, quarantine, accept)
     return quarantined.select("record_id", F.explode("broken_rules").alias("rule"), subject)

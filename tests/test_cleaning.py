@@ -7,14 +7,7 @@ from stumpline.operators.totals import partition_total
 from stumpline.plans.loading.feeds import clean_deliveries, clean_matches, clean_players
 from stumpline.sources import schemas
 from stumpline.sources.datasets import read_table, small_table
-from tests.support import bag, feed_of, final_plan, values
-
-TOTAL_STRATEGIES = {
-    "all sums broadcast": {},
-    "window": {"max_broadcast": 1},
-    "window with a salted hot group": {"max_broadcast": 1, "hot_rows": 2},
-    "more hot groups than are broadcast": {"max_broadcast": 1, "hot_rows": 1},
-}
+from tests.support import AS_IF_LARGE, bag, configured, feed_of, final_plan, values
 
 
 def test_trim_strings_changes_only_text_columns(spark):
@@ -56,8 +49,7 @@ def test_season_and_rain_flag_see_the_text_before_it_is_trimmed(spark):
     assert [match.season for match in parsed] == ["2009", "2012", "2008", None, None]
 
 
-@pytest.mark.parametrize("strategy", TOTAL_STRATEGIES)
-def test_every_row_gets_the_total_of_its_whole_group(spark, strategy):
+def test_every_row_gets_the_total_of_its_whole_group(spark):
     expected = [
         *[(1, 0, 4, 9)] * 2,
         (1, 0, 1, 9),
@@ -69,7 +61,7 @@ def test_every_row_gets_the_total_of_its_whole_group(spark, strategy):
         (None, None, 2**31 - 1, 2**32 - 2),
     ]
     rows = small_table(spark, [row[:3] for row in expected], "a int, b int, runs int")
-    totalled = partition_total(rows, ["a", "b"], "runs", "total", **TOTAL_STRATEGIES[strategy])
+    totalled = partition_total(rows, ["a", "b"], "runs", "total")
     assert values(totalled) == bag(*expected)
 
 
@@ -78,17 +70,24 @@ def test_totals_of_a_text_column_skip_what_is_no_number(spark):
     assert values(partition_total(rows, ["over"], "runs", "total"), "total") == bag(*[(5.5,)] * 3)
 
 
-@pytest.mark.parametrize(
-    ("table", "clean"),
-    [("matches", clean_matches), ("deliveries", clean_deliveries), ("players", clean_players)],
-)
-def test_cleaning_a_moderate_load_shuffles_no_row(spark, sample_dir, table, clean):
+@pytest.mark.parametrize("table, clean", [("matches", clean_matches), ("players", clean_players)])
+def test_cleaning_matches_and_players_shuffles_nothing(spark, sample_dir, table, clean):
     plan = final_plan(clean(read_table(spark, sample_dir, f"{table}_raw")))
-    assert "hashpartitioning" not in plan
+    assert "Exchange" not in plan
     assert "Python" not in plan
 
 
-def test_totalling_a_large_load_shuffles_its_rows_once(spark, sample_dir):
-    balls = read_table(spark, sample_dir, "deliveries_raw").select(*schemas.OVER_KEY, "total_runs")
-    totalled = partition_total(balls, schemas.OVER_KEY, "total_runs", "total", max_broadcast=10)
-    assert final_plan(totalled).count("Exchange hashpartitioning") == 1
+def test_few_over_totals_are_broadcast_and_never_stored(spark, sample_dir):
+    plan = final_plan(clean_deliveries(read_table(spark, sample_dir, "deliveries_raw")))
+    assert "BroadcastHashJoin" in plan
+    assert not [step for step in ("Python", "Window", "ExistingRDD") if step in plan]
+
+
+def test_a_third_of_the_rows_without_keys_are_totalled_in_several_tasks(spark):
+    rows = spark.range(90_000).selectExpr("*", "if(id % 3 = 0, NULL, id DIV 6) AS key", "1 AS runs")
+    with configured(spark, {**AS_IF_LARGE, "spark.sql.shuffle.partitions": "32"}):
+        totalled = partition_total(rows, ["key"], "runs", "total")
+        placed = totalled.selectExpr("*", "spark_partition_id() AS task").collect()
+    keyless = [row for row in placed if row.key is None]
+    assert {row.total for row in keyless} == {30_000}
+    assert len({row.task for row in keyless}) > 1

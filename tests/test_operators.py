@@ -17,9 +17,11 @@ from stumpline.operators.latest import distinct_records, latest_per_key
 from stumpline.operators.quantiles import exact_percentiles
 from stumpline.operators.ranking import with_rank
 from stumpline.operators.similar_text import near_pairs
+from stumpline.plans.quality.duplicates import duplicate_player_candidates
+from stumpline.sources import schemas
 from stumpline.sources.datasets import small_table
 from tests.brute_force import components_of, edit_distance
-from tests.support import AS_IF_LARGE, at, configured, final_plan, values
+from tests.support import AS_IF_LARGE, at, configured, feed_of, final_plan, values
 
 KEYS = ["hot"] * 6 + ["a", "b", None]
 
@@ -179,15 +181,30 @@ def test_distinct_records_copes_with_a_record_that_is_sent_without_end(spark):
     assert values(distinct_records(ids)) == Counter((n,) for n in range(5001))
 
 
-@pytest.mark.parametrize(("listed", "hot_keys"), [(10, {"hot"}), (0, {"hot", "a", "b"})])
-def test_hot_keys_take_their_own_way(rows, series, monkeypatch, listed, hot_keys):
-    monkeypatch.setattr(skew, "MAX_LISTED_KEYS", listed)
-    marked = skew.key_by_key(rows, "key", lambda part, hot: part.withColumn("hot", F.lit(hot)), 100)
-    assert values(marked, "step", "hot") == Counter(
-        (step, key in hot_keys) for key, step, _ in series if key is not None
+def with_way(rows, hot):
+    return rows.withColumn("hot", F.lit(hot))
+
+
+def test_hot_keys_take_their_own_way(rows, series):
+    assert values(skew.key_by_key(rows, "key", with_way, 100), "step", "hot") == Counter(
+        (step, key == "hot") for key, step, _ in series if key is not None
     )
 
 
+def test_ordinary_keys_keep_their_way_however_many_are_hot(spark):
+    rows = spark.range(6500).selectExpr("if(id < 6000, id % 2000, id) AS key")
+    marked = skew.key_by_key(rows, "key", with_way, hot_rows=2)
+    assert values(marked, F.col("key") < 2000, "hot") == {(True, True): 6000, (False, False): 500}
+
+
+def test_the_pairs_of_many_namesakes_are_made_in_many_tasks(spark):
+    namesakes = [{"player_id": n, "name": "Bo Li", "born": "01-01-1990"} for n in range(4000)]
+    pairs = duplicate_player_candidates(feed_of(spark, schemas.PLAYERS, namesakes))
+    sums = pairs.agg(F.count("*"), F.sum(F.col("player_id_a") + F.col("player_id_b"))).first()
+    assert sums == (7_998_000, 3999 * 7_998_000)
+    assert largest_partition_share(pairs) < 0.25
+
+
 def test_only_large_groups_are_dealt_out_to_parts(rows, series):
     sizes = values(skew.with_part(rows, ["key"], "step", 60), "key", "part")
     assert sizes.total() == len(series)
