@@ -26,6 +26,11 @@ def known_text(name: str) -> Column:
     return F.expr(KNOWN_TEXT.format(quoted(name)))
 
 
+def folded(column: ColumnOrName) -> Column:
+    """Text in upper case and without any white space, for comparing what was typed by hand."""
+    return F.upper(F.regexp_replace(column, r"[\s\p{Z}]+", ""))
+
+
 def capitalised(column: ColumnOrName) -> Column:
     """The first character in upper case and all others in lower case."""
     return F.concat(F.upper(F.substring(column, 1, 1)), F.lower(F.substr(column, F.lit(2))))

@@ -6,10 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stumpline.functions.numbers import lenient_int, total
-from stumpline.functions.scoring import WICKETS_PER_INNINGS, is_wicket, total_runs
-from stumpline.operators.ordered import join_as_of
-from stumpline.plans.records import current_balls, current_matches, with_known_text
-from stumpline.sources.workspace import checkpointed
+from stumpline.functions.scoring import (
+    WICKETS_PER_INNINGS,
+    in_regular_innings,
+    is_wicket,
+    total_runs,
+)
+from stumpline.functions.text import folded
+from stumpline.plans.quality.completeness import find_missing_balls
+from stumpline.plans.records import current_balls, current_matches, had_rain, with_known_text
 
 
 def orphan_references(matches: DataFrame, deliveries: DataFrame, players: DataFrame) -> DataFrame:
@@ -51,7 +56,8 @@ def reconcile_targets(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
 def reconcile_results(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Each match's stated result and margin beside those that the balls of its innings give.
 
-    A match that rain gave a new target can't be judged by its two totals.
+    A match that rain gave a new target can't be judged by its two totals. Nor is a match to blame
+    for a difference while the ball feed has a known gap in it; it is ``incomplete``.
     """
     first, second = (F.sum(F.when(F.col("inning") == n, total_runs())) for n in (1, 2))
     in_hand = WICKETS_PER_INNINGS - F.count_if((F.col("inning") == 2) & is_wicket())
@@ -68,45 +74,25 @@ def reconcile_results(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
     )
     stated = current_matches(matches).select(
         "match_id",
-        "rained",
+        had_rain().alias("rained"),
         F.col("result").alias("stated_result"),
         lenient_int("result_margin").alias("stated_margin"),
     )
-    result = F.col("counted_result")
+    gaps = find_missing_balls(deliveries.where(in_regular_innings()))
+    gap_counts = gaps.groupBy("match_id").agg(F.count("*").alias("gaps"))
+    result, stated_result = folded("counted_result"), folded("stated_result")
+    same_margin = (result == "TIE") | (F.col("stated_margin") == F.col("counted_margin"))
     status = (
         F.when(result.isNull(), "no_balls")
-        .when(F.col("stated_result") == "no result", "abandoned")
+        .when(stated_result == "NORESULT", "abandoned")
         .when(F.col("rained"), "rain")
-        .when(~result.eqNullSafe(F.col("stated_result")), "result_differs")
-        .when((result == "tie") | (F.col("stated_margin") == F.col("counted_margin")), "agrees")
-        .otherwise("margin_differs")
-    )
-    return stated.join(counted, "match_id", "left").withColumn("status", status).drop("rained")
-
-
-def check_registrations(deliveries: DataFrame, players: DataFrame) -> DataFrame:
-    """Batters who played for a team that the player feed didn't list them with at the time.
-
-    The last record of that name sent by the batter's first ball decides. ``finding`` is
-    ``unregistered`` if there was none, and ``other_team`` if it names another team or none.
-    """
-    appearances = checkpointed(
-        current_balls(deliveries)
-        .dropna(subset=["batter", "batting_team", "bowled_at"])
-        .groupBy("match_id", "batter", "batting_team")
-        .agg(F.min("bowled_at").alias("batted_at"))
-    )
-    records = with_known_text(players).withColumnsRenamed(
-        {"name": "batter", "team": "registered_team", "sent_at": "registered_at"}
-    )
-    registration = ["registered_at", "record_id", "registered_team"]
-    finding = F.when(F.col("registered_at").isNull(), "unregistered").otherwise("other_team")
-    return (
-        join_as_of(appearances, records, ["batter"], "batted_at", registration)
-        .where(~F.col("batting_team").eqNullSafe(F.col("registered_team")))
-        .withColumn("finding", finding)
-        .drop("record_id")
+        .when((result == stated_result) & same_margin, "agrees")
+        .when(F.col("gaps") > 0, "incomplete")
+        .when(result == stated_result, "margin_differs")
+        .otherwise("result_differs")
     )
+    compared = stated.join(counted, "match_id", "left").join(gap_counts, "match_id", "left")
+    return compared.withColumn("status", status).drop("rained", "gaps")
 
 
 def _orphans(kind: str, rows: DataFrame, column: str, known: DataFrame) -> DataFrame:

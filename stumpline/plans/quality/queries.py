@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from stumpline.plans.loading.feeds import MATCH_NUMBERS, PLAYER_NUMBERS
-from stumpline.plans.quality import completeness, consistency, duplicates, profiling
+from stumpline.plans.quality import completeness, consistency, duplicates, profiling, registrations
 from stumpline.plans.quality.validation import delivery_rules, match_rules, validate
 from stumpline.sources.datasets import read_as_stored, read_table, read_tables
 from stumpline.sources.schemas import BALL_KEY
@@ -66,7 +66,7 @@ def reconcile_results(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find batters who played for a team that they weren't registered with at the time."""
     feeds = read_tables(spark, data_dir, "deliveries_raw", "players_raw")
-    return consistency.check_registrations(*feeds)
+    return registrations.check_registrations(*feeds)
 
 
 def correction_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ missing values turned into null. Spark reads only the columns that a job goes on
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stumpline.functions.text import KNOWN_TEXT
+from stumpline.functions.text import KNOWN_TEXT, folded
 from stumpline.functions.times import is_year, parse_day
 from stumpline.operators.cleaning import flag_equals, map_strings, year_from_text
 from stumpline.operators.joins import lookup
@@ -78,6 +78,11 @@ def latest_balls(records: DataFrame) -> DataFrame:
     return with_known_text(latest_per_key(records, BALL_KEY))
 
 
+def had_rain() -> Column:
+    """Whether a match's method is ``D/L`` in any spelling. The flag ``rained`` knows only one."""
+    return folded("method").eqNullSafe("D/L")
+
+
 def has_two_teams() -> Column:
     """Whether a match names two different teams."""
     return F.col("team1") != F.col("team2")
