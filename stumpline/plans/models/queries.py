@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stumpline.plans.models import forecasts, networks, resources, sketches, styles
+from stumpline.plans.models import forecasts, networks, rain, resources, sketches, styles
 from stumpline.sources.datasets import read_table, read_tables
 from stumpline.sources.warehouse import Warehouse
 
@@ -30,8 +30,8 @@ def expected_runs_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rain_revised_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate a fair target for each rain-affected chase, and flag stated ones far from it."""
-    feeds = read_tables(spark, data_dir, "matches_raw", "deliveries_raw")
-    return resources.rain_revised_targets(*feeds)
+    feeds = read_tables(spark, data_dir, "matches_raw", "deliveries_raw", "stoppages_raw")
+    return rain.rain_revised_targets(*feeds)
 
 
 def approx_distinct_batters(

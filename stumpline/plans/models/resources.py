@@ -1,18 +1,17 @@
-"""What overs and wickets are worth in runs, and what that means for rain-shortened chases."""
+"""What overs and wickets are worth in runs."""
 
+from collections.abc import Iterable
 from itertools import groupby
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from stumpline.functions import scoring
-from stumpline.functions.numbers import lenient_int, ratio
-from stumpline.functions.scoring import BALLS_PER_OVER, OVERS_PER_INNINGS, WICKETS_PER_INNINGS
+from stumpline.functions.scoring import OVERS_PER_INNINGS, WICKETS_PER_INNINGS
 from stumpline.plans.cricket.scorecards import over_scores
-from stumpline.plans.records import current_balls, current_matches
+from stumpline.plans.records import current_balls
 from stumpline.sources.datasets import small_table
-from stumpline.sources.workspace import checkpointed
 
 _EXPECTED_RUNS = "over int, wickets_lost int, observations bigint, expected_runs double"
 
@@ -29,95 +28,52 @@ def first_innings_overs(deliveries: DataFrame) -> DataFrame:
 
 
 def expected_runs_table(overs: DataFrame) -> DataFrame:
-    """The runs still to come at the start of each over, by wickets lost.
+    """The runs still to come at the start of each over, by wickets lost."""
+    return small_table(overs.sparkSession, expected_runs(moves(overs)), _EXPECTED_RUNS)
 
-    Spark reduces the overs to counts of moves between states. Whatever the data, there are at most
-    20 x 10 x 11 of those, and the table is filled from them backwards, last over first.
-    """
+
+def moves(overs: DataFrame, *groups: str) -> list[Row]:
+    """The overs, reduced to counts of moves between states: at most 20 x 10 x 11 per group."""
     next_lost = F.least(F.col("wickets_lost") + F.col("wickets"), F.lit(WICKETS_PER_INNINGS))
-    moves = (
+    return (
         overs.where(F.col("wickets_lost") < WICKETS_PER_INNINGS)
-        .groupBy("over", "wickets_lost", next_lost.alias("next_lost"))
+        .groupBy("over", "wickets_lost", next_lost.alias("next_lost"), *groups)
         .agg(F.count("*").alias("times"), F.sum("runs").alias("runs"))
         .collect()
     )
-    expected, rows = {}, []
-    for (over, lost), group in groupby(sorted(moves, reverse=True), lambda move: move[:2]):
+
+
+def expected_runs(counted: Iterable[Row]) -> list[tuple[int, int, int, float]]:
+    """Over, wickets lost, observations and runs to come for each state, filled last over first."""
+    expected, states = {}, []
+    for (over, lost), group in groupby(sorted(counted, reverse=True), lambda move: move[:2]):
         observations = runs = 0
         for move in group:
             observations += move.times
             runs += move.runs + move.times * expected.get((over + 1, move.next_lost), 0.0)
         expected[over, lost] = runs / observations
-        rows.append((over, lost, observations, expected[over, lost]))
-    return small_table(overs.sparkSession, rows, _EXPECTED_RUNS)
+        states.append((over, lost, observations, expected[over, lost]))
+    return states
 
 
-def fit_decay(expected_runs: DataFrame) -> float:
-    """The b for which ``1 - exp(-b * overs left)`` best fits the runs of a side with all wickets.
+def fit_curves(states: list[tuple[int, int, int, float]]) -> tuple[float, list[float]]:
+    """The decay b, and for each number of wickets lost the strength f, that best fit the states.
 
-    This is the curve of Duckworth and Lewis (1998). Few sides reach the late overs without loss,
-    so the curve, weighted by observations, stands in for the table's thin and missing entries.
-    """
-    states = expected_runs.where(F.col("wickets_lost") == 0).collect()
-    decays = np.linspace(1e-4, 0.2, 2000)
-    if len(states) < 2:
-        return float(decays[0])
-    over, _, weight, runs = np.array(states, dtype=float).T
-    curves = 1 - np.exp(-np.outer(decays, OVERS_PER_INNINGS - over))
-    scales = (curves * runs) @ weight / (curves**2 @ weight)
-    return float(decays[np.argmin((scales[:, None] * curves - runs) ** 2 @ weight)])
-
-
-def rain_revised_targets(
-    matches: DataFrame, deliveries: DataFrame, margin: float = 0.15, min_runs: int = 5
-) -> DataFrame:
-    """A fair target for each rain-affected chase, and a ``verdict`` on the stated one.
-
-    The fair target scales the first innings by the two sides' shares of a full innings' scoring
-    resources. A stated target is ``too_high`` or ``too_low`` if it is off by more than ``margin``
-    of the fair one and by more than ``min_runs``. Other verdicts say which input is missing.
+    The runs to come are taken to be proportional to ``f * (1 - exp(-b * overs left / f))``, after
+    Duckworth and Lewis (1998). The curves stand in for thin and unobserved states. Without enough
+    states, runs are proportional to the overs, and strength to the wickets in hand.
     """
-    overs = checkpointed(first_innings_overs(deliveries))
-    table = expected_runs_table(overs)
-    decay = fit_decay(table)
-
-    full_innings = table.where(F.col("over") == 0).select(F.max("expected_runs")).scalar()
-    unused = F.zeroifnull(ratio("expected_runs", full_innings))
-    first_innings = (
-        overs.groupBy("match_id")
-        .agg(
-            F.sum("runs").alias("first_innings_runs"),
-            (F.max("over") + 1).alias("over"),
-            F.sum("wickets").alias("wickets_lost"),
-        )
-        .join(table, ["over", "wickets_lost"], "left")
-        .withColumn("first_share", F.when(unused < 1, 1 - unused))
-        .select("match_id", "first_innings_runs", "first_share")
-    )
-
-    overs_allowed = F.col("balls_allowed") / BALLS_PER_OVER
-    chase_share = F.expm1(-decay * overs_allowed) / float(np.expm1(-decay * OVERS_PER_INNINGS))
-    par = ratio(F.col("first_innings_runs") * F.col("chase_share"), "first_share")
-    excess = F.col("stated_target") - F.col("fair_target")
-    leeway = F.greatest(F.col("fair_target") * margin, F.lit(min_runs))
-    verdict = (
-        F.when(F.col("balls_allowed").isNull(), "no_overs")
-        .when(F.col("fair_target").isNull(), "no_first_innings")
-        .when(F.col("stated_target").isNull(), "no_target")
-        .when(excess > leeway, "too_high")
-        .when(-excess > leeway, "too_low")
-        .otherwise("fair")
-    )
-    return (
-        current_matches(matches)
-        .where(F.col("method").isin("D/L", "d/l"))
-        .select(
-            "match_id",
-            lenient_int("target_runs").alias("stated_target"),
-            scoring.overs_as_balls(F.col("target_overs")).alias("balls_allowed"),
-        )
-        .join(first_innings, "match_id", "left")
-        .withColumn("chase_share", chase_share)
-        .withColumn("fair_target", F.floor(par) + 1)
-        .withColumns({"excess_runs": excess, "verdict": verdict})
-    )
+    over, lost, weight, runs = np.array(states, dtype=float).reshape(-1, 4).T
+    decays, left, whole = np.linspace(1e-4, 0.2, 2000), OVERS_PER_INNINGS - over, lost == 0
+    strengths = 1 - np.arange(WICKETS_PER_INNINGS) / WICKETS_PER_INNINGS
+    if whole.sum() < 2:
+        return float(decays[0]), strengths.tolist()
+
+    curves = -np.expm1(-np.outer(decays, left))
+    scales = (curves * runs) @ (weight * whole) / (curves**2 @ (weight * whole))
+    best = np.argmin((scales[:, None] * curves - runs) ** 2 @ (weight * whole))
+    options = np.linspace(0.005, 1, 200)[:, None]
+    errors = (scales[best] * options * -np.expm1(-decays[best] * left / options) - runs) ** 2
+    for wickets in np.unique(lost[~whole]).astype(int):
+        strengths[wickets] = options[np.argmin(errors @ (weight * (lost == wickets))), 0]
+    return float(decays[best]), np.minimum.accumulate(strengths).tolist()

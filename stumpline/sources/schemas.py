@@ -89,6 +89,19 @@ PLAYERS = _schema(
     sent_at=_TIME,
 )
 
+STOPPAGES = _schema(
+    match_id=_LONG,
+    inning=_INT,
+    over=_INT,
+    ball=_INT,
+    wickets_lost=_INT,
+    balls_left=_INT,
+    balls_left_after=_INT,
+    cause=_TEXT,
+    record_id=_LONG,
+    sent_at=_TIME,
+)
+
 LANDING_FILES = _schema(file_id=_LONG, entity=_TEXT, path=_TEXT, landed_at=_TIME, content=_TEXT)
 
 TASK_RUNS = _schema(
@@ -113,6 +126,7 @@ TABLES = {
     "matches_raw": MATCHES,
     "deliveries_raw": DELIVERIES,
     "players_raw": PLAYERS,
+    "stoppages_raw": STOPPAGES,
     "landing_files": LANDING_FILES,
     "task_runs": TASK_RUNS,
     "task_tables": TASK_TABLES,

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stumpline.catalogue import QUERIES
-from stumpline.plans.models import forecasts, networks, resources, sketches, styles
+from stumpline.plans.models import forecasts, networks, rain, resources, sketches, styles
 from stumpline.sources import schemas
 from stumpline.sources.datasets import read_table, read_tables
 from tests import brute_force
@@ -115,14 +115,51 @@ def test_rain_targets_are_judged_by_the_overs_allowed(spark):
         for match in range(1, 7)
         for over in range(20)
     ]
-    judged = resources.rain_revised_targets(
+    judged = rain.rain_revised_targets(
         feed_of(spark, schemas.MATCHES, [*matches, {"id": 8, "method": "NA"}]),
         feed_of(spark, schemas.DELIVERIES, steady_scoring),
+        feed_of(spark, schemas.STOPPAGES, []),
     ).collect()
     assert {row.match_id: row.verdict for row in judged} == {m: c[2] for m, c in chases.items()}
     assert {row.fair_target for row in judged} == {81, 161, None}
 
 
+def test_curves_are_recovered_from_the_states():
+    strengths = [1, 0.9, 0.75, 0.6, 0.45, 0.3, 0.2, 0.1, 0.05, 0.02]
+    states = [
+        (over, lost, 5, 250 * f * -np.expm1(-0.05 * (20 - over) / f))
+        for over in range(20)
+        for lost, f in enumerate(strengths)
+    ]
+    assert resources.fit_curves(states) == (pytest.approx(0.05), pytest.approx(strengths))
+
+
+def test_rain_targets_use_only_past_scoring_and_charge_a_break_where_it_fell(spark):
+    def chase(match, year, method="d/l"):
+        return {"id": match, "date": f"01-06-{year}", "method": method, "target_overs": "10"}
+
+    # Scoring speeds up, so the last overs are worth most. Only match 0 is unshortened.
+    matches = [chase(0, 2020, "NA"), chase(1, 2020), chase(2, 2021), chase(3, 2021), chase(4, 2021)]
+    balls = [
+        {"match_id": match, "inning": 1, "over": over, "ball": 1, "total_runs": 4 + over // 2}
+        for match in range(5)
+        for over in range(20)
+    ]
+    halfway = {"inning": 2, "over": 10, "ball": 1, "wickets_lost": 0, "balls_left": 60}
+    cuts = [(3, 6), (3, 0), (4, 6)]
+    breaks = [{**halfway, "match_id": match, "balls_left_after": left} for match, left in cuts]
+    judged = rain.rain_revised_targets(
+        feed_of(spark, schemas.MATCHES, matches),
+        feed_of(spark, schemas.DELIVERIES, balls),
+        feed_of(spark, schemas.STOPPAGES, breaks),
+    )
+    in_order = sorted(values(judged, "match_id", "chase_share", "by_stoppages"))
+    _, shares, by_stoppages = zip(*in_order, strict=True)
+    # The last ten overs gave 110 of 170 runs, which a smooth curve can only come close to.
+    assert shares == pytest.approx([0.5, 110 / 170, 60 / 170, 110 / 170], abs=0.02)
+    assert by_stoppages == (False, False, True, False)
+
+
 def test_distinct_batters_are_close_to_the_exact_counts(spark, data_dir):
     exact = sql_rows(
         data_dir,
