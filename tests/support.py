@@ -38,10 +38,14 @@ def table_of(spark, schema, rows):
     return small_table(spark, [[row.get(name) for name in schema.names] for row in rows], schema)
 
 
+def numbered(rows):
+    """Dicts as feed records, with ``record_id`` and ``sent_at`` counting up unless given."""
+    return [{"record_id": n, "sent_at": at(n), **row} for n, row in enumerate(rows, start=1)]
+
+
 def feed_of(spark, schema, rows):
-    """Like :func:`table_of`, with ``record_id`` and ``sent_at`` counting up unless given."""
-    numbered = [{"record_id": n, "sent_at": at(n), **row} for n, row in enumerate(rows, start=1)]
-    return table_of(spark, schema, numbered)
+    """Like :func:`table_of`, for records that are still to be :func:`numbered`."""
+    return table_of(spark, schema, numbered(rows))
 
 
 def write_text(path, text):
@@ -74,6 +78,11 @@ def bag(*rows):
     return Counter(rows)
 
 
+def rounded(*rows):
+    """Like :func:`bag`, with fractions rounded as :func:`values` rounds them."""
+    return Counter(tuple(map(_comparable, row)) for row in rows)
+
+
 def run_sql(data_dir, statement):
     """The result of a DuckDB statement over a data folder, as an Arrow table."""
     with duckdb.connect() as database:
