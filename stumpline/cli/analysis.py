@@ -6,13 +6,22 @@ from argparse import Namespace
 from pyspark.sql import DataFrame, SparkSession
 
 from stumpline.catalogue import QUERIES
-from stumpline.cli.options import add_command, add_csv_options
-from stumpline.plans.dashboard.figures import refresh_dashboard
-from stumpline.plans.loading.feeds import DELIVERIES, FEEDS, MATCHES
+from stumpline.cli.options import add_command, add_csv_options, add_database_options, serving_store
+from stumpline.plans.dashboard.serving import refresh_from_store
+from stumpline.plans.landing.evolution import append_landed_files, column_usage
+from stumpline.plans.loading.feeds import FEEDS
+from stumpline.plans.monitoring.collection import collect_task_logs
+from stumpline.plans.monitoring.runs import LOG_ROOT
 from stumpline.sources.csv_files import read_csv
-from stumpline.sources.datasets import write_table
-from stumpline.sources.text_files import landing_files, log_files
+from stumpline.sources.datasets import read_table, write_table
+from stumpline.sources.text_files import landing_files
 from stumpline.sources.warehouse import Warehouse
+from stumpline.sources.workspace import materialised
+from stumpline.streaming.scores import current_scores
+from stumpline.streaming.sessions import current_sessions
+
+# What the streams keep in another form than it is read in.
+LIVE_VIEWS = {"live_scores": current_scores, "play_sessions": current_sessions}
 
 
 def register(commands) -> None:
@@ -25,7 +34,7 @@ def register(commands) -> None:
     )
 
     gathering = add_command(commands, gather, needs_warehouse=False)
-    gathering.add_argument("kind", choices=[*FEEDS, "landing_files", "log_files"])
+    gathering.add_argument("kind", choices=[*FEEDS, "landing_files"])
     gathering.add_argument("--input", required=True, help="folder of the files")
     gathering.add_argument("--data", required=True, help="data folder to add the table to")
     add_csv_options(gathering)
@@ -33,7 +42,19 @@ def register(commands) -> None:
     reading = add_command(commands, read)
     reading.add_argument("table")
 
-    for parser in (querying, reading, add_command(commands, dashboard)):
+    collecting = add_command(commands, collect_logs)
+    collecting.add_argument("--input", required=True, help="folder that the log paths start from")
+    collecting.add_argument("--data", required=True, help="data folder with the task runs")
+    collecting.add_argument("--log-root", default=LOG_ROOT, help="where tasks log, below INPUT")
+
+    evolving = add_command(commands, append_landed)
+    evolving.add_argument("--input", required=True, help="folder with a subfolder for each feed")
+    evolving.add_argument("--batch", required=True, help="a name that no other batch has")
+
+    refreshing = add_command(commands, dashboard)
+    add_database_options(refreshing)
+
+    for parser in (querying, reading, collecting, evolving, refreshing):
         parser.add_argument("--output", help="new Parquet folder for the result; else it is shown")
         parser.add_argument("--rows", type=int, default=20, help="number of rows to show")
 
@@ -47,12 +68,10 @@ def query(spark: SparkSession, options: Namespace) -> None:
 
 
 def gather(spark: SparkSession, options: Namespace) -> None:
-    """Turn a feed's CSV files, a landing folder or a log folder into a table of a data folder."""
+    """Turn a feed's CSV files or a landing folder into a table of a data folder."""
     name = options.kind
-    if name == "log_files":
-        rows = log_files(spark, options.input)
-    elif name == "landing_files":
-        rows = landing_files(spark.read, options.input)
+    if name == "landing_files":
+        rows = landing_files(spark, options.input)
     else:
         rows = read_csv(spark, options.input, schema=FEEDS[name].schema, **dict(options.csv))
         name = f"{name}_raw"
@@ -62,15 +81,28 @@ def gather(spark: SparkSession, options: Namespace) -> None:
 def read(spark: SparkSession, options: Namespace) -> None:
     """Show or export a stored table or journal as it is now."""
     warehouse = Warehouse(spark, options.warehouse)
-    table, journal = warehouse.table(options.table), warehouse.journal(options.table)
-    _deliver(table.read() if table.latest().number else journal.read(), options)
+    view = LIVE_VIEWS.get(options.table)
+    _deliver(view(warehouse) if view else warehouse.read(options.table), options)
 
 
-def dashboard(spark: SparkSession, options: Namespace) -> None:
-    """Refresh the dashboard tables from the serving tables."""
+def collect_logs(spark: SparkSession, options: Namespace) -> None:
+    """Collect a folder's task logs into the table that the reports read."""
+    tasks = read_table(spark, options.data, "task_runs")
     warehouse = Warehouse(spark, options.warehouse)
-    matches, deliveries = warehouse.read(MATCHES.table), warehouse.read(DELIVERIES.table)
-    _deliver(refresh_dashboard(matches, deliveries, warehouse), options)
+    _deliver(collect_task_logs(options.input, tasks, warehouse, options.log_root), options)
+
+
+def append_landed(spark: SparkSession, options: Namespace) -> None:
+    """Append hand-made files as text to tables that gain every new column."""
+    files = materialised(landing_files(spark, options.input))
+    warehouse = Warehouse(spark, options.warehouse)
+    append_landed_files(files, warehouse, options.batch)
+    _deliver(column_usage(warehouse), options)
+
+
+def dashboard(spark: SparkSession, options: Namespace) -> None:
+    """Refresh the dashboard tables from the serving tables, in the same warehouse or database."""
+    _deliver(refresh_from_store(spark, serving_store(spark, options)), options)
 
 
 def _deliver(result: DataFrame, options: Namespace) -> None:

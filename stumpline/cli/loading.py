@@ -5,6 +5,7 @@ from argparse import Namespace
 from pyspark.sql import SparkSession
 
 from stumpline.cli.options import add_command, add_csv_options, add_database_options, serving_store
+from stumpline.plans.dashboard.serving import run_to_dashboard
 from stumpline.plans.loading.feeds import FEEDS
 from stumpline.plans.loading.history import history_tables
 from stumpline.plans.loading.loads import load_feed
@@ -20,15 +21,16 @@ def register(commands) -> None:
     whole_run = add_command(commands, run)
     for table in FEEDS:
         whole_run.add_argument(f"--{table}", required=True, help=f"folder of the {table} files")
-    whole_run.add_argument("--workflow", default=Workflow.dag_id, help="its name in the history")
+    whole_run.add_argument("--dashboard", action="store_true", help="refresh it if all succeed")
 
     one_load = add_command(commands, load)
     one_load.add_argument("feed", choices=FEEDS)
     one_load.add_argument("--input", required=True, help="CSV file, or folder of them")
-    one_load.add_argument("--infer-schema", action="store_true", help="take types from the data")
 
     for parser in (whole_run, one_load):
         parser.add_argument("--run-id", type=int, required=True, help="repeat it to resume a run")
+        parser.add_argument("--workflow", default=Workflow.dag_id, help="it numbers its own runs")
+        parser.add_argument("--infer-schema", action="store_true", help="take types from the data")
         add_csv_options(parser)
         add_database_options(parser)
 
@@ -43,8 +45,9 @@ def register(commands) -> None:
 def run(spark: SparkSession, options: Namespace) -> int:
     """Load all three feeds and write the reports that follow."""
     warehouse, store = Warehouse(spark, options.warehouse), serving_store(spark, options)
-    workflow = Workflow(warehouse, store, options.workflow, dict(options.csv))
-    loads = workflow.run({table: getattr(options, table) for table in FEEDS}, options.run_id)
+    workflow = Workflow(warehouse, store, options.workflow, dict(options.csv), options.infer_schema)
+    start = run_to_dashboard if options.dashboard else Workflow.run
+    loads = start(workflow, {table: getattr(options, table) for table in FEEDS}, options.run_id)
     loads.show()
     return 0 if loads.where(in_state(FAILED)).isEmpty() else 1
 
@@ -53,7 +56,9 @@ def load(spark: SparkSession, options: Namespace) -> None:
     """Load one feed and record its row count."""
     feed = FEEDS[options.feed].inferred() if options.infer_schema else FEEDS[options.feed]
     warehouse, store = Warehouse(spark, options.warehouse), serving_store(spark, options)
-    rows = load_feed(feed, options.input, warehouse, options.run_id, store, **dict(options.csv))
+    rows = load_feed(
+        feed, options.input, warehouse, options.run_id, store, options.workflow, **dict(options.csv)
+    )
     print(f"Run {options.run_id} added {rows} rows to {feed.table}")
 
 

@@ -12,8 +12,17 @@ from stumpline.plans.records import by_match
 from stumpline.sources.csv_files import read_csv
 from stumpline.sources.warehouse import Warehouse
 from stumpline.sources.workspace import checkpointed
+from stumpline.streaming import monitors, scores
 
 MERGES = {MATCHES.table: upserts.upsert_matches, DELIVERIES.table: upserts.merge_deliveries}
+# The tables that are partitioned, and how.
+LAYOUTS = {
+    MATCHES.table: MATCHES.layout,
+    upserts.MATCH_TABLE: upserts.by_id,
+    upserts.BALL_TABLE: by_match,
+    scores.LIVE_BALLS: by_match,
+    monitors.LOAD_EVENTS: monitors.by_run,
+}
 
 
 def register(commands) -> None:
@@ -29,9 +38,11 @@ def register(commands) -> None:
         parser.add_argument("--input", required=True, help="CSV file, or folder of them")
         add_csv_options(parser)
 
-    for parser in (merging, add_command(commands, repair)):
+    add_command(commands, repair)
+    compacting = add_command(commands, compact)
+    compacting.add_argument("table")
+    for parser in (merging, compacting):
         add_bucket_option(parser)
-    add_command(commands, compact).add_argument("feed", choices=FEEDS)
     listing = add_command(commands, superseded)
     listing.add_argument("table")
     listing.add_argument("--keep", type=int, default=2, help="number of versions still in use")
@@ -63,16 +74,13 @@ def verify(spark: SparkSession, options: Namespace) -> int:
 
 def repair(spark: SparkSession, options: Namespace) -> None:
     """Drop the repeated records that a rerun left in the ball table."""
-    warehouse = Warehouse(spark, options.warehouse)
-    streamed = warehouse.table(DELIVERIES.table).latest().partitioned_by is not None
-    layout = by_match(**bucketing(options)) if streamed else None
-    repairs.repair_doubled_table(warehouse, DELIVERIES.table, layout)
+    repairs.repair_doubled_table(Warehouse(spark, options.warehouse), DELIVERIES.table)
 
 
 def compact(spark: SparkSession, options: Namespace) -> None:
-    """Rewrite the many small files of a serving table as few large ones."""
-    feed = FEEDS[options.feed]
-    repairs.compact_table(Warehouse(spark, options.warehouse).table(feed.table, feed.layout()))
+    """Rewrite the many small files of a table as few large ones."""
+    layout = LAYOUTS[options.table](**bucketing(options)) if options.table in LAYOUTS else None
+    repairs.compact_table(Warehouse(spark, options.warehouse).table(options.table, layout))
 
 
 def superseded(spark: SparkSession, options: Namespace) -> None:

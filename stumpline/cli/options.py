@@ -35,7 +35,7 @@ def add_command(
 
 def add_csv_options(parser: argparse.ArgumentParser) -> None:
     """Add ``--csv``, which passes options to Spark's CSV reader."""
-    _add_settings(parser, "--csv", "reader option, such as sep=; or multiLine=true")
+    _add_settings(parser, "--csv", "reader option, such as sep=; or multiLine=false")
 
 
 def add_bucket_option(parser: argparse.ArgumentParser) -> None:
@@ -57,6 +57,9 @@ def add_database_options(parser: argparse.ArgumentParser) -> None:
         help=f"database that holds the serving tables; the password is ${PASSWORD_VARIABLE}",
     )
     _add_settings(parser, "--jdbc", "connection property, such as user=etl or batchsize=10000")
+    parser.add_argument(
+        "--jdbc-direct", action="store_true", help="write rows once, without a staging table"
+    )
 
 
 def serving_store(spark: SparkSession, options: argparse.Namespace) -> ServingStore:
@@ -66,7 +69,7 @@ def serving_store(spark: SparkSession, options: argparse.Namespace) -> ServingSt
     properties = dict(options.jdbc)
     if PASSWORD_VARIABLE in os.environ:
         properties["password"] = os.environ[PASSWORD_VARIABLE]
-    return SqlDatabase(spark, options.jdbc_url, properties)
+    return SqlDatabase(spark, options.jdbc_url, properties, direct=options.jdbc_direct)
 
 
 def _add_settings(parser: argparse.ArgumentParser, flag: str, about: str) -> None:

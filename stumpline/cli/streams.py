@@ -70,7 +70,8 @@ def stream(spark: SparkSession, options: Namespace) -> None:
     """Keep a table or live figure up to date from a feed."""
     job, schema = FEED_JOBS[options.job]
     records, runner = _input(spark, options, schema), _runner(spark, options)
-    job(records, runner, **bucketing(options)).awaitTermination()
+    layout = bucketing(options) if job is scores.live_scores else {}
+    job(records, runner, **layout).awaitTermination()
 
 
 def scorer_board(spark: SparkSession, options: Namespace) -> None:

@@ -14,6 +14,7 @@ _LINE_END = r"\r?\n"
 _FIRST_TEXT_LINE = rf"\A(?: *+{_LINE_END})*+(?! *+\z)((?:[^\r\n]++|\r(?!\n))*+)"
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _COMMA_AND_CELL = rf',((?:"{_QUOTED_TEXT})?[^,]*+)'
+_COMMA_AND_BALANCED_CELL = r',((?:"[^"]*+"?|[^",]++)*+)'
 
 
 def split_lines(content: ColumnOrName) -> Column:
@@ -41,6 +42,16 @@ def split_cells(line: Column) -> Column:
     return F.when(line.contains('"'), F.transform(cells, _unquoted)).otherwise(F.split(line, ","))
 
 
+def split_outside_quotes(line: Column) -> Column:
+    """The cells between commas that have an even number of quotes before them, quotes included."""
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_COMMA_AND_BALANCED_CELL), 1)
+
+
+def without_outer_quotes(cell: Column) -> Column:
+    """The text of a properly quoted cell. Any other cell stays as it is."""
+    return F.when(cell.rlike(rf'\A"{_QUOTED_TEXT}"\z'), _unquoted(cell)).otherwise(cell)
+
+
 def count_cells(line: ColumnOrName) -> Column:
     """One more than the commas that have an even number of quotes before them."""
     return F.length(F.regexp_replace(line, r'"[^"]*+"?|[^",]++', "")) + 1

@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 
 from stumpline.functions.text import column_named
 
-# The most rows that the library itself ever broadcasts; about 100 MB for a few numeric columns.
-MAX_BROADCAST_ROWS = 1_000_000
-
 # Slots of about an hour, three days, half a year and all time.
 SLOT_SECONDS = (2**12, 2**18, 2**24, 2**45)
 

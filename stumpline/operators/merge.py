@@ -1,4 +1,4 @@
-"""Merge batches of changes into a stored table, rewriting only the parts that they touch."""
+"""Merge batches of changes into a stored table, writing only the rows that change."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -6,9 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stumpline.operators.joins import MAX_BROADCAST_ROWS, lookup
+from stumpline.operators.joins import lookup
 from stumpline.sources.tables import Partitioning, Table, Version
-from stumpline.sources.workspace import checkpointed
+
+# Tells the stored rows from those of the batch while a merge is resolved.
+IS_STORED = "_is_stored"
 
 # Up to this many partitions, every task may write a file to each. Beyond it, rows are regrouped.
 MAX_FILES_PER_TASK = 16
@@ -23,15 +25,22 @@ class Merged:
     partitions: list[str]
     batch_rows: int
 
-    def after(self) -> DataFrame:
-        """The rows of the touched partitions as the merge left them."""
-        return self.table.read(self.partitions, self.version)
+    def changed(self) -> DataFrame:
+        """The rows that the merge wrote."""
+        return self.table.written_in(self.version)
+
+    def after(self, within: Sequence[str]) -> DataFrame:
+        """The rows that agree with a changed one in these columns, as the merge left them."""
+        return self._related(self.version, within)
 
-    def before(self) -> DataFrame:
-        """The rows of the touched partitions as the merge found them."""
+    def before(self, within: Sequence[str]) -> DataFrame:
+        """The same, as the merge found them."""
         if self.version.number == 1:
             return self.table.read([], self.version)
-        return self.table.read(self.partitions, self.table.version(self.version.number - 1))
+        return self._related(self.table.version(self.version.number - 1), within)
+
+    def _related(self, version: Version, within: Sequence[str]) -> DataFrame:
+        return _agreeing(self.table.read(self.partitions, version), self.changed(), within)
 
 
 def range_buckets(key: Column, width: int, buckets: int = 16_384) -> Partitioning:
@@ -48,40 +57,30 @@ def range_buckets(key: Column, width: int, buckets: int = 16_384) -> Partitionin
 def merge_into(
     table: Table,
     changes: DataFrame,
+    key: Sequence[str],
     resolve: Callable[[DataFrame], DataFrame],
-    batch: str | None = None,
-    within: Sequence[str] = (),
+    batch: str,
+    within: Sequence[str] | None = None,
 ) -> Merged:
-    """Replace each partition that ``changes`` touch by ``resolve`` of its old and new rows.
+    """Store what ``resolve`` makes of the changes, in place of the rows with the same ``key``.
 
-    Columns that only one side has are null on the other. All partitions switch at once. If
-    ``batch`` was the last to be merged, nothing is written and its outcome is returned again, so
-    a job that stopped after the merge can redo its remaining steps.
+    ``resolve`` gets the changes and the stored rows that agree with one in the columns ``within``,
+    by default the key. It returns only the rows that are new or different. Other stored rows are
+    neither shuffled nor written, and only the buckets that the changes touch are scanned.
 
-    If ``resolve`` only relates rows that agree in the columns ``within``, and the batch is small
-    enough to broadcast them, all other stored rows are copied without a shuffle.
+    If ``batch`` was merged before, nothing is written and its outcome is returned again, so a job
+    that stopped after the merge can redo its remaining steps.
     """
     rows_per_partition = _rows_per_partition(table, changes)
     touched, batch_rows = sorted(rows_per_partition), sum(rows_per_partition.values())
     current = table.latest()
-    if batch is not None and batch == current.batch:
-        return Merged(table, current, touched, batch_rows)
-
-    candidates, unaffected = changes, None
+    candidates = changes.withColumn(IS_STORED, F.lit(False))
     if not current.folders.keys().isdisjoint(touched):
-        stored = table.read(touched, current)
-        if within and batch_rows <= MAX_BROADCAST_ROWS:
-            changes = checkpointed(changes)
-            affected = F.broadcast(changes.select(*within).distinct())
-            unaffected = lookup(stored, affected, within, "left_anti")
-            stored = lookup(stored, affected, within, "left_semi")
-        candidates = stored.unionByName(changes, allowMissingColumns=True)
-
-    rows = regrouped(resolve(candidates), table.partitioning, len(touched))
-    if unaffected is not None:
-        rows = unaffected.unionByName(rows, allowMissingColumns=True)
-    version = table.replace(rows, touched, batch, based_on=current)
-    return Merged(table, version, touched, batch_rows)
+        stored = _agreeing(table.read(touched, current), changes, within or key)
+        stored = stored.withColumn(IS_STORED, F.lit(True))
+        candidates = stored.unionByName(candidates, allowMissingColumns=True)
+    rows = regrouped(resolve(candidates).drop(IS_STORED), table.partitioning, len(touched))
+    return Merged(table, table.upsert(rows, key, batch, current), touched, batch_rows)
 
 
 def regrouped(rows: DataFrame, partitioning: Partitioning | None, partitions: int) -> DataFrame:
@@ -97,6 +96,10 @@ def rebalanced(rows: DataFrame, partitioning: Partitioning | None) -> DataFrame:
     return labelled.hint("rebalance", "_partition").drop("_partition")
 
 
+def _agreeing(rows: DataFrame, others: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return lookup(rows, others.select(*columns).distinct(), columns, "left_semi")
+
+
 def _rows_per_partition(table: Table, rows: DataFrame) -> dict[str, int]:
     """A count for each of the table's partitions that the rows touch; their number is fixed."""
     return dict(rows.groupBy(table.partitioning.value).count().collect())

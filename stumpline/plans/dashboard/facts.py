@@ -60,12 +60,12 @@ def publish_ball_facts(
     deliveries: DataFrame, matches: DataFrame, players: DataFrame, warehouse: Warehouse
 ) -> DataFrame:
     """Replace ``ball_facts``, stored by season. The earlier table stays if the check fails."""
-    table = warehouse.table("ball_facts", by_season())
-    version = table.replace(
+    return warehouse.publish(
+        "ball_facts",
         ball_facts(deliveries, matches, players),
+        by_season(),
         check=lambda written: check_one_row_per_ball(written, deliveries),
     )
-    return table.read(version=version)
 
 
 def _joined_by_line_up(deliveries: DataFrame, fixtures: DataFrame, named: DataFrame) -> DataFrame:

@@ -3,10 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stumpline.functions.cell_types import common_type, hand_typed_cell_type
 from stumpline.functions.csv_text import count_cells, has_open_quote, split_cells
-from stumpline.functions.numbers import strict_bigint
-from stumpline.functions.text import fully_matches
-from stumpline.functions.times import iso_day
 from stumpline.operators.joins import lookup
 from stumpline.operators.ordered import min_before, row_position, with_running
 from stumpline.operators.ranking import top_rows
@@ -17,11 +15,6 @@ from stumpline.session import concurrently
 from stumpline.sources.warehouse import Warehouse
 from stumpline.sources.workspace import checkpointed
 
-# The numeric types come first, from narrow to wide: a column takes the widest that it needs.
-CELL_TYPES = ("int", "bigint", "double", "boolean", "date", "string")
-
-_DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
-
 
 def infer_csv_schemas(files: DataFrame) -> DataFrame:
     """For each file and header cell, the narrowest type that fits all non-empty cells below it."""
@@ -33,11 +26,9 @@ def infer_csv_schemas(files: DataFrame) -> DataFrame:
         data_lines(files)
         .select("file_id", F.posexplode(split_cells(F.col("line"))).alias("index", "cell"))
         .where(F.col("cell") != "")
-        .select("file_id", "index", _cell_type(F.col("cell")).alias("cell_type"))
+        .select("file_id", "index", hand_typed_cell_type(F.col("cell")).alias("cell_type"))
     )
-    lowest, highest = F.min("cell_type"), F.max("cell_type")
-    fits_all = (lowest == highest) | (highest <= CELL_TYPES.index("double"))
-    inferred = F.when(fits_all, F.get(F.lit(list(CELL_TYPES)), highest)).otherwise("string")
+    inferred = common_type("cell_type")
     return (
         names.unionByName(cells, allowMissingColumns=True)
         .groupBy("file_id", (F.col("index") + 1).alias("position"))
@@ -120,18 +111,5 @@ def find_repeated_files(files: DataFrame) -> DataFrame:
     )
 
 
-def _cell_type(cell: Column) -> Column:
-    """The place in ``CELL_TYPES`` of the first type that the cell fits."""
-    whole, place = strict_bigint(cell), CELL_TYPES.index
-    return (
-        F.when(whole.between(-(2**31), 2**31 - 1), place("int"))
-        .when(whole.isNotNull(), place("bigint"))
-        .when(fully_matches(F.trim(cell), _DECIMAL), place("double"))
-        .when(fully_matches(cell, "(?i)true|false"), place("boolean"))
-        .when(iso_day(F.trim(cell)).isNotNull(), place("date"))
-        .otherwise(place("string"))
-    )
-
-
 def _listed(names: Column) -> Column:
     return F.array_join(F.sort_array(names), ",")

@@ -1,13 +1,12 @@
 """What the loads leave on record: their row counts, and every try with its state and log."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import datetime, timezone
 from itertools import count, takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, MapType, StringType, StructField, StructType
 
 from stumpline.operators.latest import latest_per_key
 from stumpline.plans.loading.feeds import FEEDS
@@ -18,12 +17,34 @@ from stumpline.sources.warehouse import Warehouse
 
 LOAD_AUDIT = "load_audit"
 TASK_RUNS = "task_runs"
-
+DEFAULT_WORKFLOW = "main_feed"
+
+_AUDIT_ENTRY = StructType(
+    [
+        *schemas.LOAD_AUDIT,
+        StructField("job", StringType()),
+        StructField("unreadable_cells", LongType()),
+        StructField("broken_lines", LongType()),
+        StructField("input_types", MapType(StringType(), StringType())),
+    ]
+)
 _ATTEMPT = StructType(
     [*schemas.TASK_RUNS, StructField("error", StringType()), StructField("log", StringType())]
 )
 
 
+class Run(NamedTuple):
+    """One run of a workflow, or one batch of a stream. Each ``job`` numbers its own."""
+
+    job: str
+    number: int
+
+    @property
+    def name(self) -> str:
+        """The batch under which the run stores its rows. No other run has it."""
+        return f"{self.job}~{self.number}"
+
+
 class Attempt(NamedTuple):
     """One try of one load: a row of ``task_runs``, with the error and the text of its log."""
 
@@ -40,24 +61,36 @@ class Attempt(NamedTuple):
 
 
 def record_load(
-    warehouse: Warehouse, run_id: int, table: str, inserted_rows: int, job: str = "run"
+    warehouse: Warehouse,
+    run: Run,
+    table: str,
+    inserted_rows: int,
+    flaws: tuple[int | None, int | None] = (None, None),
+    input_types: Mapping[str, str] | None = None,
 ) -> None:
-    """Note a load in the audit, unless it is noted. ``job`` tells apart jobs that number runs."""
-    entry = (run_id, table, inserted_rows, datetime.now(timezone.utc))
-    rows = small_table(warehouse.spark, [entry], schemas.LOAD_AUDIT)
-    journal = warehouse.journal(LOAD_AUDIT)
-    journal.append(rows.withColumn("job", F.lit(job)), f"{job}-{run_id}-{table}")
+    """Note a load in the audit, unless it is noted.
+
+    If it read CSV files, ``flaws`` counts their unreadable cells and their broken lines.
+    """
+    counted = (run.number, table, inserted_rows, datetime.now(timezone.utc))
+    entry = small_table(warehouse.spark, [(*counted, run.job, *flaws, input_types)], _AUDIT_ENTRY)
+    warehouse.journal(LOAD_AUDIT).append(entry, load_name(run, table))
 
 
-def recorded_loads(warehouse: Warehouse, run_id: int, tables: Iterable[str]) -> DataFrame:
+def recorded_loads(warehouse: Warehouse, run: Run, tables: Iterable[str]) -> DataFrame:
     """The audit entries of one run's loads of these tables, read without listing the others."""
-    batches = (f"run-{run_id}-{table}" for table in tables)
-    return warehouse.journal(LOAD_AUDIT).read(*batches, schema=schemas.LOAD_AUDIT)
+    batches = (load_name(run, table) for table in tables)
+    return warehouse.journal(LOAD_AUDIT).read(*batches, schema=_AUDIT_ENTRY)
+
+
+def load_name(run: Run, table: str) -> str:
+    """The batch under which journals hold what concerns one load of a run."""
+    return f"{run.name}~{table}"
 
 
-def try_name(run_id: int, try_number: int) -> str:
+def try_name(run: Run, try_number: int) -> str:
     """The batch under which one try of a run stores its attempts and reports."""
-    return f"run-{run_id}-try-{try_number}"
+    return f"{run.name}~try-{try_number}"
 
 
 def record_attempts(warehouse: Warehouse, attempts: Iterable[Attempt], batch: str) -> None:
@@ -65,10 +98,10 @@ def record_attempts(warehouse: Warehouse, attempts: Iterable[Attempt], batch: st
     warehouse.journal(TASK_RUNS).append(as_task_runs(warehouse.spark, attempts).coalesce(1), batch)
 
 
-def latest_attempts(warehouse: Warehouse, run_id: int) -> dict[str, Attempt]:
+def latest_attempts(warehouse: Warehouse, run: Run) -> dict[str, Attempt]:
     """By task, the latest stored try of each of a run's three loads."""
     journal = warehouse.journal(TASK_RUNS)
-    tries = list(takewhile(journal.has, (try_name(run_id, number) for number in count(1))))
+    tries = list(takewhile(journal.has, (try_name(run, number) for number in count(1))))
     rows = journal.read(*tries, schema=_ATTEMPT).toArrow().to_pylist() if tries else []
     attempts = sorted((Attempt(**row) for row in rows), key=lambda attempt: attempt.try_number)
     return {attempt.task_id: attempt for attempt in attempts}

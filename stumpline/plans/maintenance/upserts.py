@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stumpline.operators.cleaning import trim_strings
-from stumpline.operators.latest import all_present, latest_per_key
-from stumpline.operators.merge import Merged, merge_into, range_buckets
+from stumpline.operators.latest import all_present
+from stumpline.operators.merge import IS_STORED, Merged, merge_into, range_buckets
 from stumpline.operators.ranking import top_rows
 from stumpline.plans.loading.feeds import as_if_from_csv, clean_matches
 from stumpline.plans.maintenance.overs import retotalled, within_over
 from stumpline.plans.records import MATCHES_PER_BUCKET, by_match
 from stumpline.sources.schemas import BALL_KEY, OVER_KEY
+from stumpline.sources.tables import Partitioning
 from stumpline.sources.warehouse import Warehouse
 
 MATCH_TABLE = "current_matches"
@@ -25,6 +26,11 @@ MERGE_LOG = "merge_log"
 IDS_PER_BUCKET = 1_048_576
 
 
+def by_id(bucket_width: int = IDS_PER_BUCKET) -> Partitioning:
+    """Buckets of consecutive matches, for the table of matches."""
+    return range_buckets(F.col("id"), bucket_width)
+
+
 def set_aside_keyless(
     rows: DataFrame, keys: Sequence[str], warehouse: Warehouse, table: str, batch: str
 ) -> DataFrame:
@@ -38,20 +44,22 @@ def upsert_matches(
 ) -> Merged:
     """Merge raw match records into ``current_matches``, and log how many were new or changed."""
     cleaned = clean_matches(as_if_from_csv(records))
-    table = warehouse.table(MATCH_TABLE, range_buckets(F.col("id"), bucket_width))
-    merged = merge_into(
-        table,
-        set_aside_keyless(cleaned, ["id"], warehouse, "matches", batch),
-        lambda candidates: latest_per_key(candidates, ["id"]),
-        batch,
-    )
-    old = merged.before().select("id", F.col("record_id").alias("old_record_id"))
-    compared = merged.after().join(old, "id", "left")
+    table = warehouse.table(MATCH_TABLE, by_id(bucket_width))
+
+    def newer(candidates: DataFrame) -> DataFrame:
+        newest = [F.desc("record_id"), F.desc(IS_STORED)]
+        latest = top_rows(candidates, ["id"], newest, 1, out="_place")
+        return latest.where(~F.col(IS_STORED)).drop("_place")
+
+    keyed = set_aside_keyless(cleaned, ["id"], warehouse, "matches", batch)
+    merged = merge_into(table, keyed, ["id"], newer, batch)
+    old = merged.before(["id"]).select("id", F.col("record_id").alias("old_record_id"))
+    compared = merged.changed().join(old, "id", "left")
     counts = compared.agg(
         F.lit(MATCH_TABLE).alias("table_name"),
         F.lit(batch).alias("batch"),
         F.count_if(F.col("old_record_id").isNull()).alias("inserted"),
-        F.count_if(F.col("old_record_id") != F.col("record_id")).alias("updated"),
+        F.count("old_record_id").alias("updated"),
         F.current_timestamp().alias("merged_at"),
     )
     warehouse.journal(MERGE_LOG).append(counts, batch)
@@ -72,7 +80,8 @@ def merge_deliveries(
     return merge_into(
         warehouse.table(BALL_TABLE, by_match(bucket_width)),
         keyed.withColumns({name: F.lit(None).cast(kind) for name, kind in derived.items()}),
-        lambda candidates: _with_change(retotalled(candidates, _standing_records), batch),
+        BALL_KEY,
+        lambda candidates: _changed_balls(retotalled(candidates, _standing_records), batch),
         batch,
         within=OVER_KEY,
     )
@@ -103,14 +112,11 @@ def _standing_records(records: DataFrame, hot: bool) -> DataFrame:
     return records.withColumns(marks).where(F.col("_place") == 1).drop("_place")
 
 
-def _with_change(balls: DataFrame, batch: str) -> DataFrame:
+def _changed_balls(balls: DataFrame, batch: str) -> DataFrame:
     change = (
         F.when(~F.col("_was_stored"), "inserted")
         .when(F.col("changed_by").isNull(), "updated")
         .when(~F.col("old_runs_per_over").eqNullSafe(F.col("runs_per_over")), "retotalled")
     )
-    notes = {
-        "change": F.coalesce(change, "change"),
-        "changed_by": F.when(change.isNull(), F.col("changed_by")).otherwise(batch),
-    }
-    return balls.withColumns(notes).drop("_was_stored", "old_runs_per_over")
+    noted = balls.withColumns({"change": change, "changed_by": F.lit(batch)})
+    return noted.where(F.col("change").isNotNull()).drop("_was_stored", "old_runs_per_over")

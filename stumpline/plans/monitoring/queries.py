@@ -25,7 +25,7 @@ def row_count_report(spark: SparkSession, data_dir: str, output: str | None = No
         "row_count_report", reports.row_count_report(loaded, totals, load_audit)
     )
     warehouse.publish(reports.SUMMARIES, reports.row_count_summaries(report))
-    return report
+    return report.drop("reason")
 
 
 def failure_report(
@@ -39,7 +39,7 @@ def failure_report(
     history = read_tables(spark, data_dir, "task_runs", "task_tables", "log_files")
     warehouse = Warehouse(spark, output)
     manifest = warehouse.publish(
-        "failure_report", reports.failure_manifest(*history, log_root, exclude)
+        reports.FAILURE_ENTRIES, reports.failure_manifest(*history, log_root, exclude)
     )
     warehouse.publish(reports.FAILURE_NOTICES, reports.failure_notices(manifest))
     return manifest
@@ -58,7 +58,7 @@ def success_report(
     )
     warehouse = Warehouse(spark, output)
     manifest = warehouse.publish(
-        "success_report",
+        reports.SUCCESS_ENTRIES,
         reports.success_manifest(task_runs, task_tables, log_files, log_root, exclude),
     )
     notices = reports.success_notices(task_runs, task_tables, manifest)

@@ -1,13 +1,28 @@
-"""Delimited files with a header line."""
+"""Delimited files with a header line.
+
+Cells are read as text and converted afterwards. Spark's parser would turn a padded number or a
+``4.0`` into null without a word; here they are numbers, and what really can't be read is reported.
+"""
+
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
-from stumpline.functions.text import column_named
+from stumpline.functions.cell_types import common_type, exported_cell_type
+from stumpline.functions.text import column_named, quoted
+
+# RFC 4180: a quoted cell may hold line breaks, and a quote inside it is doubled. Every file's
+# header is checked.
+CSV_DIALECT = {"header": "true", "escape": '"', "multiLine": "true", "enforceSchema": "false"}
+
+# What was lost in reading a row, or null if nothing was; see :func:`flaws_of`.
+FLAWS = "_flaws"
 
-# RFC 4180 quoting: a quote inside a quoted cell is doubled. Spark's default is a backslash.
-CSV_DIALECT = {"header": "true", "escape": '"'}
+_BROKEN_LINE = "_broken_line"
+_WITHOUT_ZERO_FRACTION = r"if(contains({0}, '.'), regexp_replace({0}, r'\.0*\s*$', ''), {0})"
 
 
 def read_csv(
@@ -15,38 +30,90 @@ def read_csv(
     path: str,
     sep: str = ",",
     schema: StructType | None = None,
+    keep_flaws: bool = False,
     **options: str,
 ) -> DataFrame:
     """Read a file, or a folder of files that share one header.
 
     The header decides which columns there are and in what order. ``schema`` supplies their types
     by name, and a column that it doesn't list is read as text. Without a schema the types are
-    inferred, which costs another pass over the data. A file with a different header fails the
-    read rather than filling the wrong columns. Empty cells are null and padding is kept.
+    inferred from all rows, which costs another pass. A file with a different header fails the read
+    rather than filling the wrong columns. Empty cells are null and padding is kept.
 
-    ``options`` go to Spark's reader. Pass ``multiLine="true"`` if cells may hold line breaks;
-    Spark then can't split a file between tasks.
+    ``options`` go to Spark's reader. If no cell holds a line break, ``multiLine="false"`` lets
+    several tasks share one large file.
     """
-    reader = spark.read.options(**{**CSV_DIALECT, "sep": sep, "enforceSchema": "false", **options})
-    if schema is None:
-        return reader.csv(path, inferSchema=True)
-    types = {field.name: field.dataType for field in schema}
-    header = reader.csv(path).columns
-    fields = [StructField(name, types.get(name, StringType())) for name in header]
-    return read_declared(reader, path, StructType(fields))
+    options = {**CSV_DIALECT, "sep": sep, **options}
+    cells = spark.read.options(**options).csv(path)
+    types = {field.name: field.dataType for field in schema or infer_schema(cells)}
+    fields = StructType([StructField(n, types.get(n, StringType())) for n in cells.columns])
+    rows = read_declared(spark.read, path, fields, options)
+    return rows if keep_flaws else rows.drop(FLAWS)
 
 
 def read_declared(
-    reader: DataFrameReader | DataStreamReader, path: str, schema: StructType
+    reader: DataFrameReader | DataStreamReader,
+    path: str,
+    schema: StructType,
+    options: Mapping[str, str],
 ) -> DataFrame:
-    """Read CSV files that have exactly these columns. A cell that doesn't fit its type is null.
+    """Read CSV files that have exactly these columns, and add the column ``FLAWS``.
 
-    Spark's parser would also reject a padded whole number, so those columns are cast from text.
+    No row is dropped: a cell that doesn't fit its type is null, and so are those that a line lacks.
     """
-    whole = {f.name: f.dataType for f in schema if isinstance(f.dataType, IntegralType)}
-    fields = [StructField(f.name, StringType()) if f.name in whole else f for f in schema]
-    casts = {name: column_named(name).try_cast(kind) for name, kind in whole.items()}
-    return reader.schema(StructType(fields)).csv(path).withColumns(casts)
+    as_text = StructType([StructField(n, StringType()) for n in (*schema.names, _BROKEN_LINE)])
+    # A parser that skips unused columns wouldn't notice a wrong number of cells.
+    checking = {"columnNameOfCorruptRecord": _BROKEN_LINE, "columnPruning": "false"}
+    typed = {f"_typed_{n}": f for n, f in enumerate(schema) if f.dataType != StringType()}
+    # The expressions are SQL, so that a wide table is planned in two calls.
+    losses = {"NULL": _BROKEN_LINE}
+    for value, field in typed.items():
+        cell = quoted(field.name)
+        is_lost = f"{value} IS NULL AND trim({cell}) NOT IN ('', 'NA')"
+        losses[_literal(field.name)] = f"if({is_lost}, {cell}, NULL)"
+    record = "record_id" if "record_id" in schema.names else "string(NULL)"
+    lost = ", ".join(f"struct({name} AS column_name, {s} AS text)" for name, s in losses.items())
+    flaws = f"struct(_file AS file, {record} AS record_id, array({lost}) AS lost)"
+    converted = {field.name: f"{value} AS {quoted(field.name)}" for value, field in typed.items()}
+    return (
+        reader.options(**{**CSV_DIALECT, **options, **checking})
+        .csv(path, as_text)
+        .selectExpr(
+            "*",
+            "_metadata.file_path AS _file",
+            *(f"{_conversion(field, options)} AS {value}" for value, field in typed.items()),
+        )
+        .selectExpr(
+            *(converted.get(name, quoted(name)) for name in schema.names),
+            f"if(coalesce({', '.join(losses.values())}) IS NULL, NULL, {flaws}) AS {FLAWS}",
+        )
+    )
+
+
+def flaws_of(rows: DataFrame) -> DataFrame:
+    """One row per unreadable cell: its ``file``, ``record_id``, ``column_name`` and ``text``.
+
+    A line with too few or too many cells is listed whole, without a ``column_name``.
+    """
+    return (
+        rows.select(f"{FLAWS}.file", f"{FLAWS}.record_id", F.inline(f"{FLAWS}.lost"))
+        .where(F.col("text").isNotNull())
+        .withColumn("column_name", F.col("column_name").cast("string"))
+    )
+
+
+def infer_schema(cells: DataFrame) -> StructType:
+    """For each column of text, the narrowest type that fits all its cells. ``NA`` is text."""
+    kinds = dict(
+        cells.select(F.posexplode(F.array(*map(column_named, cells.columns))))
+        .where(F.col("col").isNotNull())
+        .select("pos", exported_cell_type(F.col("col")).alias("cell_type"))
+        .groupBy("pos")
+        .agg(common_type("cell_type"))
+        .collect()
+    )
+    columns = (f"{quoted(name)} {kinds.get(n, 'string')}" for n, name in enumerate(cells.columns))
+    return StructType.fromDDL(", ".join(columns))
 
 
 def write_csv(rows: DataFrame, path: str, **options: str) -> None:
@@ -57,3 +124,16 @@ def write_csv(rows: DataFrame, path: str, **options: str) -> None:
         "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     }
     rows.write.options(**{**CSV_DIALECT, **lossless, **options}).csv(path)
+
+
+def _conversion(field: StructField, options: Mapping[str, str]) -> str:
+    cell, kind = quoted(field.name), field.dataType.simpleString()
+    if isinstance(field.dataType, IntegralType):
+        cell = _WITHOUT_ZERO_FRACTION.format(cell)
+    elif layout := options.get(f"{kind}Format"):
+        cell = f"try_to_timestamp(trim({cell}), {_literal(layout)})"
+    return f"try_cast({cell} AS {kind})"
+
+
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -15,6 +15,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def address(spark: SparkSession, path: str) -> str:
+    """The full URI of a path, as Spark would resolve it."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def children(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
     """The names in a folder that start with ``prefix``; none if the folder is absent."""
     system, location = _locate(spark, folder)
@@ -24,6 +30,13 @@ def children(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
     return sorted(name for name in names if name.startswith(prefix))
 
 
+def folder_size(spark: SparkSession, folder: str) -> tuple[int, int]:
+    """The bytes below a folder, and the number of files that hold them."""
+    system, location = _locate(spark, folder)
+    summary = system.getContentSummary(location)
+    return summary.getLength(), summary.getFileCount()
+
+
 def staging_folder(path: str) -> str:
     """A new folder beside ``path``, in which to prepare what is then moved there."""
     parent, _, name = path.rstrip("/").rpartition("/")
@@ -44,6 +57,14 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise FileExistsError(target)
 
 
+def swap_in(spark: SparkSession, source: str, target: str) -> None:
+    """Like :func:`move`, but what is at the target is first put in ``_earlier`` beside it."""
+    if exists(spark, target):
+        parent, _, name = target.rpartition("/")
+        move(spark, target, f"{parent}/_earlier/{name}-{uuid.uuid4().hex}")
+    move(spark, source, target)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _locate(spark, path)

@@ -8,11 +8,13 @@ overwritten or deleted.
 import json
 import logging
 from bisect import bisect_left
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field, replace
 from itertools import chain
+from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,6 +26,7 @@ logger = logging.getLogger(__name__)
 
 _VERSION_PREFIX = "version="
 _VERSION_FILE = "_version.json"
+_WRITTEN_IN = "_written_in"
 
 
 @dataclass(frozen=True)
@@ -41,8 +44,8 @@ class Partitioning:
 class Version:
     """One state of a table. Number 0 is the state before the first write.
 
-    ``folders`` says where each partition's rows are, ``appended`` how many rows each batch has
-    ever added, and ``batch`` which batch made this version.
+    ``folders`` says where each partition's rows are, and ``batch`` which batch made this version.
+    If there is a ``key``, rows hide the earlier rows that have the same key.
     """
 
     number: int = 0
@@ -51,7 +54,7 @@ class Version:
     partitioned_by: str | None = None
     schema: dict = field(default_factory=dict)
     folders: dict[str, list[str]] = field(default_factory=dict)
-    appended: dict[str, int] = field(default_factory=dict)
+    key: list[str] = field(default_factory=list)
 
 
 class Table:
@@ -84,6 +87,17 @@ class Table:
         file = f"{self.path}/{_VERSION_PREFIX}{number}/{_VERSION_FILE}"
         return Version(**json.loads(filesystem.read_text(self.spark, file)))
 
+    def made_by(self, batch: str | None, latest: Version | None = None) -> Version | None:
+        """The version that a batch made, or None if it hasn't been stored."""
+        if batch is None:
+            return None
+        latest, receipt = latest or self.latest(), self._receipt(batch)
+        if latest.batch == batch:
+            return latest
+        if not filesystem.exists(self.spark, receipt):
+            return None
+        return self.version(int(filesystem.read_text(self.spark, receipt)))
+
     def read(
         self, partitions: Collection[str] | None = None, version: Version | None = None
     ) -> DataFrame:
@@ -91,12 +105,15 @@ class Table:
         version = version or self.latest()
         if version.number == 0:
             raise FileNotFoundError(f"There is no table at {self.path}")
-        schema = StructType.fromJson(version.schema)
         wanted = version.folders if partitions is None else partitions
-        folders = [f"{self.path}/{f}" for name in wanted for f in version.folders.get(name, [])]
-        if not folders:
-            return small_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
+        folders = [folder for name in wanted for folder in version.folders.get(name, [])]
+        return self._standing(folders, version).drop(_WRITTEN_IN)
+
+    def written_in(self, version: Version) -> DataFrame:
+        """The rows that one version wrote."""
+        home = f"{_VERSION_PREFIX}{version.number}/"
+        own = [f for f in chain.from_iterable(version.folders.values()) if f.startswith(home)]
+        return self._standing(own, version).drop(_WRITTEN_IN)
 
     def superseded_folders(self, keep: int = 2) -> list[str]:
         """The folders of rows that none of the last ``keep`` versions uses.
@@ -116,46 +133,91 @@ class Table:
         and unknown ones are refused, except those that the append ``may_add`` to the table.
         """
         previous = self.latest()
-        if batch in previous.appended:
-            return previous.appended[batch]
+        if done := self.made_by(batch, previous):
+            return done.rows_written
         rows = _conformed(rows, previous.schema, may_add) if previous.number else rows
         staging, count = self._stage(rows, previous)
 
         # An append may follow others that came in between, if they left the table's form alone.
         current = self.latest()
-        if batch in current.appended:
-            return current.appended[batch]
+        if done := self.made_by(batch, current):
+            return done.rows_written
         if (current.schema, current.partitioned_by) == (previous.schema, previous.partitioned_by):
             previous = current
-        appended = {**previous.appended, batch: count}
-        change = Version(previous.number + 1, batch, count, appended=appended)
-        return self._publish(staging, rows.schema, change, previous.folders).rows_written
+        change = Version(batch=batch, rows_written=count, folders=previous.folders)
+        return self._commit(staging, rows.schema, change, previous).rows_written
+
+    def upsert(
+        self, rows: DataFrame, key: Sequence[str], batch: str, based_on: Version | None = None
+    ) -> Version:
+        """Let the rows take the place of the stored ones with their ``key``, once per batch.
+
+        Only these rows are written. Reading skips the ones they hide, until compaction drops them.
+        """
+        previous = based_on or self.latest()
+        if done := self.made_by(batch, previous):
+            return done
+        if previous.number and previous.key != list(key):
+            raise ValueError(f"{self.path} has the key {previous.key}, not {list(key)}")
+        rows = rows.withColumn(_WRITTEN_IN, F.lit(previous.number + 1))
+        staging, count = self._stage(rows, previous)
+        change = Version(batch=batch, rows_written=count, folders=previous.folders, key=list(key))
+        return self._commit(staging, rows.schema, change, previous)
 
     def replace(
         self,
         rows: DataFrame,
         partitions: Collection[str] | None = None,
         batch: str | None = None,
-        check: Callable[[DataFrame], None] | None = None,
         based_on: Version | None = None,
     ) -> Version:
         """Make the rows the new content of the given partitions, or of the whole table.
 
-        Repeating the latest ``batch`` changes nothing. ``check`` sees the rows as written and
-        can raise to keep them from being published. Rows that were computed from the table must
-        be ``based_on`` the version that was read; the change then fails if another came between.
+        Repeating a ``batch`` changes nothing. Rows that were computed from the table must be
+        ``based_on`` the version that was read; the change then fails if another came between.
         """
         previous = based_on or self.latest()
-        if batch is not None and batch == previous.batch:
-            return previous
+        if done := self.made_by(batch, previous):
+            return done
         whole = partitions is None
         staging, count = self._stage(rows, Version() if whole else previous)
-        if check:
-            check(self.spark.read.schema(rows.schema).parquet(staging, recursiveFileLookup=True))
         replaced = set(previous.folders if whole else partitions)
         kept = {name: paths for name, paths in previous.folders.items() if name not in replaced}
-        change = Version(previous.number + 1, batch, count, appended=previous.appended)
-        return self._publish(staging, rows.schema, change, kept)
+        change = Version(batch=batch, rows_written=count, folders=kept)
+        return self._commit(staging, rows.schema, change, previous)
+
+    def rewrite(
+        self, folders: set[str], arrange: Callable[[DataFrame], DataFrame], based_on: Version
+    ) -> Version:
+        """Write the rows of some folders anew, partitioned by ``arrange``. The content stays."""
+        rows = arrange(self._standing(sorted(folders), based_on))
+        staging, count = self._stage(rows, based_on)
+        kept = {n: [f for f in paths if f not in folders] for n, paths in based_on.folders.items()}
+        change = Version(rows_written=count, folders=kept, key=based_on.key)
+        return self._commit(staging, rows.schema, change, based_on)
+
+    def _standing(self, folders: Sequence[str], version: Version) -> DataFrame:
+        """The rows of these folders, except those that a later row among them hides."""
+        schema = StructType.fromJson(version.schema)
+        if not folders:
+            return small_table(self.spark, [], schema)
+        paths = (f"{self.path}/{folder}" for folder in folders)
+        rows = self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+        if not version.key or len({folder.partition("/")[0] for folder in folders}) == 1:
+            return rows
+        recency = F.rank().over(Window.partitionBy(*version.key).orderBy(F.desc(_WRITTEN_IN)))
+        return rows.withColumn("_recency", recency).where(F.col("_recency") == 1).drop("_recency")
+
+    def _receipt(self, batch: str) -> str:
+        return f"{self.path}/_batches/batch={quote(batch, safe='')}"
+
+    def _leave_receipt(self, version: Version) -> None:
+        """Note a batch's version before the next one follows, so no list of batches is needed."""
+        if version.batch is not None:
+            draft = filesystem.staging_folder(self.path)
+            filesystem.write_text(self.spark, draft, str(version.number))
+            with suppress(FileExistsError):
+                filesystem.move(self.spark, draft, self._receipt(version.batch))
 
     def _stage(self, rows: DataFrame, beside: Version) -> tuple[str, int]:
         """Write rows that are to join those of a version, and return their folder and number."""
@@ -169,9 +231,12 @@ class Table:
             rows, lambda counted: counted.write.parquet(f"{staging}/rows", partitionBy=layout)
         )
 
-    def _publish(
-        self, staging: str, schema: StructType, change: Version, kept: dict[str, list[str]]
+    def _commit(
+        self, staging: str, schema: StructType, change: Version, previous: Version
     ) -> Version:
+        """Make the next version of the staged rows and the folders that ``change`` keeps."""
+        self._leave_receipt(previous)
+        change, kept = replace(change, number=previous.number + 1), change.folders
         home = f"{_VERSION_PREFIX}{change.number}"
         layout, written = None, {"all": f"{home}/rows"}
         if self.partitioning:

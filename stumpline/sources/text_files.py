@@ -1,42 +1,73 @@
-"""Folders of small text files as tables with one row per file. Spark skips empty files."""
+"""Folders of small text files as tables with one row per file."""
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
+
+from stumpline.operators.skew import dealt_out
+from stumpline.sources import filesystem
+
+_LISTED = "name string, size_bytes long, modified_at timestamp"
+_FILES_PER_BATCH = 64
 
 
-def log_files(spark: SparkSession, root: str) -> DataFrame:
-    """The logs in a folder as the table ``log_files``, their paths without scheme and host.
+def whole_files(spark: SparkSession, root: str, pattern: str = "") -> DataFrame:
+    """The files below a folder: ``name`` from there on, ``size_bytes``, time and ``content``.
 
-    Hadoop can't open a file with a colon in its name, so logs must be stored with ``%3A`` in its
-    place. ``path`` has the colons back.
+    Only names in which the regular expression ``pattern`` is found are read. Spark's own sources
+    skip empty files and names that begin with a dot or an underscore, and fail on a colon. So tasks
+    list and read the files through Arrow, which knows local and mounted folders, HDFS, S3 and GCS.
     """
-    path = F.replace("path", F.lit("%3A"), F.lit(":")).alias("path")
-    return _whole_files(spark.read, root).select(path, "modified_at", "content")
+    root = filesystem.address(spark, root)
 
+    def listed(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, folder = fs.FileSystem.from_uri(root)
+        found = system.get_file_info(fs.FileSelector(folder, recursive=True))
+        files = [file for file in found if file.is_file]
+        names = [file.path.removeprefix(folder.rstrip("/")) for file in files]
+        columns = {
+            "name": pa.array(names, pa.string()),
+            "size_bytes": pa.array([file.size for file in files], pa.int64()),
+            "modified_at": pa.array([file.mtime for file in files], pa.timestamp("us", "UTC")),
+        }
+        yield from pa.table(columns).to_batches(max_chunksize=100_000)
 
-def landing_files(reader: DataFrameReader | DataStreamReader, landing: str) -> DataFrame:
-    """The files ``<landing>/<entity>/*.csv`` as the table ``landing_files``, or as a stream of it.
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, folder = fs.FileSystem.from_uri(root)
+        for batch in batches:
+            for start in range(0, batch.num_rows, _FILES_PER_BATCH):
+                files, contents = batch.slice(start, _FILES_PER_BATCH), []
+                for name in files["name"].to_pylist():
+                    with system.open_input_file(folder.rstrip("/") + name) as file:
+                        contents.append(file.read().decode(errors="replace"))
+                yield files.append_column("content", pa.array(contents))
 
-    ``source`` is the file's full address.
-    """
-    return _whole_files(reader, f"{landing}/*/*.csv").select(
-        F.xxhash64("source").alias("file_id"),
-        F.element_at(F.split("path", "/"), -2).alias("entity"),
-        "path",
-        F.col("modified_at").alias("landed_at"),
-        "content",
-        "source",
-    )
-
-
-def _whole_files(reader: DataFrameReader | DataStreamReader, pattern: str) -> DataFrame:
-    address = F.col("_metadata.file_path")
+    wanted = spark.range(0, 1, 1, 1).mapInArrow(listed, _LISTED).where(F.col("name").rlike(pattern))
+    return dealt_out(wanted, "name").mapInArrow(read, f"{_LISTED}, content string")
+
+
+def landing_files(spark: SparkSession, landing: str) -> DataFrame:
+    """The files ``<landing>/<entity>/*.csv`` as the table ``landing_files``."""
+    files = whole_files(spark, landing, r"\A/[^/]+/[^/]*\.csv\z")
+    path = F.concat(F.lit(landing.rstrip("/")), "name")
+    return files.select(*as_landing_file(path, F.col("modified_at"), F.col("content")))
+
+
+def as_landing_file(path: Column, landed_at: Column, content: Column) -> list[Column]:
+    """The columns of ``landing_files`` for a file in the folder of its entity."""
+    return [
+        F.xxhash64(path).alias("file_id"),
+        F.element_at(F.split(path, "/"), -2).alias("entity"),
+        path.alias("path"),
+        landed_at.alias("landed_at"),
+        F.ltrim(content, F.lit("\N{BYTE ORDER MARK}")).alias("content"),
+    ]
+
+
+def path_of(address: Column) -> Column:
+    """The plain path in a file's address, without scheme, host and escapes."""
     # In a path a plus sign stands for itself, but url_decode would make it a space.
-    escaped = F.replace(F.parse_url(address, F.lit("PATH")), F.lit("+"), F.lit("%2B"))
-    return reader.text(pattern, wholetext=True).select(
-        F.url_decode(escaped).alias("path"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
-        F.ltrim("value", F.lit("\N{BYTE ORDER MARK}")).alias("content"),
-        address.alias("source"),
-    )
+    return F.url_decode(F.replace(F.parse_url(address, F.lit("PATH")), F.lit("+"), F.lit("%2B")))

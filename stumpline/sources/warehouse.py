@@ -1,9 +1,12 @@
 """Stores of named tables."""
 
+from collections.abc import Callable
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stumpline.operators.joins import lookup
+from stumpline.sources import filesystem
 from stumpline.sources.journals import Journal
 from stumpline.sources.tables import Partitioning, Table
 from stumpline.sources.workspace import new_folder
@@ -20,6 +23,9 @@ class ServingStore(Protocol):
     def batch_rows(self, table: str, batch: str) -> int | None:
         """The number of rows that a batch added, or None if it hasn't been stored."""
 
+    def publish(self, table: str, rows: DataFrame) -> DataFrame:
+        """Make the rows all that any reader finds in a table, and return them as stored."""
+
     def read(self, table: str) -> DataFrame:
         """All rows of a table."""
 
@@ -45,14 +51,34 @@ class Warehouse:
         """The table of this name. Only writers need to know its partitioning."""
         return Table(self.spark, self.path(name), partitioning)
 
+    def derived_columns(self, table: str) -> Table:
+        """Where a table keeps, by some key, columns that change after its rows were stored."""
+        return self.table(f"{table}_derived")
+
     def journal(self, name: str) -> Journal:
         """The journal of this name, such as the load audit."""
         return Journal(self.spark, self.path(name))
 
-    def publish(self, table: str, rows: DataFrame) -> DataFrame:
-        """Replace a table by these rows and return them as stored."""
-        target = self.table(table)
-        return target.read(version=target.replace(rows))
+    def publish(
+        self,
+        table: str,
+        rows: DataFrame,
+        partitioning: Partitioning | None = None,
+        check: Callable[[DataFrame], None] | None = None,
+    ) -> DataFrame:
+        """Make the rows all that any Parquet reader finds in a folder, and return them as stored.
+
+        ``check`` sees the rows as written, and can raise to leave the earlier ones in place.
+        """
+        reader = self.spark.read.schema(rows.schema).option("recursiveFileLookup", True)
+        staging = filesystem.staging_folder(self.path(table))
+        if partitioning:
+            rows = rows.withColumn(partitioning.name, partitioning.value)
+        rows.write.parquet(staging, partitionBy=partitioning and partitioning.name)
+        if check:
+            check(reader.parquet(staging))
+        filesystem.swap_in(self.spark, staging, self.path(table))
+        return reader.parquet(self.path(table))
 
     def append(
         self, table: str, rows: DataFrame, batch: str, partitioning: Partitioning | None = None
@@ -62,12 +88,21 @@ class Warehouse:
 
     def batch_rows(self, table: str, batch: str) -> int | None:
         """The number of rows that a batch added, or None if it hasn't been stored."""
-        return self.table(table).latest().appended.get(batch)
+        version = self.table(table).made_by(batch)
+        return version and version.rows_written
 
     def read(self, table: str) -> DataFrame:
-        """All current rows of a table."""
-        return self.table(table).read()
+        """All current rows of a table or journal."""
+        rows, derived = self._stored(table), self.derived_columns(table)
+        version = derived.latest()
+        return lookup(rows, derived.read(version=version), version.key) if version.number else rows
 
     def count(self, table: str) -> int:
         """The number of rows in a table."""
-        return self.read(table).count()
+        return self._stored(table).count()
+
+    def _stored(self, name: str) -> DataFrame:
+        version = self.table(name).latest()
+        if version.number:
+            return self.table(name).read(version=version)
+        return self.spark.read.parquet(self.path(name), recursiveFileLookup=True)

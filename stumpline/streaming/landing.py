@@ -5,6 +5,7 @@ Spark's CSV source. Hand-made files are small, but each has a header of its own;
 :func:`ingest_hand_made_files` takes them apart one by one.
 """
 
+from dataclasses import replace
 from functools import partial
 from urllib.parse import unquote
 
@@ -14,10 +15,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stumpline.plans.landing.parsing import read_landed
 from stumpline.plans.loading.feeds import DELIVERIES, FEEDS, Feed, clean_deliveries
-from stumpline.plans.loading.history import record_load
+from stumpline.plans.loading.history import LOAD_AUDIT, Run, load_name, record_load
+from stumpline.plans.loading.loads import load_rows
 from stumpline.session import concurrently
 from stumpline.sources import filesystem, schemas
-from stumpline.sources.text_files import landing_files
+from stumpline.sources.csv_files import read_declared
+from stumpline.sources.text_files import as_landing_file, path_of
 from stumpline.sources.warehouse import ServingStore, Warehouse
 from stumpline.streaming.runner import FILES_PER_BATCH, StreamRunner, file_reader, watch_folder
 
@@ -34,36 +37,39 @@ def ingest_new_files(
 ) -> StreamingQuery:
     """Append each CSV file that appears in ``landing``, cleaned, to the feed's serving table.
 
-    The files must have the feed's declared columns, in order. Spark moves a batch's files to
-    ``archive`` once the next batch begins. The table remembers batches by their number, so keep
-    the runner's checkpoints for as long as the table.
+    The files must have the feed's declared columns, in order. They move to ``archive`` once their
+    batch is stored and audited. A stream without its checkpoint loads whatever is still there.
     """
-    warehouse, store = runner.warehouse, store or runner.warehouse
-    archiving = {"cleanSource": "archive", "sourceArchiveDir": archive} if archive else {}
-    lines = watch_folder(warehouse.spark, landing, feed.schema, "csv", **archiving, **csv_options)
+    warehouse, name = runner.warehouse, f"{feed.table}_exports"
+    lines = read_declared(file_reader(warehouse.spark), landing, feed.schema, csv_options)
 
-    def ingest(rows: DataFrame, number: int) -> None:
-        cleaned = _cleaned_file_by_file(feed, rows).drop("file_id")
-        inserted = store.append(feed.table, cleaned, f"exports-{number}", feed.layout())
-        record_load(warehouse, number, feed.table, inserted, job="exports")
+    def clean(rows: DataFrame) -> DataFrame:
+        return _cleaned_file_by_file(feed, rows).drop("file_id")
+
+    def ingest(rows: DataFrame, batch: Run) -> None:
+        if not warehouse.journal(LOAD_AUDIT).has(load_name(batch, feed.table)):
+            load_rows(replace(feed, clean=clean), rows, warehouse, store or warehouse, batch)
+        if archive:
+            _archive(runner.input_files(name, batch), f"{archive}/{batch.name}")
 
     numbered = lines.withColumn("file_id", F.xxhash64("_metadata.file_path"))
-    return runner.for_each_batch(numbered, f"{feed.table}_exports", ingest)
+    return runner.for_each_batch(numbered, name, ingest)
 
 
 def watch_csv_files(
     spark: SparkSession, landing: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """A stream of the files ``<landing>/<entity>/*.csv``, one row each."""
-    return landing_files(file_reader(spark, files_per_batch), landing)
+    files = file_reader(spark, files_per_batch).text(f"{landing}/*/*.csv", wholetext=True)
+    path, landed_at = F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")
+    return files.select(*as_landing_file(path_of(path), landed_at, F.col("value")))
 
 
 def watch_bundles(
     spark: SparkSession, landing: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """A stream of files that arrive packed as the rows of Parquet files, many to a bundle."""
-    bundles = watch_folder(spark, landing, schemas.LANDING_FILES, files_per_batch=files_per_batch)
-    return bundles.withColumn("source", F.col("_metadata.file_path"))
+    return watch_folder(spark, landing, schemas.LANDING_FILES, files_per_batch=files_per_batch)
 
 
 def ingest_hand_made_files(
@@ -71,31 +77,31 @@ def ingest_hand_made_files(
 ) -> StreamingQuery:
     """Append each file's lines, cleaned, to the serving table of its entity, and audit them.
 
-    Every row keeps its ``file_id`` and ``line_no``. Files of other entities are noted but not
-    loaded. Each step of a batch is skipped if it is already stored, and the inputs move to
-    ``archive`` only after the last, so a stop at any point neither loses nor reloads a file.
+    Every row keeps its ``file_id`` and ``line_no``. Empty files and those of other entities are
+    noted but not loaded. Each step of a batch is skipped if it is already stored, and the inputs
+    move to ``archive`` only after the last, so a stop neither loses nor reloads a file.
     """
     warehouse = runner.warehouse
     spark, ledger = warehouse.spark, warehouse.journal(INGESTED_FILES)
 
-    def load(feed: Feed, landed: DataFrame, number: int) -> None:
+    def load(feed: Feed, landed: DataFrame, batch: Run) -> None:
         own = landed.where(F.col("entity") == feed.table).select("file_id", "content")
         rows = _cleaned_file_by_file(feed, read_landed(own, feed.schema))
         table = warehouse.table(feed.table, feed.layout())
-        inserted = table.append(rows, f"ingest-{number}", may_add=("file_id", "line_no"))
-        record_load(warehouse, number, feed.table, inserted, job="ingest")
+        inserted = table.append(rows, batch.name, may_add=("file_id", "line_no"))
+        record_load(warehouse, batch, feed.table, inserted)
 
-    def ingest(landed: DataFrame, number: int) -> None:
-        batch = str(number)
-        if not ledger.has(batch):
+    def ingest(landed: DataFrame, batch: Run) -> None:
+        inputs = runner.input_files("ingest", batch)
+        if not ledger.has(batch.name):
             landed.persist()
             try:
-                concurrently(spark, *(partial(load, f, landed, number) for f in FEEDS.values()))
-                ledger.append(landed.drop("content"), batch)
+                concurrently(spark, *(partial(load, f, landed, batch) for f in FEEDS.values()))
+                ledger.append(_with_empty_files(landed, inputs), batch.name)
             finally:
                 landed.unpersist()
         if archive:
-            _archive(ledger.read(batch), f"{archive}/{number}")
+            _archive(inputs, f"{archive}/{batch.name}")
 
     return runner.for_each_batch(files, "ingest", ingest)
 
@@ -117,14 +123,21 @@ def _cleaned_file_by_file(feed: Feed, rows: DataFrame) -> DataFrame:
     return clean_deliveries(rows, within=["file_id"]) if feed is DELIVERIES else feed.clean(rows)
 
 
-def _archive(ingested: DataFrame, folder: str) -> None:
+def _with_empty_files(landed: DataFrame, inputs: DataFrame) -> DataFrame:
+    """A batch's files without their content, including the CSV files that gave Spark no row."""
+    described = as_landing_file(path_of(F.col("address")), F.col("modified_at"), F.lit(""))
+    listed = inputs.where(F.col("address").endswith(".csv")).select(*described)
+    return landed.unionByName(listed.join(landed, "path", "left_anti")).drop("content")
+
+
+def _archive(inputs: DataFrame, folder: str) -> None:
     """Move a batch's inputs, of which there are at most ``files_per_batch``.
 
     Spark's own archiving waits for the next batch, and so always leaves the last one behind.
     """
-    spark = ingested.sparkSession
-    for row in ingested.select("source").distinct().collect():
-        source = unquote(row.source)
+    spark = inputs.sparkSession
+    for row in inputs.collect():
+        source = unquote(row.address)
         parent, name = source.split("/")[-2:]
         if filesystem.exists(spark, source):
             filesystem.move(spark, source, f"{folder}/{parent}/{name}")

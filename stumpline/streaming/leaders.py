@@ -6,10 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stumpline.functions.numbers import total
 from stumpline.functions.times import utc_day
-from stumpline.operators.latest import all_present, latest_per_key
+from stumpline.operators.latest import all_present
 from stumpline.operators.ranking import top_rows
+from stumpline.plans.loading.history import Run
 from stumpline.plans.records import with_known_text
-from stumpline.sources.journals import Journal
+from stumpline.sources.tables import Table
 from stumpline.streaming.runner import StreamRunner
 
 SCORER_BOARD = "scorer_board"
@@ -23,7 +24,7 @@ def top_scorers(deliveries: DataFrame, runner: StreamRunner, k: int = 10) -> Str
 
     Spark's state store keeps the totals, and those that a batch changes go to ``scorer_totals``.
     """
-    board, journal = runner.warehouse.table(SCORER_BOARD), runner.warehouse.journal(SCORER_TOTALS)
+    board, stored = runner.warehouse.table(SCORER_BOARD), runner.warehouse.table(SCORER_TOTALS)
     totals = (
         with_known_text(deliveries)
         .where(all_present(["batter", "bowled_at"]))
@@ -31,32 +32,29 @@ def top_scorers(deliveries: DataFrame, runner: StreamRunner, k: int = 10) -> Str
         .agg(total("batter_runs").alias("runs"))
     )
 
-    def publish(changed: DataFrame, number: int) -> None:
-        contenders = _journalled(changed, journal, number)
+    def publish(_: None, batch: Run) -> None:
+        contenders = stored.written_in(stored.made_by(batch.name))
         if board.latest().number:
-            contenders = _contenders(contenders, board.read(), journal)
+            contenders = _contenders(contenders, board.read().drop("position"), stored)
         leaders = top_rows(contenders, ["year"], [F.desc("runs"), "batter"], k)
-        board.replace(leaders.select("year", "position", "batter", "runs"), batch=str(number))
+        board.replace(leaders.select("year", "position", "batter", "runs"), batch=batch.name)
 
-    return runner.for_each_batch(totals, SCORER_BOARD, publish, mode="update")
+    return runner.keep_current(totals, SCORER_BOARD, stored, _SCORER, then=publish)
 
 
-def _journalled(changed: DataFrame, journal: Journal, number: int) -> DataFrame:
-    stamped, batch = changed.withColumn("batch", F.lit(number).cast("bigint")), str(number)
-    if journal.has(batch):
-        # Spark saves a batch's state while computing its rows, so a repeated one must run too.
-        changed.write.format("noop").mode("append").save()
-    journal.append(stamped, batch)
-    return journal.read(batch, schema=stamped.schema)
-
-
-def _contenders(changed: DataFrame, leaders: DataFrame, journal: Journal) -> DataFrame:
+def _contenders(changed: DataFrame, leaders: DataFrame, stored: Table) -> DataFrame:
     """The totals that can be on the next board.
 
-    Unless a leader has lost runs, only a batter whose total changed can displace one. The work of
-    a batch then doesn't grow with the number of batters ever seen.
+    Only a batter whose total changed can displace a leader, so the work of a batch doesn't grow
+    with the batters ever seen. Only a year in which a leader has lost runs is read whole.
     """
-    before = leaders.select(*_SCORER, F.col("runs").alias("runs_before"))
+    before = leaders.withColumnRenamed("runs", "runs_before")
     slipped = changed.join(before, _SCORER).where(F.col("runs") < F.col("runs_before"))
-    recent = changed.unionByName(leaders.drop("position"), allowMissingColumns=True)
-    return latest_per_key(recent if slipped.isEmpty() else journal.read(), _SCORER, "batch")
+    years = {row.year for row in slipped.collect()}
+    recent = changed.join(before, _SCORER, "full").select(
+        *_SCORER, F.coalesce("runs", "runs_before").alias("runs")
+    )
+    if not years:
+        return recent
+    is_open = F.col("year").isin(years)
+    return recent.where(~is_open).unionByName(stored.read().where(is_open))

@@ -5,16 +5,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stumpline.operators.joins import join_during
-from stumpline.operators.merge import merge_into, range_buckets, regrouped
+from stumpline.operators.merge import IS_STORED, merge_into, range_buckets
+from stumpline.plans.loading.history import Run
 from stumpline.plans.monitoring.runs import FAILED, SUCCESS, in_state, load_tasks, subject
 from stumpline.sources.schemas import RUN_KEY
+from stumpline.sources.tables import Partitioning
 from stumpline.sources.warehouse import Warehouse
 from stumpline.streaming.runner import StreamRunner
 
 ALERT_OUTBOX = "alert_outbox"
+LOAD_EVENTS = "load_events"
 LOAD_CONFIRMATIONS = "load_confirmations"
 RUNS_PER_BUCKET = 262_144
 
+_LOAD = ["run_id", "table_name"]
 _ALERT = "dag_id string, run_id bigint, kind string, subject string, task_id string"
 
 
@@ -45,6 +49,11 @@ def raised_alerts(warehouse: Warehouse) -> DataFrame:
     return warehouse.spark.read.schema(_ALERT).parquet(warehouse.path(ALERT_OUTBOX))
 
 
+def by_run(bucket_width: int = RUNS_PER_BUCKET) -> Partitioning:
+    """Buckets of consecutive runs."""
+    return range_buckets(F.col("run_id"), bucket_width)
+
+
 def confirm_loads(
     task_runs: DataFrame,
     load_audit: DataFrame,
@@ -56,16 +65,20 @@ def confirm_loads(
     """Keep in ``load_confirmations`` which successful loads an audit entry confirms.
 
     Either side may arrive first, by any margin. An outer join of two streams could only report an
-    unconfirmed load by giving up on it, so both are kept in one table and joined bucket by bucket.
+    unconfirmed load by giving up on it, so both are kept in one table. A batch writes its own
+    events, and the outcome of the loads that they concern.
     """
-    layout = range_buckets(F.col("run_id"), bucket_width)
-    seen = runner.warehouse.table("load_events", layout)
-    outcome = runner.warehouse.table(LOAD_CONFIRMATIONS, layout)
+    seen = runner.warehouse.table(LOAD_EVENTS, by_run(bucket_width))
+    outcome = runner.warehouse.table(LOAD_CONFIRMATIONS)
+
+    def confirm(events: DataFrame, batch: Run) -> None:
+        def unseen(rows: DataFrame) -> DataFrame:
+            distinct = rows.groupBy(*events.columns).agg(F.bool_or(IS_STORED).alias(IS_STORED))
+            return distinct.where(~F.col(IS_STORED))
 
-    def confirm(events: DataFrame, number: int) -> None:
-        merged = merge_into(seen, events, lambda rows: rows.distinct(), str(number))
-        rows, touched = _confirmations(merged.after(), grace_seconds), merged.partitions
-        outcome.replace(regrouped(rows, layout, len(touched)), touched, str(number))
+        merged = merge_into(seen, events, events.columns, unseen, batch.name, within=_LOAD)
+        rows = _confirmations(merged.after(_LOAD), grace_seconds)
+        outcome.upsert(rows, [*RUN_KEY, "table_name"], batch.name)
 
     loads = load_tasks(task_runs.where(in_state(SUCCESS)), task_tables).select(
         *RUN_KEY, "task_id", "table_name", "start_date", "end_date"
@@ -75,11 +88,11 @@ def confirm_loads(
 
 
 def _confirmations(events: DataFrame, grace_seconds: int) -> DataFrame:
-    task, load = [*RUN_KEY, "task_id"], ["run_id", "table_name"]
+    task = [*RUN_KEY, "task_id"]
     deadline = F.timestamp_add("SECOND", F.lit(grace_seconds), "end_date").alias("deadline")
     tasks = events.dropna(subset="task_id").select(*task, "table_name", "start_date", deadline)
-    entries = events.dropna(subset="loaded_at").select(*load, "loaded_at", "inserted_rows")
-    confirmed = join_during(tasks, entries, load, "start_date", "deadline", "loaded_at")
+    entries = events.dropna(subset="loaded_at").select(*_LOAD, "loaded_at", "inserted_rows")
+    confirmed = join_during(tasks, entries, _LOAD, "start_date", "deadline", "loaded_at")
     unconfirmed = tasks.join(confirmed.select(task).distinct(), task, "left_anti")
     return confirmed.unionByName(unconfirmed, allowMissingColumns=True).select(
         *RUN_KEY,

@@ -1,14 +1,19 @@
 """Start streams that keep their checkpoints beside the tables they write."""
 
-from collections.abc import Callable, Iterator
+import json
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from stumpline.sources.csv_files import CSV_DIALECT, read_declared
+from stumpline.plans.loading.history import Run
+from stumpline.sources import filesystem
+from stumpline.sources.csv_files import FLAWS, read_declared
+from stumpline.sources.tables import Table
 from stumpline.sources.warehouse import Warehouse
 
 FILES_PER_BATCH = 1000
@@ -39,8 +44,7 @@ def watch_folder(
     reader = file_reader(spark, files_per_batch)
     if file_format != "csv":
         return reader.load(folder, file_format, schema, **options)
-    options = {**CSV_DIALECT, "enforceSchema": "false", **options}
-    return read_declared(reader.options(**options), folder, schema)
+    return read_declared(reader, folder, schema, options).drop(FLAWS)
 
 
 @dataclass(frozen=True)
@@ -58,11 +62,66 @@ class StreamRunner:
         self,
         stream: DataFrame,
         name: str,
-        handle: Callable[[DataFrame, int], None],
+        handle: Callable[[DataFrame, Run], None],
         mode: str = "append",
     ) -> StreamingQuery:
-        """Call ``handle(rows, number)`` per batch. After a crash the last call is repeated."""
-        return self._start(stream.writeStream.outputMode(mode).foreachBatch(handle), name)
+        """Call ``handle(rows, batch)`` per batch. After a crash the last call is repeated.
+
+        A batch is named by the id in the stream's checkpoint and its number, so it is never taken
+        for a batch of another stream, nor of this one before it lost its checkpoint.
+        """
+
+        def named(rows: DataFrame, number: int) -> None:
+            about = filesystem.read_text(self.warehouse.spark, f"{self._checkpoint(name)}/metadata")
+            handle(rows, Run(f"{name}-{json.loads(about)['id']}", number))
+
+        return self._start(stream.writeStream.outputMode(mode).foreachBatch(named), name)
+
+    def keep_current(
+        self,
+        totals: DataFrame,
+        name: str,
+        table: Table,
+        key: Sequence[str],
+        beside: DataFrame | None = None,
+        then: Callable[[DataFrame | None, Run], None] = lambda rows, batch: None,
+    ) -> StreamingQuery:
+        """Keep a table equal to a streaming aggregate, writing only the keys that a batch changes.
+
+        Spark's state store holds the aggregate, so no stored row is read. Every batch ends by
+        calling ``then`` with its rows of the stream ``beside``, which shares the checkpoint.
+        """
+        both = totals.select(F.struct("*").alias("total"))
+        if beside is not None:
+            others = beside.select(F.struct("*").alias("other"))
+            both = both.unionByName(others, allowMissingColumns=True)
+
+        def store(rows: DataFrame, batch: Run) -> None:
+            if table.latest().number and not table.made_by(Run(batch.job, 0).name):
+                raise RuntimeError(f"{table.path} holds totals that this stream's checkpoint lacks")
+            try:
+                # Spark saves a batch's state while computing its rows, so a repeat must run too.
+                rows.persist().count()
+                table.upsert(rows.dropna(subset="total").select("total.*"), key, batch.name)
+                then(beside and rows.dropna(subset="other").select("other.*"), batch)
+            finally:
+                rows.unpersist()
+
+        return self.for_each_batch(both, name, store, mode="update")
+
+    def input_files(self, name: str, batch: Run) -> DataFrame:
+        """The ``address`` and ``modified_at`` of each file in a batch of a stream over one folder.
+
+        They are taken from the checkpoint, because an empty file leaves no trace in the rows.
+        """
+        spark, log = self.warehouse.spark, f"{self._checkpoint(name)}/sources/0/{batch.number}"
+        entries = spark.read.json(
+            log if filesystem.exists(spark, log) else f"{log}.compact",
+            "path string, timestamp long, batchId long",
+        )
+        return entries.where(F.col("batchId") == batch.number).select(
+            F.col("path").alias("address"), F.timestamp_millis("timestamp").alias("modified_at")
+        )
 
     def to_folder(self, stream: DataFrame, name: str) -> StreamingQuery:
         """Append the stream's rows, exactly once, to the Parquet folder ``name``."""
@@ -71,9 +130,11 @@ class StreamRunner:
 
     def _start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        checkpoint = self.warehouse.path(f"_checkpoints/{name}")
         with _defaults(self.warehouse.spark, STATE_DEFAULTS):
-            return writer.trigger(**trigger).start(checkpointLocation=checkpoint)
+            return writer.trigger(**trigger).start(checkpointLocation=self._checkpoint(name))
+
+    def _checkpoint(self, name: str) -> str:
+        return self.warehouse.path(f"_checkpoints/{name}")
 
 
 @contextmanager

@@ -1,7 +1,5 @@
 """The live score of every innings."""
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,12 +7,14 @@ from pyspark.sql.streaming import StreamingQuery
 from stumpline.functions import scoring
 from stumpline.functions.numbers import total
 from stumpline.operators.latest import all_present, latest_per_key
-from stumpline.operators.merge import merge_into
+from stumpline.operators.merge import IS_STORED, merge_into
+from stumpline.plans.loading.history import Run
 from stumpline.plans.records import MATCHES_PER_BUCKET, by_match
-from stumpline.sources.schemas import BALL_KEY, INNINGS_KEY, OVER_KEY
+from stumpline.sources.schemas import BALL_KEY, INNINGS_KEY
 from stumpline.sources.warehouse import Warehouse
 from stumpline.streaming.runner import StreamRunner
 
+LIVE_BALLS = "live_balls"
 SCORE_UPDATES = "score_updates"
 
 
@@ -24,17 +24,16 @@ def live_scores(
     """After each batch, append the innings scores that it changed to ``score_updates``.
 
     A correction replaces its ball however late it comes, so every ball's standing record is kept.
-    That state is a table rather than a state store: old matches then cost nothing until touched.
+    A batch writes the balls that it changes, and adds up only their innings.
     """
     warehouse = runner.warehouse
-    balls = warehouse.table("live_balls", by_match(bucket_width))
+    balls = warehouse.table(LIVE_BALLS, by_match(bucket_width))
 
-    def update(rows: DataFrame, number: int) -> None:
-        batch = str(number)
-        resolve = partial(_standing_records, number=number)
-        merged = merge_into(balls, rows, resolve, batch, within=OVER_KEY)
-        changed = _scores(merged.after()).where(F.col("batch") == number)
-        warehouse.journal(SCORE_UPDATES).append(changed, batch)
+    def update(rows: DataFrame, batch: Run) -> None:
+        merged = merge_into(balls, rows, BALL_KEY, _changed_balls, batch.name)
+        scores = _scores(merged.after(INNINGS_KEY))
+        numbered = scores.withColumn("update", F.lit(merged.version.number))
+        warehouse.journal(SCORE_UPDATES).append(numbered, batch.name)
 
     records = deliveries.where(all_present(BALL_KEY)).select(
         *BALL_KEY,
@@ -42,7 +41,6 @@ def live_scores(
         "is_wicket",
         "record_id",
         F.col("record_id").alias("first_record"),
-        F.lit(None).cast("bigint").alias("changed_in"),
     )
     return runner.for_each_batch(records, SCORE_UPDATES, update)
 
@@ -50,23 +48,23 @@ def live_scores(
 def current_scores(warehouse: Warehouse) -> DataFrame:
     """The last score that :func:`live_scores` published for each innings."""
     updates = warehouse.journal(SCORE_UPDATES).read()
-    return latest_per_key(updates, INNINGS_KEY, "batch").drop("batch")
+    return latest_per_key(updates, INNINGS_KEY, "update").drop("update")
 
 
-def _standing_records(records: DataFrame, number: int) -> DataFrame:
-    """Each ball's latest record. Only stored balls come with the batch they last ``changed_in``."""
-    stored = F.col("changed_in").isNotNull()
-    same_last = F.max(F.when(stored, F.col("record_id"))) == F.max("record_id")
+def _changed_balls(records: DataFrame) -> DataFrame:
+    """The balls that have a new latest record, or that now turn out to have been corrected."""
+    stored = F.col(IS_STORED)
+    same_last = F.max(F.when(stored, F.col("record_id"))).eqNullSafe(F.max("record_id"))
     was_corrected = F.bool_or(stored & _is_corrected())
     is_corrected = F.max("record_id") != F.min("first_record")
-    unchanged = same_last & (was_corrected == is_corrected)
-    return records.groupBy(*BALL_KEY).agg(
+    standing = records.groupBy(*BALL_KEY).agg(
         F.max_by("total_runs", "record_id").alias("total_runs"),
         F.max_by("is_wicket", "record_id").alias("is_wicket"),
         F.max("record_id").alias("record_id"),
         F.min("first_record").alias("first_record"),
-        F.when(unchanged, F.max("changed_in")).otherwise(number).alias("changed_in"),
+        (same_last & (was_corrected == is_corrected)).alias("is_unchanged"),
     )
+    return standing.where(~F.col("is_unchanged")).drop("is_unchanged")
 
 
 def _is_corrected() -> Column:
@@ -81,5 +79,4 @@ def _scores(balls: DataFrame) -> DataFrame:
         F.count_if(_is_corrected()).alias("corrected_balls"),
         F.max("over").alias("last_over"),
         F.max_by("ball", scoring.ball_order()).alias("last_ball"),
-        F.max("changed_in").alias("batch"),
     )

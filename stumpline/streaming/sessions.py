@@ -1,66 +1,56 @@
-"""The unbroken periods of play of each match."""
+"""The unbroken periods of play of each match.
+
+Spark's session windows must either close for good at a watermark or emit every session in every
+batch. Here time is cut into slots as long as the longest gap within a session. Balls in one slot
+always belong together, so the stream only keeps slots, and sessions are runs of close slots. A late
+ball changes one slot, even if it joins two sessions.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stumpline.functions import scoring
+from stumpline.functions.numbers import total
 from stumpline.functions.times import seconds_between
 from stumpline.operators.latest import all_present
-from stumpline.operators.merge import merge_into
-from stumpline.plans.records import MATCHES_PER_BUCKET, by_match
+from stumpline.sources.warehouse import Warehouse
 from stumpline.streaming.runner import StreamRunner
 
-PLAY_SESSIONS = "play_sessions"
+PLAY_SLOTS = "play_slots"
 
 
 def play_sessions(
-    deliveries: DataFrame,
-    runner: StreamRunner,
-    gap_seconds: int = 600,
-    bucket_width: int = MATCHES_PER_BUCKET,
+    deliveries: DataFrame, runner: StreamRunner, gap_seconds: int = 600
 ) -> StreamingQuery:
-    """Keep each match's periods of play in ``play_sessions``. A longer gap starts a new one.
-
-    Spark's session windows must either close for good at a watermark or emit every session in
-    every batch. Here a late ball can still join two sessions, and only its bucket is rewritten.
-    """
-    table = runner.warehouse.table(PLAY_SESSIONS, by_match(bucket_width))
-
-    def extend(rows: DataFrame, number: int) -> None:
-        merge_into(table, rows, lambda periods: join_periods(periods, gap_seconds), str(number))
-
-    moments = deliveries.where(all_present(["match_id", "bowled_at"])).select(
-        "match_id",
-        F.col("bowled_at").alias("first_ball_at"),
-        F.col("bowled_at").alias("last_ball_at"),
-        F.lit(1).alias("ball_rows"),
-        scoring.total_runs().alias("runs"),
+    """Keep the slots that :func:`current_sessions` reads. A longer gap starts a new session."""
+    slots = (
+        deliveries.where(all_present(["match_id", "bowled_at"]))
+        .groupBy("match_id", F.window("bowled_at", f"{gap_seconds} seconds").alias("slot"))
+        .agg(
+            F.min("bowled_at").alias("first_ball_at"),
+            F.max("bowled_at").alias("last_ball_at"),
+            F.count("*").alias("ball_rows"),
+            total("total_runs").alias("runs"),
+        )
     )
-    return runner.for_each_batch(moments, PLAY_SESSIONS, extend)
-
+    table = runner.warehouse.table(PLAY_SLOTS)
+    return runner.keep_current(slots, PLAY_SLOTS, table, ["match_id", "slot"])
 
-def join_periods(periods: DataFrame, gap_seconds: int) -> DataFrame:
-    """Merge a match's periods of play that overlap or lie at most ``gap_seconds`` apart.
 
-    Periods that begin in the same slot of that length always belong together. Merging those first
-    leaves the window a few rows per hour of play, however many records the match has.
-    """
-    span = [
-        F.min("first_ball_at").alias("first_ball_at"),
-        F.max("last_ball_at").alias("last_ball_at"),
-        F.sum("ball_rows").alias("ball_rows"),
-        F.sum("runs").alias("runs"),
-    ]
+def current_sessions(warehouse: Warehouse) -> DataFrame:
+    """Each match's periods of play. A match has a few slots per hour, however many records."""
     in_order = Window.partitionBy("match_id").orderBy("slot")
-    played_until = F.max("last_ball_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    slot = F.floor(F.unix_seconds("first_ball_at") / gap_seconds).alias("slot")
+    pause = seconds_between(F.lag("last_ball_at").over(in_order), "first_ball_at")
     return (
-        periods.groupBy("match_id", slot)
-        .agg(*span)
-        .withColumn("after_break", seconds_between(played_until, "first_ball_at") > gap_seconds)
+        warehouse.read(PLAY_SLOTS)
+        .withColumn("after_break", pause > seconds_between("slot.start", "slot.end"))
         .withColumn("session", F.count_if("after_break").over(in_order))
         .groupBy("match_id", "session")
-        .agg(*span)
+        .agg(
+            F.min("first_ball_at").alias("first_ball_at"),
+            F.max("last_ball_at").alias("last_ball_at"),
+            F.sum("ball_rows").alias("ball_rows"),
+            F.sum("runs").alias("runs"),
+        )
         .drop("session")
     )

@@ -1,18 +1,14 @@
 """Each team's scoring in sliding windows of time."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stumpline.functions import bitsets, scoring
-from stumpline.functions.times import SECONDS_PER_DAY, seconds_between
-from stumpline.operators.joins import lookup
-from stumpline.operators.merge import merge_into, range_buckets
+from stumpline.functions import scoring
+from stumpline.functions.numbers import total
+from stumpline.functions.times import seconds_between
+from stumpline.plans.loading.history import Run
 from stumpline.plans.records import with_known_text
-from stumpline.session import concurrently
-from stumpline.sources.workspace import checkpointed
 from stumpline.streaming.runner import StreamRunner
 
 SCORING_WINDOWS = "scoring_windows"
@@ -20,80 +16,35 @@ LATE_RECORDS = "late_deliveries"
 
 WINDOW_LENGTH = "30 minutes"
 WINDOW_STEP = "10 minutes"
-DAYS_PER_BUCKET = 180
-WORDS_PER_BUCKET = 1_048_576
 
 
 def scoring_windows(
-    deliveries: DataFrame,
-    runner: StreamRunner,
-    late_after_seconds: int = 600,
-    bucket_width: int = DAYS_PER_BUCKET,
+    deliveries: DataFrame, runner: StreamRunner, late_after_seconds: int = 600
 ) -> StreamingQuery:
     """Keep each team's scoring in half-hour windows, one every ten minutes, in ``scoring_windows``.
 
     A record that was sent too long after its ball, by its own two timestamps, goes to the journal
     ``late_deliveries`` instead. Any other counts once, however much later it arrives or is sent
-    again. That rules out a watermark, so the ids counted so far are kept, at one bit each.
+    again. That rules out a watermark, so the state store keeps the ids and windows for good.
     """
-    warehouse = runner.warehouse
-    by_time = range_buckets(F.unix_seconds("window_start"), bucket_width * SECONDS_PER_DAY)
-    windows = warehouse.table(SCORING_WINDOWS, by_time)
-    counted = warehouse.table("counted_records", range_buckets(F.col("word"), WORDS_PER_BUCKET))
     delay = seconds_between("bowled_at", "sent_at")
     is_late = delay.isNull() | (delay > late_after_seconds)
-
-    def count(records: DataFrame, batch: str) -> None:
-        arrivals = checkpointed(_alike_records(records))
-        known = merge_into(counted, arrivals.select("word", "bits"), _united, batch).before()
-        merge_into(windows, _window_figures(arrivals, known), _added_up, batch)
-
-    def update(rows: DataFrame, number: int) -> None:
-        concurrently(
-            warehouse.spark,
-            partial(warehouse.journal(LATE_RECORDS).append, rows.where(is_late), str(number)),
-            partial(count, rows.where(~is_late), str(number)),
-        )
-
-    return runner.for_each_batch(deliveries, SCORING_WINDOWS, update)
-
-
-def _alike_records(records: DataFrame) -> DataFrame:
-    """The ids of records that add the same to the same windows, as bits. Repeats fall together."""
-    return (
-        with_known_text(records)
-        .groupBy(
-            bitsets.word_of("record_id").alias("word"),
-            F.window("bowled_at", WINDOW_STEP)["start"].alias("step"),
-            "batting_team",
-            scoring.total_runs().alias("runs_each"),
-            scoring.is_wicket().cast("int").alias("wickets_each"),
-        )
-        .agg(bitsets.bits_of("record_id").alias("bits"))
-    )
-
-
-def _united(ids: DataFrame) -> DataFrame:
-    return ids.groupBy("word").agg(F.bit_or("bits").alias("bits"))
-
-
-def _window_figures(arrivals: DataFrame, known: DataFrame) -> DataFrame:
-    """What the records whose ids aren't ``known`` yet add to each of their windows."""
-    balls = bitsets.count_without("bits", "known_bits").cast("bigint")
-    return (
-        lookup(arrivals, known.withColumnRenamed("bits", "known_bits"), ["word"])
-        .withColumn("window", F.window("step", WINDOW_LENGTH, WINDOW_STEP))
-        .select(
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
-            "batting_team",
-            balls.alias("balls"),
-            (balls * F.col("runs_each")).alias("runs"),
-            (balls * F.col("wickets_each")).alias("wickets"),
+    figures = (
+        with_known_text(deliveries.where(~is_late))
+        .select("record_id", "bowled_at", "batting_team", "total_runs", "is_wicket")
+        .dropDuplicates(["record_id"])
+        .groupBy(F.window("bowled_at", WINDOW_LENGTH, WINDOW_STEP), "batting_team")
+        .agg(
+            F.count("*").alias("balls"),
+            total("total_runs").alias("runs"),
+            F.count_if(scoring.is_wicket()).alias("wickets"),
         )
+        .selectExpr("window.start AS window_start", "window.end AS window_end", "* EXCEPT (window)")
     )
 
+    def set_aside(rows: DataFrame, batch: Run) -> None:
+        runner.warehouse.journal(LATE_RECORDS).append(rows, batch.name)
 
-def _added_up(figures: DataFrame) -> DataFrame:
-    sums = (F.sum(name).alias(name) for name in ("balls", "runs", "wickets"))
-    return figures.groupBy("window_start", "window_end", "batting_team").agg(*sums)
+    table, key = runner.warehouse.table(SCORING_WINDOWS), ["window_start", "batting_team"]
+    late = deliveries.where(is_late)
+    return runner.keep_current(figures, SCORING_WINDOWS, table, key, late, set_aside)

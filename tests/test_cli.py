@@ -9,10 +9,12 @@ import pytest
 from stumpline.catalogue import QUERIES
 from stumpline.cli import main, options
 from stumpline.plans.loading.feeds import FEEDS
+from stumpline.plans.loading.history import task_tables
+from stumpline.plans.monitoring.reports import failure_manifest
 from stumpline.sources.csv_files import write_csv
 from stumpline.sources.datasets import read_table, read_tables
-from stumpline.streaming import leaders, monitors, tables
-from tests.support import bag, values, write_text
+from stumpline.streaming import leaders, monitors, scores, tables
+from tests.support import at, bag, values, write_tables, write_text
 
 
 @pytest.fixture
@@ -89,8 +91,11 @@ def test_corrections_to_matches(stumpline, warehouse, exports):
 def test_streams_follow_folders_of_csv_files(stumpline, warehouse, exports):
     stumpline(f"scorer-board --input {exports}/deliveries --format csv --places 1")
     assert values(warehouse.read(leaders.SCORER_BOARD), "position").keys() == {(1,)}
-    stumpline(f"stream upsert-players --input {exports}/players --format csv --bucket-width 1000")
-    assert warehouse.table(tables.PLAYER_TABLE).latest().folders.keys() == {"0", "1"}
+    stumpline(f"stream upsert-players --input {exports}/players --format csv")
+    assert set(values(warehouse.read(tables.PLAYER_TABLE), "player_id").values()) == {1}
+    stumpline(f"stream live-scores --input {exports}/deliveries --format csv --bucket-width 99")
+    assert "_99x" in warehouse.table(scores.LIVE_BALLS).latest().partitioned_by
+    assert stumpline("compact live_balls --bucket-width 99") == stumpline("read live_scores") == 0
 
 
 def test_loads_and_hand_made_files_share_the_serving_tables(stumpline, warehouse, sources, exports):
@@ -104,25 +109,51 @@ def test_loads_and_hand_made_files_share_the_serving_tables(stumpline, warehouse
 
 def test_files_are_gathered_into_a_data_folder(stumpline, spark, sources, tmp_path):
     data = tmp_path / "data"
-    write_text(tmp_path / "logs" / "run 05%3A06+00.log", "t INFO starting\n")
     stumpline(f"gather players --input {sources['players']} --data {data}")
     stumpline(f"gather landing_files --input {tmp_path}/input --data {data}")
-    stumpline(f"gather log_files --input {tmp_path}/logs --data {data}")
 
-    players, files, logs = read_tables(spark, data, "players_raw", "landing_files", "log_files")
+    players, files = read_tables(spark, data, "players_raw", "landing_files")
     assert values(players, "name", "average") == bag((" Bo ", "36.9"), ("Al", "0.5"))
     assert dict(files.select("entity", "path").collect()) == {
         table: f"{folder}/a.csv" for table, folder in sources.items()
     }
-    assert values(logs, "path", "content") == bag(
-        (f"{tmp_path}/logs/run 05:06+00.log", "t INFO starting\n")
-    )
+
+
+def test_an_empty_log_in_a_real_folder_counts_as_found(stumpline, spark, warehouse, tmp_path):
+    run = {"dag_id": "main", "run_id": 1, "execution_date": at(0), "state": "failed"}
+    tasks = [{**run, "task_id": name} for name in ("run_matches", "run_players")]
+    data = write_tables(tmp_path / "data", task_runs=tasks)
+    write_text(tmp_path / "host" / "logs" / f"main_run_matches_{at(0).isoformat()}.log", "")
+    write_text(tmp_path / "host" / "logs" / f"main_run_players_{at(0).isoformat()}.log.1", "old")
+    stumpline(f"collect-logs --input {tmp_path}/host --data {data}")
+
+    logs = warehouse.read("log_files")
+    assert values(logs, "task_id", "content") == bag(("run_matches", ""), (None, "old"))
+    manifest = failure_manifest(read_table(spark, data, "task_runs"), task_tables(spark), logs)
+    found = values(manifest, "task_id", "log_found")
+    assert found == bag(("run_matches", True), ("run_players", False))
+
+
+def test_a_new_header_adds_a_column_without_rewriting_rows(stumpline, warehouse, tmp_path):
+    write_text(tmp_path / "a" / "players" / "1.csv", "name,team\nBo,\n")
+    write_text(tmp_path / "b" / "players" / "2.csv", ' "Caps.No" ,NAME,name\n"1,5",Al,ignored\n')
+    stumpline(f"append-landed --input {tmp_path}/a --batch a")
+    first_files = set(warehouse.read("landed_players").inputFiles())
+    for _ in range(2):
+        stumpline(f"append-landed --input {tmp_path}/b --batch b")
+
+    stored = warehouse.read("landed_players")
+    assert values(stored, "name", "`caps.no`") == bag(("Bo", None), ("Al", "1,5"))
+    assert first_files < set(stored.inputFiles())
+    added = values(warehouse.read("landed_columns").where("is_added"), "batch", "column_name")
+    assert added == bag(("a", "name"), ("a", "team"), ("b", "caps.no"))
 
 
 def test_the_password_comes_from_the_environment(spark, monkeypatch):
     # The address and credentials are made up for the test.
     monkeypatch.setenv(options.PASSWORD_VARIABLE, "made-up")
-    chosen = Namespace(jdbc_url="jdbc:postgresql://db.invalid/cricket", jdbc=[("user", "etl")])
+    url = "jdbc:postgresql://db.invalid/cricket"
+    chosen = Namespace(jdbc_url=url, jdbc=[("user", "etl")], jdbc_direct=False)
     assert options.serving_store(spark, chosen).properties == {"user": "etl", "password": "made-up"}
 
 

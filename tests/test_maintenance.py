@@ -72,7 +72,7 @@ def test_late_balls_bring_their_overs_up_to_date(spark, warehouse):
     assert values(warehouse.journal("keyless_deliveries").read(), "record_id") == bag((7,))
 
     replayed = upserts.merge_deliveries(late, warehouse, "late again")
-    assert values(replayed.after()) == values(replayed.before())
+    assert replayed.version.rows_written == 0
 
 
 @pytest.mark.usefixtures("any_match_size")
@@ -130,3 +130,25 @@ def test_compaction_keeps_rows_and_remembers_batches(spark, warehouse, layout):
     assert values(table.read()) == before
     assert len(table.read().inputFiles()) == 1
     assert repairs.compact_table(table) == compacted
+
+
+def test_compaction_leaves_large_files_alone(spark, warehouse):
+    table = warehouse.table("numbers")
+    table.append(spark.range(100_000), "large")
+    large_files = set(table.read().inputFiles())
+    for batch in "ab":
+        table.append(spark.range(1), batch)
+    assert repairs.compact_table(table).rows_written == 2
+
+    table.append(spark.range(100_000), "as large")
+    repairs.compact_table(table, small_file_bytes=10_000)
+    assert large_files < set(table.read().inputFiles())
+    assert table.read().count() == 200_002
+
+
+def test_compaction_drops_hidden_rows_and_lets_none_come_back(spark, warehouse):
+    table = warehouse.table("numbers")
+    for batch, count in enumerate([1, 2, 100_000, 1]):
+        table.upsert(spark.range(count).selectExpr("id", f"{batch} AS batch"), ["id"], str(batch))
+    assert repairs.compact_table(table).rows_written == 2
+    assert values(table.read(), "batch") == {(3,): 1, (2,): 99_999}

@@ -42,7 +42,8 @@ def test_a_refresh_replaces_the_dashboard_tables(spark, sample_dir, odd_dir, war
     for data_dir in (sample_dir, odd_dir):
         QUERIES["refresh_dashboard"](spark, data_dir, warehouse.root)
     for table in ("top_scorers", "match_outcomes", "team_performance"):
-        assert values(warehouse.read(table)) == values(QUERIES[table](spark, odd_dir))
+        as_any_tool_reads_it = spark.read.parquet(warehouse.path(table))
+        assert values(as_any_tool_reads_it) == values(QUERIES[table](spark, odd_dir))
 
 
 def test_ball_facts_are_stored_by_season_and_only_if_sound(spark, warehouse):

@@ -42,11 +42,33 @@ def test_a_failure_notice_attaches_logs_and_notes_missing_ones(spark):
     tables = history(spark, tasks, [{"path": found}])
     manifest = reports.failure_manifest(*tables, root="/var/log/", exclude="tidy_up")
     [notice] = reports.failure_notices(manifest).collect()
-    assert (notice.subject, notice.attachments) == ("[Failure] main", [found])
+    assert notice.subject == "[Failure] main"
     assert notice.body.splitlines() == [
         "Run 1 of main (2022-03-01T12:00:00+00:00) has failed tasks.",
-        f"run_matches | {found}",
-        f"run_players | Log file not found for run_players at expected path: {lost}",
+        "Logs attached: 1. Notes: 1. See failure_report.",
+    ]
+    assert values(manifest, "log_path", "note") == bag(
+        (found, None), (lost, f"Log file not found for run_players at expected path: {lost}")
+    )
+
+
+def test_a_summary_gives_the_reason_for_an_error(spark):
+    def count(table):
+        if table == "matches":
+            raise ConnectionError("the database is down")
+        return 5
+
+    tasks = [task(1, f"run_{table}", "success") for table in ("matches", "deliveries", "players")]
+    unreadable = {"run_id": 1, "table_name": "players", "loaded_at": at(0)}
+    report = reports.row_count_report(
+        reports.loaded_tables(*history(spark, tasks)[:2]),
+        reports.table_totals(spark, count, ["matches", "deliveries", "players"]),
+        table_of(spark, schemas.LOAD_AUDIT, [unreadable]),
+    )
+    assert reports.row_count_summaries(report).first().body.splitlines()[1:] == [
+        "Matches: Error fetching data: ConnectionError: the database is down",
+        "Deliveries: 5 rows in total, N/A inserted",
+        "Players: Error fetching data: the recorded count is unreadable",
     ]
 
 
@@ -54,16 +76,15 @@ def test_a_success_is_announced_even_without_logs(spark):
     task_runs, tables, log_files = history(spark, [task(1, "run_matches", "success")])
     manifest = reports.success_manifest(task_runs, tables, log_files)
     notices = reports.success_notices(task_runs, tables, manifest)
-    assert values(notices, "subject", "part", "attachments") == bag(("[Success] main", 1, ()))
+    assert values(notices, "subject", "logs", "notes") == bag(("[Success] main", 0, 0))
 
 
-def test_a_run_with_too_many_tasks_for_one_notice_loses_none(spark):
-    names = ["run_matches", *(f"step_{n}" for n in range(2 * reports.TASKS_PER_NOTICE))]
+def test_a_run_with_thousands_of_tasks_gets_one_notice_that_loses_none(spark):
+    names = ["run_matches", *(f"step_{n}" for n in range(2000))]
     manifest = reports.failure_manifest(*history(spark, [task(1, n, "failed") for n in names]))
-    notices = reports.failure_notices(manifest).collect()
-    listed = [line.split(" | ")[0] for notice in notices for line in notice.body.splitlines()[1:]]
-    assert sorted(notice.part for notice in notices) == [1, 2, 3]
-    assert sorted(listed) == sorted(names)
+    notices = reports.failure_notices(manifest)
+    assert values(notices, "run_id", "notes") == bag((1, 2001))
+    assert values(notices.join(manifest, ["dag_id", "run_id"]), "task_id") == bag(*zip(names))
 
 
 @pytest.mark.parametrize(

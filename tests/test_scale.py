@@ -69,4 +69,4 @@ def test_a_merge_writes_one_file_to_each_small_bucket(spark, sample_dir, warehou
     deliveries = read_table(spark, sample_dir, "deliveries_raw").where("over = 0")
     with configured(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64m"}):
         merged = merge_deliveries(deliveries, warehouse, "first", bucket_width=8)
-    assert len(merged.after().inputFiles()) == len(merged.partitions) > MAX_FILES_PER_TASK
+    assert len(merged.changed().inputFiles()) == len(merged.partitions) > MAX_FILES_PER_TASK

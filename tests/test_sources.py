@@ -1,5 +1,6 @@
 """CSV files, stored tables, the SQL database and the shared folder."""
 
+from dataclasses import replace
 from pathlib import Path
 from unittest import mock
 
@@ -7,14 +8,14 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from stumpline.operators.merge import merge_into, range_buckets
+from stumpline.operators.merge import IS_STORED, merge_into, range_buckets
 from stumpline.plans.loading.feeds import FEEDS, as_if_from_csv
 from stumpline.sources import filesystem, jdbc, schemas, tables, workspace
 from stumpline.sources.csv_files import read_csv, write_csv
 from stumpline.sources.datasets import read_table, small_table
-from stumpline.sources.text_files import landing_files
+from stumpline.sources.text_files import landing_files, whole_files
 from stumpline.sources.warehouse import Warehouse
-from tests.support import bag, crashing, files_under, values, write_text
+from tests.support import at, bag, crashing, files_under, values, write_text
 
 
 @pytest.fixture(params=["warehouse", "database"])
@@ -41,7 +42,7 @@ def failing_halfway(spark):
 def test_csv_files_give_back_what_was_written(spark, odd_dir, tmp_path, table):
     rows, folder = read_table(spark, odd_dir, f"{table}_raw"), str(tmp_path / "csv")
     write_csv(rows, folder)
-    read = read_csv(spark, folder, schema=rows.schema, multiLine="true", lineSep="\n")
+    read = read_csv(spark, folder, schema=rows.schema)
     assert values(read) == values(as_if_from_csv(rows))
 
 
@@ -59,7 +60,43 @@ def test_padded_numbers_survive_a_declared_type(spark, tmp_path):
 
 def test_a_byte_order_mark_is_not_part_of_a_hand_made_file(spark, tmp_path):
     write_text(tmp_path / "players" / "a.csv", "\N{BYTE ORDER MARK}name\nBo")
-    assert values(landing_files(spark.read, str(tmp_path)), "content") == bag(("name\nBo",))
+    assert values(landing_files(spark, str(tmp_path)), "content") == bag(("name\nBo",))
+
+
+def test_every_file_of_a_folder_is_read_unchanged(spark, tmp_path):
+    files = {"/a 05:06+00%41.log": "\N{BYTE ORDER MARK}é\r\n", "/_in/.empty": "", "/b.gz": "text"}
+    for name, content in files.items():
+        write_text(tmp_path / "odd 1+1%" / name[1:], content)
+    found = whole_files(spark, str(tmp_path / "odd 1+1%"))
+    expected = ((name, len(content.encode()), content) for name, content in files.items())
+    assert values(found, "name", "size_bytes", "content") == bag(*expected)
+
+
+def test_a_column_gets_the_first_type_that_fits_all_its_cells(spark, tmp_path):
+    columns = [
+        ("int", "+7", ""),
+        ("bigint", "1", "2147483648"),
+        ("double", " 1", "NaN"),
+        ("double", "9223372036854775808", "-Infinity"),
+        ("boolean", "true", "FALSE"),
+        ("date", "2022-03-01", ""),
+        ("timestamp", "2022-03-01", "2022-03-01T12:00:00.000001Z"),
+        ("string", "2022", "2022-03-01"),
+        ("string", "12d", "1"),
+        ("string", "", ""),
+    ]
+    kinds, *rows = zip(*columns, strict=True)
+    file = write_text(tmp_path / "a.csv", "\n".join(map(",".join, ["abcdefghij", *rows])))
+    read = read_csv(spark, file)
+    assert tuple(kind for _, kind in read.dtypes) == kinds
+    filled = [[value is not None for value in row] for row in read.collect()]
+    assert filled == [[cell != "" for cell in row] for row in rows]
+
+
+def test_a_layout_can_be_given_for_timestamps(spark, tmp_path):
+    file = write_text(tmp_path / "a.csv", "sent_at\n01/03/2022 at 12:00Z")
+    rows = read_csv(spark, file, schema=schemas.PLAYERS, timestampFormat="dd/MM/yyyy 'at' HH:mmX")
+    assert values(rows) == bag((at(0),))
 
 
 def test_types_are_inferred_and_ragged_lines_fitted(spark, tmp_path):
@@ -124,6 +161,23 @@ def test_a_parallel_read_of_the_database_loses_no_row(database, people, kept):
     assert values(database.read("people", split_by="id")) == values(people.where(kept))
 
 
+def test_a_direct_database_writes_rows_once_and_reads_them_in_parallel(spark, database):
+    direct = replace(database, direct=True, connections=4)
+    with mock.patch.object(jdbc, "append_jdbc", wraps=jdbc.append_jdbc) as append:
+        assert [direct.append("numbers", spark.range(100), "first") for _ in range(2)] == [100, 100]
+    assert [call.args[2] for call in append.call_args_list] == ["numbers"]
+    rows_per_task = values(direct.read("numbers"), F.spark_partition_id())
+    assert (len(rows_per_task), rows_per_task.total()) == (4, 100)
+
+
+def test_publishing_replaces_all_rows_or_none(spark, store, people):
+    store.publish("people", people)
+    with pytest.raises(Exception, match="simulated"):
+        store.publish("people", failing_halfway(spark))
+    assert values(store.read("people")) == values(people)
+    assert values(store.publish("people", people.where("id = 2"))) == bag((2, ""))
+
+
 def test_rows_that_a_retried_task_doubled_do_not_reach_the_database(database, people):
     append, strays = jdbc.append_jdbc, [people.limit(1)]
 
@@ -189,13 +243,15 @@ def test_a_stop_before_the_commit_leaves_no_table(spark, by_tens):
     assert by_tens.append(spark.range(3), "first") == 3
 
 
-@pytest.mark.parametrize("within", [(), ("id",)])
-def test_a_merge_rewrites_only_the_partitions_it_touches(spark, by_tens, within):
-    merge_into(by_tens, spark.range(0, 300, 2), lambda rows: rows.distinct(), "first")
+def test_a_merge_writes_only_the_rows_it_changes(spark, by_tens):
+    def new_ones(rows):
+        return rows.groupBy("id").agg(F.max(IS_STORED).alias(IS_STORED)).where(~F.col(IS_STORED))
+
+    merge_into(by_tens, spark.range(0, 300, 2), ["id"], new_ones, "first")
     for _ in range(2):
-        merged = merge_into(by_tens, spark.range(4), lambda rows: rows.distinct(), "second", within)
-    assert (merged.version.number, merged.version.rows_written) == (2, 7)
-    assert values(merged.after()) - values(merged.before()) == bag((1,), (3,))
+        merged = merge_into(by_tens, spark.range(4), ["id"], new_ones, "second")
+    assert (merged.version.number, merged.version.rows_written) == (2, 2)
+    assert values(merged.changed()) == bag((1,), (3,))
     assert by_tens.read().count() == 152
 
 

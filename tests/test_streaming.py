@@ -6,11 +6,13 @@ from pathlib import Path
 
 import pytest
 
-from stumpline.plans.loading.feeds import DELIVERIES
+from stumpline.plans.loading import loads
+from stumpline.plans.loading.feeds import DELIVERIES, PLAYERS
 from stumpline.plans.loading.history import LOAD_AUDIT, task_tables
 from stumpline.sources import filesystem, schemas
 from stumpline.sources.journals import Journal
 from stumpline.sources.tables import Table
+from stumpline.sources.warehouse import Warehouse
 from stumpline.streaming import landing, leaders, monitors, scores, sessions, tables, windows
 from stumpline.streaming.runner import StreamRunner, watch_folder
 from tests.support import at, bag, crashing, files_under, values, write_rows, write_text
@@ -104,8 +106,8 @@ def test_live_scores_publish_only_what_changed(batches, warehouse):
     deliver(ball(4, 1, runs=3))
 
     updates = warehouse.journal(scores.SCORE_UPDATES).read()
-    assert values(updates, "batch", "inning", "runs", "wickets", "corrected_balls") == bag(
-        (0, 1, 4, 1, 0), (0, 2, 1, 0, 0), (1, 1, 6, 0, 2)
+    assert values(updates, "update", "inning", "runs", "wickets", "corrected_balls") == bag(
+        (1, 1, 4, 1, 0), (1, 2, 1, 0, 0), (2, 1, 6, 0, 2)
     )
     current = values(scores.current_scores(warehouse), "inning", "runs", "balls", "last_ball")
     assert current == bag((1, 6, 2, 2), (2, 1, 1, 1))
@@ -130,7 +132,7 @@ def test_windows_count_a_record_once_however_late_it_is_resent(batches, warehous
     deliver = batches(windows.scoring_windows)
     deliver(ball(1, runs=4), ball(1, runs=4), ball(2, bowled=YEAR), ball(3, bowled_at=None))
     just_in_time = ball(4, is_wicket=1, sent_at=at(10 * MINUTE))
-    with crashing(Table, "replace", writes_to(windows.SCORING_WINDOWS)):
+    with crashing(Table, "upsert", writes_to(windows.SCORING_WINDOWS)):
         deliver(ball(1, runs=4), just_in_time, ball(5, sent_at=at(10 * MINUTE + 1)))
     deliver()
 
@@ -145,9 +147,9 @@ def test_windows_count_a_record_once_however_late_it_is_resent(batches, warehous
 def test_a_late_ball_joins_two_sessions(batches, warehouse):
     deliver, after_break = batches(sessions.play_sessions), 30 * MINUTE + 0.000001
     deliver(ball(1), ball(2, bowled=20 * MINUTE), ball(3, bowled=after_break))
-    assert warehouse.count(sessions.PLAY_SESSIONS) == 3
+    assert sessions.current_sessions(warehouse).count() == 3
     deliver(ball(4, runs=None, bowled=10 * MINUTE))
-    assert values(warehouse.read(sessions.PLAY_SESSIONS)) == bag(
+    assert values(sessions.current_sessions(warehouse)) == bag(
         (1, at(0), at(20 * MINUTE), 3, 2), (1, at(after_break), at(after_break), 1, 1)
     )
 
@@ -199,16 +201,17 @@ def test_hand_made_files_are_loaded_once_and_archived(spark, runner, warehouse,
     with crashing(filesystem, "move", lambda _, __, target: str(archive) in target):
         ingest()
     write_text(folder / "deliveries" / "copy.csv", balls)
+    write_text(folder / "matches" / "empty.csv", "")
     write_text(folder / "players" / "squad.csv", "name,average\n Bo ,36.9")
     ingest()
 
     assert values(warehouse.read("deliveries"), "runs_per_over") == bag(*[(6,)] * 4)
     assert values(warehouse.read("players"), "name", "average") == bag(("Bo", 36))
     assert values(landing.loaded_rows_per_file(warehouse), "entity", "loaded_rows") == bag(
-        ("deliveries", 2), ("deliveries", 2), ("players", 1), ("umpires", 0)
+        ("deliveries", 2), ("deliveries", 2), ("players", 1), ("umpires", 0), ("matches", 0)
     )
     assert audit(warehouse) == bag((0, "deliveries", 2), (1, "deliveries", 2), (1, "players", 1))
-    assert (len(files_under(folder)), len(files_under(archive))) == (0, 4)
+    assert (len(files_under(folder)), len(files_under(archive))) == (0, 5)
 
 
 def test_each_export_is_a_load_of_its_own(runner, warehouse, database, tmp_path):
@@ -223,13 +226,39 @@ def test_each_export_is_a_load_of_its_own(runner, warehouse, database, tmp_path)
         job = landing.ingest_new_files(DELIVERIES, str(folder), runner, str(archive), database)
         job.awaitTermination()
 
-    with crashing(landing, "record_load"):
+    with crashing(loads, "record_load"):
         ingest("a.csv", "b.csv")
     ingest("c.csv")
     ingest()
     assert values(database.read("deliveries"), "runs_per_over") == bag(*[(6,)] * 6)
     assert audit(warehouse) == bag((0, "deliveries", 4), (1, "deliveries", 2))
-    assert {Path(file).name for file in files_under(archive)} >= {"a.csv", "b.csv"}
+    assert {Path(file).name for file in files_under(archive)} == {"a.csv", "b.csv", "c.csv"}
+    assert not files_under(folder)
+
+
+def test_no_stream_takes_the_batches_of_another_for_its_own(spark, warehouse, tmp_path):
+    def ingest(home, players):
+        lines = [",".join(PLAYERS.schema.names), *["1" + "," * (len(PLAYERS.schema) - 1)] * players]
+        write_text(tmp_path / "landing" / f"{players}.csv", "\n".join(lines))
+        runner = StreamRunner(Warehouse(spark, str(tmp_path / home)))
+        folder, archive = str(tmp_path / "landing"), str(tmp_path / "archive")
+        landing.ingest_new_files(PLAYERS, folder, runner, archive, warehouse).awaitTermination()
+        return audit(runner.warehouse)
+
+    assert ingest("one", players=1) == bag((0, "players", 1))
+    assert ingest("other", players=2) == bag((0, "players", 2))
+    (tmp_path / "one" / "_checkpoints").rename(tmp_path / "lost")
+    assert ingest("one", players=4) == bag((0, "players", 1), (0, "players", 4))
+    assert warehouse.count("players") == 7
+
+
+def test_a_stream_that_lost_its_state_refuses_to_go_on(batches, warehouse, tmp_path):
+    deliver = batches(tables.load_deliveries)
+    deliver(ball(1))
+    Path(warehouse.path("_checkpoints")).rename(tmp_path / "lost")
+    with pytest.raises(Exception, match="checkpoint lacks"):
+        deliver(ball(2))
+    assert warehouse.count("deliveries") == 1
 
 
 def test_a_file_counts_however_long_ago_it_was_written(spark, runner, warehouse, tmp_path):
