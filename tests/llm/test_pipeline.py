@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from stumpline.llm import __main__ as command_line
 from stumpline.sources.datasets import small_table, write_table
 from stumpline.sources.workspace import materialised
 from tests.llm.support import corpus, junk, prose
@@ -41,3 +42,10 @@ def test_empty_tables_give_no_pieces(spark, tmp_path):
     write_table(corpus(spark, []), str(tmp_path), "documents")
     write_table(small_table(spark, [], LABELS), str(tmp_path), "labels")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_job_runs_from_the_command_line(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda name: spark)
+    write_table(corpus(spark, [(1, "two words")]), str(tmp_path), "documents")
+    command_line.main(["token_counts", "--data", str(tmp_path), "--output", f"{tmp_path}/counts"])
+    assert spark.read.parquet(f"{tmp_path}/counts").collect() == [(1, 9, 2, False)]
