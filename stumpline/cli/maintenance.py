@@ -5,6 +5,7 @@ from argparse import Namespace
 from pyspark.sql import DataFrame, SparkSession
 
 from stumpline.cli.options import add_bucket_option, add_command, add_csv_options, bucketing
+from stumpline.operators.compaction import compact_table
 from stumpline.plans.loading.feeds import DELIVERIES, FEEDS, MATCHES, Feed
 from stumpline.plans.maintenance import repairs, upserts
 from stumpline.plans.quality.verification import verify_load
@@ -41,6 +42,7 @@ def register(commands) -> None:
     add_command(commands, repair)
     compacting = add_command(commands, compact)
     compacting.add_argument("table")
+    compacting.add_argument("--whole", action="store_true", help="rewrite large files too")
     for parser in (merging, compacting):
         add_bucket_option(parser)
     listing = add_command(commands, superseded)
@@ -80,7 +82,8 @@ def repair(spark: SparkSession, options: Namespace) -> None:
 def compact(spark: SparkSession, options: Namespace) -> None:
     """Rewrite the many small files of a table as few large ones."""
     layout = LAYOUTS[options.table](**bucketing(options)) if options.table in LAYOUTS else None
-    repairs.compact_table(Warehouse(spark, options.warehouse).table(options.table, layout))
+    table = Warehouse(spark, options.warehouse).table(options.table, layout)
+    compact_table(table, whole=options.whole)
 
 
 def superseded(spark: SparkSession, options: Namespace) -> None:

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stumpline.operators.compaction import compact_now_and_then, rebalanced
 from stumpline.operators.joins import lookup
 from stumpline.sources.tables import Partitioning, Table, Version
 
@@ -80,7 +81,9 @@ def merge_into(
         stored = stored.withColumn(IS_STORED, F.lit(True))
         candidates = stored.unionByName(candidates, allowMissingColumns=True)
     rows = regrouped(resolve(candidates).drop(IS_STORED), table.partitioning, len(touched))
-    return Merged(table, table.upsert(rows, key, batch, current), touched, batch_rows)
+    version = table.upsert(rows, key, batch, current)
+    compact_now_and_then(table)
+    return Merged(table, version, touched, batch_rows)
 
 
 def regrouped(rows: DataFrame, partitioning: Partitioning | None, partitions: int) -> DataFrame:
@@ -88,14 +91,6 @@ def regrouped(rows: DataFrame, partitioning: Partitioning | None, partitions: in
     return rows if partitions <= MAX_FILES_PER_TASK else rebalanced(rows, partitioning)
 
 
-def rebalanced(rows: DataFrame, partitioning: Partitioning | None) -> DataFrame:
-    """Shuffle rows so that each partition gets few files of even size; a large one is split."""
-    if partitioning is None:
-        return rows.hint("rebalance")
-    labelled = rows.withColumn("_partition", partitioning.value)
-    return labelled.hint("rebalance", "_partition").drop("_partition")
-
-
 def _agreeing(rows: DataFrame, others: DataFrame, columns: Sequence[str]) -> DataFrame:
     return lookup(rows, others.select(*columns).distinct(), columns, "left_semi")
 

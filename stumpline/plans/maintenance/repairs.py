@@ -8,16 +8,12 @@ from pyspark.sql import functions as F
 from stumpline.functions.times import parse_day
 from stumpline.operators.cleaning import flag_equals
 from stumpline.operators.latest import latest_per_key
-from stumpline.operators.merge import rebalanced
 from stumpline.plans.loading.feeds import MATCHES, as_if_from_csv, clean_matches
 from stumpline.plans.maintenance.overs import retotalled, within_over
-from stumpline.sources import filesystem
 from stumpline.sources.datasets import small_table
-from stumpline.sources.tables import Table, Version
 from stumpline.sources.warehouse import Warehouse
 
 REPAIR_LOG = "repair_log"
-SMALL_FILE_BYTES = 16 << 20
 
 _REPAIR_ENTRY = "table_name string, rows_before bigint, rows_after bigint, repaired_at timestamp"
 
@@ -61,23 +57,6 @@ def reload_season(matches: DataFrame, warehouse: Warehouse, season: str) -> Data
     return table.read(version=table.replace(rows, folder, based_on=current))
 
 
-def compact_table(table: Table, small_file_bytes: int = SMALL_FILE_BYTES) -> Version:
-    """Rewrite the small files that batches have left as few large ones, and leave the rest alone.
-
-    In a merged table, this also drops the rows that later ones in those files hide.
-    """
-    current = table.latest()
-    scattered = {
-        folder
-        for folders in current.folders.values()
-        if len(folders) > 1
-        for folder in _worth_joining(table, folders, small_file_bytes)
-    }
-    if not scattered:
-        return current
-    return table.rewrite(scattered, lambda rows: rebalanced(rows, table.partitioning), current)
-
-
 def repair_match_dates(matches: DataFrame) -> DataFrame:
     """Each record's season and rain flag from trimmed, parsed text, and where the load differs."""
     records = matches.select("record_id", "id", *MATCHES.required).distinct()
@@ -102,18 +81,6 @@ def repair_match_dates(matches: DataFrame) -> DataFrame:
     )
 
 
-def _worth_joining(table: Table, folders: list[str], small_file_bytes: int) -> list[str]:
-    """One partition's folders of small files, except those that dwarf the others.
-
-    A folder is only rewritten to grow by half at least, so a row is rewritten only a few times.
-    """
-    sizes = {f: filesystem.folder_size(table.spark, f"{table.path}/{f}") for f in folders}
-    small = sorted((size, f) for f, (size, n) in sizes.items() if size < n * small_file_bytes)
-    while small and small[-1][0] > 2 * sum(size for size, _ in small[:-1]):
-        small.pop()
-    return [folder for _, folder in small]
-
-
 def _one_copy_each(rows: DataFrame, hot: bool) -> DataFrame:
     if hot:
         removed = rows.groupBy("record_id").agg((F.count("*") - 1).alias("copies_removed"))

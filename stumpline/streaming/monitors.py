@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stumpline.operators.compaction import compact_now_and_then
 from stumpline.operators.joins import join_during
 from stumpline.operators.merge import IS_STORED, merge_into, range_buckets
 from stumpline.plans.loading.history import Run
@@ -79,6 +80,7 @@ def confirm_loads(
         merged = merge_into(seen, events, events.columns, unseen, batch.name, within=_LOAD)
         rows = _confirmations(merged.after(_LOAD), grace_seconds)
         outcome.upsert(rows, [*RUN_KEY, "table_name"], batch.name)
+        compact_now_and_then(outcome)
 
     loads = load_tasks(task_runs.where(in_state(SUCCESS)), task_tables).select(
         *RUN_KEY, "task_id", "table_name", "start_date", "end_date"

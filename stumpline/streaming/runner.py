@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from stumpline.operators.compaction import compact_now_and_then
 from stumpline.plans.loading.history import Run
 from stumpline.sources import filesystem
 from stumpline.sources.csv_files import FLAWS, read_declared
@@ -106,6 +107,7 @@ class StreamRunner:
                 then(beside and rows.dropna(subset="other").select("other.*"), batch)
             finally:
                 rows.unpersist()
+            compact_now_and_then(table)
 
         return self.for_each_batch(both, name, store, mode="update")
 

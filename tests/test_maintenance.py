@@ -4,6 +4,7 @@ from collections import Counter
 
 import pytest
 
+from stumpline.operators import compaction
 from stumpline.plans.loading.feeds import DELIVERIES, MATCHES
 from stumpline.plans.maintenance import overs, repairs, upserts
 from stumpline.sources import filesystem, schemas
@@ -125,11 +126,11 @@ def test_compaction_keeps_rows_and_remembers_batches(spark, warehouse, layout):
         table.append(loaded, batch)
     before = values(table.read())
 
-    compacted = repairs.compact_table(table)
+    compacted = compaction.compact_table(table)
     table.append(loaded, "a")
     assert values(table.read()) == before
     assert len(table.read().inputFiles()) == 1
-    assert repairs.compact_table(table) == compacted
+    assert compaction.compact_table(table) == compacted
 
 
 def test_compaction_leaves_large_files_alone(spark, warehouse):
@@ -138,10 +139,10 @@ def test_compaction_leaves_large_files_alone(spark, warehouse):
     large_files = set(table.read().inputFiles())
     for batch in "ab":
         table.append(spark.range(1), batch)
-    assert repairs.compact_table(table).rows_written == 2
+    assert compaction.compact_table(table).rows_written == 2
 
     table.append(spark.range(100_000), "as large")
-    repairs.compact_table(table, small_file_bytes=10_000)
+    compaction.compact_table(table, small_file_bytes=10_000)
     assert large_files < set(table.read().inputFiles())
     assert table.read().count() == 200_002
 
@@ -150,5 +151,15 @@ def test_compaction_drops_hidden_rows_and_lets_none_come_back(spark, warehouse):
     table = warehouse.table("numbers")
     for batch, count in enumerate([1, 2, 100_000, 1]):
         table.upsert(spark.range(count).selectExpr("id", f"{batch} AS batch"), ["id"], str(batch))
-    assert repairs.compact_table(table).rows_written == 2
+    assert compaction.compact_table(table).rows_written == 2
     assert values(table.read(), "batch") == {(3,): 1, (2,): 99_999}
+    assert compaction.compact_table(table, whole=True).rows_written == 100_000
+
+
+def test_merges_keep_their_folders_few_and_can_still_be_repeated(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(compaction, "VERSIONS_PER_COMPACTION", 3)
+    for number in (1, 2, 3, 3):
+        upserts.upsert_matches(match_records(spark, (1, number)), warehouse, str(number))
+    stored = warehouse.read(upserts.MATCH_TABLE)
+    assert (values(stored, "record_id"), len(stored.inputFiles())) == (bag((3,)), 1)
+    assert values(warehouse.read(upserts.MERGE_LOG), "updated") == bag((0,), (1,), (1,))
