@@ -5,6 +5,7 @@ One Gaussian per class, each with a covariance of its own, captures that; a line
 """
 
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,10 @@ from stumpline.llm.examples import labelled_examples
 _CHARACTER_CLASSES = (r"\p{Lu}", r"\pN", r"[.,;:?]", r"[^\pL\pM\pN.,;:?]")
 _SHORT_WORD_CHARS = 3
 
+_POOLINGS = (0.05, 0.2, 0.5)
+_SHRINKAGES = (0.1, 0.02, 0.005)
+_FOLDS = 4
+
 
 @dataclass(frozen=True)
 class Gaussian:
@@ -56,16 +61,13 @@ class QualityModel:
 
 
 def fit_quality_model(
-    documents: DataFrame,
-    labels: DataFrame,
-    max_examples: int = 30_000,
-    pooling: float = 0.05,
-    shrinkage: float = 0.1,
+    documents: DataFrame, labels: DataFrame, max_examples: int = 30_000
 ) -> QualityModel:
     """Learn from at most ``max_examples`` documents that ``labels`` give a ``quality`` of 0 or 1.
 
-    Each class covariance is blended with the pooled one by ``pooling``, and then with a sphere by
-    ``shrinkage``. Without bad examples the model accepts every text; with only bad ones, none.
+    How far the covariances are regularised is chosen by cross-validation among those examples.
+    Texts without words teach nothing. Without bad examples the model accepts every text; with only
+    bad ones, none.
     """
 
     def statistics(texts: pa.Array) -> pa.Array:
@@ -73,9 +75,11 @@ def fit_quality_model(
 
     features = text_function(lambda: statistics, "array<double>")
     examples = labelled_examples(documents, labels, ["quality"], features, max_examples)
-    sample = examples.toArrow().sort_by("doc_id")
-    points = np.array(sample["features"].to_pylist())
-    return fit_discriminant(points, sample["quality"].to_numpy(), pooling, shrinkage)
+    sample = examples.where(F.col("features")[0] > 0).toArrow().sort_by("doc_id")
+    points, is_good = np.array(sample["features"].to_pylist()), sample["quality"].to_numpy()
+    choices = product(_POOLINGS, _SHRINKAGES)
+    best = min(choices, key=lambda choice: _held_out_error(points, is_good, *choice))
+    return fit_discriminant(points, is_good, *best)
 
 
 def with_quality(documents: DataFrame, model: QualityModel, threshold: float = 0.7) -> DataFrame:
@@ -98,7 +102,11 @@ def drop_low_quality(
 def fit_discriminant(
     points: np.ndarray, is_good: np.ndarray, pooling: float, shrinkage: float
 ) -> QualityModel:
-    """Fit both classes. The sphere is round in units of each statistic's overall spread."""
+    """Fit both classes, in units of each statistic's overall spread.
+
+    A class's covariance is blended with the pooled one by ``pooling``, and then with a sphere by
+    ``shrinkage``.
+    """
     if len(points) == 0:
         return QualityModel(None, None)
     spread = np.maximum(points.std(axis=0), 1e-2)
@@ -149,6 +157,17 @@ def document_statistics(texts: pa.Array) -> np.ndarray:
     )
 
 
+def _held_out_error(
+    points: np.ndarray, is_good: np.ndarray, pooling: float, shrinkage: float
+) -> float:
+    """The squared error of each example's probability, by a model that hasn't seen its fold."""
+    error, folds = 0.0, np.arange(len(points)) % _FOLDS
+    for unseen in (folds == fold for fold in range(_FOLDS)):
+        model = fit_discriminant(points[~unseen], is_good[~unseen], pooling, shrinkage)
+        error += np.square(model.probabilities(points[unseen]) - is_good[unseen]).sum()
+    return error
+
+
 def _repeated_runs(words: Words, width: int) -> np.ndarray:
     """For each text, how many of its runs of ``width`` words equal an earlier one."""
     codes = np.zeros(len(words.ids), np.int64)
