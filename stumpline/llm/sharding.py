@@ -31,6 +31,13 @@ class Histogram:
     highest: np.ndarray
     bytes_below: np.ndarray
     rows_below: np.ndarray
+    largest_document: int
+
+    def can_part(self) -> np.ndarray:
+        """Which ranges hold several texts, or copies that together outweigh any document."""
+        differing_bits = self.lowest ^ self.highest
+        is_heavy = np.diff(self.bytes_below) > self.largest_document
+        return (differing_bits >> _ID_BITS > 0) | (is_heavy & (differing_bits > 0))
 
 
 def with_shards(
@@ -39,9 +46,9 @@ def with_shards(
     """Add ``size`` (the text's UTF-8 bytes plus 1), ``shard`` and ``slot``, both from 0.
 
     Every boundary between shards lies within ``tolerance`` times a shard's size of the ideal, or
-    as near as whole documents allow. Equal texts take adjacent slots, and are only parted where
-    the tolerance demands it. Rows that are equal in both id and text stay in one shard. With fewer
-    documents than shards, some shards are empty.
+    as near as whole documents allow. Equal texts take adjacent slots. They are only parted if the
+    tolerance demands it and together they outweigh the largest document, and never if their ids
+    are equal too. With fewer documents than shards, some shards are empty.
 
     A shard is cut further into ranges of about ``range_bytes``, so no task sorts a whole shard.
     Each partition of the result holds one range, in the order of its slots.
@@ -102,7 +109,7 @@ def _splitters(
         lowest, highest, below = histogram.lowest, histogram.highest, histogram.bytes_below
         cell = np.searchsorted(below, targets, "right") - 1
         nearest = cell + (below[cell + 1] - targets < targets - below[cell])
-        unsettled = (np.abs(below[nearest] - targets) > slack) & (lowest[cell] < highest[cell])
+        unsettled = (np.abs(below[nearest] - targets) > slack) & histogram.can_part()[cell]
         if not unsettled.any():
             return np.append(lowest, _KEY_END)[nearest], histogram.rows_below[nearest]
         finer = (
@@ -129,9 +136,9 @@ def _histogram(keys: DataFrame, probes: np.ndarray) -> Histogram:
 
     cells = (
         keys.groupBy(probes_passed("key").alias("cell"))
-        .agg(F.min("key"), F.max("key"), F.sum("size"), F.count("*"))
+        .agg(F.min("key"), F.max("key"), F.sum("size"), F.count("*"), F.max("size"))
         .toArrow()
         .sort_by("cell")
     )
-    _, lowest, highest, sizes, rows = (column.to_numpy() for column in cells.columns)
-    return Histogram(lowest, highest, offsets_of(sizes), offsets_of(rows))
+    _, lowest, highest, sizes, rows, largest = (column.to_numpy() for column in cells.columns)
+    return Histogram(lowest, highest, offsets_of(sizes), offsets_of(rows), largest.max(initial=0))

@@ -35,6 +35,11 @@ def test_small_groups_of_copies_stay_together_whatever_the_partitioning(spark):
     assert values(with_shards(documents.repartition(3), 4, tolerance=0.01)) == values(sharded)
 
 
+def test_copies_that_weigh_less_than_one_document_stay_together_at_any_tolerance(spark):
+    documents = texts_of(spark, ["x" * 60, *(f"t{n // 10}" for n in range(500))])
+    assert len(values(with_shards(documents, 8, tolerance=0), "text", "shard")) == 51
+
+
 def test_fewer_documents_than_shards(spark):
     rows = with_shards(corpus(spark, [(1, "é"), (1, "é"), (2, None)]), 8).collect()
     assert sorted(shard_sizes(rows, 8)) == [0] * 6 + [1, 6]
