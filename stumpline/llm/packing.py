@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stumpline.llm.batches import text_function
+from stumpline.llm.columns import with_fields
 from stumpline.llm.tokenizer import WordTokenizer, read_tokenizer
 
 ID_BYTES = 4
@@ -86,22 +87,21 @@ def pack_documents(
         .coalesce(max(1, documents.count() // pool_rows))
         .select("doc_id", F.concat(ids, F.lit(end_id.to_bytes(ID_BYTES, "little"))).alias("ids"))
     )
-    pieces = (
-        _cut_into_windows(encoded, capacity)
-        .sortWithinPartitions(F.desc("length"), "doc_id", "start", "doc_tokens", "ids")
-        .withColumn("sequence_id", F.shiftleft(F.spark_partition_id().cast("long"), 32))
+    longest_first = _cut_into_windows(encoded, capacity).sortWithinPartitions(
+        F.desc("length"), "doc_id", "start", "doc_tokens", "ids"
     )
 
-    def best_fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("sequence_id long, offset long")
+    def best_fit(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         windows = Windows(capacity)
-        for batch in batches:
-            places = [windows.place(length) for length in batch["length"].to_pylist()]
-            window, offset = np.array(places, np.int64).reshape(-1, 2).T
-            sequence = pa.array(batch["sequence_id"].to_numpy() + window)
-            placed = batch.drop_columns("sequence_id").append_column("sequence_id", sequence)
-            yield placed.append_column("offset", pa.array(offset))
-
-    return pieces.mapInArrow(best_fit, pieces.schema.toNullable().add("offset", "long"))
+        for lengths in batches:
+            places = np.array(list(map(windows.place, lengths.to_pylist())), np.int64)
+            yield pa.StructArray.from_arrays(places.reshape(-1, 2).T, ["sequence_id", "offset"])
+
+    # A place depends on the rows before it, so Spark must neither move nor repeat this step.
+    placed = with_fields(longest_first, best_fit.asNondeterministic()("length"))
+    first_id = F.shiftleft(F.spark_partition_id().cast("long"), 32)
+    return placed.withColumn("sequence_id", first_id + F.col("sequence_id"))
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = 4096, pad_id: int = 0) -> DataFrame:
