@@ -7,7 +7,18 @@ from pyspark.sql import functions as F
 
 from stumpline.operators.ranking import top_rows
 
-_TICKETS = 1 << 62
+
+def lot() -> Column:
+    """A number from 0 to 1 that the ``doc_id`` decides. The lowest lots are drawn."""
+    return F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2**53
+
+
+def may_be_drawn(wanted: int, ids: Column) -> Column:
+    """True for about twice the ``wanted`` number of so many ids.
+
+    Thinning by this leaves an exact limit few rows to order, however many partitions there are.
+    """
+    return lot() * ids < 2 * wanted + 10
 
 
 def labelled_examples(
@@ -24,15 +35,12 @@ def labelled_examples(
     counts. An id gives one example at most, however many documents carry it.
     """
     known = labels.select("doc_id", *(F.col(name).cast("int") for name in columns)).dropna()
-    ticket = F.pmod(F.xxhash64("doc_id"), F.lit(_TICKETS))
-    # Thinning first leaves the exact limit few rows to order, however many partitions there are.
     labelled_ids = known.agg(F.approx_count_distinct("doc_id")).first()[0]
-    share = min(1.0, 2 * max_examples / max(labelled_ids, 1))
     picked = (
-        known.where(ticket < int(share * _TICKETS))
+        known.where(may_be_drawn(max_examples, F.lit(labelled_ids)))
         .groupBy("doc_id")
         .agg(*((F.max(name) > 0).alias(name) for name in columns))
-        .orderBy(ticket, "doc_id")
+        .orderBy(lot(), "doc_id")
         .limit(max_examples)
     )
     examples = (

@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 
 from stumpline.llm.batches import BatchFunction, Words, flat_bytes, text_function
 from stumpline.llm.columns import whole_text, with_fields
+from stumpline.llm.examples import lot, may_be_drawn
 from stumpline.llm.suffix_automaton import SEPARATOR, PhraseParser, SuffixAutomaton
 from stumpline.operators.ranking import top_rows
+from stumpline.sources.datasets import small_table
 
 UNDETERMINED = "und"
 
@@ -67,24 +69,24 @@ def fit_language_model(
     learned, and more than ``max_languages`` raise an error.
     """
     labelled = documents.where(F.col("lang").isNotNull()).select(
-        F.col("lang").cast("string"), F.xxhash64("doc_id").alias("lot"), whole_text().alias("text")
+        "doc_id", F.col("lang").cast("string"), whole_text().alias("text")
     )
-    if labelled.select("lang").distinct().count() > max_languages:
+    sizes = labelled.groupBy("lang").agg(F.approx_count_distinct("doc_id")).take(max_languages + 1)
+    if len(sizes) > max_languages:
         raise ValueError(f"The documents name more than {max_languages} languages")
-    # The choice is made among ids alone, so that no text but the chosen ones is ever shuffled.
-    lots = top_rows(labelled.select("lang", "lot"), ["lang"], ["lot"], passages)
-    drawn = labelled.join(F.broadcast(lots), ["lang", "lot"], "left_semi")
-    picked = top_rows(drawn, ["lang"], ["lot", "text"], passages)
+    ids = small_table(documents.sparkSession, sizes, "lang string, ids long")
+    drawn = labelled.join(F.broadcast(ids), "lang").where(may_be_drawn(passages, F.col("ids")))
+    picked = top_rows(drawn, ["lang"], [lot(), "text"], passages)
 
     found = F.regexp_extract_all(F.make_valid_utf8("text"), F.lit(_PASSAGE), 0)
     shuffled = F.sort_array(F.transform(found, lambda text: F.struct(F.xxhash64(text), text)))
     offered = (
-        picked.select("lang", F.posexplode(shuffled.cast("array<struct<lot:long,text:string>>")))
-        .groupBy("lang", "col.lot", "col.text")
+        picked.select("lang", F.posexplode(shuffled.cast("array<struct<hash:long,text:string>>")))
+        .groupBy("lang", "col.hash", "col.text")
         .agg(F.min("pos").alias("turn"))
     )
     samples = (
-        top_rows(offered, ["lang"], ["turn", "lot"], passages)
+        top_rows(offered, ["lang"], ["turn", "hash"], passages)
         .groupBy("lang")
         .agg(F.array_join(F.sort_array(F.collect_list("text")), " ").alias("sample"))
         .collect()
