@@ -1,6 +1,6 @@
 """Judge documents by a table of thresholds, in one projection of built-in functions."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -117,23 +117,40 @@ def _counts(text: Column, stop_words: Collection[str]) -> Column:
 
 
 def _words_in_repeats(words: Column) -> Column:
-    """Sort the windows, so that equal ones are neighbours, and count the words that those cover."""
+    """Count the words that are covered by windows with a twin.
 
-    def window(start: Column) -> Column:
-        content = F.concat_ws(" ", *(words[start + step] for step in range(_WINDOW_WORDS)))
-        return F.struct(content.alias("content"), start.alias("start"))
+    Sorting numbers is much cheaper than sorting text. So hashes first rule out most windows, and
+    only the rest are compared by their words.
+    """
+
+    def window(start: Column) -> list[Column]:
+        return [words[start + step] for step in range(_WINDOW_WORDS)]
 
-    def covered(windows: Column) -> Column:
-        def is_repeated(one: Column, place: Column) -> Column:
-            before, after = (F.get(windows, place + step)["content"] for step in (-1, 1))
-            return (one["content"] == before) | (one["content"] == after)
+    def hashed(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window(start)), 32) + start
 
-        def positions(one: Column) -> Column:
-            return F.array(*(one["start"] + step for step in range(_WINDOW_WORDS)))
+    def spelt_out(number: Column) -> Column:
+        start = number.bitwiseAND(2**31 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("content"), start.alias("start"))
 
-        repeated = F.transform(F.filter(windows, is_repeated), positions)
-        return F.size(F.array_distinct(F.flatten(repeated)))
+    def positions(one: Column) -> Column:
+        return F.array(*(one["start"] + step for step in range(_WINDOW_WORDS)))
 
     last_start = F.size(words) - _WINDOW_WORDS
-    in_order = F.sort_array(F.transform(F.sequence(F.lit(0), last_start), window))
-    return F.when(last_start > 0, let(in_order, covered)).otherwise(0)
+    numbers = F.transform(F.sequence(F.lit(0), last_start), hashed)
+    suspects = _with_twins(numbers, lambda number: F.shiftright(number, 32))
+    repeated = _with_twins(F.transform(suspects, spelt_out), lambda one: one["content"])
+    covered = F.array_distinct(F.flatten(F.transform(repeated, positions)))
+    return F.when(last_start > 0, F.size(covered)).otherwise(0)
+
+
+def _with_twins(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items whose key another one has too. Items must sort by their key first."""
+
+    def among(in_order: Column) -> Column:
+        def has_twin(item: Column, place: Column) -> Column:
+            return key(item).isin(*(key(F.get(in_order, place + step)) for step in (-1, 1)))
+
+        return F.filter(in_order, has_twin)
+
+    return let(F.sort_array(items), among)
