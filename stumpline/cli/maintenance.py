@@ -11,6 +11,7 @@ from stumpline.plans.maintenance import repairs, upserts
 from stumpline.plans.quality.verification import verify_load
 from stumpline.plans.records import by_match
 from stumpline.sources.csv_files import read_csv
+from stumpline.sources.tables import VERSIONS_IN_USE
 from stumpline.sources.warehouse import Warehouse
 from stumpline.sources.workspace import checkpointed
 from stumpline.streaming import monitors, scores
@@ -47,7 +48,7 @@ def register(commands) -> None:
         add_bucket_option(parser)
     listing = add_command(commands, superseded)
     listing.add_argument("table")
-    listing.add_argument("--keep", type=int, default=2, help="number of versions still in use")
+    listing.add_argument("--keep", type=int, default=VERSIONS_IN_USE, help="versions in use")
 
 
 def merge(spark: SparkSession, options: Namespace) -> None:
@@ -55,7 +56,10 @@ def merge(spark: SparkSession, options: Namespace) -> None:
     records = _records(spark, options, FEEDS[options.feed])
     warehouse = Warehouse(spark, options.warehouse)
     merged = MERGES[options.feed](records, warehouse, options.batch, **bucketing(options))
-    print(f"Merged {merged.batch_rows} records into {merged.table.path}")
+    if merged.is_repeat:
+        print(f"A batch named {options.batch} was merged before; nothing was written")
+    else:
+        print(f"{merged.batch_rows} records changed {merged.version.rows_written} stored rows")
 
 
 def reload_season(spark: SparkSession, options: Namespace) -> None:

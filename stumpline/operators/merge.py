@@ -25,6 +25,7 @@ class Merged:
     version: Version
     partitions: list[str]
     batch_rows: int
+    is_repeat: bool
 
     def changed(self) -> DataFrame:
         """The rows that the merge wrote."""
@@ -83,7 +84,7 @@ def merge_into(
     rows = regrouped(resolve(candidates).drop(IS_STORED), table.partitioning, len(touched))
     version = table.upsert(rows, key, batch, current)
     compact_now_and_then(table)
-    return Merged(table, version, touched, batch_rows)
+    return Merged(table, version, touched, batch_rows, is_repeat=version.number <= current.number)
 
 
 def regrouped(rows: DataFrame, partitioning: Partitioning | None, partitions: int) -> DataFrame:

@@ -24,6 +24,10 @@ from stumpline.sources.datasets import small_table
 
 logger = logging.getLogger(__name__)
 
+# A merge that is repeated after a crash reads its own version and the one before it, and a
+# compaction may have followed.
+VERSIONS_IN_USE = 3
+
 _VERSION_PREFIX = "version="
 _VERSION_FILE = "_version.json"
 _WRITTEN_IN = "_written_in"
@@ -115,11 +119,10 @@ class Table:
         own = [f for f in chain.from_iterable(version.folders.values()) if f.startswith(home)]
         return self._standing(own, version).drop(_WRITTEN_IN)
 
-    def superseded_folders(self, keep: int = 2) -> list[str]:
+    def superseded_folders(self, keep: int = VERSIONS_IN_USE) -> list[str]:
         """The folders of rows that none of the last ``keep`` versions uses.
 
-        They can be removed once no reader of an older version is left. A merge that is repeated
-        after a crash reads the version before the current one, so keep at least two.
+        They can be removed once no reader of an older version is left.
         """
         versions = [self.version(number) for number in range(self.latest().number, 0, -1)]
         used = [set(chain.from_iterable(version.folders.values())) for version in versions]
@@ -160,6 +163,7 @@ class Table:
         if previous.number and previous.key != list(key):
             raise ValueError(f"{self.path} has the key {previous.key}, not {list(key)}")
         rows = rows.withColumn(_WRITTEN_IN, F.lit(previous.number + 1))
+        rows = _conformed(rows, previous.schema, rows.columns) if previous.number else rows
         staging, count = self._stage(rows, previous)
         change = Version(batch=batch, rows_written=count, folders=previous.folders, key=list(key))
         return self._commit(staging, rows.schema, change, previous)

@@ -74,7 +74,7 @@ def test_upkeep_of_the_ball_table(stumpline, spark, sample_dir, warehouse, expor
     assert warehouse.count("deliveries") == records.count()
 
     capsys.readouterr()
-    stumpline("superseded deliveries")
+    stumpline("superseded deliveries --keep 2")
     assert len(capsys.readouterr().out.splitlines()) == 2
 
 

@@ -250,7 +250,7 @@ def test_a_merge_writes_only_the_rows_it_changes(spark, by_tens):
     merge_into(by_tens, spark.range(0, 300, 2), ["id"], new_ones, "first")
     for _ in range(2):
         merged = merge_into(by_tens, spark.range(4), ["id"], new_ones, "second")
-    assert (merged.version.number, merged.version.rows_written) == (2, 2)
+    assert (merged.version.number, merged.version.rows_written, merged.is_repeat) == (2, 2, True)
     assert values(merged.changed()) == bag((1,), (3,))
     assert by_tens.read().count() == 152
 

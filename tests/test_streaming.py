@@ -268,3 +268,15 @@ def test_a_file_counts_however_long_ago_it_was_written(spark, runner, warehouse,
         os.utime(inbox.folder / f"{number}.parquet", (written.timestamp(),) * 2)
         runner.to_folder(inbox.stream, "copy").awaitTermination()
     assert spark.read.parquet(warehouse.path("copy")).count() == 2
+
+
+def test_a_batch_knows_its_files_after_spark_has_compacted_their_log(spark, runner, tmp_path):
+    written = [write_text(tmp_path / "in" / "players" / f"{n}.csv", "") for n in range(11)]
+    seen = []
+
+    def note(_, batch):
+        seen.extend(row.address for row in runner.input_files("files", batch).collect())
+
+    files = landing.watch_csv_files(spark, str(tmp_path / "in"), files_per_batch=1)
+    runner.for_each_batch(files, "files", note).awaitTermination()
+    assert sorted(seen) == sorted(f"file://{file}" for file in written)
