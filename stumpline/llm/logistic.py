@@ -1,12 +1,13 @@
 """Logistic regression on a bounded sample, by coordinate descent."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
-_MAX_SWEEPS = 60
-_SETTLED = 0.01
+_MAX_SWEEPS = 100
+_SETTLED = 0.03
+_NEW_FEATURES_PER_SWEEP = 32
 
 
 @dataclass(frozen=True)
@@ -44,9 +45,11 @@ def fit_evidence(
 
     Every feature is then evidence for the class or is ignored, so no amount of harmless text can
     outweigh a harmful word. ``counts`` says how often each example occurs; 0 leaves it out.
+
+    Most weights stay zero, so a sweep visits only the others and the most promising few.
     """
-    weights, log_odds = np.zeros(len(features)), np.zeros(len(truth))
-    bias = 0.0
+    bias, weights, log_odds = 0.0, np.zeros(len(features)), np.zeros(len(truth))
+    sums_by_feature = _summer(features)
     for _ in range(_MAX_SWEEPS):
         # Half an example of each class keeps the bias finite when only one class occurs.
         predicted, prior = _sigmoid(log_odds), _sigmoid(bias)
@@ -54,7 +57,12 @@ def fit_evidence(
         largest = _step(slope, counts @ (predicted * (1 - predicted)) + prior * (1 - prior))
         bias += largest
         log_odds += largest
-        for number, feature in enumerate(features):
+
+        slopes = sums_by_feature(counts * (truth - _sigmoid(log_odds)))
+        waiting = np.flatnonzero((weights == 0) & (slopes > penalty))
+        entering = waiting[np.argsort(-slopes[waiting], kind="stable")][:_NEW_FEATURES_PER_SWEEP]
+        for number in (*np.flatnonzero(weights), *entering):
+            feature = features[number]
             rows, amounts = feature.rows, counts[feature.rows] * feature.values
             predicted = _sigmoid(log_odds[rows])
             slope = amounts @ (truth[rows] - predicted) - penalty * (1 + weights[number])
@@ -68,6 +76,14 @@ def fit_evidence(
     return LinearModel(float(bias), weights)
 
 
+def _summer(features: Sequence[Feature]) -> Callable[[np.ndarray], np.ndarray]:
+    """A function from one number per example to its inner product with every feature."""
+    owners = np.repeat(np.arange(len(features)), [len(feature.rows) for feature in features])
+    rows = np.concatenate([np.zeros(0, int), *(feature.rows for feature in features)])
+    values = np.concatenate([np.zeros(0), *(feature.values for feature in features)])
+    return lambda numbers: np.bincount(owners, numbers[rows] * values, len(features))
+
+
 def _step(slope: float, curvature: float) -> float:
     """A Newton step, shortened where the loss is too flat to trust its curvature."""
     return slope / max(curvature, abs(slope), 1e-12)

@@ -6,13 +6,14 @@ model learns to trust them only as far as they hold on new text.
 """
 
 import json
-from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import add
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -70,26 +71,22 @@ def fit_toxicity_chain(
         F.col(categories[-1]) & F.arrays_overlap("features", F.lit(sorted(seeds)))
         for seeds in seed_words.values()
     ]
-    patterns = sorted(
+    patterns = (
         examples.groupBy(
             F.pmod(F.hash("doc_id"), F.lit(folds)).alias("fold"),
             F.array(*seeded, *categories).alias("truth"),
             _found(F.col("features"), terms).alias("found"),
         )
-        .agg(F.count("*").alias("examples"))
-        .collect()
+        .count()
+        .orderBy("fold", "truth", "found")
+        .toArrow()
     )
-    fold = np.array([row.fold for row in patterns])
-    counts = np.array([row.examples for row in patterns], float)
-    holders = defaultdict(list)
-    for number, row in enumerate(patterns):
-        for term in row.found:
-            holders[term].append(number)
-    features = [Feature(np.array(holders[term]), np.ones(len(holders[term]))) for term in terms]
+    fold, counts = patterns["fold"].to_numpy(), patterns["count"].to_numpy().astype(float)
+    features = _term_features(patterns["found"].combine_chunks(), terms)
 
     names, models = [*seed_words, *categories], {}
     for position, name in enumerate(names):
-        truth = np.array([row.truth[position] for row in patterns], float)
+        truth = pc.list_element(patterns["truth"], position).to_numpy().astype(float)
         models[name] = fit_evidence(features, truth, counts, penalty)
         if name != names[-1]:
             features.append(Feature.dense(out_of_fold(features, truth, counts, fold, penalty)))
@@ -132,6 +129,14 @@ def out_of_fold(
     return predicted
 
 
+def _term_features(found: pa.ListArray, terms: list[str]) -> list[Feature]:
+    """For each term, the examples whose list has it."""
+    numbers = pc.index_in(found.flatten(), pa.array(terms, found.type.value_type)).to_numpy()
+    holders = pc.list_parent_indices(found).to_numpy()[np.argsort(numbers, kind="stable")]
+    by_term = np.split(holders, np.cumsum(np.bincount(numbers, minlength=len(terms))))[:-1]
+    return [Feature(rows, np.ones(len(rows))) for rows in by_term]
+
+
 def _words() -> Column:
     return F.regexp_extract_all(F.lower(whole_text()), F.lit(r"\p{L}+"), 0)
 
