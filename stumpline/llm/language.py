@@ -107,7 +107,12 @@ def with_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
 def drop_unidentified(
     documents: DataFrame, model: LanguageModel, min_score: float = 0.5
 ) -> DataFrame:
-    """The documents whose language is identified with at least this score, as they were."""
+    """The documents whose language is identified with at least this score, as they were.
+
+    A model that has learned no language can't judge, and rejects nothing.
+    """
+    if not model.automata:
+        return documents
     return documents.where(_identified(model)["score"] >= min_score)
 
 

@@ -48,7 +48,9 @@ def verified_links(
             yield _links_in_tiles(rows[own[0] : own[-1]], own - own[0], scheme)
 
 
-def _links_in_tiles(rows: pa.RecordBatch, edges: np.ndarray, scheme: MinHashScheme):
+def _links_in_tiles(
+    rows: pa.RecordBatch, edges: np.ndarray, scheme: MinHashScheme
+) -> pa.RecordBatch:
     sets = scheme.shingle_sets(rows["text"])
     sizes, copies = np.array([len(own) for own in sets]), rows["copies"].to_numpy()
     links, leaders = np.zeros(len(sets), np.int64), np.arange(len(sets))

@@ -71,6 +71,13 @@ def test_the_whole_of_a_long_text_decides(spark, model):
     assert with_language(texts_of(spark, [text]), model).first().lang_pred == "de"
 
 
+def test_without_labels_nothing_is_identified_or_rejected(spark):
+    documents = texts_of(spark, [prose(1)])
+    model = fit_language_model(documents)
+    assert values(with_language(documents, model), "lang_pred", "score") == bag(("und", 0))
+    assert values(drop_unidentified(documents, model)) == values(documents)
+
+
 def test_too_many_languages_are_refused(spark):
     with pytest.raises(ValueError, match="more than 2"):
         fit_language_model(corpus(spark, [(n, "x", str(n)) for n in range(3)]), max_languages=2)

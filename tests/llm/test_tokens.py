@@ -145,5 +145,11 @@ def test_sample_documents_are_packed_tightly_without_a_shuffle(spark, sample_dir
     assert "Exchange" not in final_plan(manifest)
 
 
+def test_a_task_packs_alike_in_whatever_order_its_rows_come(spark):
+    rows = [(n % 40, prose(n, 1 + n % 5)) for n in range(100)]
+    one, other = (pack_documents(corpus(spark, order), capacity=50) for order in (rows, rows[::-1]))
+    assert values(one) == values(other)
+
+
 def test_no_documents_give_no_pieces(spark):
     assert assemble_sequences(pack_documents(corpus(spark, []))).collect() == []
