@@ -21,8 +21,8 @@ def address(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().toASCIIString()
 
 
-def children(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
-    """The names in a folder that start with ``prefix``; none if the folder is absent."""
+def children(spark: SparkSession, folder: str, prefix: str | tuple[str, ...] = "") -> list[str]:
+    """The names in a folder that start with a ``prefix``; none if the folder is absent."""
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []

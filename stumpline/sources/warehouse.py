@@ -70,6 +70,8 @@ class Warehouse:
 
         ``check`` sees the rows as written, and can raise to leave the earlier ones in place.
         """
+        if filesystem.children(self.spark, self.path(table), ("entry=", "version=")):
+            raise FileExistsError(f"{self.path(table)} is a journal or a serving table")
         reader = self.spark.read.schema(rows.schema).option("recursiveFileLookup", True)
         staging = filesystem.staging_folder(self.path(table))
         if partitioning:

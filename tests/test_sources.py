@@ -178,6 +178,14 @@ def test_publishing_replaces_all_rows_or_none(spark, store, people):
     assert values(store.publish("people", people.where("id = 2"))) == bag((2, ""))
 
 
+def test_publishing_never_displaces_a_journal_or_a_serving_table(warehouse, people):
+    warehouse.journal("notices").append(people, "first")
+    warehouse.append("people", people, "first")
+    for name in ("notices", "people"):
+        with pytest.raises(FileExistsError):
+            warehouse.publish(name, people)
+
+
 def test_rows_that_a_retried_task_doubled_do_not_reach_the_database(database, people):
     append, strays = jdbc.append_jdbc, [people.limit(1)]
 
