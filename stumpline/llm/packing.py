@@ -9,14 +9,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stumpline.llm.batches import text_function
-from stumpline.llm.columns import with_fields
-from stumpline.llm.tokenizer import WordTokenizer, read_tokenizer
+from stumpline.llm.batches import BATCH_BYTES, bounded_runs, flat_bytes, offsets_of, ranges
+from stumpline.llm.columns import whole_text
+from stumpline.llm.tokenizer import WordMemo, WordTokenizer, read_tokenizer
 
 ID_BYTES = 4
+# Pieces are sorted and placed in pools of about this many tokens, which bounds a task's memory.
+POOL_TOKENS = 8 << 20
 
 
 class Windows:
@@ -65,7 +68,7 @@ def pack_documents(
     tokenizer: str | None = None,
     capacity: int = 4096,
     end_id: int = 2,
-    pool_rows: int = 2000,
+    partition_rows: int = 2000,
 ) -> DataFrame:
     """Tokenize every document, end it with ``end_id``, and place it in sequences of ``capacity``.
 
@@ -75,33 +78,34 @@ def pack_documents(
     or empty text is the end id alone, and a repeated row is packed as often as it occurs.
 
     Every partition is packed by itself, so nothing is shuffled. That wastes part of one sequence
-    per partition, so they are first merged to ``pool_rows`` documents or more on average. Ties are
-    broken by id and content, so a repeated task packs alike. Sequence ids have gaps.
+    per pool, so partitions are first merged to ``partition_rows`` documents or more on average.
+    Ties are broken by id and text, so a repeated task packs alike. Sequence ids have gaps.
     """
     if capacity < 1:
         raise ValueError("A sequence must have room for a token")
     definition = read_tokenizer(tokenizer)
-    ids = text_function(lambda: WordTokenizer(definition).encoder().joined, "binary")
-    encoded = (
-        documents.select("doc_id", "text")
-        .coalesce(max(1, documents.count() // pool_rows))
-        .select("doc_id", F.concat(ids, F.lit(end_id.to_bytes(ID_BYTES, "little"))).alias("ids"))
-    )
-    longest_first = _cut_into_windows(encoded, capacity).sortWithinPartitions(
-        F.desc("length"), "doc_id", "start", "doc_tokens", "ids"
-    )
-
-    @F.arrow_udf("sequence_id long, offset long")
-    def best_fit(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        windows = Windows(capacity)
-        for lengths in batches:
-            places = np.array(list(map(windows.place, lengths.to_pylist())), np.int64)
-            yield pa.StructArray.from_arrays(places.reshape(-1, 2).T, ["sequence_id", "offset"])
 
-    # A place depends on the rows before it, so Spark must neither move nor repeat this step.
-    placed = with_fields(longest_first, best_fit.asNondeterministic()("length"))
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, opened = WordTokenizer(definition).encoder(), 0
+        for pool in _pools(_pieces(batches, encoder, capacity, end_id)):
+            pool, windows = pool.sort_by([("length", "descending")]), Windows(capacity)
+            window, offset = np.array(list(map(windows.place, pool["length"].to_pylist()))).T
+            pool = pool.append_column("window", pa.array(opened + window))
+            yield from pool.append_column("offset", pa.array(offset)).to_batches(max_chunksize=512)
+            opened += windows.opened
+
+    texts = (
+        documents.select("doc_id", F.make_valid_utf8(whole_text()).alias("text"))
+        .coalesce(max(1, documents.count() // partition_rows))
+        .sortWithinPartitions("doc_id", "text")
+    )
+    piece = f"doc_id {texts.dtypes[0][1]}, start long, length long, doc_tokens long, ids binary"
     first_id = F.shiftleft(F.spark_partition_id().cast("long"), 32)
-    return placed.withColumn("sequence_id", first_id + F.col("sequence_id"))
+    return (
+        texts.mapInArrow(pack, f"{piece}, window long, offset long")
+        .withColumn("window", first_id + F.col("window"))
+        .withColumnRenamed("window", "sequence_id")
+    )
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = 4096, pad_id: int = 0) -> DataFrame:
@@ -125,12 +129,44 @@ def assemble_sequences(pieces: DataFrame, capacity: int = 4096, pad_id: int = 0)
     )
 
 
-def _cut_into_windows(encoded: DataFrame, capacity: int) -> DataFrame:
-    tokens, start = F.col("doc_tokens"), F.col("start")
-    window = F.substring("ids", (start * ID_BYTES + 1).cast("int"), capacity * ID_BYTES)
-    return (
-        encoded.withColumn("doc_tokens", (F.octet_length("ids") / ID_BYTES).cast("long"))
-        .withColumn("start", F.explode(F.sequence(F.lit(0), tokens - 1, F.lit(capacity))))
-        .withColumns({"length": F.least(tokens - start, F.lit(capacity)), "ids": window})
-        .select("doc_id", "start", "length", "doc_tokens", "ids")
+def _pieces(
+    batches: Iterator[pa.RecordBatch], encoder: WordMemo, capacity: int, end_id: int
+) -> Iterator[pa.RecordBatch]:
+    """Tokenize a bounded amount of text at a time, and cut it into pieces."""
+    ending = end_id.to_bytes(ID_BYTES, "little")
+    for batch in batches:
+        for run in bounded_runs(pc.binary_length(batch["text"]).to_numpy(), BATCH_BYTES):
+            ids = pc.binary_join_element_wise(encoder.joined(batch["text"][run]), ending, b"")
+            yield _cut_into_windows(batch["doc_id"][run], ids, capacity)
+
+
+def _cut_into_windows(doc_ids: pa.Array, ids: pa.Array, capacity: int) -> pa.RecordBatch:
+    data, offsets = flat_bytes(ids)
+    tokens = np.diff(offsets) // ID_BYTES
+    counts = (tokens + capacity - 1) // capacity
+    owner = np.repeat(np.arange(len(tokens)), counts)
+    start = ranges(np.zeros_like(counts), counts) * capacity
+    length = np.minimum(tokens[owner] - start, capacity)
+    # The pieces lie end to end as the documents do, so only the offsets are new.
+    buffers = map(pa.py_buffer, ((offsets_of(length) * ID_BYTES).astype(np.int32), data))
+    return pa.record_batch(
+        {
+            "doc_id": doc_ids.take(owner),
+            "start": start,
+            "length": length,
+            "doc_tokens": tokens[owner],
+            "ids": pa.Array.from_buffers(pa.binary(), len(owner), [None, *buffers]),
+        }
     )
+
+
+def _pools(pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    waiting, tokens = [], 0
+    for batch in pieces:
+        waiting.append(batch)
+        tokens += pc.sum(batch["length"]).as_py()
+        if tokens >= POOL_TOKENS:
+            yield pa.Table.from_batches(waiting)
+            waiting, tokens = [], 0
+    if waiting:
+        yield pa.Table.from_batches(waiting)

@@ -109,12 +109,14 @@ def test_each_piece_goes_to_the_tightest_window(lengths):
         used[window] += length
 
 
-def test_sequences_give_back_every_document(spark, encode):
+def test_sequences_give_back_every_document(spark, encode, monkeypatch):
+    monkeypatch.setattr("stumpline.llm.packing.BATCH_BYTES", 2000)
+    monkeypatch.setattr("stumpline.llm.packing.POOL_TOKENS", 2000)
     chance = random.Random(1)
     rows = list(enumerate(ODD_TEXTS + [prose(n, chance.randint(1, 90)) for n in range(200)]))
     rows += [rows[-1], (None, "no id")]
     documents = corpus(spark, rows).selectExpr("*", "'own' AS ids", "-1 AS start", "0 AS length")
-    pieces = pack_documents(documents, capacity=100, pool_rows=60)
+    pieces = pack_documents(documents, capacity=100, partition_rows=60)
     found = Counter()
     for sequence in assemble_sequences(pieces, capacity=100, pad_id=7).collect():
         padding = 0 if sequence.length.bit_count() == 1 else 100 - sequence.length
