@@ -7,12 +7,13 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from stumpline.llm.columns import whole_text
 
 BATCH_BYTES = 2 << 20
+_TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # Takes texts without nulls and returns one value for each.
 BatchFunction = Callable[[pa.Array], pa.Array]
@@ -28,13 +29,30 @@ def text_function(prepare: Callable[[], BatchFunction], returns: str) -> Column:
     def apply(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = cache(prepare)
         for texts in arrays:
-            for part in bounded_runs(pc.binary_length(texts).to_numpy(), BATCH_BYTES):
+            for part in text_runs(texts):
                 yield function()(texts[part])
 
+    limit_transfers(SparkSession.active())
     # The marker keeps Spark from copying the call into a later filter and running it twice.
     return F.arrow_udf(apply, returns).asNondeterministic()(F.make_valid_utf8(whole_text()))
 
 
+def limit_transfers(spark: SparkSession) -> None:
+    """Have Spark hand Python only a few batches at a time, unless the session has its own limit.
+
+    By default it sends up to 64 MB at once, of which each task holds several copies off the heap.
+    """
+    if spark.conf.get(_TRANSFER_BYTES, None) is None:
+        spark.conf.set(_TRANSFER_BYTES, "4m")
+
+
+def text_runs(texts: pa.Array) -> Iterator[slice]:
+    """Cut texts into batches. After each, Arrow gives back the memory that it no longer uses."""
+    for run in bounded_runs(pc.binary_length(texts).to_numpy(), BATCH_BYTES):
+        yield run
+        pa.default_memory_pool().release_unused()
+
+
 def bounded_runs(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut items into consecutive runs whose sizes add up to at most ``limit``, or of one item."""
     offsets, start = offsets_of(sizes), 0

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stumpline.llm.batches import BATCH_BYTES, bounded_runs, flat_bytes, offsets_of, ranges
+from stumpline.llm.batches import flat_bytes, limit_transfers, offsets_of, ranges, text_runs
 from stumpline.llm.columns import whole_text
 from stumpline.llm.tokenizer import WordMemo, WordTokenizer, read_tokenizer
 
@@ -84,6 +84,7 @@ def pack_documents(
     if capacity < 1:
         raise ValueError("A sequence must have room for a token")
     definition = read_tokenizer(tokenizer)
+    limit_transfers(documents.sparkSession)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, opened = WordTokenizer(definition).encoder(), 0
@@ -135,7 +136,7 @@ def _pieces(
     """Tokenize a bounded amount of text at a time, and cut it into pieces."""
     ending = end_id.to_bytes(ID_BYTES, "little")
     for batch in batches:
-        for run in bounded_runs(pc.binary_length(batch["text"]).to_numpy(), BATCH_BYTES):
+        for run in text_runs(batch["text"]):
             ids = pc.binary_join_element_wise(encoder.joined(batch["text"][run]), ending, b"")
             yield _cut_into_windows(batch["doc_id"][run], ids, capacity)
 

@@ -110,7 +110,7 @@ def test_each_piece_goes_to_the_tightest_window(lengths):
 
 
 def test_sequences_give_back_every_document(spark, encode, monkeypatch):
-    monkeypatch.setattr("stumpline.llm.packing.BATCH_BYTES", 2000)
+    monkeypatch.setattr("stumpline.llm.batches.BATCH_BYTES", 2000)
     monkeypatch.setattr("stumpline.llm.packing.POOL_TOKENS", 2000)
     chance = random.Random(1)
     rows = list(enumerate(ODD_TEXTS + [prose(n, chance.randint(1, 90)) for n in range(200)]))
