@@ -13,9 +13,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stumpline.llm.batches import flat_bytes, limit_transfers, offsets_of, ranges, text_runs
+from stumpline.llm.batches import (
+    BatchFunction,
+    flat_bytes,
+    limit_transfers,
+    offsets_of,
+    ranges,
+    text_runs,
+)
 from stumpline.llm.columns import whole_text
-from stumpline.llm.tokenizer import WordMemo, WordTokenizer, read_tokenizer
+from stumpline.llm.tokenizer import read_encoder
 
 ID_BYTES = 4
 # Pieces are sorted and placed in pools of about this many tokens, which bounds a task's memory.
@@ -72,6 +79,8 @@ def pack_documents(
 ) -> DataFrame:
     """Tokenize every document, end it with ``end_id``, and place it in sequences of ``capacity``.
 
+    ``tokenizer`` is the path of any tokenizers ``.json`` or sentencepiece ``.model`` file.
+
     A document is only cut if it is longer than a sequence: into full windows and a rest. The result
     has a row per piece: ``doc_id``, ``start`` (the document's ids before it), ``length``,
     ``doc_tokens``, ``ids``, ``sequence_id`` and ``offset``. Other columns are left behind. A null
@@ -83,12 +92,12 @@ def pack_documents(
     """
     if capacity < 1:
         raise ValueError("A sequence must have room for a token")
-    definition = read_tokenizer(tokenizer)
+    make_encoder = read_encoder(tokenizer)
     limit_transfers(documents.sparkSession)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, opened = WordTokenizer(definition).encoder(), 0
-        for pool in _pools(_pieces(batches, encoder, capacity, end_id)):
+        opened = 0
+        for pool in _pools(_pieces(batches, make_encoder(), capacity, end_id)):
             pool, windows = pool.sort_by([("length", "descending")]), Windows(capacity)
             window, offset = np.array(list(map(windows.place, pool["length"].to_pylist()))).T
             pool = pool.append_column("window", pa.array(opened + window))
@@ -131,13 +140,13 @@ def assemble_sequences(pieces: DataFrame, capacity: int = 4096, pad_id: int = 0)
 
 
 def _pieces(
-    batches: Iterator[pa.RecordBatch], encoder: WordMemo, capacity: int, end_id: int
+    batches: Iterator[pa.RecordBatch], encode: BatchFunction, capacity: int, end_id: int
 ) -> Iterator[pa.RecordBatch]:
     """Tokenize a bounded amount of text at a time, and cut it into pieces."""
     ending = end_id.to_bytes(ID_BYTES, "little")
     for batch in batches:
         for run in text_runs(batch["text"]):
-            ids = pc.binary_join_element_wise(encoder.joined(batch["text"][run]), ending, b"")
+            ids = pc.binary_join_element_wise(encode(batch["text"][run]), ending, b"")
             yield _cut_into_windows(batch["doc_id"][run], ids, capacity)
 
 

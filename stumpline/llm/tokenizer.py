@@ -1,20 +1,23 @@
-"""Tokenize texts word by word, so that each different word is worked out once per task.
+"""Read tokenizer files, and turn texts into token ids inside tasks.
 
-This holds for byte-pair tokenizers that lower the case, drop white space and mark the ends of
-words, such as ``word_bpe_49k.json``: what they make of a word doesn't depend on its neighbours.
+Some byte-pair tokenizers, such as ``word_bpe_49k.json``, lower the case, drop white space and mark
+the ends of words. What they make of a word doesn't depend on its neighbours, so each different word
+is worked out once per task. All other tokenizers are given whole texts.
 """
 
 import json
 import os
 import struct
 from collections.abc import Callable
+from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
 import regex
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from stumpline.llm.batches import Words
+from stumpline.llm.batches import BatchFunction, Words
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
@@ -29,23 +32,32 @@ _REMEMBERED_WORDS = 600_000
 def read_tokenizer(path: str | None = None) -> str:
     """The content of a tokenizer file, by default the usual one in the folder ``TOKENIZER_DIR``.
 
-    Tasks are sent this content, so executors don't need the file. A file of another kind than
-    this module handles raises an error.
+    Tasks are sent this content, so executors don't need the file. A tokenizer that can't work word
+    by word raises an error.
     """
-    file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
-    definition = file.read_text(encoding="utf-8")
-    parts = json.loads(definition)
-    normalisers = (parts["normalizer"] or {}).get("normalizers", [])
-    splitters = (parts["pre_tokenizer"] or {}).get("pretokenizers", [])
-    if (
-        [step["type"] for step in normalisers] != _NORMALISERS
-        or [step.get("pattern") for step in splitters] != [{"Regex": _PIECE}, None]
-        or not parts["model"].get("end_of_word_suffix")
-    ):
+    file = _tokenizer_file(path)
+    if file.suffix != ".json" or not _works_by_word(definition := file.read_text("utf-8")):
         raise ValueError(f"{file} is not a lower-case byte-pair tokenizer with word ends")
     return definition
 
 
+def read_encoder(path: str | None = None) -> Callable[[], BatchFunction]:
+    """Read any ``.json`` file of tokenizers or ``.model`` file of sentencepiece.
+
+    A task calls the result once, and gets a function from texts to their ids as little-endian
+    unsigned 32-bit numbers. No special token is added, and nothing is truncated or padded.
+    """
+    file = _tokenizer_file(path)
+    if file.suffix == ".model":
+        return partial(_sentencepiece_encoder, file.read_bytes())
+    if file.suffix != ".json":
+        raise ValueError(f"{file} is neither a .json nor a .model tokenizer")
+    definition = file.read_text("utf-8")
+    if _works_by_word(definition):
+        return lambda: WordTokenizer(definition).encoder().joined
+    return partial(_whole_text_encoder, definition)
+
+
 class WordMemo(dict):
     """The results of a function of words. When it is full, it starts afresh."""
 
@@ -70,9 +82,7 @@ class WordTokenizer:
     """A tokenizer, taken apart into the steps that it applies to one word."""
 
     def __init__(self, definition: str):
-        self.library = Tokenizer.from_str(definition)
-        self.library.no_truncation()
-        self.library.no_padding()
+        self.library = _library(definition)
         added = [token.content for token in self.library.get_added_tokens_decoder().values()]
         self.special_strings = sorted(added, key=len, reverse=True)
         self._merge = self.library.model.tokenize
@@ -107,7 +117,46 @@ class WordTokenizer:
                 ids = [token.id for token in self._merge(self.spelling(word))]
             else:
                 return b"".join([memo[piece] for piece in pieces])
-            return struct.pack(f"<{len(ids)}I", *ids)
+            return _as_bytes(ids)
 
         memo = WordMemo(encode)
         return memo
+
+
+def _tokenizer_file(path: str | None) -> Path:
+    return Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
+
+
+def _works_by_word(definition: str) -> bool:
+    parts = json.loads(definition)
+    normalisers = (parts["normalizer"] or {}).get("normalizers", [])
+    splitters = (parts["pre_tokenizer"] or {}).get("pretokenizers", [])
+    return (
+        [step["type"] for step in normalisers] == _NORMALISERS
+        and [step.get("pattern") for step in splitters] == [{"Regex": _PIECE}, None]
+        and bool(parts["model"].get("end_of_word_suffix"))
+    )
+
+
+def _library(definition: str) -> Tokenizer:
+    library = Tokenizer.from_str(definition)
+    library.no_truncation()
+    library.no_padding()
+    return library
+
+
+def _whole_text_encoder(definition: str) -> BatchFunction:
+    library = _library(definition)
+    return _text_by_text(lambda text: library.encode(text, add_special_tokens=False).ids)
+
+
+def _sentencepiece_encoder(model: bytes) -> BatchFunction:
+    return _text_by_text(SentencePieceProcessor(model_proto=model).encode)
+
+
+def _text_by_text(encode: Callable[[str], list[int]]) -> BatchFunction:
+    return lambda texts: pa.array(map(_as_bytes, map(encode, texts.to_pylist())), pa.binary())
+
+
+def _as_bytes(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from stumpline.llm import queries
@@ -21,6 +22,7 @@ from stumpline.sources.datasets import read_as_stored
 from tests.llm.support import ODD_TEXTS, by_id, corpus, prose, texts_of
 from tests.support import bag, final_plan, values
 
+OTHER_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 COMPOSED = [*"aaeelrstv'' \n.!12İΣßé漢🙂 　\x00\x1c", "<|endoftext|>", "<|", "ing", "the"]
 DECOMPOSED = [*COMPOSED, *"̸̣́각Åक़‍<"]
 
@@ -71,9 +73,10 @@ def test_every_common_character_and_long_runs(encode, counter, encoder):
     assert encoder.joined(pa.array(texts)).to_pylist() == [packed(encode(text)) for text in texts]
 
 
-def test_other_kinds_of_tokenizer_are_refused():
+@pytest.mark.parametrize("name", OTHER_TOKENIZERS)
+def test_prefixes_are_not_counted_with_other_kinds_of_tokenizer(name):
     with pytest.raises(ValueError, match="word ends"):
-        read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+        read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], name))
 
 
 def test_token_counts_of_sample_documents(spark, sample_dir, encode):
@@ -147,6 +150,21 @@ def test_sample_documents_are_packed_tightly_without_a_shuffle(spark, sample_dir
     assert "Exchange" not in final_plan(manifest)
 
 
+@pytest.mark.parametrize("name", OTHER_TOKENIZERS)
+def test_other_kinds_of_tokenizer_pack_the_ids_of_their_library(spark, name):
+    path, texts = os.path.join(os.environ["TOKENIZER_DIR"], name), [*ODD_TEXTS, prose(1)]
+    whole = [text or "" for text in texts]
+    if name.endswith(".model"):
+        expected = SentencePieceProcessor(model_file=path).encode(whole)
+    else:
+        library = Tokenizer.from_file(path)
+        expected = [library.encode(text, add_special_tokens=False).ids for text in whole]
+    found = [b""] * len(texts)
+    for piece in sorted(pack_documents(texts_of(spark, texts), path, 64, end_id=9).collect()):
+        found[piece.doc_id] += piece.ids
+    assert found == [packed([*ids, 9]) for ids in expected]
+
+
 def test_a_task_packs_alike_in_whatever_order_its_rows_come(spark):
     rows = [(n % 40, prose(n, 1 + n % 5)) for n in range(100)]
     one, other = (pack_documents(corpus(spark, order), capacity=50) for order in (rows, rows[::-1]))
