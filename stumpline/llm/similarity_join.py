@@ -1,13 +1,15 @@
 """Join a corpus with itself on the Jaccard similarity of word shingles.
 
 1. Documents with equal shingle sets become one *node*, so copies are counted, never compared.
-2. Nodes that share a band of their MinHash signatures meet in tiles of bounded size.
-3. Signatures are compared step by step, and pairs that can hardly reach the threshold are dropped.
-4. Only nodes with a surviving pair fetch their text, and those pairs are verified exactly.
-5. The links are reduced to a count per node and to connected components.
-
-No bucket is capped. A crowd of near copies costs time with the square of its size, since all its
-links are counted, but that work is spread over tasks and no pair is ever shuffled.
+2. Nodes that share a band of their MinHash signatures form a bucket. Only these fetch their text.
+3. In crowded buckets, nodes close to one centre form a clique, whose links are certain.
+4. All other pairs of a bucket meet in tiles of bounded size. Their signatures are compared step by
+   step, and pairs that can hardly reach the threshold are dropped.
+5. Only nodes with a surviving pair bring their text to a tile, where the pair is verified exactly.
+6. The links are reduced to a count per node and to connected components.
+
+No bucket is capped, and no pair is ever shuffled. A clique costs time in proportion to its size.
+The rest of a crowd costs time with the square of its size, but that work is spread over tasks.
 """
 
 from functools import partial
@@ -16,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stumpline.llm.batches import text_function
+from stumpline.llm.cliques import clique_links, find_cliques
 from stumpline.llm.columns import scratch_name, whole_text, with_fields
 from stumpline.llm.minhash import SKETCH, VALUE_BYTES, MinHashScheme
 from stumpline.llm.tiles import LINKS, TILE, keep_promising, verified_links
@@ -26,6 +29,8 @@ from stumpline.sources.workspace import materialised
 
 # A block of long texts has fewer rows, so that it holds about this many shingles per allowed row.
 _SHINGLES_PER_ROW = 1024
+# Up to this many nodes, comparing all pairs of a bucket costs no more than looking for a clique.
+_FEW_NODES = 32
 
 
 def jaccard_join(
@@ -81,15 +86,16 @@ def _link(
         .withColumn("node", F.monotonically_increasing_id())
     )
 
-    tiles = _tiles(nodes, scheme, block_rows)
+    places = materialised(_shared_places(nodes, scheme))
+    texts = materialised(_texts(keyed, nodes, places))
+    cliques = materialised(find_cliques(places.where(F.col("nodes") > _FEW_NODES), texts, scheme))
+    tiles = _tiles(nodes, places, cliques, block_rows)
     promising = materialised(
         _by_tile(tiles).mapInArrow(partial(keep_promising, scheme=scheme), tiles.schema)
     )
-    with_texts = promising.join(_texts(keyed, nodes, promising), "node")
-    links = materialised(
-        _by_tile(with_texts).mapInArrow(partial(verified_links, scheme=scheme), LINKS)
-    )
-    return members, _classes(nodes, links)
+    with_texts = _by_tile(promising.join(texts, "node"))
+    verified = with_texts.mapInArrow(partial(verified_links, scheme=scheme), LINKS)
+    return members, _classes(nodes, materialised(verified.unionByName(clique_links(cliques))))
 
 
 def _row_key() -> Column:
@@ -97,8 +103,8 @@ def _row_key() -> Column:
     return F.concat_ws(":", F.xxhash64(whole_text()), F.col("doc_id").cast("string"))
 
 
-def _tiles(nodes: DataFrame, scheme: MinHashScheme, block_rows: int) -> DataFrame:
-    """A row for each node and tile that it is in. Nodes that are alone in a bucket get none."""
+def _shared_places(nodes: DataFrame, scheme: MinHashScheme) -> DataFrame:
+    """A row for each node and bucket that it isn't alone in, with the number of ``nodes`` there."""
     width = scheme.band_width * VALUE_BYTES
     buckets = (
         F.xxhash64(F.substring("signature", band * width + 1, width))
@@ -107,26 +113,66 @@ def _tiles(nodes: DataFrame, scheme: MinHashScheme, block_rows: int) -> DataFram
     entries = nodes.select(
         "node", "shingles", F.posexplode(F.array(*buckets)).alias("band", "bucket")
     )
-    load = F.greatest(F.count("*"), F.sum("shingles") / _SHINGLES_PER_ROW)
-    blocks = F.least(F.ceil(load / block_rows), F.count("*")).cast("int")
-    shared = (
-        entries.groupBy("bucket", "band")
-        .agg(F.count("*").alias("nodes"), blocks.alias("blocks"))
-        .where(F.col("nodes") > 1)
+    sizes = entries.groupBy("bucket", "band").agg(F.count("*").alias("nodes"))
+    return lookup(entries, sizes.where(F.col("nodes") > 1), ["bucket", "band"], "inner")
+
+
+def _tiles(nodes: DataFrame, places: DataFrame, cliques: DataFrame, block_rows: int) -> DataFrame:
+    """A row for each node and tile that it is in. Blocks of a bucket's core never meet each other.
+
+    A node outside all cliques gets a ``clique`` of its own, with a negative number.
+    """
+    placed = places.join(cliques.select("node", "clique"), "node", "left").withColumn(
+        "clique", F.coalesce("clique", -1 - F.col("node"))
     )
-    places = (
-        lookup(entries, shared, ["bucket", "band"], "inner")
+    place = F.struct("band", "bucket", "core", "core_blocks", "outer_blocks")
+    by_node = (
+        lookup(placed, _layouts(placed, block_rows), ["bucket", "band"], "inner")
         .groupBy("node")
-        .agg(F.collect_list(F.struct("band", "bucket", "blocks")).alias("places"))
+        .agg(F.min("clique").alias("clique"), F.collect_list(place).alias("places"))
     )
+    in_core, lot = F.col("clique") == F.col("core"), F.hash("node", "bucket")
+    outer, core = F.col("outer_blocks"), F.col("core_blocks")
+    block = F.when(in_core, outer + F.pmod(lot, core)).otherwise(F.pmod(lot, outer))
+    partners = F.when(in_core, outer).otherwise(outer + core)
     return (
-        places.join(nodes, "node")
-        .select("node", "signature", F.inline("places"))
-        .withColumn("block", F.pmod(F.hash("node", "bucket"), "blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        by_node.join(nodes, "node")
+        .select("node", "clique", "signature", F.inline("places"))
+        .withColumn("block", block)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
         .withColumn("low_block", F.least("block", "other"))
         .withColumn("high_block", F.greatest("block", "other"))
-        .select(*TILE, "block", "node", "signature")
+        .select(*TILE, "block", "node", "clique", "signature")
+    )
+
+
+def _layouts(placed: DataFrame, block_rows: int) -> DataFrame:
+    """Each bucket's largest clique as its ``core``, and the blocks that it and the rest fill.
+
+    A bucket with nothing but its core has no pair left to compare, and is left out.
+    """
+
+    def blocks(nodes: Column, shingles: Column) -> Column:
+        load = F.greatest(nodes, shingles / _SHINGLES_PER_ROW)
+        return F.least(F.ceil(load / block_rows), nodes).cast("int")
+
+    clique, shingles = F.col("clique"), F.sum("shingles").alias("shingles")
+    core = F.max(F.when(clique >= 0, F.struct("nodes", "clique", "shingles")))
+    core_nodes, core_shingles = F.zeroifnull("core.nodes"), F.zeroifnull("core.shingles")
+    outer_blocks = blocks(F.col("nodes") - core_nodes, F.col("shingles") - core_shingles)
+    return (
+        placed.groupBy("bucket", "band", F.greatest(clique, F.lit(-1)).alias("clique"))
+        .agg(F.count("*").alias("nodes"), shingles)
+        .groupBy("bucket", "band")
+        .agg(F.sum("nodes").alias("nodes"), shingles, core.alias("core"))
+        .select(
+            "bucket",
+            "band",
+            F.col("core.clique").alias("core"),
+            blocks(core_nodes, core_shingles).alias("core_blocks"),
+            outer_blocks.alias("outer_blocks"),
+        )
+        .where(F.col("outer_blocks") > 0)
     )
 
 
@@ -134,9 +180,11 @@ def _by_tile(rows: DataFrame) -> DataFrame:
     return rows.repartition(*TILE).sortWithinPartitions(*TILE, "block")
 
 
-def _texts(keyed: DataFrame, nodes: DataFrame, promising: DataFrame) -> DataFrame:
-    """One ``text`` for each node that is to be verified, with its number of ``copies``."""
-    wanted = nodes.join(promising, "node", "left_semi").select("node", "copies", "own.row_key")
+def _texts(keyed: DataFrame, nodes: DataFrame, places: DataFrame) -> DataFrame:
+    """One ``text`` for each node that shares a bucket, with its number of ``copies``."""
+    sharing = nodes.join(places.select("node").distinct(), "node")
+    # Once written, the list has a true size. If that is small, Spark leaves the corpus unshuffled.
+    wanted = materialised(sharing.select("node", "copies", "own.row_key"))
     found = lookup(keyed.select("row_key", "text"), wanted, ["row_key"], "inner")
     once = top_rows(found, ["node"], ["copies"], 1)
     return once.select("node", "copies", F.make_valid_utf8("text").alias("text"))

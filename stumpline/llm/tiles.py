@@ -90,7 +90,10 @@ def _tile_edges(rows: pa.RecordBatch) -> np.ndarray:
 def _surviving_pairs(
     rows: pa.RecordBatch, scheme: MinHashScheme
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pair each row of a tile's low block with the later rows of its high block, and prune."""
+    """Pair each row of a tile's low block with the later rows of its high block, and prune.
+
+    Rows of one ``clique`` aren't paired, as their link has been counted already.
+    """
     edges = _tile_edges(rows)
     block, low, high = (rows[name].to_numpy() for name in ("block", "low_block", "high_block"))
     high_rows = np.diff(offsets_of(block == high)[edges])
@@ -100,9 +103,11 @@ def _surviving_pairs(
 
     values = flat_bytes(rows["signature"])[0].view(np.uint16).reshape(rows.num_rows, -1)
     signatures, bands = np.ascontiguousarray(values.T), rows["band"].to_numpy()
+    cliques = rows["clique"].to_numpy()
     for run in bounded_runs(partners, _PAIRS_AT_ONCE):
         left, right = np.repeat(positions[run], partners[run]), ranges(firsts[run], partners[run])
-        yield scheme.survivors(signatures, bands, left, right)
+        is_open = cliques[left] != cliques[right]
+        yield scheme.survivors(signatures, bands, left[is_open], right[is_open])
 
 
 def _overlaps(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:

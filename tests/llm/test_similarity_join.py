@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from stumpline.llm import queries
+from stumpline.llm import queries, similarity_join
 from stumpline.llm.minhash import MinHashScheme, fewest_matches
 from stumpline.llm.similarity_join import drop_near_duplicates, jaccard_join
 from stumpline.sources.datasets import read_as_stored
@@ -63,6 +63,31 @@ def test_join_finds_all_links_when_buckets_are_cut_into_blocks(spark, rows):
         assert values(jaccard_join(corpus(spark, rows), block_rows=16)) == all_pairs_join(rows)
 
 
+def test_cliques_and_the_texts_around_them_lose_no_link(spark):
+    original = prose(0, 400)
+    # Two crowds that overlap: each has members near its centre, at the edge and out of reach.
+    centres = original, edited(original, 6, -1)
+    texts = [edited(centres[n % 2], 1 + n % 11, n) for n in range(220)]
+    rows = list(enumerate([*texts, *texts[:9], *centres]))
+    with configured(spark, AS_IF_LARGE):
+        assert values(jaccard_join(corpus(spark, rows), block_rows=16)) == all_pairs_join(rows)
+
+
+def test_a_tight_crowd_costs_rows_in_proportion_to_its_size(spark, monkeypatch):
+    sent, by_tile = [], similarity_join._by_tile
+
+    def recording(tiles):
+        sent.append(tiles)
+        return by_tile(tiles)
+
+    monkeypatch.setattr(similarity_join, "_by_tile", recording)
+    original, crowd = numbered_words(0, 400), 3000
+    texts = [f"{original} copy{n}" for n in range(crowd)] + [numbered_words(0, 340)]
+    joined = jaccard_join(corpus(spark, enumerate(texts)), block_rows=50)
+    assert values(joined) == bag(*((n, 0, crowd) for n in range(crowd + 1)))
+    assert sent[0].count() < 1.1 * MinHashScheme().bands * crowd
+
+
 def test_one_document_of_each_class_stays(spark, rows):
     unique = [row for row in rows if row[0] not in (None, 0)]
     classes = {(class_id,) for _, class_id, _ in all_pairs_join(unique)}
