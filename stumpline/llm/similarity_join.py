@@ -183,8 +183,7 @@ def _by_tile(rows: DataFrame) -> DataFrame:
 def _texts(keyed: DataFrame, nodes: DataFrame, places: DataFrame) -> DataFrame:
     """One ``text`` for each node that shares a bucket, with its number of ``copies``."""
     sharing = nodes.join(places.select("node").distinct(), "node")
-    # Once written, the list has a true size. If that is small, Spark leaves the corpus unshuffled.
-    wanted = materialised(sharing.select("node", "copies", "own.row_key"))
+    wanted = sharing.select("node", "copies", "own.row_key")
     found = lookup(keyed.select("row_key", "text"), wanted, ["row_key"], "inner")
     once = top_rows(found, ["node"], ["copies"], 1)
     return once.select("node", "copies", F.make_valid_utf8("text").alias("text"))
