@@ -9,8 +9,10 @@ more than that prefix's count. All prefixes together take linear time.
 import json
 import math
 import unicodedata
+from abc import ABC, abstractmethod
 from array import array
-from functools import lru_cache
+from collections.abc import Callable
+from functools import lru_cache, partial
 from itertools import accumulate, chain
 from operator import sub
 
@@ -21,11 +23,13 @@ import pyarrow.compute as pc
 import regex
 
 from stumpline.llm.batches import flat_bytes, offsets_of
-from stumpline.llm.tokenizer import WordMemo, WordTokenizer
+from stumpline.llm.tokenizer import WordMemo, WordTokenizer, read_tokenizer, works_by_word
 
 _REMEMBERED_PAIRS = 1 << 18
 # Cut after two characters, these pieces fall apart into an apostrophe and a letter.
 _LONG_CONTRACTIONS = ("'re", "'ve", "'ll")
+_SPACES = regex.compile(r"\p{White_Space}*")
+_SPACED_WORD = regex.compile(r"\p{White_Space}*\P{White_Space}*")
 
 
 class MergeTable:
@@ -40,7 +44,8 @@ class MergeTable:
         self.can_follow = lru_cache(_REMEMBERED_PAIRS)(self._can_follow)
 
         # For each spelling: its length, its token inside a word and its token at a word's end.
-        suffix, tokens = model["end_of_word_suffix"], {token: token for token in model["vocab"]}
+        suffix = model["end_of_word_suffix"] or ""
+        tokens = {token: token for token in model["vocab"]}
         self.spellings = ahocorasick.Automaton()
         for text in {token.removesuffix(suffix) for token in tokens}:
             self.spellings.add_word(text, (len(text), tokens.get(text), tokens.get(text + suffix)))
@@ -90,7 +95,7 @@ class MergeTable:
         return False
 
 
-class PrefixCounter:
+class PrefixCounter(ABC):
     """Extends :class:`MergeTable` from pieces to whole texts.
 
     A word is remembered as its *steps*: by how much each of its characters changes the count.
@@ -102,30 +107,32 @@ class PrefixCounter:
         self.steps = WordMemo(self._word_steps)
         specials = "|".join(map(regex.escape, self.tokenizer.special_strings)) or "(?!)"
         self._split_at_specials = regex.compile(f"({specials})").split
-        self._normalised = lru_cache(1 << 16)(self.tokenizer.library.normalizer.normalize_str)
 
+    @abstractmethod
     def __call__(self, texts: pa.Array) -> pa.Array:
         """For each text, the token counts of its first 1, 2, 3, ... characters."""
-        data, _ = flat_bytes(texts)
-        first_bytes = data[(data & 0xC0) != 0x80]
-        in_word = (first_bytes != 0x20) & ((first_bytes < 0x09) | (first_bytes > 0x0D))
-        steps = np.zeros(len(first_bytes) + 1, np.int32)
-        steps[1:][in_word] = flat_bytes(self.steps.joined(texts))[0].view(np.int32)
 
-        lengths = pc.utf8_length(texts).to_numpy()
-        offsets, running = offsets_of(lengths), np.cumsum(steps, dtype=np.int32)
-        counts = running[1:] - np.repeat(running[offsets[:-1]], lengths)
-        return pa.ListArray.from_arrays(offsets, counts)
+    @abstractmethod
+    def _ordinary_counts(self, text: str, earlier: int) -> list[int]:
+        """Count on from ``earlier`` through a part of a word that has no special string."""
 
     def _word_steps(self, word: str) -> bytes:
-        pieces = self.tokenizer.plain_pieces(word)
-        if pieces is None:
-            counts = self._counts_with_specials(word)
-        elif pieces == [word]:
-            counts = self._piece_counts(word)
-        else:
-            return b"".join([self.steps[piece] for piece in pieces])
-        return array("i", map(sub, counts, chain([0], counts))).tobytes()
+        """A special string is ordinary text until its last character makes it a single token."""
+        *parts, rest = self._split_at_specials(word)
+        counts = [0]
+        for before, special in zip(parts[::2], parts[1::2], strict=True):
+            counts += self._ordinary_counts(before + special[:-1], counts[-1])
+            counts.append(counts[-len(special)] + 1)
+        return _as_steps(counts[1:] + self._ordinary_counts(rest, counts[-1]))
+
+    def _counts_by_piece(self, text: str, earlier: int) -> list[int]:
+        """``earlier``, and then the count after each character of a normalised text."""
+        counts = [earlier]
+        for _, (start, end) in self.tokenizer.library.pre_tokenizer.pre_tokenize_str(text):
+            so_far = counts[-1]
+            counts += [so_far] * (start + 1 - len(counts))
+            counts += [so_far + count for count in self._piece_counts(text[start:end])]
+        return counts + [counts[-1]] * (len(text) + 1 - len(counts))
 
     def _piece_counts(self, piece: str) -> list[int]:
         by_byte = self.merges.prefix_counts(self.tokenizer.spelling(piece))
@@ -135,24 +142,69 @@ class PrefixCounter:
             return by_byte[1:]
         return [by_byte[end] for end in accumulate(map(len, map(str.encode, piece)))]
 
-    def _counts_with_specials(self, word: str) -> list[int]:
-        """A special string is ordinary text until its last character makes it a single token."""
-        *parts, rest = self._split_at_specials(word)
-        counts = [0]
-        for before, special in zip(parts[::2], parts[1::2], strict=True):
-            counts += self._ordinary_counts(before + special[:-1], counts[-1])
-            counts.append(counts[-len(special)] + 1)
-        return counts[1:] + self._ordinary_counts(rest, counts[-1])
+
+class WordEndCounter(PrefixCounter):
+    """For tokenizers that lower the case, drop white space and mark the ends of words."""
+
+    def __init__(self, definition: str):
+        super().__init__(definition)
+        self._normalised = lru_cache(1 << 16)(self.tokenizer.library.normalizer.normalize_str)
+
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        """Spread the words' steps over their characters; white space changes no count."""
+        data, _ = flat_bytes(texts)
+        first_bytes = data[(data & 0xC0) != 0x80]
+        in_word = (first_bytes != 0x20) & ((first_bytes < 0x09) | (first_bytes > 0x0D))
+        steps = np.zeros(len(first_bytes), np.int32)
+        steps[in_word] = flat_bytes(self.steps.joined(texts))[0].view(np.int32)
+        return _running_counts(texts, steps)
+
+    def _word_steps(self, word: str) -> bytes:
+        pieces = self.tokenizer.plain_pieces(word)
+        if pieces is None:
+            return super()._word_steps(word)
+        if pieces == [word]:
+            return _as_steps(self._piece_counts(word))
+        return b"".join([self.steps[piece] for piece in pieces])
 
     def _ordinary_counts(self, text: str, earlier: int) -> list[int]:
-        """Count on from ``earlier`` through text that normalising may lengthen or shorten."""
+        """Normalising may lengthen or shorten the text, so the counts are mapped back to it."""
         units = text if unicodedata.is_normalized("NFC", text) else regex.findall(r"\X", text)
         forms = list(map(self._normalised, units))
-        normal, counts = "".join(forms), [earlier]
-        for _, (start, end) in self.tokenizer.library.pre_tokenizer.pre_tokenize_str(normal):
-            so_far = counts[-1]
-            counts += [so_far] * (start + 1 - len(counts))
-            counts += [so_far + count for count in self._piece_counts(normal[start:end])]
-        counts += [counts[-1]] * (len(normal) + 1 - len(counts))
-        ends = accumulate(map(len, forms))
+        counts, ends = self._counts_by_piece("".join(forms), earlier), accumulate(map(len, forms))
         return [counts[end] for unit, end in zip(units, ends, strict=True) for _ in unit]
+
+
+class ByteLevelCounter(PrefixCounter):
+    """For tokenizers that keep every byte. A word here begins with the white space before it."""
+
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        """Lay the words' steps end to end; together they cover every character."""
+        words = chain.from_iterable(map(_SPACED_WORD.findall, texts.to_pylist()))
+        steps = b"".join(map(self.steps.__getitem__, words))
+        return _running_counts(texts, np.frombuffer(steps, np.int32))
+
+    def _ordinary_counts(self, text: str, earlier: int) -> list[int]:
+        """White space is a single piece until a word follows and splits off its last character."""
+        spaces = _SPACES.match(text)[0]
+        unfollowed = [earlier + count for count in self._piece_counts(spaces)]
+        return unfollowed + self._counts_by_piece(text, earlier)[len(spaces) + 1 :]
+
+
+def read_prefix_counter(path: str | None = None) -> Callable[[], PrefixCounter]:
+    """Read a tokenizer file. A task calls the result once, and gets the counter that fits it."""
+    definition = read_tokenizer(path)
+    return partial(WordEndCounter if works_by_word(definition) else ByteLevelCounter, definition)
+
+
+def _as_steps(counts: list[int]) -> bytes:
+    return array("i", map(sub, counts, chain([0], counts))).tobytes()
+
+
+def _running_counts(texts: pa.Array, steps: np.ndarray) -> pa.Array:
+    """Add up the steps of all characters, starting afresh with each text."""
+    lengths, running = pc.utf8_length(texts).to_numpy(), np.zeros(len(steps) + 1, np.int32)
+    offsets = offsets_of(lengths)
+    np.cumsum(steps, out=running[1:])
+    counts = running[1:] - np.repeat(running[offsets[:-1]], lengths)
+    return pa.ListArray.from_arrays(offsets, counts)

@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stumpline.llm.batches import text_function
-from stumpline.llm.prefix_tokens import PrefixCounter
-from stumpline.llm.tokenizer import read_tokenizer
+from stumpline.llm.prefix_tokens import read_prefix_counter
 
 
 def with_prefix_tokens(documents: DataFrame, tokenizer: str | None = None) -> DataFrame:
@@ -17,12 +16,13 @@ def with_prefix_tokens(documents: DataFrame, tokenizer: str | None = None) -> Da
 
     Element ``i`` of ``prefix_tokens``, from 1, is the number of tokens that the text would have if
     it ended after ``i`` characters. That number can fall, as a whole word is often cheaper than its
-    beginning. Special strings count as one token each, and none are added. In a word that isn't in
-    composed form (NFC), a letter is counted together with its accents. Null and empty texts have
-    no prefixes and 0 tokens. Nothing is shuffled.
+    beginning. Special strings count as one token each, and none are added. Null and empty texts
+    have no prefixes and 0 tokens. Nothing is shuffled.
+
+    The tokenizer is byte-level or marks the ends of words. The latter kind composes its input, so
+    in a word that isn't in composed form (NFC), it counts a letter together with its accents.
     """
-    definition = read_tokenizer(tokenizer)
-    counts = text_function(lambda: PrefixCounter(definition), "array<int>")
+    counts = text_function(read_prefix_counter(tokenizer), "array<int>")
     counted = documents.withColumn("prefix_tokens", counts)
     return counted.withColumn("n_tokens", tokens_in_prefix(F.size("prefix_tokens")))
 

@@ -32,13 +32,15 @@ _REMEMBERED_WORDS = 600_000
 def read_tokenizer(path: str | None = None) -> str:
     """The content of a tokenizer file, by default the usual one in the folder ``TOKENIZER_DIR``.
 
-    Tasks are sent this content, so executors don't need the file. A tokenizer that can't work word
-    by word raises an error.
+    Tasks are sent this content, so executors don't need the file. It must be a byte-pair tokenizer
+    that either marks the ends of lower-case words or keeps every byte; others raise an error.
     """
     file = _tokenizer_file(path)
-    if file.suffix != ".json" or not _works_by_word(definition := file.read_text("utf-8")):
-        raise ValueError(f"{file} is not a lower-case byte-pair tokenizer with word ends")
-    return definition
+    if file.suffix == ".json":
+        definition = file.read_text("utf-8")
+        if works_by_word(definition) or _keeps_every_byte(definition):
+            return definition
+    raise ValueError(f"{file} is neither a byte-level tokenizer nor one with word ends")
 
 
 def read_encoder(path: str | None = None) -> Callable[[], BatchFunction]:
@@ -53,7 +55,7 @@ def read_encoder(path: str | None = None) -> Callable[[], BatchFunction]:
     if file.suffix != ".json":
         raise ValueError(f"{file} is neither a .json nor a .model tokenizer")
     definition = file.read_text("utf-8")
-    if _works_by_word(definition):
+    if works_by_word(definition):
         return lambda: WordTokenizer(definition).encoder().joined
     return partial(_whole_text_encoder, definition)
 
@@ -102,7 +104,7 @@ class WordTokenizer:
 
     def spelling(self, piece: str) -> str:
         """A piece as the vocabulary spells it, with one character for each byte."""
-        if piece.isascii() and piece.isprintable():
+        if piece.isascii() and piece.isalnum():
             return piece
         return piece.encode().decode("latin-1").translate(self._stand_ins)
 
@@ -127,7 +129,8 @@ def _tokenizer_file(path: str | None) -> Path:
     return Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
 
 
-def _works_by_word(definition: str) -> bool:
+def works_by_word(definition: str) -> bool:
+    """Whether a tokenizer lowers the case, drops white space and marks the ends of words."""
     parts = json.loads(definition)
     normalisers = (parts["normalizer"] or {}).get("normalizers", [])
     splitters = (parts["pre_tokenizer"] or {}).get("pretokenizers", [])
@@ -138,6 +141,20 @@ def _works_by_word(definition: str) -> bool:
     )
 
 
+def _keeps_every_byte(definition: str) -> bool:
+    """Whether a tokenizer merges the bytes of the usual pieces, and does nothing else to a text."""
+    parts = json.loads(definition)
+    splitter, model, added = parts["pre_tokenizer"] or {}, parts["model"], parts["added_tokens"]
+    return (
+        (parts["normalizer"], splitter.get("type"), model.get("type")) == (None, "ByteLevel", "BPE")
+        and splitter.get("use_regex", True)
+        and not splitter["add_prefix_space"]
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges")))
+        and not any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in added)
+        and not any(regex.search(r"\s", t["content"]) for t in added)
+    )
+
+
 def _library(definition: str) -> Tokenizer:
     library = Tokenizer.from_str(definition)
     library.no_truncation()

@@ -1,5 +1,6 @@
 """Token counts and packing, against the tokenizer library."""
 
+import json
 import os
 import random
 import struct
@@ -15,7 +16,7 @@ from tokenizers import Tokenizer
 
 from stumpline.llm import queries
 from stumpline.llm.packing import Windows, assemble_sequences, pack_documents
-from stumpline.llm.prefix_tokens import PrefixCounter
+from stumpline.llm.prefix_tokens import read_prefix_counter
 from stumpline.llm.token_counts import budget_report, truncated, with_prefix_tokens
 from stumpline.llm.tokenizer import WordTokenizer, read_tokenizer
 from stumpline.sources.datasets import read_as_stored
@@ -35,7 +36,23 @@ def encode():
 
 @pytest.fixture(scope="module")
 def counter():
-    return PrefixCounter(read_tokenizer())
+    return read_prefix_counter()()
+
+
+@pytest.fixture(scope="module")
+def byte_level_file():
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+@pytest.fixture(scope="module")
+def assert_byte_level_counts(byte_level_file):
+    library, counter = Tokenizer.from_file(byte_level_file), read_prefix_counter(byte_level_file)()
+
+    def compare(texts):
+        expected = [[len(library.encode(t[: end + 1])) for end in range(len(t))] for t in texts]
+        assert counter(pa.array(texts)).to_pylist() == expected
+
+    return compare
 
 
 @pytest.fixture(scope="module")
@@ -73,10 +90,34 @@ def test_every_common_character_and_long_runs(encode, counter, encoder):
     assert encoder.joined(pa.array(texts)).to_pylist() == [packed(encode(text)) for text in texts]
 
 
-@pytest.mark.parametrize("name", OTHER_TOKENIZERS)
-def test_prefixes_are_not_counted_with_other_kinds_of_tokenizer(name):
-    with pytest.raises(ValueError, match="word ends"):
-        read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], name))
+@settings(deadline=None, max_examples=200)
+@given(texts=texts_from([*DECOMPOSED, "  ", "\n\n", "\t", "\x85", "'re", "'ll"]))
+def test_every_prefix_is_exact_with_a_byte_level_tokenizer(assert_byte_level_counts, texts):
+    assert_byte_level_counts(texts)
+
+
+def test_byte_level_counts_of_common_characters_and_long_runs(assert_byte_level_counts):
+    characters = map(chr, [*range(0x300), *range(0x2000, 0x2070), 0x1680, 0x180E, 0xFEFF])
+    assert_byte_level_counts([f"a{c}\n\n{c}{c}b {c}! 1{c}'ve" for c in characters])
+    assert_byte_level_counts([unit * 70 + "x" for unit in ("a", "ha", "-", " ", "\n", "🙂")])
+
+
+def test_texts_are_truncated_with_a_byte_level_tokenizer(spark, byte_level_file):
+    library = Tokenizer.from_file(byte_level_file)
+    counted = with_prefix_tokens(texts_of(spark, ODD_TEXTS), byte_level_file)
+    whole, cut = (rows.select("text", "n_tokens") for rows in (counted, truncated(counted, 5)))
+    for text, tokens in whole.union(cut).collect():
+        assert tokens == len(library.encode(text or ""))
+    assert max(values(cut, "n_tokens")) == (5,)
+
+
+def test_prefixes_are_not_counted_with_other_kinds_of_tokenizer(byte_level_file, tmp_path):
+    normalising = {**json.loads(read_tokenizer(byte_level_file)), "normalizer": {"type": "NFKC"}}
+    (tmp_path / "normalising.json").write_text(json.dumps(normalising))
+    pieces = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    for path in (str(tmp_path / "normalising.json"), pieces):
+        with pytest.raises(ValueError, match="word ends"):
+            read_prefix_counter(path)
 
 
 def test_token_counts_of_sample_documents(spark, sample_dir, encode):
