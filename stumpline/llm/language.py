@@ -6,7 +6,6 @@ is charged the bits that it takes to point into that sample.
 """
 
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +25,8 @@ UNDETERMINED = "und"
 # Up to 256 characters of a line, from a letter to the end of a word.
 _PASSAGE = r"\p{L}.{0,223}\S{0,32}"
 _PHRASE_LENGTH_BITS = 4
-# A parser takes some 40 MB, so a task holds only this many at once.
-_PARSERS_IN_MEMORY = 6
+# A parser takes some 40 MB. A task keeps this many, and lays out the others anew for each batch.
+_KEPT_PARSERS = 5
 
 
 @dataclass(frozen=True)
@@ -39,7 +38,7 @@ class LanguageModel:
     def identifier(self) -> BatchFunction:
         """A function from texts to structs of ``lang_pred`` and ``score``."""
         names = sorted(self.automata)
-        parser = lru_cache(_PARSERS_IN_MEMORY)(lambda name: PhraseParser(self.automata[name]))
+        kept = {name: PhraseParser(self.automata[name]) for name in names[:_KEPT_PARSERS]}
 
         def identify(texts: pa.Array) -> pa.Array:
             stream, offsets = letter_stream(texts)
@@ -48,7 +47,8 @@ class LanguageModel:
             bits = np.tile(8.0 * lengths, (len(names) + 1, 1))
             for row, name in enumerate(names):
                 phrase_bits = np.log2(self.automata[name].sample_bytes + 1) + _PHRASE_LENGTH_BITS
-                bits[row] = parser(name).phrase_counts(stream, offsets) * phrase_bits
+                parser = kept.get(name) or PhraseParser(self.automata[name])
+                bits[row] = parser.phrase_counts(stream, offsets) * phrase_bits
             best = bits[: max(len(names), 1)].argmin(axis=0)
             posterior = np.exp2(-bits[best, np.arange(len(best))] - np.logaddexp2.reduce(-bits))
             known = (lengths > 0) & bool(names)

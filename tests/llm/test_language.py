@@ -78,6 +78,16 @@ def test_without_labels_nothing_is_identified_or_rejected(spark):
     assert values(drop_unidentified(documents, model)) == values(documents)
 
 
+def test_more_languages_than_a_task_keeps_parsers_for(spark):
+    def shifted(text, by):
+        return text.lower().translate({97 + n: 97 + (n + by) % 26 for n in range(26)})
+
+    known = corpus(spark, [(n, shifted(prose(n, 400), n), f"shift{n}") for n in range(9)])
+    unseen = corpus(spark, [(n, shifted(prose(-1), n), f"shift{n}") for n in range(9)])
+    identified = with_language(unseen, fit_language_model(known))
+    assert values(identified, "doc_id", "lang_pred") == values(unseen, "doc_id", "lang")
+
+
 def test_too_many_languages_are_refused(spark):
     with pytest.raises(ValueError, match="more than 2"):
         fit_language_model(corpus(spark, [(n, "x", str(n)) for n in range(3)]), max_languages=2)
