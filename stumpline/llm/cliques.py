@@ -3,6 +3,9 @@
 Jaccard distance obeys the triangle inequality. Texts that lie within half the allowed distance of
 one centre are therefore all linked to each other. They form a *clique*, whose pairs are counted
 without ever being formed.
+
+Where links needn't be counted, all texts that are linked to the centre can be treated alike: they
+are in its class already, so no pair of them can join two classes.
 """
 
 from collections.abc import Iterator
@@ -18,14 +21,19 @@ from stumpline.llm.minhash import MinHashScheme
 from stumpline.operators.joins import lookup
 
 
-def find_cliques(crowds: DataFrame, texts: DataFrame, scheme: MinHashScheme) -> DataFrame:
+def find_cliques(
+    crowds: DataFrame, texts: DataFrame, scheme: MinHashScheme, classes_only: bool = False
+) -> DataFrame:
     """Each ``node`` that is in a clique, its ``copies``, and as ``clique`` the node at the centre.
 
     ``crowds`` has a row per ``node`` and crowded bucket (``band``, ``bucket``), with the node's
     number of ``shingles`` and the bucket's number of ``nodes``. A poor centre only leaves more
     pairs to be compared; it never changes a link.
+
+    With ``classes_only``, a link to the centre is enough. The members are then of one class, but
+    not all linked to each other.
     """
-    reach = (1 + scheme.threshold) / 2
+    reach = scheme.threshold if classes_only else (1 + scheme.threshold) / 2
     sizes = "shingles", "centre.shingles"
     hopeful = (
         _centres(crowds)

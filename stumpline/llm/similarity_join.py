@@ -58,8 +58,11 @@ def drop_near_duplicates(
     """Of each class of :func:`jaccard_join`, one row with the smallest id, as it was.
 
     Texts without words all stay, but of rows that are equal in id and text only one does.
+
+    No links are counted here, so texts that are linked to the centre of their crowd are never
+    compared with each other. Even loose copies of one text cost time in proportion to their number.
     """
-    members, nodes = _link(documents, scheme or MinHashScheme(), block_rows)
+    members, nodes = _link(documents, scheme or MinHashScheme(), block_rows, classes_only=True)
     wordless = members.where(F.col("shingles") == 0).select("row_key")
     key, position = scratch_name(), scratch_name()
     staying = nodes.where("is_first").select("first.row_key").union(wordless).toDF(key)
@@ -68,9 +71,12 @@ def drop_near_duplicates(
 
 
 def _link(
-    documents: DataFrame, scheme: MinHashScheme, block_rows: int
+    documents: DataFrame, scheme: MinHashScheme, block_rows: int, classes_only: bool = False
 ) -> tuple[DataFrame, DataFrame]:
-    """The sketch of each row, and by ``digest`` its ``n_links`` and its class's ``first`` row."""
+    """The sketch of each row, and by ``digest`` its class's ``first`` row and its ``n_links``.
+
+    With ``classes_only`` there is no ``n_links``.
+    """
     keyed = documents.select("doc_id", whole_text().alias("text"), _row_key().alias("row_key"))
     sketch = text_function(lambda: scheme.sketches, SKETCH)
     members = materialised(with_fields(keyed, sketch).drop("text"))
@@ -88,14 +94,16 @@ def _link(
 
     places = materialised(_shared_places(nodes, scheme))
     texts = materialised(_texts(keyed, nodes, places))
-    cliques = materialised(find_cliques(places.where(F.col("nodes") > _FEW_NODES), texts, scheme))
+    crowds = places.where(F.col("nodes") > _FEW_NODES)
+    cliques = materialised(find_cliques(crowds, texts, scheme, classes_only))
     tiles = _tiles(nodes, places, cliques, block_rows)
     promising = materialised(
         _by_tile(tiles).mapInArrow(partial(keep_promising, scheme=scheme), tiles.schema)
     )
     with_texts = _by_tile(promising.join(texts, "node"))
     verified = with_texts.mapInArrow(partial(verified_links, scheme=scheme), LINKS)
-    return members, _classes(nodes, materialised(verified.unionByName(clique_links(cliques))))
+    classes = _classes(nodes, materialised(verified.unionByName(clique_links(cliques))))
+    return members, classes.drop("n_links") if classes_only else classes
 
 
 def _row_key() -> Column:

@@ -63,24 +63,45 @@ def test_join_finds_all_links_when_buckets_are_cut_into_blocks(spark, rows):
         assert values(jaccard_join(corpus(spark, rows), block_rows=16)) == all_pairs_join(rows)
 
 
-def test_cliques_and_the_texts_around_them_lose_no_link(spark):
+@pytest.fixture(scope="module")
+def overlapping_crowds():
+    """Two crowds, each with members near its centre, at the edge and out of reach."""
     original = prose(0, 400)
-    # Two crowds that overlap: each has members near its centre, at the edge and out of reach.
     centres = original, edited(original, 6, -1)
     texts = [edited(centres[n % 2], 1 + n % 11, n) for n in range(220)]
-    rows = list(enumerate([*texts, *texts[:9], *centres]))
-    with configured(spark, AS_IF_LARGE):
-        assert values(jaccard_join(corpus(spark, rows), block_rows=16)) == all_pairs_join(rows)
+    return list(enumerate([*texts, *texts[:9], *centres]))
 
 
-def test_a_tight_crowd_costs_rows_in_proportion_to_its_size(spark, monkeypatch):
-    sent, by_tile = [], similarity_join._by_tile
+@pytest.fixture
+def sent(monkeypatch):
+    """The tables whose rows are sent to tiles."""
+    tables, by_tile = [], similarity_join._by_tile
 
     def recording(tiles):
-        sent.append(tiles)
+        tables.append(tiles)
         return by_tile(tiles)
 
     monkeypatch.setattr(similarity_join, "_by_tile", recording)
+    return tables
+
+
+def test_cliques_and_the_texts_around_them_lose_no_link(spark, overlapping_crowds):
+    with configured(spark, AS_IF_LARGE):
+        joined = jaccard_join(corpus(spark, overlapping_crowds), block_rows=16)
+        assert values(joined) == all_pairs_join(overlapping_crowds)
+
+
+def test_crowds_keep_their_classes_when_links_are_not_counted(spark, overlapping_crowds):
+    # Each of these is linked to one member of a crowd, and many of them to no centre.
+    fringe = [(1000 + n, edited(text, 7, 1000 + n)) for n, text in overlapping_crowds[:44]]
+    rows = overlapping_crowds + fringe
+    classes = {(class_id,) for _, class_id, _ in all_pairs_join(rows)}
+    with configured(spark, AS_IF_LARGE):
+        kept = drop_near_duplicates(corpus(spark, rows), block_rows=16)
+        assert len(classes) > 10 and values(kept, "doc_id") == bag(*classes)
+
+
+def test_a_tight_crowd_costs_rows_in_proportion_to_its_size(spark, sent):
     original, crowd = numbered_words(0, 400), 3000
     texts = [f"{original} copy{n}" for n in range(crowd)] + [numbered_words(0, 340)]
     joined = jaccard_join(corpus(spark, enumerate(texts)), block_rows=50)
@@ -88,6 +109,14 @@ def test_a_tight_crowd_costs_rows_in_proportion_to_its_size(spark, monkeypatch):
     assert sent[0].count() < 1.1 * MinHashScheme().bands * crowd
 
 
+def test_a_loose_crowd_is_dropped_without_pairing_its_members(spark, sent):
+    original, crowd = numbered_words(0, 300), 2000
+    texts = [original, *(edited(original, 5, n) for n in range(crowd))]
+    kept = drop_near_duplicates(corpus(spark, enumerate(texts)), block_rows=50)
+    assert values(kept, "doc_id") == bag((0,))
+    assert sent[0].count() < crowd
+
+
 def test_one_document_of_each_class_stays(spark, rows):
     unique = [row for row in rows if row[0] not in (None, 0)]
     classes = {(class_id,) for _, class_id, _ in all_pairs_join(unique)}
