@@ -25,8 +25,8 @@ UNDETERMINED = "und"
 # Up to 256 characters of a line, from a letter to the end of a word.
 _PASSAGE = r"\p{L}.{0,223}\S{0,32}"
 _PHRASE_LENGTH_BITS = 4
-# A parser takes some 40 MB. A task keeps this many, and lays out the others anew for each batch.
-_KEPT_PARSERS = 5
+# A parser takes some 10 MB. A task keeps this many, and lays out the others anew for each batch.
+_KEPT_PARSERS = 8
 
 
 @dataclass(frozen=True)

@@ -4,10 +4,12 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from stumpline.llm.batches import offsets_of
+
 # Ends a text in a stream of texts. It must not occur in a sample.
 SEPARATOR = "\n"
 
-_SEPARATOR_SYMBOL, _UNKNOWN_SYMBOL = 0, 1
+_SEPARATOR_SYMBOL, _UNKNOWN_SYMBOL, _NO_SYMBOL = 0, 1, 255
 _LANE_BYTES = 1024
 
 
@@ -54,7 +56,9 @@ class PhraseParser:
     """Follows an automaton for as long as a text matches, and then starts a new phrase.
 
     The automaton is laid out as one table with a row per state and a column per symbol. An entry
-    is twice the position of the next row, plus 1 if the symbol begins a phrase.
+    is twice the position of the next row, plus 1 if the symbol begins a phrase. Most states have a
+    single edge, so their rows overlap: an entry only holds for the symbol that its cell ``reads``,
+    and any other symbol takes its entry from ``restart``.
     """
 
     def __init__(self, automaton: SuffixAutomaton):
@@ -63,14 +67,17 @@ class PhraseParser:
         self.symbols = np.full(256, _UNKNOWN_SYMBOL, np.uint8)
         self.symbols[ord(SEPARATOR)] = _SEPARATOR_SYMBOL
         self.symbols[alphabet] = np.arange(len(alphabet)) + 2
-        width = len(alphabet) + 2
+        width, symbol = len(alphabet) + 2, self.symbols[byte]
+
+        rows = _row_positions(automaton.states, source, symbol, width)
+        cells, entries = rows[source] + symbol, 2 * rows[target] + (source == 0)
+        self.table = np.zeros(rows.max() + width, np.int32)
+        self.reads = np.full(len(self.table), _NO_SYMBOL, np.uint8)
+        self.table[cells], self.reads[cells] = entries, symbol
 
-        restart = np.ones(width, np.int32)
-        restart[_SEPARATOR_SYMBOL] = 0
-        restart[self.symbols[byte[source == 0]]] += 2 * width * target[source == 0]
-        table = np.tile(restart, (automaton.states, 1))
-        table[source, self.symbols[byte]] = 2 * width * target + (source == 0)
-        self.table = table.ravel()
+        self.restart = np.full(width, 2 * rows[0] + 1, np.int32)
+        self.restart[_SEPARATOR_SYMBOL] = 2 * rows[0]
+        self.restart[symbol[source == 0]] = entries[source == 0]
 
     def phrase_counts(self, stream: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The number of longest matches in each text of a stream, where a separator ends each."""
@@ -83,20 +90,38 @@ class PhraseParser:
         """Parse equal stretches of the stream side by side, each from the start state."""
         steps = np.ascontiguousarray(symbols.reshape(-1, _LANE_BYTES).T)
         entries = np.empty(steps.shape, np.int32)
-        current = np.zeros(steps.shape[1], np.int32)
+        current = np.full(steps.shape[1], self.restart[_SEPARATOR_SYMBOL])
         for step, column in enumerate(steps):
-            current = entries[step] = self.table.take((current >> 1) + column)
+            cells = np.add(current >> 1, column, dtype=np.intp)
+            onward, anew = self.table.take(cells), self.restart.take(column)
+            current = entries[step] = np.where(self.reads.take(cells) == column, onward, anew)
         return entries.T.ravel()
 
     def _mend_seams(self, symbols: memoryview, entries: memoryview) -> None:
         """Carry the true parse into each lane until it meets the lane's own, which is soon."""
-        table, position, end = memoryview(self.table), 0, len(entries)
+        table, reads, restart = map(memoryview, (self.table, self.reads, self.restart))
+        position, end = 0, len(entries)
         for seam in range(_LANE_BYTES, end, _LANE_BYTES):
             position = max(position, seam)
             entry = entries[position - 1]
             while position < end:
-                entry = table[(entry >> 1) + symbols[position]]
+                symbol = symbols[position]
+                cell = (entry >> 1) + symbol
+                entry = table[cell] if reads[cell] == symbol else restart[symbol]
                 if entry == entries[position]:
                     break
                 entries[position] = entry
                 position += 1
+
+
+def _row_positions(states: int, source: np.ndarray, symbol: np.ndarray, width: int) -> np.ndarray:
+    """Give states with several edges a whole row, and let the others' rows start one cell apart.
+
+    Those go in the order of their only symbol, so that no two edges fall in one cell.
+    """
+    only_symbol = np.zeros(states, np.uint8)
+    only_symbol[source] = symbol
+    is_narrow = np.bincount(source, minlength=states) <= 1
+    order, positions = np.lexsort((only_symbol, is_narrow)), np.empty(states, np.int32)
+    positions[order] = offsets_of(np.where(is_narrow[order], 1, width))[:-1]
+    return positions
