@@ -87,13 +87,13 @@ def player_duel_rank(deliveries: DataFrame, tolerance: float = 0.004) -> DataFra
     )
     outs = links.groupBy("player").agg(F.sum("count").alias("outs"))
     share = DAMPING * F.col("count") / F.col("outs")
-    links = lookup(links, outs, ["player"]).withColumn("share", share)
+    links = lookup(links, _never_broadcast(outs), ["player"]).withColumn("share", share)
     takers = materialised(
         links.groupBy(F.col("bowler").alias("player")).agg(
             F.sum("count").alias("wickets"), (BASE_SCORE * F.sum("share")).alias("sure_credit")
         )
     )
-    duels = lookup(links, takers.select("player"), ["player"], "left_semi")
+    duels = lookup(links, _never_broadcast(takers.select("player")), ["player"], "left_semi")
     credits = _earned_credit(takers, materialised(duels), tolerance / 2)
 
     scores = (
@@ -127,13 +127,23 @@ def _earned_credit(takers: DataFrame, duels: DataFrame, tolerance: float) -> Dat
     def step(state: DataFrame) -> DataFrame:
         credit = state.select("player", F.col("value").alias("proposal"))
         for _ in range(HOPS_PER_STEP):
-            received = lookup(duels, credit, ["player"], "inner").select("bowler", passed_on)
+            credited = lookup(duels, _never_broadcast(credit), ["player"], "inner")
+            received = credited.select("bowler", passed_on)
             credit = sure.union(received).groupBy("player").agg(F.sum("proposal").alias("proposal"))
-        return state.join(credit, "player").withColumn("error", error)
+        return state.join(_never_broadcast(credit), "player").withColumn("error", error)
 
     start = takers.withColumns({"value": F.col("sure_credit"), "weight": 1 / F.col("wickets")})
     return solve_fixed_point(start, step, tolerance)
 
 
+def _never_broadcast(players: DataFrame) -> DataFrame:
+    """Have a table with one row per player joined partition by partition.
+
+    Names compress so well that Spark takes such a table for small, and would gather and broadcast
+    all of it again for every hop.
+    """
+    return players.hint("shuffle_hash")
+
+
 def _win_chance(rating_lead: Column) -> Column:
     return 1 / (1 + F.exp(-rating_lead))
