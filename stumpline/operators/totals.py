@@ -12,6 +12,7 @@ from stumpline.operators.cleaning import text_columns
 from stumpline.operators.joins import lookup
 
 _BLOCK = "_total_block"
+_COMPRESSED_TEXT = (".gz", ".bz2", ".deflate", ".lz4", ".snappy", ".zst", ".zstd")
 
 
 def partition_total(rows: DataFrame, keys: Sequence[str], value: str, out: str) -> DataFrame:
@@ -47,5 +48,8 @@ def _joined_in_blocks(
     block, place = bitsets.word_of(last), F.zeroifnull(last)
     by_place = F.map_from_entries(F.collect_list(F.struct(place, column_named(out))))
     blocks = totals.groupBy(*leading, block.alias(_BLOCK)).agg(by_place.alias(out))
+    if any(file.endswith(_COMPRESSED_TEXT) for file in rows.inputFiles()):
+        # Spark goes by the size of such files on disk, and would broadcast far more than its limit.
+        blocks = blocks.hint("shuffle_hash")
     joined = lookup(rows.withColumn(_BLOCK, block), blocks, [*keys[:-1], _BLOCK])
     return joined.withColumn(out, F.try_element_at(column_named(out), place)).drop(_BLOCK)
