@@ -1,6 +1,7 @@
 """Undo what reruns, corrections and malformed dates have done to the serving tables."""
 
 from datetime import datetime, timezone
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,14 +9,18 @@ from pyspark.sql import functions as F
 from stumpline.functions.times import parse_day
 from stumpline.operators.cleaning import flag_equals
 from stumpline.operators.latest import latest_per_key
+from stumpline.operators.skew import key_by_key
 from stumpline.plans.loading.feeds import MATCHES, as_if_from_csv, clean_matches
 from stumpline.plans.maintenance.overs import retotalled, within_over
 from stumpline.sources.datasets import small_table
+from stumpline.sources.schemas import OVER_KEY
 from stumpline.sources.warehouse import Warehouse
 
 REPAIR_LOG = "repair_log"
 
 _REPAIR_ENTRY = "table_name string, rows_before bigint, rows_after bigint, repaired_at timestamp"
+_COPY_KEY = (*OVER_KEY, "record_id")
+_IS_WHOLE = "_is_whole"
 
 
 def repair_doubled_table(warehouse: Warehouse, table: str = "deliveries") -> DataFrame:
@@ -32,7 +37,8 @@ def repair_doubled_table(warehouse: Warehouse, table: str = "deliveries") -> Dat
     rows_before, numbered = before.agg(F.count("*"), F.count("record_id")).first()
     if numbered < rows_before:
         raise ValueError(f"{table} has rows without a record_id, whose copies can't be recognised")
-    repaired = stored.replace(retotalled(before, _one_copy_each), based_on=doubled)
+    copies = _spare_parts_cut_down(stored.in_parts(doubled))
+    repaired = stored.replace(retotalled(copies, _one_copy_each), based_on=doubled)
 
     entry = (table, rows_before, repaired.rows_written, datetime.now(timezone.utc))
     log = small_table(warehouse.spark, [entry], _REPAIR_ENTRY)
@@ -81,13 +87,39 @@ def repair_match_dates(matches: DataFrame) -> DataFrame:
     )
 
 
+def _spare_parts_cut_down(parts: list[DataFrame]) -> DataFrame:
+    """All rows, but only the keys of those in a part that adds no record to the earlier ones.
+
+    Such rows are counted and never kept, so their other columns needn't be read or shuffled.
+    """
+    needed = _first_holders(parts) if len(parts) > 1 else {0}
+    marked = (
+        (part if n in needed else part.select(*_COPY_KEY)).withColumn(_IS_WHOLE, F.lit(n in needed))
+        for n, part in enumerate(parts)
+    )
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), marked)
+
+
+def _first_holders(parts: list[DataFrame]) -> set[int]:
+    """The places of the first part and of all that have a record which no earlier one has."""
+
+    def earliest(copies: DataFrame, _: bool) -> DataFrame:
+        return copies.groupBy("_match", *_COPY_KEY).agg(F.min("_part").alias("_part"))
+
+    match = F.zeroifnull("match_id").alias("_match")
+    placed = (p.select(*_COPY_KEY, match, F.lit(n).alias("_part")) for n, p in enumerate(parts))
+    holders = key_by_key(reduce(DataFrame.union, placed), "_match", earliest)
+    return {0, *(n for (n,) in holders.select("_part").distinct().collect())}
+
+
 def _one_copy_each(rows: DataFrame, hot: bool) -> DataFrame:
     if hot:
         removed = rows.groupBy("record_id").agg((F.count("*") - 1).alias("copies_removed"))
-        return latest_per_key(rows.drop("copies_removed"), ["record_id"]).join(removed, "record_id")
-    copies = within_over("record_id").orderBy("record_id")
+        kept = latest_per_key(rows.where(_IS_WHOLE), ["record_id"])
+        return kept.drop("copies_removed", _IS_WHOLE).join(removed, "record_id")
+    copies = within_over("record_id").orderBy(_IS_WHOLE)
     marks = {
         "copies_removed": F.row_number().over(copies).cast("bigint") - 1,
         "_is_last": F.lead("record_id").over(copies).isNull(),
     }
-    return rows.withColumns(marks).where("_is_last").drop("_is_last")
+    return rows.withColumns(marks).where("_is_last").drop("_is_last", _IS_WHOLE)

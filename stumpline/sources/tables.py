@@ -7,6 +7,7 @@ overwritten or deleted.
 
 import json
 import logging
+import math
 from bisect import bisect_left
 from collections.abc import Callable, Collection, Sequence
 from contextlib import suppress
@@ -116,6 +117,21 @@ class Table:
         folders = [folder for name in wanted for folder in version.folders.get(name, [])]
         return self._standing(folders, version).drop(_WRITTEN_IN)
 
+    def in_parts(self, version: Version, most: int = 32) -> list[DataFrame]:
+        """A version's rows in disjoint parts, oldest first, each from one batch or a few.
+
+        A table with a key stays in one part, since its batches hide each other's rows.
+        """
+        batches = {}
+        for folder in chain.from_iterable(version.folders.values()):
+            number = int(folder.partition("/")[0].removeprefix(_VERSION_PREFIX))
+            batches.setdefault(number, []).append(folder)
+        if version.key or not batches:
+            return [self.read(version=version)]
+        numbers, size = sorted(batches), math.ceil(len(batches) / most)
+        parts = (numbers[start : start + size] for start in range(0, len(numbers), size))
+        return [self._standing([f for n in part for f in batches[n]], version) for part in parts]
+
     def written_in(self, version: Version) -> DataFrame:
         """The rows that one version wrote."""
         home = f"{_VERSION_PREFIX}{version.number}/"
