@@ -22,6 +22,11 @@ def bits_of(number: ColumnOrName) -> Column:
     return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), _place(number)))
 
 
+def has(bits: ColumnOrName, number: ColumnOrName) -> Column:
+    """Whether a number is among the bits of its word."""
+    return F.getbit(bits, _place(number)) == 1
+
+
 def count_without(bits: str, other_bits: str) -> Column:
     """How many numbers of a word are in one set of bits but not in another, which may be null."""
     return F.bit_count(F.col(bits).bitwiseAND(F.bitwise_not(F.zeroifnull(other_bits))))

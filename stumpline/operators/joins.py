@@ -5,11 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stumpline.functions import bitsets
 from stumpline.functions.text import column_named
 
 # Slots of about an hour, three days, half a year and all time.
 SLOT_SECONDS = (2**12, 2**18, 2**24, 2**45)
 
+# With ten million keys, a sieve of this size still stops six in seven of the rows that lack one.
+SIEVE_BITS = 2**26
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Add the other columns of ``table`` to the rows that have equal keys. Null equals null.
@@ -24,6 +28,23 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(aliases), matching, how).drop(*aliases.values())
 
 
+def sieved(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop most rows whose keys aren't ``wanted``, without shuffling any. Null equals null.
+
+    This spares an exact join from shuffling wide rows only to discard them. The keys are hashed
+    into a set of bits, which is broadcast and never exceeds ``SIEVE_BITS`` however many there are.
+    """
+    columns = [column_named(key) for key in keys]
+    if rows.select(columns).dtypes != wanted.select(columns).dtypes:
+        # Equal values of different types hash differently.
+        return rows
+    slot = F.pmod(F.xxhash64(*columns), F.lit(SIEVE_BITS))
+    word = bitsets.word_of(slot)
+    sieve = wanted.groupBy(word.alias("_word")).agg(bitsets.bits_of(slot).alias("_bits"))
+    passes = (word == F.col("_word")) & bitsets.has("_bits", slot)
+    return rows.join(F.broadcast(sieve), passes, "left_semi")
+
+
 def join_during(
     periods: DataFrame, events: DataFrame, keys: Sequence[str], start: str, end: str, time: str
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stumpline.operators.compaction import compact_now_and_then, rebalanced
-from stumpline.operators.joins import lookup
+from stumpline.operators.joins import lookup, sieved
 from stumpline.sources.tables import Partitioning, Table, Version
 
 # Tells the stored rows from those of the batch while a merge is resolved.
@@ -16,6 +16,9 @@ IS_STORED = "_is_stored"
 # Up to this many partitions, every task may write a file to each. Beyond it, rows are regrouped.
 MAX_FILES_PER_TASK = 16
 
+# The keys of a larger batch may be too many to broadcast, so the stored rows are sieved first.
+SMALL_BATCH_ROWS = 5000
+
 
 @dataclass(frozen=True)
 class Merged:
@@ -63,12 +66,14 @@ def merge_into(
     resolve: Callable[[DataFrame], DataFrame],
     batch: str,
     within: Sequence[str] | None = None,
+    regroup: bool = True,
 ) -> Merged:
     """Store what ``resolve`` makes of the changes, in place of the rows with the same ``key``.
 
     ``resolve`` gets the changes and the stored rows that agree with one in the columns ``within``,
     by default the key. It returns only the rows that are new or different. Other stored rows are
-    neither shuffled nor written, and only the buckets that the changes touch are scanned.
+    seldom shuffled and never written, and only the buckets that the changes touch are scanned.
+    If ``resolve`` leaves each bucket's rows in few tasks, there is no need to ``regroup`` them.
 
     If ``batch`` was merged before, nothing is written and its outcome is returned again, so a job
     that stopped after the merge can redo its remaining steps.
@@ -78,10 +83,14 @@ def merge_into(
     current = table.latest()
     candidates = changes.withColumn(IS_STORED, F.lit(False))
     if not current.folders.keys().isdisjoint(touched):
-        stored = _agreeing(table.read(touched, current), changes, within or key)
-        stored = stored.withColumn(IS_STORED, F.lit(True))
+        stored = table.read(touched, current)
+        if batch_rows > SMALL_BATCH_ROWS:
+            stored = sieved(stored, changes, within or key)
+        stored = _agreeing(stored, changes, within or key).withColumn(IS_STORED, F.lit(True))
         candidates = stored.unionByName(candidates, allowMissingColumns=True)
-    rows = regrouped(resolve(candidates).drop(IS_STORED), table.partitioning, len(touched))
+    rows = resolve(candidates).drop(IS_STORED)
+    if regroup:
+        rows = regrouped(rows, table.partitioning, len(touched))
     version = table.upsert(rows, key, batch, current)
     compact_now_and_then(table)
     return Merged(table, version, touched, batch_rows, is_repeat=version.number <= current.number)

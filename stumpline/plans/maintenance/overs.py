@@ -3,31 +3,35 @@
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from stumpline.operators.skew import HOT_KEY_ROWS, KeyedJob, key_by_key
+from stumpline.operators.skew import HOT_KEY_ROWS, KeyedJob, split_hot_keys
 from stumpline.plans.loading.feeds import with_over_totals
 from stumpline.sources.schemas import OVER_KEY
 
 # The match id with 0 for null, since records without a match are kept too.
 _MATCH = "_match"
+_BLOCK = "_match_block"
 
 
-def retotalled(records: DataFrame, choose: KeyedJob) -> DataFrame:
+def retotalled(records: DataFrame, choose: KeyedJob, block_width: int = 1) -> DataFrame:
     """The records that ``choose`` keeps, with ``runs_per_over`` summed over those alone.
 
     The earlier total becomes ``old_runs_per_over``. One shuffle by match serves both ``choose``
-    and the totals.
+    and the totals. It keeps blocks of ``block_width`` consecutive matches together, hot ones aside.
     """
-
-    def totalled(rows: DataFrame, hot: bool) -> DataFrame:
-        kept = choose(rows, hot)
-        if hot:
-            return with_over_totals(kept)
-        return kept.withColumn("runs_per_over", F.sum("total_runs").over(within_over()))
-
-    added = {_MATCH: F.zeroifnull("match_id"), "old_runs_per_over": F.col("runs_per_over")}
-    return key_by_key(records.withColumns(added), _MATCH, totalled, HOT_KEY_ROWS).drop(_MATCH)
+    match = F.zeroifnull("match_id")
+    added = {
+        _MATCH: match,
+        _BLOCK: match if block_width == 1 else F.floor(match / block_width),
+        "old_runs_per_over": F.col("runs_per_over"),
+    }
+    ordinary, hot = split_hot_keys(records.withColumns(added), _MATCH, HOT_KEY_ROWS)
+    kept = choose(ordinary.repartition(_BLOCK), False)
+    totalled = kept.withColumn("runs_per_over", F.sum("total_runs").over(within_over()))
+    if hot is not None:
+        totalled = totalled.unionByName(with_over_totals(choose(hot, True)))
+    return totalled.drop(_MATCH, _BLOCK)
 
 
 def within_over(*columns: str) -> WindowSpec:
     """For ``choose``: the records of an over that agree in these columns, without a shuffle."""
-    return Window.partitionBy(_MATCH, *OVER_KEY, *columns)
+    return Window.partitionBy(_MATCH, _BLOCK, *OVER_KEY, *columns)

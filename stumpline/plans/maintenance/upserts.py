@@ -24,6 +24,8 @@ BALL_TABLE = "current_deliveries"
 MERGE_LOG = "merge_log"
 
 IDS_PER_BUCKET = 1_048_576
+# Balls are merged in blocks of consecutive matches, so a bucket gets at most one file per block.
+MATCHES_PER_BLOCK = 512
 
 
 def by_id(bucket_width: int = IDS_PER_BUCKET) -> Partitioning:
@@ -77,13 +79,15 @@ def merge_deliveries(
     cleaned = trim_strings(as_if_from_csv(records))
     keyed = set_aside_keyless(cleaned, BALL_KEY, warehouse, "deliveries", batch)
     derived = {"runs_per_over": "bigint", "change": "string", "changed_by": "string"}
+    block_width = min(bucket_width, MATCHES_PER_BLOCK)
     return merge_into(
         warehouse.table(BALL_TABLE, by_match(bucket_width)),
         keyed.withColumns({name: F.lit(None).cast(kind) for name, kind in derived.items()}),
         BALL_KEY,
-        lambda candidates: _changed_balls(retotalled(candidates, _standing_records), batch),
+        lambda balls: _changed_balls(retotalled(balls, _standing_records, block_width), batch),
         batch,
         within=OVER_KEY,
+        regroup=False,
     )
 
 
