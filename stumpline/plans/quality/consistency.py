@@ -96,12 +96,19 @@ def reconcile_results(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 
 def _orphans(kind: str, rows: DataFrame, column: str, known: DataFrame) -> DataFrame:
-    """Both sides shrink to one row per value before they meet, so hot values cost nothing."""
-    used = (
-        rows.where(F.col(column).isNotNull())
-        .groupBy(F.col(column).alias("orphan"))
-        .agg(F.count("*").alias("row_count"), F.min("sent_at").alias("first_sent_at"))
+    """Both sides meet in one aggregate, so no task holds all known values, as a join's might."""
+    uses = rows.select(F.col(column).alias("orphan"), "sent_at", F.lit(False).alias("is_known"))
+    entries = known.toDF("orphan").withColumn("is_known", F.lit(True))
+    tally = (
+        uses.unionByName(entries, allowMissingColumns=True)
+        .where(F.col("orphan").isNotNull())
+        .groupBy("orphan")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.min("sent_at").alias("first_sent_at"),
+            F.max("is_known").alias("is_known"),
+        )
     )
-    return used.join(known.toDF("orphan").distinct(), "orphan", "left_anti").select(
+    return tally.where(~F.col("is_known")).select(
         F.lit(kind).alias("kind"), F.col("orphan").cast("string"), "row_count", "first_sent_at"
     )
