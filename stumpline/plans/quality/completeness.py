@@ -9,21 +9,26 @@ from stumpline.functions import bitsets
 from stumpline.functions.scoring import in_regular_over
 from stumpline.functions.text import column_named
 from stumpline.functions.times import seconds_between
+from stumpline.operators.joins import lookup, sieved
 from stumpline.plans.records import with_known_text
 from stumpline.sources.schemas import INNINGS_KEY, OVER_KEY
+from stumpline.sources.workspace import materialised
 
 
 def correction_report(records: DataFrame, table_name: str, keys: Sequence[str]) -> DataFrame:
     """Per column, the number of keys whose records disagree in it, and how far apart they came.
 
-    This shows which values are unsafe to publish early. Only digests of values are shuffled.
+    This shows which values are unsafe to publish early. Most keys have one record, which can't
+    disagree, so the keys are counted first and only the values of repeated ones are compared.
     """
     names = [name for name in records.columns if name not in (*keys, "record_id", "sent_at")]
     digests = {name: F.xxhash64(column_named(name)) for name in names}
     changed = (F.when(F.min(digest) != F.max(digest), name) for name, digest in digests.items())
+    keyed = with_known_text(records).dropna(subset=list(keys))
+    counted = keyed.groupBy(*keys).agg(F.count("*").alias("_records"))
+    repeated = materialised(counted.where("_records > 1").select(*keys))
     return (
-        with_known_text(records)
-        .dropna(subset=list(keys))
+        lookup(sieved(keyed, repeated, keys), repeated.hint("merge"), keys, "left_semi")
         .groupBy(*keys)
         .agg(
             F.array_compact(F.array(*changed)).alias("changed"),
