@@ -1,6 +1,7 @@
 """Find the keys that are too large for one task, and share out work that would sit in too few."""
 
 import logging
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -15,6 +16,9 @@ logger = logging.getLogger(__name__)
 # A key with more rows than this is treated as hot.
 HOT_KEY_ROWS = 20_000
 
+# A task can sort so many rows several times over in a few hundred megabytes.
+ROWS_PER_TASK = 400_000
+
 # Takes the rows of some keys, and whether those keys are hot.
 KeyedJob = Callable[[DataFrame, bool], DataFrame]
 
@@ -65,6 +69,20 @@ def dealt_out(rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def in_bounded_partitions(rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
+    """Partition rows by keys that aren't hot, with about ``ROWS_PER_TASK`` at most in each.
+
+    Spark sizes partitions by their compressed bytes, which for repetitive rows are a small part of
+    what a sort holds. Counting the rows costs a pass over the columns that they are filtered by.
+    """
+    spark, needed = rows.sparkSession, math.ceil(rows.count() / ROWS_PER_TASK)
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if needed <= min(usual, spark.sparkContext.defaultParallelism):
+        return rows.repartition(*keys)
+    # With fewer partitions than its other side, a join would shuffle the rows again.
+    return rows.repartition(max(needed, usual), *keys)
+
+
 def spread(rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
     """Deal scanned rows out over all cores before costly work on each, if most would be idle.
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stumpline.functions import bitsets
 from stumpline.operators.joins import lookup
 from stumpline.operators.latest import all_present, latest_per_key
-from stumpline.operators.skew import split_hot_keys
+from stumpline.operators.skew import in_bounded_partitions, split_hot_keys
 from stumpline.plans.records import by_season, current_matches, latest_balls, with_known_text
 from stumpline.sources.schemas import BALL_KEY, OVER_KEY
 from stumpline.sources.warehouse import Warehouse
@@ -79,7 +79,7 @@ def _joined_by_line_up(deliveries: DataFrame, fixtures: DataFrame, named: DataFr
         .agg(F.map_from_entries(F.collect_list(F.struct("name", "record"))).alias("line_up"))
     )
     return (
-        latest_balls(deliveries.repartition("match_id"))
+        latest_balls(in_bounded_partitions(deliveries, "match_id"))
         .join(fixtures, "match_id", "left")
         .join(line_ups, "match_id", "left")
         .withColumns({f"{role}_record": F.try_element_at("line_up", role) for role in _ROLES})
