@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from stumpline.functions import scoring
 from stumpline.functions.numbers import total
 from stumpline.functions.times import seconds_between
+from stumpline.operators.latest import RECORDS_PER_BLOCK
 from stumpline.plans.loading.history import Run
 from stumpline.plans.records import with_known_text
 from stumpline.streaming.runner import StreamRunner
@@ -33,6 +34,8 @@ def scoring_windows(
         with_known_text(deliveries.where(~is_late))
         .select("record_id", "bowled_at", "batting_team", "total_runs", "is_wicket")
         .dropDuplicates(["record_id"])
+        # Records with neighbouring ids share windows, so together they add up to few rows.
+        .repartition(F.floor(F.col("record_id") / RECORDS_PER_BLOCK))
         .groupBy(F.window("bowled_at", WINDOW_LENGTH, WINDOW_STEP), "batting_team")
         .agg(
             F.count("*").alias("balls"),
