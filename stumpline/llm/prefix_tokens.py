@@ -22,7 +22,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
-from stumpline.llm.batches import flat_bytes, offsets_of
+from stumpline.llm.batches import Words, flat_bytes, offsets_of
+from stumpline.llm.lockstep import ArrayMemo, LockstepTable
 from stumpline.llm.tokenizer import WordMemo, WordTokenizer, read_tokenizer, works_by_word
 
 _REMEMBERED_PAIRS = 1 << 18
@@ -31,6 +32,15 @@ _LONG_CONTRACTIONS = ("'re", "'ve", "'ll")
 _SPACES = regex.compile(r"\p{White_Space}*")
 _SPACED_WORD = regex.compile(r"\p{White_Space}*\P{White_Space}*")
 
+# Pieces in lockstep take as many steps as the longest has bytes, so those with more characters
+# than this are counted one by one.
+_LOCKSTEP_CHARACTERS = 100
+# Such a character may begin a contraction, or merge or swap with the one before it when composed.
+_NEEDS_CONTEXT = regex.compile(r"['\P{NFC_QC=Y}\P{ccc=0}\p{Cn}]")
+_IRREGULAR, _LETTER, _DIGIT, _SIGN = range(4)
+# The kind of a character shows in the pieces that it makes between a letter and a sign.
+_KINDS = {((0, 2), (2, 3)): _LETTER, ((0, 1), (1, 2), (2, 3)): _DIGIT, ((0, 1), (1, 3)): _SIGN}
+
 
 class MergeTable:
     """Counts the tokens of all prefixes of a piece, from a byte-pair model's merges."""
@@ -46,9 +56,11 @@ class MergeTable:
         # For each spelling: its length, its token inside a word and its token at a word's end.
         suffix = model["end_of_word_suffix"] or ""
         tokens = {token: token for token in model["vocab"]}
+        texts = {token.removesuffix(suffix) for token in tokens}
+        self.entries = {t: (len(t), tokens.get(t), tokens.get(t + suffix)) for t in texts}
         self.spellings = ahocorasick.Automaton()
-        for text in {token.removesuffix(suffix) for token in tokens}:
-            self.spellings.add_word(text, (len(text), tokens.get(text), tokens.get(text + suffix)))
+        for text, entry in self.entries.items():
+            self.spellings.add_word(text, entry)
         self.spellings.make_automaton()
 
     def prefix_counts(self, spelling: str) -> list[int]:
@@ -149,16 +161,65 @@ class WordEndCounter(PrefixCounter):
     def __init__(self, definition: str):
         super().__init__(definition)
         self._normalised = lru_cache(1 << 16)(self.tokenizer.library.normalizer.normalize_str)
+        self._characters = ArrayMemo(self._form_and_kind)
+        self._lockstep = LockstepTable(
+            {text: tokens for text, (_, *tokens) in self.merges.entries.items()},
+            self.tokenizer.alphabet,
+            self.merges.can_follow,
+        )
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         """Spread the words' steps over their characters; white space changes no count."""
         data, _ = flat_bytes(texts)
         first_bytes = data[(data & 0xC0) != 0x80]
         in_word = (first_bytes != 0x20) & ((first_bytes < 0x09) | (first_bytes > 0x0D))
-        steps = np.zeros(len(first_bytes), np.int32)
-        steps[in_word] = flat_bytes(self.steps.joined(texts))[0].view(np.int32)
+        steps, words = np.zeros(len(first_bytes), np.int32), Words.of(texts)
+        steps[in_word] = self._steps_of_words(words.vocabulary).take(words.ids).flatten().to_numpy()
         return _running_counts(texts, steps)
 
+    def _steps_of_words(self, words: pa.Array) -> pa.Array:
+        """Most words split wherever the kind of character changes, and are counted all at once."""
+        lengths = pc.utf8_length(words).to_numpy()
+        offsets = offsets_of(lengths)
+        points = np.frombuffer(str(flat_bytes(words)[0], "utf-8").encode("utf-32-le"), "<u4")
+        characters = self._characters(points.astype(np.int64))
+        forms, kinds = characters >> 2, characters & 3
+        begins = (kinds != np.roll(kinds, 1)) | (kinds == _DIGIT)
+        begins[offsets[:-1]] = True
+
+        sizes = np.diff(np.flatnonzero(begins), append=len(begins))
+        is_unusual = (kinds == _IRREGULAR) | np.repeat(sizes > _LOCKSTEP_CHARACTERS, sizes)
+        is_single = np.logical_or.reduceat(is_unusual, offsets[:-1])
+        for special in self.tokenizer.special_strings:
+            is_single |= pc.match_substring(words, special).to_numpy(zero_copy_only=False)
+
+        steps, in_single = np.empty(len(points), np.int32), np.repeat(is_single, lengths)
+        one_by_one = map(self.steps.__getitem__, words.filter(is_single).to_pylist())
+        steps[in_single] = np.frombuffer(b"".join(one_by_one), np.int32)
+        steps[~in_single] = self._steps_of_pieces(forms[~in_single], begins[~in_single])
+        return pa.ListArray.from_arrays(offsets, steps)
+
+    def _steps_of_pieces(self, points: np.ndarray, begins: np.ndarray) -> np.ndarray:
+        """The steps of normalised code points; those marked in ``begins`` start a piece."""
+        data = np.frombuffer(str(points.astype("<u4"), "utf-32-le").encode(), np.uint8)
+        borders = np.append(_character_starts(data)[begins], len(data))
+        buffers = pa.py_buffer(borders), pa.py_buffer(data)
+        pieces = pa.LargeStringArray.from_buffers(len(borders) - 1, *buffers).dictionary_encode()
+
+        data, borders = flat_bytes(pieces.dictionary)
+        by_byte = self._lockstep.steps(data, borders)
+        steps = np.add.reduceat(by_byte, _character_starts(data), dtype=np.int32)
+        offsets = offsets_of(pc.utf8_length(pieces.dictionary).to_numpy())
+        return pa.ListArray.from_arrays(offsets, steps).take(pieces.indices).flatten().to_numpy()
+
+    def _form_and_kind(self, point: int) -> int:
+        """A character's normalised code point, followed by two bits for its kind."""
+        form = self._normalised(chr(point))
+        if len(form) != 1 or _NEEDS_CONTEXT.match(chr(point)):
+            return _IRREGULAR
+        pieces = self.tokenizer.library.pre_tokenizer.pre_tokenize_str(f"a{form}!")
+        return ord(form) << 2 | _KINDS.get(tuple(span for _, span in pieces), _IRREGULAR)
+
     def _word_steps(self, word: str) -> bytes:
         pieces = self.tokenizer.plain_pieces(word)
         if pieces is None:
@@ -201,6 +262,10 @@ def _as_steps(counts: list[int]) -> bytes:
     return array("i", map(sub, counts, chain([0], counts))).tobytes()
 
 
+def _character_starts(data: np.ndarray) -> np.ndarray:
+    return np.flatnonzero((data & 0xC0) != 0x80)
+
+
 def _running_counts(texts: pa.Array, steps: np.ndarray) -> pa.Array:
     """Add up the steps of all characters, starting afresh with each text."""
     lengths, running = pc.utf8_length(texts).to_numpy(), np.zeros(len(steps) + 1, np.int32)

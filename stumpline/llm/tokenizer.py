@@ -93,6 +93,7 @@ class WordTokenizer:
         # The vocabulary spells each byte that isn't printable as a character from U+0100 up.
         hidden = [byte for byte in range(256) if byte <= 0x20 or 0x7F <= byte <= 0xA0] + [0xAD]
         self._stand_ins = {byte: 0x100 + number for number, byte in enumerate(hidden)}
+        self.alphabet = "".join(map(chr, range(256))).translate(self._stand_ins)
 
     def plain_pieces(self, word: str) -> list[str] | None:
         """The lower-case pieces of a word that needs no other preparation, or else None."""
