Reuse a run's own results in the reports of run_all_loads

Symptom: After the loads, the reports recounted the rows just written and built each list of entries twice.
Evidence: At 0.5 million balls, run_all_loads read 4,089,166 rows in 90 stages, with 32 broadcasts.
Fix: The row count report takes the run's own batch from the count made during its write and opens only earlier files; notices are made from the stored entries.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 3089 -> 2767 s, shuffle 7.70 -> 7.70 GB, spill 0.00 -> 0.00 GB, read 7.57 -> 7.57 GB, longest task 21 -> 32 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 18120 -> 13910 s, shuffle 46.17 -> 46.16 GB, spill 0.00 -> 0.00 GB, read 45.50 -> 45.49 GB, longest task 24 -> 30 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 3365 -> 2647 s, shuffle 8.29 -> 8.29 GB, spill 0.00 -> 0.00 GB, read 7.76 -> 7.76 GB, longest task 26 -> 21 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -138,6 +138,12 @@ class Table:
         own = [f for f in chain.from_iterable(version.folders.values()) if f.startswith(home)]
         return self._standing(own, version).drop(_WRITTEN_IN)
 
+    def count_kept(self, version: Version) -> int:
+        """The number of rows in the folders that a version took over from earlier ones."""
+        home = f"{_VERSION_PREFIX}{version.number}/"
+        kept = [f for f in chain.from_iterable(version.folders.values()) if not f.startswith(home)]
+        return self._standing(kept, version).count() if kept else 0
+
     def superseded_folders(self, keep: int = VERSIONS_IN_USE) -> list[str]:
         """The folders of rows that none of the last ``keep`` versions uses.
 

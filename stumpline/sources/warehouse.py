@@ -29,8 +29,8 @@ class ServingStore(Protocol):
     def read(self, table: str) -> DataFrame:
         """All rows of a table."""
 
-    def count(self, table: str) -> int:
-        """The number of rows in a table."""
+    def count(self, table: str, known_batch: str | None = None) -> int:
+        """The number of rows in a table. Those of ``known_batch`` needn't be counted again."""
 
 
 class Warehouse:
@@ -99,8 +99,16 @@ class Warehouse:
         version = derived.latest()
         return lookup(rows, derived.read(version=version), version.key) if version.number else rows
 
-    def count(self, table: str) -> int:
-        """The number of rows in a table."""
+    def count(self, table: str, known_batch: str | None = None) -> int:
+        """The number of rows in a table.
+
+        If ``known_batch`` is the table's last change and hides no rows, the count taken during its
+        write is used, and only the other files are opened.
+        """
+        if known_batch:
+            version = self.table(table).latest()
+            if version.batch == known_batch and not version.key:
+                return self.table(table).count_kept(version) + version.rows_written
         return self._stored(table).count()
 
     def _stored(self, name: str) -> DataFrame:
