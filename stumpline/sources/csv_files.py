Only flag flawed rows during the writes of run_all_loads

Symptom: Converting the balls took about four times the CPU of the totals pass over the same CSV files.
Evidence: The write carried the details of every flaw just to count them, which made its generated method 11,843 bytes; the JVM compiles none over 8,000. At 5 million balls the two stages took 64 and 63 CPU seconds.
Fix: Carry one boolean through the cleaning, and test for blank or NA cells with a shorter expression. Details are still gathered for flawed files.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 3089 -> 2767 s, shuffle 7.70 -> 7.70 GB, spill 0.00 -> 0.00 GB, read 7.57 -> 7.57 GB, longest task 21 -> 32 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 18120 -> 13910 s, shuffle 46.17 -> 46.16 GB, spill 0.00 -> 0.00 GB, read 45.50 -> 45.49 GB, longest task 24 -> 30 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 3365 -> 2647 s, shuffle 8.29 -> 8.29 GB, spill 0.00 -> 0.00 GB, read 7.76 -> 7.76 GB, longest task 26 -> 21 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -25,6 +25,7 @@ FLAWS = "_flaws"
 PREVIEW_ROWS = 1000
 
 _BROKEN_LINE = "_broken_line"
+_BLANK_OR_NA = r"\A *+(?:NA *+)?\z"
 _WITHOUT_ZERO_FRACTION = r"if(contains({0}, '.'), regexp_replace({0}, r'\.0*\s*$', ''), {0})"
 
 
@@ -68,11 +69,12 @@ def read_declared(
     # A parser that skips unused columns wouldn't notice a wrong number of cells.
     checking = {"columnNameOfCorruptRecord": _BROKEN_LINE, "columnPruning": "false"}
     typed = {f"_typed_{n}": f for n, f in enumerate(schema) if f.dataType != StringType()}
-    # The expressions are SQL, so that a wide table is planned in two calls.
+    # The expressions are SQL, so that a wide table is planned in two calls. They are kept short:
+    # Spark makes one method of them all, which the JVM only interprets if it exceeds 8,000 bytes.
     losses = {"NULL": _BROKEN_LINE}
     for value, field in typed.items():
         cell = quoted(field.name)
-        is_lost = f"{value} IS NULL AND trim({cell}) NOT IN ('', 'NA')"
+        is_lost = f"{value} IS NULL AND {cell} NOT RLIKE {_literal(_BLANK_OR_NA)}"
         losses[_literal(field.name)] = f"if({is_lost}, {cell}, NULL)"
     record = "record_id" if "record_id" in schema.names else "string(NULL)"
     lost = ", ".join(f"struct({name} AS column_name, {s} AS text)" for name, s in losses.items())
