Read the type preview once per feed in run_inferred_loads

Symptom: Looking at the first 1,000 rows of a feed read 1,000 rows of every partition and sent them all to one task, which grew with the input.
Evidence: At 5 million balls, the three previews of run_inferred_loads read 44,000 rows in 44 tasks to keep 3,000; the query had 51 stages and 16 exchanges, and shuffled 393 MB.
Fix: One task reads the preview and stops at its limit. Columns that it leaves unsettled are still checked in every row.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2494 -> 2169 s, shuffle 3.86 -> 3.85 GB, spill 0.00 -> 0.00 GB, read 7.15 -> 7.14 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 15280 -> 11123 s, shuffle 23.11 -> 23.08 GB, spill 0.00 -> 0.00 GB, read 42.85 -> 42.78 GB, longest task 30 -> 22 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 3052 -> 2068 s, shuffle 4.15 -> 4.14 GB, spill 0.00 -> 0.00 GB, read 7.43 -> 7.41 GB, longest task 26 -> 22 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -113,7 +113,8 @@ def infer_schema(cells: DataFrame) -> StructType:
     Text is the costliest type to recognise, and no later cell can change it. So a column that is
     text in the first rows is settled, and all others are checked in every row.
     """
-    kinds = _column_types(cells.limit(PREVIEW_ROWS), cells.columns)
+    # A limit alone would read that many rows of every partition, and send them all to one task.
+    kinds = _column_types(cells.coalesce(1).limit(PREVIEW_ROWS), cells.columns)
     if unsettled := [name for name in cells.columns if kinds.get(name) != "string"]:
         kinds |= _column_types(cells, unsettled)
     columns = (f"{quoted(name)} {kinds.get(name, 'string')}" for name in cells.columns)

@@ -3,7 +3,7 @@
 from unittest import mock
 
 from stumpline.sources import csv_files
-from tests.support import write_text
+from tests.support import final_plan, write_text
 
 
 def test_late_cells_count_but_text_columns_are_settled_early(spark, tmp_path):
@@ -14,3 +14,22 @@ def test_late_cells_count_but_text_columns_are_settled_early(spark, tmp_path):
         kinds = [kind for _, kind in csv_files.read_csv(spark, source).dtypes]
     assert kinds == ["bigint", "double", "string", "int", "string", "int", "timestamp"]
     assert check.call_args.args[1] == list("abcdfg")
+
+
+def test_the_preview_does_not_gather_rows_from_every_partition(spark):
+    cells = spark.range(0, 8 * csv_files.PREVIEW_ROWS, 1, 8).selectExpr("string(id) AS id")
+    with mock.patch.object(csv_files, "_column_types", wraps=csv_files._column_types) as check:
+        assert csv_files.infer_schema(cells).simpleString() == "struct<id:int>"
+    preview = check.call_args_list[0].args[0]
+    assert "Exchange" not in final_plan(preview.groupBy("id").count())
+
+
+def test_files_beyond_the_preview_and_empty_ones_count(spark, tmp_path):
+    def kinds():
+        return [kind for _, kind in csv_files.read_csv(spark, str(tmp_path)).dtypes]
+
+    write_text(tmp_path / "empty.csv", "a,b,c,d\n")
+    assert kinds() == ["string"] * 4
+    write_text(tmp_path / "large.csv", "a,b,c,d\n" + "1,1,,\n" * 2 * csv_files.PREVIEW_ROWS)
+    write_text(tmp_path / "small.csv", "a,b,c,d\n,,,\nNA,1.5,7,\n")
+    assert kinds() == ["string", "double", "int", "string"]
