@@ -69,13 +69,14 @@ def read_declared(
     # A parser that skips unused columns wouldn't notice a wrong number of cells.
     checking = {"columnNameOfCorruptRecord": _BROKEN_LINE, "columnPruning": "false"}
     typed = {f"_typed_{n}": f for n, f in enumerate(schema) if f.dataType != StringType()}
-    # The expressions are SQL, so that a wide table is planned in two calls. They are kept short:
+    # The expressions are SQL, so that a wide table is planned in three calls. They are kept short:
     # Spark makes one method of them all, which the JVM only interprets if it exceeds 8,000 bytes.
-    losses = {"NULL": _BROKEN_LINE}
+    losses, lost_cells = {"NULL": _BROKEN_LINE}, []
     for value, field in typed.items():
         cell = quoted(field.name)
         is_lost = f"{value} IS NULL AND {cell} NOT RLIKE {_literal(_BLANK_OR_NA)}"
-        losses[_literal(field.name)] = f"if({is_lost}, {cell}, NULL)"
+        lost_cells.append(f"if({is_lost}, {cell}, NULL) AS {value}_lost")
+        losses[_literal(field.name)] = f"{value}_lost"
     record = "record_id" if "record_id" in schema.names else "string(NULL)"
     lost = ", ".join(f"struct({name} AS column_name, {s} AS text)" for name, s in losses.items())
     flaws = f"struct(_file AS file, {record} AS record_id, array({lost}) AS lost)"
@@ -88,6 +89,7 @@ def read_declared(
             "_metadata.file_path AS _file",
             *(f"{_conversion(field, options)} AS {value}" for value, field in typed.items()),
         )
+        .selectExpr("*", *lost_cells)
         .selectExpr(
             *(converted.get(name, quoted(name)) for name in schema.names),
             f"if(coalesce({', '.join(losses.values())}) IS NULL, NULL, {flaws}) AS {FLAWS}",

@@ -3,9 +3,12 @@
 import re
 from unittest import mock
 
+import pytest
+
 from stumpline.plans.loading import history, loads
 from stumpline.plans.loading.feeds import DELIVERIES
-from tests.support import bag, configured, values, write_text
+from stumpline.sources.csv_files import flaws_of, read_csv
+from tests.support import bag, configured, crashing, values, write_text
 
 # The JVM never compiles a longer method.
 COMPILED_BYTES = 8000
@@ -27,13 +30,24 @@ def test_balls_are_converted_by_code_that_gets_compiled(warehouse, tmp_path):
     assert longest_method(append.call_args.args[1]) < COMPILED_BYTES
 
 
-def test_only_spaces_may_surround_a_missing_value(warehouse, tmp_path):
+def test_flaws_are_gathered_by_code_that_gets_compiled(spark, tmp_path):
+    source = write_text(tmp_path / "balls.csv", ",".join(DELIVERIES.schema.names))
+    flaws = flaws_of(read_csv(spark, source, schema=DELIVERIES.schema, keep_flaws=True))
+    assert longest_method(flaws) < COMPILED_BYTES
+    assert flaws.isEmpty()
+
+
+@pytest.mark.parametrize("is_restarted", [False, True])
+def test_only_spaces_may_surround_a_missing_value(warehouse, tmp_path, is_restarted):
     # These cells are made up for the test. Each comes twice, in rows that have no keys.
     missing = ["", "  ", "NA", "  NA "]
     lost = ["\t", "NA\n", "\nNA", "\u00a0NA", "na", "NANA", "N A", "NA x"]
     lines = [f'1,,,,"{cell}"' for cell in [*missing, *lost, "3"] * 2]
     header = "record_id,match_id,inning,over,total_runs"
     source = write_text(tmp_path / "balls.csv", "\n".join([header, *lines]))
+    if is_restarted:
+        with crashing(loads, "flaws_of"):
+            loads.load_feed(DELIVERIES, source, warehouse, 1)
     assert loads.load_feed(DELIVERIES, source, warehouse, 1) == len(lines)
     assert values(warehouse.read("deliveries"), "runs_per_over") == {(6,): len(lines)}
     flaws = values(warehouse.read(loads.LOAD_FLAWS), "column_name", "text")
